@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 
 from linkloom.operators.edges import out_degree, simple_graph
 from linkloom.plans.lineage import cut, store, store_and_measure
-from linkloom.plans.skew import balanced_join, top_per_group
+from linkloom.plans.skew import balanced_join, pairing_join, top_per_group
 
 MIN_SHARED = 2
 # Bounds the broadcast and the length of a signature. Any further sources are paired like small ones.
 MAX_LARGE_SOURCES = 20_000
 
 
-def cocited_pages(edges: DataFrame, count: int = 5, large_degree: int = 128) -> DataFrame:
+def cocited_pages(edges: DataFrame, count: int = 5, large_degree: int = 512) -> DataFrame:
     """Return (title, place, related, shared_sources): each page's best partners with two or more sources."""
     graph = cut(simple_graph(edges))
     largest = out_degree(graph).where(F.col("degree") > large_degree).orderBy(F.desc("degree"), "src")
@@ -50,7 +50,7 @@ def _pairs_with_large_sources(edges: DataFrame, count: int) -> DataFrame:
 
 def _pairs_of_small_sources(edges: DataFrame) -> DataFrame:
     """Count all shared sources for the pairs that share at least one small source."""
-    pairs = balanced_join(
+    pairs = pairing_join(
         edges.selectExpr("src", "dst AS title", "signature"),
         edges.selectExpr("src", "dst AS related", "signature AS other"),
         "src",
@@ -73,9 +73,9 @@ def _best_by_signature(signatures: DataFrame, count: int) -> DataFrame:
     )
     # Of two shared sources the smaller is the largest of neither signature, so the largest need not be joined on.
     smaller_sources = "explode(slice(signature, 1, size(signature) - 1)) AS large_no"
-    meetings = balanced_join(
+    meetings = pairing_join(
         kinds.selectExpr("signature", smaller_sources),
-        cut(kinds.selectExpr("signature AS other", "firsts", smaller_sources)),
+        kinds.selectExpr("signature AS other", "firsts", smaller_sources),
         "large_no",
     )
     partners = (

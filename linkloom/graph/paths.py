@@ -1,16 +1,14 @@
-"""Click distances: paths to a goal, how widely a page is reachable, and which pages lie in between."""
+"""Click distances: the way to a goal, and how widely a page is reachable."""
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.operators.edges import drop_self_loops, simple_graph, vertices
+from linkloom.operators.edges import drop_self_loops
 from linkloom.operators.ranking import check_iterations
-from linkloom.plans.lineage import cut, cut_and_measure, repeat, repeat_while
-from linkloom.plans.routing import RoutedEdges, routed
+from linkloom.plans.lineage import cut, repeat, repeat_while
+from linkloom.plans.routing import routed
 
 
 def clicks_to_page(edges: DataFrame, goal: str | None = None) -> DataFrame:
@@ -54,51 +52,6 @@ def inbound_reach(edges: DataFrame, clicks: int = 3, precision: int = 9) -> Data
     return sketches.selectExpr("title", "greatest(hll_sketch_estimate(reached_from) - 1, 0L) AS reach")
 
 
-def betweenness(edges: DataFrame, origins: int = 32, seed: int = 0) -> DataFrame:
-    """Estimate (title, betweenness): the shortest paths between other pages that run through each page.
-
-    Paths are counted exactly from a uniform sample of origins, all at once and over the whole
-    graph, and scaled up (Brandes and Pich, "Centrality Estimation in Large Networks", 2007). With at
-    least as many origins as linking pages the result is exact.
-    """
-    with routed(simple_graph(edges)) as graph:
-        sources, measured = cut_and_measure(graph.sources(), count=F.count("*"))
-        sample = sources.orderBy(F.xxhash64(F.lit(seed), "title"), "title").limit(origins)
-        levels = _path_counts(graph, cut(sample.selectExpr("title", "xxhash64(title) AS origin", "1D AS paths")))
-        backlinks = cut(graph.edges.selectExpr("dst AS src", "src AS dst"))
-    with routed(backlinks) as graph:
-        shares = _path_shares(graph, levels)
-    scale = max(1.0, measured["count"] / origins)
-    everyone = vertices(backlinks).selectExpr("title", "0D AS through")
-    return reduce(DataFrame.union, shares, everyone).groupBy("title").agg((scale * F.sum("through")).alias("betweenness"))
-
-
-def _path_counts(graph: RoutedEdges, start: DataFrame) -> list[DataFrame]:
-    """Return, per distance, the pages first reached from each origin and their numbers of shortest `paths`."""
-    levels, known = [start], start.withColumn("is_new", F.lit(True))
-    totals = [F.sum("paths").alias("paths"), F.bool_and("is_new").alias("is_new")]
-    while True:
-        arrivals = graph.send(levels[-1]).selectExpr("dst AS title", "origin", "paths", "true AS is_new")
-        merged = arrivals.union(known.selectExpr("title", "origin", "0D", "false")).groupBy("title", "origin")
-        known, measured = cut_and_measure(merged.agg(*totals), new=F.count_if("is_new"))
-        if not measured["new"]:
-            return levels
-        levels.append(known.where("is_new").drop("is_new"))
-
-
-def _path_shares(backlinks: RoutedEdges, levels: list[DataFrame]) -> list[DataFrame]:
-    """Walk back from the farthest pages, adding up how much of the paths beyond runs `through` each page."""
-    shares = []
-    beyond = levels[-1].withColumn("through", F.lit(0.0))
-    totals = [F.max("paths").alias("paths"), F.expr("max(paths) * sum(credit) AS through")]
-    for level in reversed(levels[1:-1]):
-        credits = backlinks.send(beyond).selectExpr("dst AS title", "origin", "NULL AS paths", "(1 + through) / paths AS credit")
-        merged = level.withColumn("credit", F.lit(0.0)).union(credits).groupBy("title", "origin").agg(*totals)
-        beyond = cut(merged.where("paths IS NOT NULL"))
-        shares.append(beyond.select("title", "through"))
-    return shares
-
-
 def _with_own_edges(edges: DataFrame) -> DataFrame:
     """The simple graph plus an edge from each page to itself, along which it keeps its value."""
     return drop_self_loops(edges).selectExpr("stack(3, src, dst,  src, src,  dst, dst) AS (src, dst)").distinct()

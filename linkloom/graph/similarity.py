@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.plans.lineage import cut, store
-from linkloom.plans.skew import balanced_join
+from linkloom.plans.skew import balanced_join, pairing_join
 
 
 def link_sets(snapshot: DataFrame, min_links: int) -> DataFrame:
@@ -54,10 +54,8 @@ def similar_link_sets(snapshot: DataFrame, threshold: float = 0.8, min_links: in
     sets = store(pages.groupBy("set_id", "links").count())
     equal = sets.where("count > 1").selectExpr("set_id", "set_id", "bigint(size(links))", "1D")
     matches = store(similar_sets(sets.drop("count"), threshold).union(equal))
-    # Spreading the half-expanded pairs first lets many tasks share the pairs of one large group.
     halves = balanced_join(pages.selectExpr("title AS page_a", "set_id AS set_a"), matches, "set_a")
-    halves = halves.repartition(snapshot.sparkSession.sparkContext.defaultParallelism, "page_a", "set_b")
-    pairs = balanced_join(halves, pages.selectExpr("title AS page_b", "set_id AS set_b"), "set_b")
+    pairs = pairing_join(halves, pages.selectExpr("title AS page_b", "set_id AS set_b"), "set_b")
     return pairs.where("set_a <> set_b OR page_a < page_b").selectExpr(
         "least(page_a, page_b) AS title_a", "greatest(page_a, page_b) AS title_b", "shared_links", "similarity"
     )
@@ -80,7 +78,7 @@ def _candidates(sets: DataFrame, least: Fraction) -> DataFrame:
     # Similar sets share at least t / (1 + t) of their summed sizes, so the smaller needs a shorter prefix.
     overlap = least / (1 + least)
     smaller = prefixes.where(f"rest * {overlap.denominator} >= 2 * size * {overlap.numerator}")
-    meetings = balanced_join(
+    meetings = pairing_join(
         prefixes.toDF("link", "set_a", "size_a", "rest_a"), smaller.toDF("link", "set_b", "size_b", "rest_b"), "link"
     )
     return (

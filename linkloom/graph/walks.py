@@ -27,7 +27,7 @@ def personalized_rank(
     """
     graph = cut(simple_graph(edges))
     degrees = store(out_degree(graph))
-    numbered = OrderedGroups(graph, ["src"], ["dst"]).annotate(graph, position=True)
+    numbered = OrderedGroups(graph, ["src"], ["dst"]).annotate(position=True)
     links = balanced_join(numbered, degrees.toDF("dst", "next_degree"), "dst", "left")
     links = store(links.selectExpr("src AS page", "position - 1 AS link_no", "dst", "next_degree"))
 
@@ -48,7 +48,7 @@ def personalized_rank(
 
 def _move(parties: DataFrame, links: DataFrame) -> DataFrame:
     """Thin each party by the damping factor, split it over evenly spaced links and follow them."""
-    uniform = "shiftrightunsigned(xxhash64(dice, title, page, {}), 11) / 9007199254740992D"
+    uniform = "(shiftrightunsigned(xxhash64(dice, title, page, {}), 11) / pow(2, 53))"
     going = (
         parties.where("degree IS NOT NULL")
         .selectExpr(

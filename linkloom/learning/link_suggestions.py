@@ -160,7 +160,7 @@ def _with_popularity(pairs: DataFrame, state: LinkState) -> DataFrame:
 
 def _chart_toppers(pages: DataFrame, charts: DataFrame, count: int) -> DataFrame:
     """Return (topic, src, dst, cost): enough from the top of a page's charts to hold `count` that it lacks."""
-    places = OrderedGroups(charts, ["topic"], ["cost", "dst"]).annotate(charts, position=True)
+    places = OrderedGroups(charts, ["topic"], ["cost", "dst"]).annotate(position=True)
     wanted = _per_topic(pages).selectExpr("src", "topic", f"explode(sequence(1L, size(links) + {count + 1:d})) AS position")
     taken = pages.selectExpr("src", "explode(array_append(links, src)) AS dst")
     offered = balanced_join(wanted, places, ["topic", "position"])

@@ -39,9 +39,10 @@ def editing_sessions(edits: DataFrame) -> DataFrame:
 def blanking_repairs(edits: DataFrame) -> DataFrame:
     """Match each blank row of (title, ts, rev_id, is_blank) to the page's next filled one within an hour."""
     # Read backwards in time, the next filled revision is the last one seen.
-    backwards = edits.selectExpr("title", "ts", "rev_id", "is_blank", "~unix_micros(ts) AS back_ts", "~rev_id AS back_id")
-    marked = backwards.distinct().withColumn("filled", F.expr("if(is_blank, NULL, struct(rev_id, ts))"))
-    matched = OrderedGroups(backwards, ["title"], ["back_ts", "back_id"]).annotate(marked, last_known=["filled"])
+    backwards = edits.select("title", "ts", "rev_id", "is_blank").selectExpr(
+        "*", "~unix_micros(ts) AS back_ts", "~rev_id AS back_id", "if(is_blank, NULL, struct(rev_id, ts)) AS filled"
+    )
+    matched = OrderedGroups(backwards, ["title"], ["back_ts", "back_id"]).annotate(last_known=["filled"])
     repair = F.when(micros_between("ts", "known_filled.ts") <= REPAIR_WITHIN, F.col("known_filled"))
     return matched.where("is_blank").select(
         "rev_id", "title", "ts", repair["rev_id"].alias("repair_rev_id"), repair["ts"].alias("repair_ts")

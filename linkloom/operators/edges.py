@@ -116,11 +116,12 @@ def adjacency_lists(edges: DataFrame) -> DataFrame:
 
     A hot source is sorted in runs by many tasks; only the finished strings meet in its result row.
     """
-    by_source = OrderedGroups(edges, ["src"], ["dst"])
+    by_source = OrderedGroups(drop_self_loops(edges).select("src", "dst"), ["src"], ["dst"])
     runs = (
-        by_source.with_run(simple_graph(edges))
+        by_source.in_runs()
         .groupBy(F.col("src").alias("title"), "run")
-        .agg(spaced(F.sort_array(F.collect_list("dst"))).alias("outlinks"), F.count("*").alias("degree"))
+        .agg(F.sort_array(F.collect_set("dst")).alias("links"))
+        .select("title", "run", spaced("links").alias("outlinks"), F.size("links").cast("bigint").alias("degree"))
     )
     if not by_source.is_split:
         return runs.drop("run")
@@ -130,7 +131,7 @@ def adjacency_lists(edges: DataFrame) -> DataFrame:
 
 def backlink_index(edges: DataFrame, slice_size: int = 500) -> DataFrame:
     """List the pages that link to each page, sorted and cut into slices that are numbered from 1."""
-    numbered = OrderedGroups(edges, ["dst"], ["src"]).annotate(simple_graph(edges), position=True)
+    numbered = OrderedGroups(drop_self_loops(edges).select("src", "dst"), ["dst"], ["src"]).annotate(position=True)
     slice_no = F.expr(f"CAST((position - 1) DIV {slice_size:d} + 1 AS int) AS slice_no")
     return numbered.groupBy(F.col("dst").alias("title"), slice_no).agg(
         spaced(F.sort_array(F.collect_list("src"))).alias("sources"),

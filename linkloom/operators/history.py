@@ -22,8 +22,8 @@ def timeline(revisions: DataFrame, *columns: str, **annotations) -> DataFrame:
 
     The keyword arguments are those of `OrderedGroups.annotate`.
     """
-    distinct = revisions.select("title", *TIME_ORDER, *columns).distinct()
-    return OrderedGroups(revisions, ["title"], TIME_ORDER).annotate(distinct, **annotations)
+    rows = revisions.select("title", *TIME_ORDER, *columns)
+    return OrderedGroups(rows, ["title"], TIME_ORDER).annotate(**annotations)
 
 
 def validity_intervals(revisions: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def link_lifetimes(revisions: DataFrame) -> DataFrame:
     removals alternate, so each addition ends at the link's next event.
     """
     events = store(link_events(revisions))
-    paired = OrderedGroups(events, ["src", "dst"], TIME_ORDER).annotate(events, following=TIME_ORDER)
+    paired = OrderedGroups(events, ["src", "dst"], TIME_ORDER).annotate(following=TIME_ORDER)
     return paired.where("added").selectExpr(
         "src",
         "dst",
@@ -159,20 +159,16 @@ def targets_at_edit_time(revisions: DataFrame) -> DataFrame:
     This is an as-of join without the join: each link is put into its target's history, ahead of
     the target's revisions of the same instant, and reads the last state before it.
     """
-    columns = revisions.select("title", *TIME_ORDER, "main")
-    pages = OrderedGroups(_saves_and_lookups(columns), ["page"], ["ts", "is_save", "rev_id"])
-    answered = pages.annotate(_saves_and_lookups(columns.distinct()), last_known=["has_links"])
-    return answered.groupBy("rev_id", "title").agg(
-        F.expr("count_if(known_has_links IS NULL) AS missing_targets"),
-        F.expr("count_if(NOT is_save AND NOT known_has_links) AS dead_end_targets"),
-        F.expr("count_if(NOT is_save AND known_has_links) AS live_targets"),
-    )
-
-
-def _saves_and_lookups(revisions: DataFrame) -> DataFrame:
-    """One row on the revision's own page that sets `has_links`, and one on each other page it links to."""
+    saves_and_lookups = revisions.selectExpr(
+        "title", *TIME_ORDER, "size(main) > 0 AS filled", "explode(array_union(main, array(title))) AS page"
+    ).selectExpr("title", *TIME_ORDER, "page", "page = title AS is_save", "if(is_save, filled, NULL) AS has_links")
+    pages = OrderedGroups(saves_and_lookups, ["page"], ["ts", "is_save", "rev_id"])
     return (
-        revisions.selectExpr("title", *TIME_ORDER, "size(main) > 0 AS filled", "array_union(main, array(title)) AS pages")
-        .selectExpr("title", *TIME_ORDER, "filled", "explode(pages) AS page")
-        .selectExpr("title", *TIME_ORDER, "page", "page = title AS is_save", "if(page = title, filled, NULL) AS has_links")
+        pages.annotate(last_known=["has_links"])
+        .groupBy("rev_id", "title")
+        .agg(
+            F.expr("count_if(known_has_links IS NULL) AS missing_targets"),
+            F.expr("count_if(NOT is_save AND NOT known_has_links) AS dead_end_targets"),
+            F.expr("count_if(NOT is_save AND known_has_links) AS live_targets"),
+        )
     )

@@ -7,6 +7,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.functions.search import with_count_up_to
+
 # A frequent-items sketch with m slots miscounts an item by at most this many times total / m.
 FREQUENT_ITEMS_ERROR = 3.5
 
@@ -41,9 +43,5 @@ def score_percentiles(scores: DataFrame, halvings: int = 8) -> DataFrame:
     steps = 2**halvings
     quantiles = scores.approxQuantile("score", [k / steps for k in range(1, steps)], 0.25 / steps)
     borders = F.from_json(F.lit(str(quantiles)), "array<double>")
-    placed = scores.withColumn("passed", F.lit(0))
-    for bit in reversed(range(halvings)):
-        further = F.col("passed") + 2**bit
-        is_passed = F.get(borders, further - 1) <= F.col("score")
-        placed = placed.withColumn("passed", F.when(is_passed, further).otherwise(F.col("passed")))
+    placed = with_count_up_to(scores, "passed", borders, F.col("score"), len(quantiles))
     return placed.select(*scores.columns, ((F.col("passed") + 0.5) * 100 / steps).alias("percentile"))

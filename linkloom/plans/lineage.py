@@ -8,6 +8,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation
 
 from linkloom.session import shared_folder, work_folder
+from linkloom.sources.folders import remove_at_exit
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -22,7 +23,7 @@ def cut(rows: DataFrame) -> DataFrame:
 
 
 def store(rows: DataFrame) -> DataFrame:
-    """Compute `rows` now into a Parquet table.
+    """Compute `rows` now into a Parquet table that lasts as long as the application.
 
     Unlike a checkpoint, a table lets later scans skip columns and tells the planner its true size.
     Loops that join a result with itself need the latter, or the size estimate squares at every step.
@@ -30,6 +31,7 @@ def store(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = work_folder(spark, "stage")
     rows.write.parquet(path)
+    remove_at_exit(spark, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

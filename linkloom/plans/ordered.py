@@ -8,103 +8,101 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkloom.functions.search import with_count_up_to
 from linkloom.plans.lineage import cut_and_measure
-from linkloom.plans.skew import MIN_PIECES, piece_markers
+from linkloom.plans.skew import MAX_PIECES, MIN_PIECES, rows_per_piece
 
 
 class OrderedGroups:
-    """Groups of rows in ascending `order`, which must be non-null and unique within a group.
+    """The `rows` of each key in ascending `order`. Rows equal in both must be copies, and count once.
 
-    The split points are sampled once, from `like`. They affect only the balance of the work, so any
-    cheap frame with roughly the same keys and order will do, such as the input before deduplication.
+    Key and order columns must not be null. Creating the object samples the split points, which
+    affect only the balance of the work.
     """
 
-    def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self._keys = list(keys)
         self._order = list(order)
         borders = (
-            piece_markers(like.select(*keys, *order))
+            rows.select(*keys, *order, F.rand(seed=0).alias("_draw"))
+            .where(F.col("_draw") < 1 / rows_per_piece(rows.sparkSession))
+            .orderBy("_draw")
+            .limit(MAX_PIECES)
             .groupBy(*keys)
-            .agg(F.sort_array(F.collect_set(F.struct(*order))).alias("_borders"))
-            .where(F.size("_borders") >= MIN_PIECES)
+            .agg(F.sort_array(F.collect_set(F.struct(*order))).alias("_borders"), F.count("*").alias("_drawn"))
+            .where(F.col("_drawn") >= MIN_PIECES)
+        )
+        self._borders, measured = cut_and_measure(
+            borders, most=F.expr("max(size(_borders))"), repeats=F.expr("max(_drawn - size(_borders))")
         )
-        self._borders, measured = cut_and_measure(borders, most=F.max(F.size("_borders")))
         self._most_borders = measured["most"] or 0
+        # No border can divide the copies of one row, so a row that was drawn twice calls for a shuffle
+        # that merges copies at their source. Ordinary copies are dropped in the window.
+        self._rows = rows.distinct() if measured["repeats"] else rows
 
     @property
     def is_split(self) -> bool:
         """Whether any key is hot enough to have several runs."""
         return self._most_borders > 0
 
-    def with_run(self, rows: DataFrame) -> DataFrame:
-        """Add `run`, which rises with the order within a key and changes at every split point."""
-        placed = rows.withColumn("run", F.lit(0))
-        if not self.is_split:
-            return placed
-        # An unrolled binary search stays in generated code, where the array is not copied for each row.
-        placed = placed.join(F.broadcast(self._borders), self._keys, "left")
-        for bit in reversed(range(self._most_borders.bit_length())):
-            further = F.col("run") + 2**bit
-            passed = F.get("_borders", further - 1) <= F.struct(*self._order)
-            placed = placed.withColumn("run", F.when(passed, further).otherwise(F.col("run")))
-        return placed.select(*rows.columns, "run")
+    def in_runs(self) -> DataFrame:
+        """Return the rows, possibly with copies, and their `run`, which rises with the order within a key."""
+        return self._placed("left") if self.is_split else self._rows.withColumn("run", F.lit(0))
 
     def annotate(
         self,
-        rows: DataFrame,
         *,
         position: bool = False,
         previous: Sequence[str] = (),
         following: Sequence[str] = (),
         last_known: Sequence[str] = (),
     ) -> DataFrame:
-        """Add window columns to `rows` with one shuffle of them.
+        """Return the distinct rows with window columns, shuffling them once.
 
         `position` adds the row's number from 1. A column `c` named in `previous`, `following` or
         `last_known` adds `prev_c`, `next_c` or `known_c`: its value in the row before, in the row
         after, or in the latest row up to this one where it is not null.
         """
-        run_keys = [*self._keys, "run"] if self.is_split else self._keys
+        run_keys = [*self._keys, "run"]
         in_run = Window.partitionBy(*run_keys).orderBy(*self._order)
         so_far = in_run.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        number = F.row_number().over(in_run).cast("bigint")
-        added = {"position": number} if position else {}
+        order = F.struct(*self._order)
+        distinct = self.in_runs().withColumn("_before", F.lag(order).over(in_run)).where(~order.eqNullSafe(F.col("_before")))
+
+        added = {"position": F.row_number().over(in_run).cast("bigint")} if position else {}
         added |= {f"prev_{name}": F.lag(name).over(in_run) for name in previous}
         added |= {f"next_{name}": F.lead(name).over(in_run) for name in following}
         added |= {f"known_{name}": F.last(name, ignorenulls=True).over(so_far) for name in last_known}
-        if not self.is_split:
-            return rows.withColumns(added)
-
-        placed = self.with_run(rows)
-        ends = {"_opens": number == 1, "_closes": F.lead("run").over(in_run).isNull()}
-        carried = self._carried_over(placed, position, previous, following, last_known)
-        stitched = {"position": F.expr("position + coalesce(_carried.position, 0)")} if position else {}
-        stitched |= {f"prev_{c}": F.expr(f"if(_opens, _carried.prev_{c}, prev_{c})") for c in previous}
-        stitched |= {f"next_{c}": F.expr(f"if(_closes, _carried.next_{c}, next_{c})") for c in following}
-        stitched |= {f"known_{c}": F.expr(f"coalesce(known_{c}, _carried.known_{c})") for c in last_known}
-        joined = placed.withColumns(added | ends).join(carried, run_keys, "left")
-        return joined.withColumns(stitched).select(*rows.columns, *added)
+        annotated = distinct.withColumns(added | {"_after": F.lead("run").over(in_run)})
+        if self.is_split:
+            stitched = {"position": "position + coalesce(_carried.position, 0)"} if position else {}
+            stitched |= {f"prev_{c}": f"if(_before IS NULL, _carried.prev_{c}, prev_{c})" for c in previous}
+            stitched |= {f"next_{c}": f"if(_after IS NULL, _carried.next_{c}, next_{c})" for c in following}
+            stitched |= {f"known_{c}": f"coalesce(known_{c}, _carried.known_{c})" for c in last_known}
+            annotated = annotated.join(self._carried_over(position, previous, following, last_known), run_keys, "left")
+            annotated = annotated.withColumns({name: F.expr(value) for name, value in stitched.items()})
+        return annotated.select(*self._rows.columns, *added)
+
+    def _placed(self, how: str) -> DataFrame:
+        """Add `run` to all rows (a left join) or keep only those of hot keys (an inner one)."""
+        rows = self._rows.join(F.broadcast(self._borders), self._keys, how)
+        placed = with_count_up_to(rows, "run", F.col("_borders"), F.struct(*self._order), self._most_borders)
+        return placed.select(*self._rows.columns, "run")
 
     def _carried_over(
-        self,
-        placed: DataFrame,
-        position: bool,
-        previous: Sequence[str],
-        following: Sequence[str],
-        last_known: Sequence[str],
+        self, position: bool, previous: Sequence[str], following: Sequence[str], last_known: Sequence[str]
     ) -> DataFrame:
         """Return what each run of a hot key needs from the other runs, as the struct `_carried`."""
         order = F.struct(*self._order)
         runs = Window.partitionBy(*self._keys).orderBy("run")
         earlier = runs.rowsBetween(Window.unboundedPreceding, -1)
-        fields: list[Column] = [F.sum(F.count("*")).over(earlier).alias("position")] if position else []
+        fields = [F.sum(F.count_distinct(*self._order)).over(earlier).alias("position")] if position else []
         fields += [F.lag(F.max_by(name, order)).over(runs).alias(f"prev_{name}") for name in previous]
         fields += [F.lead(F.min_by(name, order)).over(runs).alias(f"next_{name}") for name in following]
         for name in last_known:
             last_in_run = F.max_by(name, F.when(F.col(name).isNotNull(), order))
             fields.append(F.last(last_in_run, ignorenulls=True).over(earlier).alias(f"known_{name}"))
-        hot_rows = placed.join(F.broadcast(self._borders.select(*self._keys)), self._keys, "left_semi")
-        return hot_rows.groupBy(*self._keys, "run").agg(F.struct(*fields).alias("_carried"))
+        return self._placed("inner").groupBy(*self._keys, "run").agg(F.struct(*fields).alias("_carried"))

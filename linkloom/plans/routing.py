@@ -5,18 +5,20 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkloom.plans.lineage import cut_and_measure
 from linkloom.plans.skew import copy_per_salt, hot_keys, rows_per_piece, salt
-from linkloom.session import session_settings
+from linkloom.session import session_settings, shuffle_partitions
 
 # Caps the hash table that a task builds over the values of its sources.
 MAX_EDGES_PER_PARTITION = 2_000_000
+# One task gets through a source of this many pieces faster than a further stage would start.
+TOLERABLE_PIECES = 10
 
 LOOP_SETTINGS = {
     # Every step has the same co-partitioned plan. Adaptive execution would plan each stage again,
@@ -64,35 +66,46 @@ def routed(edges: DataFrame, group: Sequence[str] = ()) -> Iterator[RoutedEdges]
     re-read and not the work that built the edges.
     """
     spark = edges.sparkSession
-    keys = [*group, "src"]
     edges, measured = cut_and_measure(edges, count=F.count("*"))
     partitions = _partitions_for(spark, measured["count"])
     with session_settings(spark, {**LOOP_SETTINGS, "spark.sql.shuffle.partitions": partitions}):
-        hot = _hot_sources(edges, keys, measured["count"] / partitions)
-        if hot is None:
-            graph = RoutedEdges(edges.repartition(partitions, *keys), group, None)
-        else:
-            graph = RoutedEdges(salt(edges, hot, keys).repartition(partitions, *keys, "_salt"), group, hot)
-        if "weight" in edges.columns:
-            totals = edges.groupBy(*group, F.col("src").alias("title")).agg(F.sum("weight").alias("total"))
-            shares = graph.send(totals).withColumn("share", F.try_divide("weight", "total"))
-            graph = replace(graph, edges=shares.drop("weight", "total"))
-        graph.edges.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        hot = _hot_sources(edges, group, measured["count"], partitions)
+        table = _by_source(edges, group) if hot is None else _by_salted_source(edges, group, hot)
+        table.persist(StorageLevel.MEMORY_AND_DISK_DESER)
         try:
-            yield graph
+            yield RoutedEdges(table, group, hot)
         finally:
-            graph.edges.unpersist()
+            table.unpersist()
 
 
 def _partitions_for(spark: SparkSession, edge_count: int) -> int:
     """Use the session's parallelism, less for a graph too small to fill it and more for a huge one."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
     worthwhile = math.ceil(edge_count / rows_per_piece(spark))
-    return max(2, min(configured, worthwhile), math.ceil(edge_count / MAX_EDGES_PER_PARTITION))
+    return max(2, min(shuffle_partitions(spark), worthwhile), math.ceil(edge_count / MAX_EDGES_PER_PARTITION))
 
 
-def _hot_sources(edges: DataFrame, keys: Sequence[str], edges_per_partition: float) -> DataFrame | None:
+def _hot_sources(edges: DataFrame, group: Sequence[str], edge_count: int, partitions: int) -> DataFrame | None:
     """Return the sources to salt, or None if none is large enough to pay for a second shuffle per step."""
-    hot, measured = cut_and_measure(hot_keys(edges, keys), pieces=F.max("_pieces"))
-    largest = (measured["pieces"] or 0) * rows_per_piece(edges.sparkSession)
-    return hot if largest > edges_per_partition / 2 else None
+    piece_rows = rows_per_piece(edges.sparkSession)
+    tolerable = max(TOLERABLE_PIECES * piece_rows, edge_count / partitions / 2)
+    if edge_count <= tolerable:
+        return None
+    hot, measured = cut_and_measure(hot_keys(edges, [*group, "src"], piece_rows), pieces=F.max("_pieces"))
+    return hot if (measured["pieces"] or 0) * piece_rows > tolerable else None
+
+
+def _by_source(edges: DataFrame, group: Sequence[str]) -> DataFrame:
+    table = edges.repartition(*group, "src")
+    if "weight" not in edges.columns:
+        return table
+    total = F.sum("weight").over(Window.partitionBy(*group, "src"))
+    return table.withColumn("share", F.try_divide("weight", total)).drop("weight")
+
+
+def _by_salted_source(edges: DataFrame, group: Sequence[str], hot: DataFrame) -> DataFrame:
+    table = salt(edges, hot, [*group, "src"]).repartition(*group, "src", "_salt")
+    if "weight" not in edges.columns:
+        return table
+    totals = edges.groupBy(*group, F.col("src").alias("title")).agg(F.sum("weight").alias("total"))
+    with_totals = RoutedEdges(table, group, hot).send(totals)
+    return with_totals.withColumn("share", F.try_divide("weight", "total")).drop("weight", "total")

@@ -11,29 +11,33 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linkloom.session import shuffle_partitions
+
 ROWS_PER_PIECE_SETTING = "spark.linkloom.rowsPerPiece"
-DEFAULT_ROWS_PER_PIECE = 10_000
-# Bounds every table of hot keys that is broadcast. Beyond it the pieces grow instead of their number.
+MIN_ROWS_PER_PIECE = 10_000
+# Bounds every broadcast of hot keys or split points, and the pieces of one key. Beyond it pieces grow.
 MAX_PIECES = 50_000
 # A key drawn less often than this is not worth splitting.
 MIN_PIECES = 3
+# How much smaller the pieces are in a join where each row meets many others.
+PAIRING_FACTOR = 50
 
 
 def rows_per_piece(spark: SparkSession) -> int:
-    """Return the number of rows that one piece of a hot key should hold."""
-    return int(spark.conf.get(ROWS_PER_PIECE_SETTING, str(DEFAULT_ROWS_PER_PIECE)))
-
+    """Return the number of rows that one piece of a hot key should hold.
 
-def piece_markers(rows: DataFrame) -> DataFrame:
-    """Draw about one row per piece, and never more than `MAX_PIECES` rows."""
-    draw = F.shiftrightunsigned(F.xxhash64(*rows.columns), 1)
-    return rows.where(draw <= (2**63 - 1) // rows_per_piece(rows.sparkSession)).orderBy(draw).limit(MAX_PIECES)
+    The default grows with the session's shuffle partitions, which keeps the samples of huge inputs small.
+    """
+    default = max(MIN_ROWS_PER_PIECE, 50 * shuffle_partitions(spark))
+    return int(spark.conf.get(ROWS_PER_PIECE_SETTING, str(default)))
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Return the keys that need splitting, each with its number of `_pieces`."""
-    counted = piece_markers(rows).groupBy(*keys).agg(F.count("*").cast("int").alias("_pieces"))
-    return counted.where(F.col("_pieces") >= MIN_PIECES)
+def hot_keys(rows: DataFrame, keys: Sequence[str], piece_rows: int) -> DataFrame:
+    """Return the keys that need splitting with their number of `_pieces`, from a sample of one row per piece."""
+    is_drawn = F.shiftrightunsigned(F.xxhash64(*rows.columns), 1) <= (2**63 - 1) // piece_rows
+    pieces = F.least(F.count("*"), F.lit(MAX_PIECES)).cast("int").alias("_pieces")
+    hot = rows.where(is_drawn).groupBy(*keys).agg(pieces).where(F.col("_pieces") >= MIN_PIECES)
+    return hot.orderBy(F.desc("_pieces"), *keys).limit(MAX_PIECES)
 
 
 def salt(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -48,7 +52,9 @@ def copy_per_salt(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataF
     return rows.join(F.broadcast(hot), list(keys), "left").select(*rows.columns, pieces.alias("_salt"))
 
 
-def balanced_join(facts: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
+def balanced_join(
+    facts: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Equi-join for `facts` in which one key may hold a large share of all (distinct) rows.
 
     A lookup under the session's broadcast threshold leaves the facts where they are. Beyond it the
@@ -60,10 +66,22 @@ def balanced_join(facts: DataFrame, lookup: DataFrame, keys: str | Sequence[str]
     keys = [keys] if isinstance(keys, str) else list(keys)
     if _fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
-    hot = hot_keys(facts, keys)
+    hot = hot_keys(facts, keys, rows_per_piece(facts.sparkSession))
     return salt(facts, hot, keys).join(copy_per_salt(lookup, hot, keys), [*keys, "_salt"], how).drop("_salt")
 
 
+def pairing_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Inner equi-join whose work is the product of a key's rows on both sides.
+
+    The size of the input says little about that work. So keys are split into small pieces, and the
+    partition count is fixed to stop adaptive execution from merging them again.
+    """
+    spark = left.sparkSession
+    hot = hot_keys(left, [key], max(1, rows_per_piece(spark) // PAIRING_FACTOR))
+    pieces = salt(left, hot, [key]).repartition(shuffle_partitions(spark), key, "_salt")
+    return pieces.join(copy_per_salt(right, hot, [key]), [key, "_salt"]).drop("_salt")
+
+
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
     """Keep each group's first `count` rows and number them in `place`.
 

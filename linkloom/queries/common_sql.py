@@ -43,6 +43,7 @@ state AS (
     FROM (SELECT regexp_extract_all(line_text, {TOKEN}) AS fields FROM state_lines)
     WHERE regexp_full_match(fields[2], '[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?') AND isfinite(score))"""
 
+VALID_EDGES = "(SELECT * FROM edge_list WHERE src <> '' AND dst <> '')"
 SIMPLE_EDGES = "(SELECT DISTINCT src, dst FROM edge_list WHERE src <> '' AND dst <> '' AND src <> dst)"
 
 GRAPH = f"""

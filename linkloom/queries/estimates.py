@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkloom.graph import paths, walks
+from linkloom.graph import betweenness, paths, walks
 from linkloom.learning import categories, embeddings, link_farms, minor_edits
 from linkloom.learning.link_suggestions import suggest_links
 from linkloom.operators import sketches
@@ -40,7 +40,7 @@ def approx_inbound_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
     """On about how many shortest click paths between other pages each page lies."""
-    return paths.betweenness(read_table(spark, data_dir, "edge_list"))
+    return betweenness.betweenness(read_table(spark, data_dir, "edge_list"))
 
 
 def minor_edit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,6 +59,21 @@ def hubs_and_authorities(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_variants.hubs_and_authorities(read_table(spark, data_dir, "edge_list"), iterations=10)
 
 
+def rank_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The score of every page in the graph of the log's newest revisions."""
+    return revision_ranking.rank_latest(read_table(spark, data_dir, "revisions"), FULL_ITERATIONS)
+
+
+def rank_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole ranking of the log at the cutoff."""
+    return revision_ranking.rank_as_of(read_table(spark, data_dir, "revisions"), AS_OF_ITERATIONS, CUTOFF)
+
+
+def rank_as_of_first_link(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole ranking of the log at the cutoff, with each article's first link as the source."""
+    return revision_ranking.rank_as_of_first_link(read_table(spark, data_dir, "revisions"), AS_OF_ITERATIONS, CUTOFF)
+
+
 def top_ranked_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 best pages of the saved scores."""
     return ranking.top_pages(read_table(spark, data_dir, "saved_scores"))
@@ -66,8 +81,7 @@ def top_ranked_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_pages_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 pages that ranked highest at the cutoff."""
-    revisions = read_table(spark, data_dir, "revisions")
-    return ranking.top_pages(revision_ranking.rank_as_of(revisions, AS_OF_ITERATIONS, CUTOFF))
+    return ranking.top_pages(rank_as_of(spark, data_dir))
 
 
 def rank_history_by_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from linkloom.queries.common import AFTER_ALL_REVISIONS, CUTOFF, HISTORY_YEARS
 from linkloom.queries.common_sql import (
     GRAPH,
     SIMPLE_EDGES,
+    VALID_EDGES,
     all_links,
     all_page_scores,
     as_of,
@@ -13,7 +14,6 @@ from linkloom.queries.common_sql import (
     simple_links,
 )
 
-_VALID_EDGES = "(SELECT * FROM edge_list WHERE src <> '' AND dst <> '')"
 _AT_THE_END = as_of(cutoff=AFTER_ALL_REVISIONS)
 _FIRST_20 = "SELECT row_number() OVER (ORDER BY score DESC, title)::INTEGER AS place, title, score FROM {} QUALIFY place <= 20"
 
@@ -23,7 +23,7 @@ FROM {SIMPLE_EDGES} JOIN saved_scores ON title = src"""
 
 DAMPED_SCORES = f"SELECT dst AS title, 0.15 + 0.85 * sum(contrib) AS score FROM ({RANK_CONTRIBUTIONS}) GROUP BY dst"
 
-RANK_ALL_VERTICES = f"FROM {all_page_scores(_VALID_EDGES, 15, pages='saved_scores')}"
+RANK_ALL_VERTICES = f"FROM {all_page_scores(VALID_EDGES, 15, pages='saved_scores')}"
 
 RANK_INBOUND_ONLY = f"FROM {inbound_only_scores(SIMPLE_EDGES, 10)}"
 
@@ -68,6 +68,12 @@ steps(step, title, authority, hub) AS (
         FROM steps LEFT JOIN authorities USING (title) LEFT JOIN hubs USING (title) WHERE step < 10))
 SELECT title, authority, hub FROM steps WHERE step = 10"""
 
+RANK_LATEST = f"FROM {all_page_scores(all_links(latest()), 15, pages='revisions')}"
+
+RANK_AS_OF = f"FROM {inbound_only_scores(simple_links(as_of()), 10)}"
+
+RANK_AS_OF_FIRST_LINK = f"FROM {inbound_only_scores(simple_links(as_of(), 'main[1]'), 10)}"
+
 TOP_RANKED_PAGES = _FIRST_20.format("saved_scores")
 
 TOP_PAGES_AS_OF = _FIRST_20.format(inbound_only_scores(simple_links(as_of()), 10))

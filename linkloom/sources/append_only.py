@@ -39,6 +39,8 @@ class AppendOnlyTable:
             rows, span = cut_and_measure(rows, low=F.min(leading), high=F.max(leading))
             if span["low"] is None:
                 return
-            nearby = self.read().where(leading.between(span["low"], span["high"]))
-            rows = rows.join(nearby.select(*self.keys), self.keys, "left_anti").select(*rows.columns)
+            nearby = self.read().where(leading.between(span["low"], span["high"])).select(*self.keys)
+            # Searching in this direction lets Spark broadcast a small batch instead of shuffling the table.
+            delivered = nearby.join(rows.select(*self.keys), self.keys, "left_semi")
+            rows = rows.join(delivered, self.keys, "left_anti").select(*rows.columns)
         rows.sortWithinPartitions(leading).write.mode("append").parquet(self.path)

@@ -42,6 +42,12 @@ def move_into_place(spark: SparkSession, draft: str, path: str) -> None:
         raise OSError(f"could not rename {draft} to {path}")
 
 
+def remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Have a scratch folder that this run made removed when the application ends."""
+    file_system, location = _locate(spark, path)
+    file_system.deleteOnExit(location)
+
+
 def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:
     """Set the time by which a file stream orders this file."""
     file_system, location = _locate(spark, path)

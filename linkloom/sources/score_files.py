@@ -61,4 +61,4 @@ def _numbered_lines(spark: SparkSession, path: str, shard_no: Column) -> DataFra
         )
     )
     files = OrderedGroups(lines, ["shard_no"], ["file_name", "file_block_start", "row_id"])
-    return files.annotate(lines, position=True).withColumnRenamed("position", "line_no")
+    return files.annotate(position=True).withColumnRenamed("position", "line_no")

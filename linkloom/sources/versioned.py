@@ -73,6 +73,11 @@ class VersionedTable:
         else:
             self._write(changes, "changes", label)
 
+    def superseded_folders(self) -> list[str]:
+        """List the folders that only earlier readers can still need, for a retention policy to remove."""
+        whole, _ = self._live_folders()
+        return [version.path for version in self._newest_first() if whole and version.path < whole]
+
     def _applied(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         untouched = rows.join(changes.select(*self.keys), self.keys, "left_anti").select(*rows.columns)
         return untouched.union(changes.where(~F.col("deleted")).select(*rows.columns))

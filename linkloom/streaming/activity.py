@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.times import DAY, shifted, slot_number
 from linkloom.operators.activity import REPAIR_WITHIN, SESSION_GAP, blanking_repairs, editing_sessions
-from linkloom.plans.lineage import store_and_measure
 from linkloom.plans.skew import balanced_join
 from linkloom.sources import folders
 from linkloom.sources.versioned import VersionedTable
@@ -80,15 +79,20 @@ class JournalJob(StreamJob):
         """Update the output from all logged edits of the affected keys since those times."""
 
     def apply(self, batch: DataFrame) -> None:
-        journal = f"{self.path}/journal"
-        batch.withColumn("day", slot_number("ts", DAY)).write.mode("append").partitionBy("day").parquet(journal)
-        earliest = batch.groupBy(self.key).agg(F.min("ts").alias("earliest"))
-        affected, measured = store_and_measure(self.affected(earliest), day=F.min(slot_number("since", DAY)))
-        if measured["day"] is None:
-            return
-        days = [name for name in folders.list_names(self.spark, journal) if int(name.removeprefix("day=")) >= measured["day"]]
-        recent = self.spark.read.schema(batch.schema).parquet(*(f"{journal}/{name}" for name in days))
-        self.recompute(balanced_join(recent.distinct(), affected, self.key).where("ts >= since"), affected)
+        by_day = batch.withColumn("day", slot_number("ts", DAY))
+        by_day.write.mode("append").partitionBy("day").parquet(f"{self.path}/journal")
+        affected = self.affected(batch.groupBy(self.key).agg(F.min("ts").alias("earliest"))).persist()
+        try:
+            first_day = affected.agg(F.min(slot_number("since", DAY))).first()[0]
+            if first_day is not None:
+                recent = self.spark.read.schema(batch.schema).parquet(*self._day_folders(first_day))
+                self.recompute(balanced_join(recent, affected, self.key).where("ts >= since"), affected)
+        finally:
+            affected.unpersist()
+
+    def _day_folders(self, first_day: int) -> list[str]:
+        names = folders.list_names(self.spark, f"{self.path}/journal")
+        return [f"{self.path}/journal/{name}" for name in names if int(name.removeprefix("day=")) >= first_day]
 
 
 class EditorSessions(JournalJob):
