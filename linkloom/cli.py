@@ -28,7 +28,8 @@ FEED_JOBS = {
 
 def serve_requests(spark: SparkSession, requests_path: str, log_path: str, output_path: str) -> None:
     """Rank a revision log for every valid row of a table of (request_id, iterations, cutoff)."""
-    requests.serve_requests(_read(spark, "run_requests", requests_path), _read(spark, "revisions", log_path), output_path)
+    typed, revisions = _read(spark, "run_requests", requests_path), _read(spark, "revisions", log_path)
+    requests.serve_requests(typed, revisions, output_path)
 
 
 def backfill_years(spark: SparkSession, log_path: str, history_path: str, iterations: int, years: list[int]) -> None:
@@ -38,7 +39,8 @@ def backfill_years(spark: SparkSession, log_path: str, history_path: str, iterat
 
 def refresh_scores(spark: SparkSession, log_path: str, table_path: str, iterations: int) -> None:
     """Publish a new version of a score table, ranking a revision log from the table's present scores."""
-    maintenance.refresh_scores(maintenance.score_table(spark, table_path), _read(spark, "revisions", log_path), iterations)
+    table = maintenance.score_table(spark, table_path)
+    maintenance.refresh_scores(table, _read(spark, "revisions", log_path), iterations)
 
 
 def follow_dump(spark: SparkSession, input_path: str, job_path: str, every: str | None) -> None:
@@ -70,7 +72,8 @@ def follow_link_loss(
 ) -> None:
     """Append an alert for each fed revision that strips most links from a page of a ranked log."""
     revisions, scores = _read(spark, "revisions", log_path), _read(spark, "saved_scores", scores_path)
-    ingest.LinkLossAlerts(spark, job_path, revisions, scores).start(read_feed(spark, feed_path), every).awaitTermination()
+    job = ingest.LinkLossAlerts(spark, job_path, revisions, scores)
+    job.start(read_feed(spark, feed_path), every).awaitTermination()
 
 
 COMMANDS: dict[str, tuple[Callable[..., object], str]] = {

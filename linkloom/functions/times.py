@@ -35,6 +35,13 @@ def utc_time(text: Column) -> Column:
     return F.when(text.rlike(rf"^{UTC_TIME}\z"), text.try_cast("timestamp"))
 
 
+def utc_text(time: Column | str) -> Column:
+    """Write a time to the second in the form that `utc_time` reads."""
+    per_turn = {HOUR: 24, MINUTE: 60, SECOND: 60}
+    clock = [F.pmod(slot_number(time, length), F.lit(count)) for length, count in per_turn.items()]
+    return F.format_string("%sT%02d:%02d:%02dZ", utc_date(time).cast("string"), *clock)
+
+
 def micros_between(start: Column | str, end: Column | str) -> Column:
     """Return the signed number of microseconds from `start` to `end`."""
     return F.unix_micros(end) - F.unix_micros(start)

@@ -40,7 +40,9 @@ def cocited_pages(edges: DataFrame, count: int = 5, large_degree: int = 512) ->
 
 def _pairs_with_large_sources(edges: DataFrame, count: int) -> DataFrame:
     signatures = store(
-        edges.where("large_no IS NOT NULL").groupBy("dst").agg(F.sort_array(F.collect_list("large_no")).alias("signature"))
+        edges.where("large_no IS NOT NULL")
+        .groupBy("dst")
+        .agg(F.sort_array(F.collect_list("large_no")).alias("signature"))
     )
     small = balanced_join(edges.where("large_no IS NULL").select("src", "dst"), signatures, "dst", "left")
     # A pair that also shares a small source is in both sets, and the first has its full count.
@@ -69,7 +71,9 @@ def _best_by_signature(signatures: DataFrame, count: int) -> DataFrame:
     pages = signatures.where(F.size("signature") >= MIN_SHARED)
     # One more than needed is kept throughout, since a page may find itself among the best.
     kinds = store(
-        top_per_group(pages, ["signature"], ["dst"], count + 1).groupBy("signature").agg(F.collect_list("dst").alias("firsts"))
+        top_per_group(pages, ["signature"], ["dst"], count + 1)
+        .groupBy("signature")
+        .agg(F.collect_list("dst").alias("firsts"))
     )
     # Of two shared sources the smaller is the largest of neither signature, so the largest need not be joined on.
     smaller_sources = "explode(slice(signature, 1, size(signature) - 1)) AS large_no"

@@ -20,7 +20,8 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
     ends. The pairs of a page's neighbours are never listed.
     """
     pairs = cut(drop_self_loops(edges).selectExpr("least(src, dst) AS a", "greatest(src, dst) AS b").distinct())
-    degrees = store(pairs.selectExpr("explode(array(a, b)) AS title").groupBy("title").agg(F.count("*").alias("neighbours")))
+    ends = pairs.selectExpr("explode(array(a, b)) AS title")
+    degrees = store(ends.groupBy("title").agg(F.count("*").alias("neighbours")))
     for end in ("a", "b"):
         pairs = balanced_join(pairs, degrees.toDF(end, f"degree_{end}"), end)
     upward = cut(pairs.selectExpr("if(degree_a <= degree_b, a, b) AS low", "if(degree_a <= degree_b, b, a) AS high"))

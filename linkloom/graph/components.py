@@ -21,6 +21,7 @@ from linkloom.plans.routing import RoutedEdges, routed
 from linkloom.plans.skew import balanced_join
 
 CUTS_BEFORE_SHORTCUTS = 3
+SMALLEST_ID = -(2**63)
 
 
 def weak_components(edges: DataFrame) -> DataFrame:
@@ -45,9 +46,8 @@ def strong_components(edges: DataFrame) -> DataFrame:
         with routed(remaining) as graph:
             labels = _smallest_ids(graph, {"upstream": "forward", "downstream": "backward"})
             undecided, measured = cut_and_measure(_undecided_edges(graph, labels), count=F.count("*"))
-        found.append(
-            labels.where("upstream = downstream").selectExpr("title", f"struct({len(found)} AS search, upstream) AS label")
-        )
+        settled = labels.where("upstream = downstream")
+        found.append(settled.selectExpr("title", f"struct({len(found)} AS search, upstream) AS label"))
         if not measured["count"]:
             break
         remaining = two_way_edges(undecided)
@@ -78,11 +78,17 @@ def _smallest_ids(graph: RoutedEdges, lanes: Mapping[str, str]) -> DataFrame:
 
 
 def _page_ids(graph: RoutedEdges) -> DataFrame:
-    """Number the pages uniquely, the best connected first, so that the largest component is found at once."""
-    linked = graph.edges.groupBy(F.col("src").alias("title")).agg(
-        F.expr("floor(log2(1 + least(count_if(forward), count_if(backward)))) AS tier")
+    """Give the pages unique ids in a scrambled order, which the shortcuts need, with the best connected first.
+
+    That page most likely lies in the largest component, which is then found in the first search.
+    Hashing one bigint and flipping fixed bits are both permutations, so the ids stay unique.
+    """
+    pages = graph.edges.groupBy(F.col("src").alias("title")).agg(
+        F.expr("least(count_if(forward), count_if(backward)) AS links")
     )
-    return cut(linked.selectExpr("title", "shiftleft(-tier, 56) + monotonically_increasing_id() AS id"))
+    numbered = pages.withColumn("id", F.xxhash64(F.monotonically_increasing_id()))
+    numbered, measured = cut_and_measure(numbered, best=F.max_by("id", "links"))
+    return numbered.withColumn("id", F.col("id").bitwiseXOR(F.lit((measured["best"] or 0) ^ SMALLEST_ID)))
 
 
 def _take_shortcuts(earlier: DataFrame, labels: DataFrame, lanes: list[str]) -> DataFrame:

@@ -10,10 +10,10 @@ from linkloom.plans.skew import balanced_join, first_per_group
 from linkloom.sources import dump, state_files
 from linkloom.sources.append_only import AppendOnlyTable
 from linkloom.sources.folders import require_absent
-from linkloom.sources.tables import REVISIONS
+from linkloom.sources.tables import RANK_STATE, REVISIONS
 from linkloom.sources.validation import InputCounts, counted
 
-STATE_TABLE = "title string, score double, outlinks array<string>, title_lines bigint"
+STATE_TABLE = f"{RANK_STATE}, title_lines bigint"
 
 
 def load_dump(spark: SparkSession, input_path: str, table_path: str, strict: bool = False) -> InputCounts:

@@ -42,7 +42,8 @@ def start_snapshot(table: VersionedTable, revisions: DataFrame) -> None:
 
 def upsert_snapshot(table: VersionedTable, revisions: DataFrame) -> None:
     """Insert new pages, and replace a stored revision only by one with a higher id."""
-    table.merge(superseding(revisions.select(*SNAPSHOT_COLUMNS), table.read().select("title", "rev_id")).drop("replaced"))
+    newer = superseding(revisions.select(*SNAPSHOT_COLUMNS), table.read().select("title", "rev_id"))
+    table.merge(newer.drop("replaced"))
 
 
 def upsert_daily(table: VersionedTable, feed: DataFrame) -> None:
@@ -77,7 +78,8 @@ class LinkTable:
         """
         newer = cut(superseding(revisions.select(*SNAPSHOT_COLUMNS), self.pages.read()))
         changes = link_differences(newer)
-        self.change_log.insert_new(changes.selectExpr("rev_id", "src", "dst", "if(deleted, 'removed', 'added') AS change_kind"))
+        change_kind = F.when(F.col("deleted"), "removed").otherwise("added").alias("change_kind")
+        self.change_log.insert_new(changes.select("rev_id", "src", "dst", change_kind))
         self.links.merge(changes.drop("rev_id"))
         self.pages.merge(newer.drop("replaced"))
 

@@ -25,11 +25,10 @@ REQUEST_FOLDER = "request_id="
 
 def check_requests(requests: DataFrame) -> DataFrame:
     """Add the `reason` for refusing each (request_id, iterations, cutoff), null if it is accepted."""
-    reason = (
-        F.when(F.coalesce(whole_number(F.col("iterations")), F.lit(0)) < 1, "iterations is not a whole number of at least 1")
-        .when(utc_time(F.col("cutoff")).isNull(), "cutoff is not a real time written like 2006-01-31T23:59:59Z")
-    )
-    return requests.withColumn("reason", reason)
+    is_countable = F.coalesce(whole_number(F.col("iterations")) >= 1, F.lit(False))
+    bad_iterations = F.when(~is_countable, "iterations is not a whole number of at least 1")
+    bad_cutoff = F.when(utc_time(F.col("cutoff")).isNull(), "cutoff is not a real time like 2006-01-31T23:59:59Z")
+    return requests.withColumn("reason", F.coalesce(bad_iterations, bad_cutoff))
 
 
 def serve_requests(requests: DataFrame, revisions: DataFrame, output_path: str) -> None:

@@ -14,7 +14,7 @@ from linkloom.operators.snapshots import latest_revision
 from linkloom.plans.routing import routed
 from linkloom.sources import folders
 from linkloom.sources.score_files import write_sharded
-from linkloom.sources.tables import REVISIONS, SCORES
+from linkloom.sources.tables import RANK_STATE, REVISIONS, SCORES
 from linkloom.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -33,7 +33,7 @@ class ResumableRanking:
         self.output_path = output_path.rstrip("/")
         arguments = hashlib.sha256(f"{iterations} {input_path.rstrip('/')}".encode()).hexdigest()[:16]
         self.state_path = f"{self.output_path}.state/{arguments}"
-        self.initial = VersionedTable(spark, f"{self.state_path}/initial", f"{SCORES}, outlinks array<string>", ["title"])
+        self.initial = VersionedTable(spark, f"{self.state_path}/initial", RANK_STATE, ["title"])
         self.scores = VersionedTable(spark, f"{self.state_path}/scores", SCORES, ["title"])
 
     def last_saved(self) -> int | None:

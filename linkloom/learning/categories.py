@@ -35,9 +35,12 @@ def learn_evidence(old_pages: DataFrame) -> DataFrame:
     """
     mentions = _mentions(old_pages.where(F.size("category") > 0))
     totals = store(mentions.groupBy("mention").agg(F.count("*").alias("total")))
-    counts = mentions.selectExpr("mention", "explode(array_distinct(category)) AS category").groupBy("mention", "category")
-    shares = balanced_join(counts.count(), totals, "mention").selectExpr("mention", "category", "count / (total + 1) AS evidence")
-    return shares.where(F.col("evidence") >= MIN_EVIDENCE)
+    members = mentions.selectExpr("mention", "explode(array_distinct(category)) AS category")
+    return (
+        balanced_join(members.groupBy("mention", "category").count(), totals, "mention")
+        .selectExpr("mention", "category", "count / (total + 1) AS evidence")
+        .where(F.col("evidence") >= MIN_EVIDENCE)
+    )
 
 
 def best_categories(pages: DataFrame, evidence: DataFrame) -> DataFrame:
@@ -45,7 +48,8 @@ def best_categories(pages: DataFrame, evidence: DataFrame) -> DataFrame:
     votes = balanced_join(_mentions(pages.select("title", "main")), evidence, "mention")
     # Decimal sums are exact, so ties don't depend on the order of addition.
     totals = votes.groupBy("title", "category").agg(F.expr("sum(CAST(evidence AS decimal(7, 6))) AS total"))
-    return first_per_group(totals, ["title"], [F.desc("total"), "category"]).selectExpr("title", "category AS suggested")
+    best = first_per_group(totals, ["title"], [F.desc("total"), "category"])
+    return best.selectExpr("title", "category AS suggested")
 
 
 def suggest_categories(revisions: DataFrame, cutoff: str | datetime) -> tuple[DataFrame, HitShares]:
@@ -53,11 +57,9 @@ def suggest_categories(revisions: DataFrame, cutoff: str | datetime) -> tuple[Da
 
     Their own categories serve only to judge the suggestion. Without evidence it is the largest old category.
     """
-    pages = store(
-        revisions.groupBy("title")
-        .agg((F.min("ts") < parse_cutoff(cutoff)).alias("is_old"), F.expr("max_by(struct(main, category), rev_id) AS newest"))
-        .select("title", "is_old", "newest.*")
-    )
+    is_old = (F.min("ts") < parse_cutoff(cutoff)).alias("is_old")
+    newest = F.max_by(F.struct("main", "category"), "rev_id").alias("newest")
+    pages = store(revisions.groupBy("title").agg(is_old, newest).select("title", "is_old", "newest.*"))
     old_pages, new_pages = pages.where("is_old"), pages.where("NOT is_old")
     sizes = old_pages.selectExpr("explode(array_distinct(category)) AS category").groupBy("category").count()
     largest = sizes.orderBy(F.desc("count"), "category").first()

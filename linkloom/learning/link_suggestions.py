@@ -58,8 +58,8 @@ class Hits:
 
 def link_state(revisions: DataFrame, cutoff: datetime) -> LinkState:
     """Collect what the model knows at a cutoff. A page's topic is the largest of its categories."""
-    snapshot = snapshot_as_of(revisions, cutoff).select(F.col("title").alias("src"), "category", other_pages().alias("links"))
-    snapshot = store(snapshot.where(F.size("links") > 0))
+    snapshot = snapshot_as_of(revisions, cutoff).withColumn("links", other_pages())
+    snapshot = store(snapshot.where(F.size("links") > 0).selectExpr("title AS src", "category", "links"))
     members = snapshot.selectExpr("src", "explode(array_distinct(category)) AS topic")
     topics = balanced_join(members, members.groupBy("topic").count(), "topic").groupBy("src")
     pages = snapshot.join(topics.agg(F.expr("max(struct(count, topic)).topic AS topic")), "src", "left")
@@ -161,7 +161,8 @@ def _with_popularity(pairs: DataFrame, state: LinkState) -> DataFrame:
 def _chart_toppers(pages: DataFrame, charts: DataFrame, count: int) -> DataFrame:
     """Return (topic, src, dst, cost): enough from the top of a page's charts to hold `count` that it lacks."""
     places = OrderedGroups(charts, ["topic"], ["cost", "dst"]).annotate(position=True)
-    wanted = _per_topic(pages).selectExpr("src", "topic", f"explode(sequence(1L, size(links) + {count + 1:d})) AS position")
+    positions = f"explode(sequence(1L, size(links) + {count + 1:d})) AS position"
+    wanted = _per_topic(pages).selectExpr("src", "topic", positions)
     taken = pages.selectExpr("src", "explode(array_append(links, src)) AS dst")
     offered = balanced_join(wanted, places, ["topic", "position"])
     return offered.join(taken, ["src", "dst"], "left_anti").select("topic", "src", "dst", "cost")

@@ -19,13 +19,31 @@ def is_redirect() -> Column:
 
 
 def resolve_redirects(snapshot: DataFrame) -> DataFrame:
-    """Return (title, final_title, is_circular) per redirect; a chain that never ends has no final page."""
+    """Return (title, final_title, hops, is_circular) per redirect; a chain that never ends has only the flag."""
     pointers = snapshot.where(is_redirect()).selectExpr("title", "main[0] AS target")
     return follow_to_end(pointers).selectExpr(
-        "title", "if(arrived, target, NULL) AS final_title", "NOT arrived AS is_circular"
+        "title",
+        "if(arrived, target, NULL) AS final_title",
+        "if(arrived, hops, NULL) AS hops",
+        "NOT arrived AS is_circular",
     )
 
 
+def redirect_defects(snapshot: DataFrame) -> DataFrame:
+    """Return (title, defect, final_title, hops) for redirects that are circular, broken or take several hops."""
+    # A circular redirect looks up its own title, since null keys would all meet in one task.
+    redirects = resolve_redirects(snapshot).withColumn("page", F.coalesce("final_title", "title"))
+    checked = balanced_join(redirects, snapshot.selectExpr("title AS page", "true AS has_article"), "page", "left")
+    return checked.selectExpr(
+        "title",
+        """CASE WHEN is_circular THEN 'circular'
+                WHEN has_article IS NULL THEN 'broken'
+                WHEN hops > 1 THEN 'chained' END AS defect""",
+        "final_title",
+        "hops",
+    ).where("defect IS NOT NULL")
+
+
 def graph_without_redirects(snapshot: DataFrame, redirects: DataFrame) -> DataFrame:
     """Return the articles' links (src, dst, weight), led past the resolved `redirects`.
 

@@ -80,6 +80,28 @@ def link_lifetimes(revisions: DataFrame) -> DataFrame:
     )
 
 
+def contested_links(revisions: DataFrame, min_removals: int = 2) -> DataFrame:
+    """Find links that were removed again and again, so that their targets' scores depend on the cutoff."""
+    return (
+        link_events(revisions, "username")
+        .groupBy("src", "dst")
+        .agg(
+            F.expr("count_if(NOT added) AS removals"),
+            F.count_distinct("username").alias("editors"),
+            F.max("ts").alias("last_changed_at"),
+            F.expr("2 * count_if(added) > count(*) AS is_standing"),
+        )
+        .where(F.col("removals") >= min_removals)
+    )
+
+
+def title_moves(revisions: DataFrame) -> DataFrame:
+    """List each revision with which an article took another title, and so split its score between two pages."""
+    articles = OrderedGroups(revisions.select("article_id", "title", *TIME_ORDER), ["article_id"], TIME_ORDER)
+    moves = articles.annotate(previous=["title"]).where("title <> prev_title")
+    return moves.selectExpr("article_id", "rev_id", "ts", "prev_title AS old_title", "title AS new_title")
+
+
 def link_ages(revisions: DataFrame, cutoff: str | datetime) -> DataFrame:
     """Return (src, dst, weight): the microseconds, above 0, for which each link stood before the cutoff."""
     spans = timeline(revisions_before(revisions, cutoff), "main", following=["ts"]).select(
@@ -150,7 +172,8 @@ def monthly_growth(revisions: DataFrame) -> DataFrame:
         )
     )
     totals = [F.sum(name).over(Window.orderBy("month")).alias(name) for name in ("pages", "linking_pages", "edges")]
-    return changes.select(F.expr("format_string('%04d-%02d', year(month), month(month)) AS year_month"), "edits", *totals)
+    year_month = F.format_string("%04d-%02d", F.year("month"), F.month("month"))
+    return changes.select(year_month.alias("year_month"), "edits", *totals)
 
 
 def targets_at_edit_time(revisions: DataFrame) -> DataFrame:

@@ -105,16 +105,15 @@ def rank_by_topic(snapshot: DataFrame, iterations: int, topic_count: int = 3) ->
         return snapshot.selectExpr("title AS topic", "title", "0D AS score").where(F.lit(False))
 
     # Membership rides on the weightless edge from each article to itself.
-    own = F.col("src") == F.col("dst")
     edges = (
         snapshot.withColumns({name: F.array_contains("category", topic) for name, topic in topics.items()})
         .selectExpr("title AS src", "explode(array_union(main, array(title))) AS dst", *topics)
-        .select("src", "dst", (~own).cast("double").alias("weight"), *((own & F.col(n)).alias(f"in_{n}") for n in topics))
+        .selectExpr("src", "dst", "double(src <> dst) AS weight", *(f"src = dst AND {n} AS in_{n}" for n in topics))
     )
     target = F.col("dst").alias("title")
     next_scores = [(BASE_SCORE * F.max(f"in_{n}").cast("double") + DAMPING * received(n)).alias(n) for n in topics]
     with routed(edges) as graph:
-        scores = graph.edges.where(own).selectExpr("src AS title", *(f"double(in_{n}) AS {n}" for n in topics))
+        scores = graph.edges.where("src = dst").selectExpr("src AS title", *(f"double(in_{n}) AS {n}" for n in topics))
         scores = repeat(scores, lambda last: graph.send(last).groupBy(target).agg(*next_scores), iterations)
     per_topic = [F.struct(F.lit(topic).alias("topic"), "title", F.col(n).alias("score")) for n, topic in topics.items()]
     return scores.select(F.inline(F.array(*per_topic))).where("score > 0")

@@ -21,7 +21,8 @@ def top_contributors(contributions: DataFrame, count: int = 3) -> DataFrame:
 
 def category_top_pages(snapshot: DataFrame, scores: DataFrame, count: int = 5) -> DataFrame:
     """List each category's best pages, with the number and total score of all its scored members."""
-    members = snapshot.join(scores, "title").selectExpr("explode(array_distinct(category)) AS category", "title", "score")
+    scored = snapshot.join(scores, "title")
+    members = scored.selectExpr("explode(array_distinct(category)) AS category", "title", "score")
     totals = members.groupBy("category").agg(F.count("title").alias("members"), F.sum("score").alias("category_score"))
     best = top_per_group(members, ["category"], [F.desc("score"), "title"], count)
     return best.join(totals, "category").select("category", "place", "title", "score", "members", "category_score")
@@ -58,7 +59,10 @@ def orphans_and_dead_ends(snapshot: DataFrame) -> DataFrame:
     degrees = (
         _mentions(snapshot, "bigint(size(array_except(main, array(title)))) AS targets")
         .groupBy("title")
-        .agg(F.expr("count_if(title <> linker) AS in_pages"), F.expr("max(if(title = linker, targets, NULL)) AS out_pages"))
+        .agg(
+            F.expr("count_if(title <> linker) AS in_pages"),
+            F.expr("max(if(title = linker, targets, NULL)) AS out_pages"),
+        )
     )
     return degrees.where("out_pages IS NOT NULL AND (in_pages = 0 OR out_pages = 0)").selectExpr(
         "title",

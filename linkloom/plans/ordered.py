@@ -70,7 +70,8 @@ class OrderedGroups:
         in_run = Window.partitionBy(*run_keys).orderBy(*self._order)
         so_far = in_run.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         order = F.struct(*self._order)
-        distinct = self.in_runs().withColumn("_before", F.lag(order).over(in_run)).where(~order.eqNullSafe(F.col("_before")))
+        compared = self.in_runs().withColumn("_before", F.lag(order).over(in_run))
+        distinct = compared.where(~order.eqNullSafe(F.col("_before")))
 
         added = {"position": F.row_number().over(in_run).cast("bigint")} if position else {}
         added |= {f"prev_{name}": F.lag(name).over(in_run) for name in previous}

@@ -5,6 +5,7 @@ from __future__ import annotations
 from linkloom.queries.common import CUTOFF
 
 TOKEN = r"'[^ \t\n\r\f]+'"
+OUTLINKS = "coalesce(array_to_string(main, ' '), '') AS outlinks"
 
 
 def utc_time(text: str) -> str:
@@ -54,7 +55,17 @@ vertices AS (SELECT DISTINCT src AS title FROM neighbours)"""
 
 def latest(source: str = "revisions") -> str:
     """A subquery for each title's row with the highest id."""
-    return f"(SELECT * FROM {source} QUALIFY row_number() OVER (PARTITION BY title ORDER BY rev_id DESC, main DESC) = 1)"
+    return f"""(SELECT * FROM {source}
+                QUALIFY row_number() OVER (PARTITION BY title ORDER BY rev_id DESC, main DESC) = 1)"""
+
+
+REDIRECTS = f"""
+newest AS (SELECT *, coalesce(len(main) = 1 AND word_count <= 5, false) AS is_redirect FROM {latest()}),
+redirects AS (SELECT title, main[1] AS target FROM newest WHERE is_redirect),
+resolved(title, final_title, hops) AS (
+    SELECT title, target, 1::BIGINT FROM redirects WHERE target NOT IN (SELECT title FROM redirects)
+    UNION ALL
+    SELECT redirects.title, final_title, hops + 1 FROM redirects JOIN resolved ON target = resolved.title)"""
 
 
 def as_of(source: str = "revisions", cutoff: str = CUTOFF) -> str:
@@ -85,7 +96,9 @@ def inbound_only_scores(edges: str, iterations: int) -> str:
         SELECT title, score FROM steps WHERE step = {iterations})"""
 
 
-def score_steps(edges: str, iterations: int, pages: str | None = None, weight: str = "1", start: str | None = None) -> str:
+def score_steps(
+    edges: str, iterations: int, pages: str | None = None, weight: str = "1", start: str | None = None
+) -> str:
     """A subquery for (step, title, score) of all ends of edges and all `pages`, from step 0 on."""
     more_pages = f"UNION SELECT title FROM {pages}" if pages else ""
     first = f"coalesce(score, 1) FROM everyone LEFT JOIN {start} USING (title)" if start else "1::DOUBLE FROM everyone"
@@ -98,7 +111,8 @@ def score_steps(edges: str, iterations: int, pages: str | None = None, weight: s
             UNION ALL
             SELECT step + 1, title, 0.15 + 0.85 * coalesce(total, 0)
             FROM steps LEFT JOIN (
-                SELECT dst, sum(score * share) AS total FROM steps JOIN links ON src = title GROUP BY dst) ON dst = title
+                SELECT dst, sum(score * share) AS total FROM steps JOIN links ON src = title GROUP BY dst
+            ) ON dst = title
             WHERE step < {iterations})
         SELECT * FROM steps)"""
 

@@ -71,6 +71,16 @@ def reverted_link_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.reverted_edits(read_table(spark, data_dir, "revisions"))
 
 
+def contested_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links that were removed at least twice, with how many editors fought over them."""
+    return history.contested_links(read_table(spark, data_dir, "revisions"))
+
+
+def title_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every renaming of an article, which explains why a title's score starts or stops in a history."""
+    return history.title_moves(read_table(spark, data_dir, "revisions"))
+
+
 def editor_link_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links that each editor added and removed, with the additions weighted by the targets' saved scores."""
     return history.editor_impact(read_table(spark, data_dir, "revisions"), read_table(spark, data_dir, "saved_scores"))

@@ -1,8 +1,6 @@
 """The results of `linkloom.queries.history` in DuckDB SQL."""
 
-from linkloom.queries.common_sql import as_of, latest
-
-_WITH_OUTLINKS = "SELECT title, article_id, rev_id, ts, coalesce(array_to_string(main, ' '), '') AS outlinks FROM {}"
+from linkloom.queries.common_sql import OUTLINKS, as_of, latest
 
 _TIMELINE = """
 timeline AS (
@@ -15,9 +13,9 @@ changes AS (
            list_filter(prev_links, lambda link: NOT list_contains(links, link)) AS removed
     FROM timeline)"""
 
-LATEST_REVISION = _WITH_OUTLINKS.format(latest())
+LATEST_REVISION = f"SELECT title, article_id, rev_id, ts, {OUTLINKS} FROM {latest()}"
 
-SNAPSHOT_AS_OF = _WITH_OUTLINKS.format(as_of())
+SNAPSHOT_AS_OF = f"SELECT title, article_id, rev_id, ts, {OUTLINKS} FROM {as_of()}"
 
 LINK_EDGES_AS_OF = f"""
 SELECT src, dst, rev_id, count(*) AS occurrences FROM (SELECT title AS src, unnest(main) AS dst, rev_id FROM {as_of()})
@@ -56,7 +54,8 @@ spans AS (
            coalesce(strftime(next_ts AT TIME ZONE 'UTC', '%Y-%m'), 'never') AS replaced,
            len(links) - list_contains(links, title)::INTEGER AS targets
     FROM timeline)
-SELECT year_month, edits, count(*) AS pages, count(*) FILTER (targets > 0) AS linking_pages, sum(targets)::BIGINT AS edges
+SELECT year_month, edits, count(*) AS pages, count(*) FILTER (targets > 0) AS linking_pages,
+       sum(targets)::BIGINT AS edges
 FROM months JOIN spans ON since <= year_month AND year_month < replaced GROUP BY ALL"""
 
 LINK_TARGETS_AT_EDIT_TIME = f"""
@@ -71,9 +70,25 @@ FROM timeline LEFT JOIN found USING (rev_id) GROUP BY ALL"""
 
 REVERTED_LINK_EDITS = f"""
 WITH {_TIMELINE}
-SELECT rev_id, title, username, next_rev_id AS reverted_by, (epoch_us(next_ts) - epoch_us(ts)) // 1000000 AS seconds_live
+SELECT rev_id, title, username, next_rev_id AS reverted_by,
+       (epoch_us(next_ts) - epoch_us(ts)) // 1000000 AS seconds_live
 FROM timeline WHERE prev_main = next_main AND prev_main <> main"""
 
+CONTESTED_LINKS = f"""
+WITH {_TIMELINE},
+events AS (
+    SELECT title AS src, unnest(added) AS dst, true AS is_added, username, ts, version_no FROM changes
+    UNION ALL
+    SELECT title, unnest(removed), false, username, ts, version_no FROM changes)
+SELECT src, dst, count(*) FILTER (NOT is_added) AS removals, count(DISTINCT username) AS editors,
+       max(ts) AS last_changed_at, arg_max(is_added, version_no) AS is_standing
+FROM events WHERE src <> dst GROUP BY src, dst HAVING removals >= 2"""
+
+TITLE_MOVES = """
+SELECT article_id, rev_id, ts, lag(title) OVER (PARTITION BY article_id ORDER BY ts, rev_id) AS old_title,
+       title AS new_title
+FROM revisions QUALIFY old_title <> new_title"""
+
 EDITOR_LINK_IMPACT = f"""
 WITH {_TIMELINE},
 worth AS (

@@ -76,7 +76,8 @@ def stream_editor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_link_loss_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert, with the page's score, when a live edit strips most links from a ranked page."""
     revisions, scores = read_table(spark, data_dir, "revisions"), read_table(spark, data_dir, "saved_scores")
-    return LinkLossAlerts(spark, work_folder(spark, "alerts"), revisions, scores).catch_up(replayed_feed(spark, data_dir))
+    job = LinkLossAlerts(spark, work_folder(spark, "alerts"), revisions, scores)
+    return job.catch_up(replayed_feed(spark, data_dir))
 
 
 def stream_blanking_repairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,18 +1,19 @@
 """The final results of `linkloom.queries.live` in DuckDB SQL."""
 
-from linkloom.queries.common_sql import RECORDS, all_links, all_page_scores, as_of, latest, simple_links
+from linkloom.queries.common_sql import OUTLINKS, RECORDS, all_links, all_page_scores, as_of, latest, simple_links
 from linkloom.queries.loading_sql import LOG_AND_FEED
 
 _TIMELY = "(SELECT DISTINCT * FROM revision_feed WHERE published_at <= ts + INTERVAL 24 HOURS)"
 
 STREAM_DUMP_INGEST = f"""
 WITH {RECORDS}
-SELECT DISTINCT rev_id, title, ts, coalesce(array_to_string(main, ' '), '') AS outlinks, len(main) AS link_count FROM dump"""
+SELECT DISTINCT rev_id, title, ts, {OUTLINKS}, len(main) AS link_count FROM dump"""
 
 STREAM_CURRENT_SNAPSHOT = f"""
-SELECT title, rev_id, ts, coalesce(array_to_string(main, ' '), '') AS outlinks FROM {as_of("revision_feed", "infinity")}"""
+SELECT title, rev_id, ts, {OUTLINKS} FROM {as_of("revision_feed", "infinity")}"""
 
-STREAM_INLINK_COUNTS = f"SELECT dst AS title, count(*) AS in_pages FROM {simple_links(latest(LOG_AND_FEED))} GROUP BY dst"
+STREAM_INLINK_COUNTS = f"""
+SELECT dst AS title, count(*) AS in_pages FROM {simple_links(latest(LOG_AND_FEED))} GROUP BY dst"""
 
 STREAM_RANK_REFRESH = f"FROM {all_page_scores(all_links(latest(LOG_AND_FEED)), 15, pages=LOG_AND_FEED)}"
 
@@ -30,7 +31,8 @@ STREAM_EDITOR_SESSIONS = f"""
 WITH gaps AS (
     SELECT *, ts > lag(ts) OVER (PARTITION BY username ORDER BY ts, rev_id) + INTERVAL 30 MINUTES AS is_break
     FROM {_TIMELY} WHERE username IS NOT NULL),
-numbered AS (SELECT *, count(*) FILTER (is_break) OVER (PARTITION BY username ORDER BY ts, rev_id) AS session_no FROM gaps)
+numbered AS (
+    SELECT *, count(*) FILTER (is_break) OVER (PARTITION BY username ORDER BY ts, rev_id) AS session_no FROM gaps)
 SELECT username, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS edits, count(DISTINCT title) AS pages
 FROM numbered GROUP BY username, session_no"""
 

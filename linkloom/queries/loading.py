@@ -10,7 +10,7 @@ from linkloom.jobs import loading, maintenance
 from linkloom.queries.common import dump_folder, state_folder
 from linkloom.session import work_folder
 from linkloom.sources.archive import unpack_dump
-from linkloom.sources.dump import chunk_records, read_records
+from linkloom.sources.dump import chunk_records, parse_revisions, read_records, write_dump
 from linkloom.sources.tables import LIST_COLUMNS, REVISIONS, read_table, write_table
 
 
@@ -30,6 +30,14 @@ def load_revision_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(REVISIONS).parquet(table).withColumns({name: spaced(name) for name in LIST_COLUMNS})
 
 
+def export_dump(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the stored log as dump files for the programs that read dumps, and parse them back."""
+    path = work_folder(spark, "dump")
+    write_dump(read_table(spark, data_dir, "revisions"), path)
+    revisions = parse_revisions(read_records(spark, path))
+    return revisions.select("rev_id", "title", "ts", spaced("main").alias("outlinks"), "minor")
+
+
 def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each malformed record of the dump aside, with its chunk and the reason."""
     table = work_folder(spark, "quarantine")
@@ -58,7 +66,8 @@ def upsert_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     maintenance.start_snapshot(table, read_table(spark, data_dir, "revisions"))
     started = table.read().selectExpr("title", "rev_id AS started_id")
     maintenance.upsert_daily(table, read_table(spark, data_dir, "revision_feed"))
-    change_kind = F.expr("CASE WHEN started_id IS NULL THEN 'inserted' WHEN rev_id = started_id THEN 'unchanged' ELSE 'updated' END")
+    is_unchanged = F.col("rev_id") == F.col("started_id")
+    change_kind = F.when(F.isnull("started_id"), "inserted").when(is_unchanged, "unchanged").otherwise("updated")
     compared = table.read().join(started, "title", "left")
     return compared.select("title", "rev_id", "ts", spaced("main").alias("outlinks"), change_kind.alias("change_kind"))
 

@@ -1,12 +1,13 @@
 """The results of `linkloom.queries.loading` in DuckDB SQL."""
 
-from linkloom.queries.common_sql import RECORDS, STATE, latest, simple_links, whole_number
+from linkloom.queries.common_sql import OUTLINKS, RECORDS, STATE, latest, simple_links, whole_number
 from linkloom.sources.tables import LIST_COLUMNS
 
-LOG_AND_FEED = "(SELECT title, rev_id, ts, main FROM revisions UNION ALL SELECT title, rev_id, ts, main FROM revision_feed)"
+LOG_AND_FEED = "(SELECT * FROM revisions UNION ALL SELECT * EXCLUDE (published_at) FROM revision_feed)"
 
 _LISTS = ", ".join(
-    f"coalesce(array_to_string(fields[{line}][2:], ' '), '') AS {name}" for line, name in enumerate(LIST_COLUMNS, start=2)
+    f"coalesce(array_to_string(fields[{line}][2:], ' '), '') AS {name}"
+    for line, name in enumerate(LIST_COLUMNS, start=2)
 )
 
 READ_DUMP_RECORDS = f"WITH {RECORDS} SELECT record_text, len(lines)::INTEGER AS line_count FROM checked"
@@ -20,6 +21,8 @@ SELECT {whole_number("fields[1][2]")} AS article_id, rev_id, title, ts,
        {whole_number("fields[13][2]")} AS word_count
 FROM dump"""
 
+EXPORT_DUMP = f"SELECT rev_id, title, date_trunc('second', ts) AS ts, {OUTLINKS}, minor FROM revisions"
+
 QUARANTINE_BAD_RECORDS = f"""
 WITH {RECORDS} SELECT chunk_id, file_name, reason, record_text FROM checked WHERE reason IS NOT NULL"""
 
@@ -31,9 +34,11 @@ SELECT rev_id, title, ts, len(main), 'inserted' FROM dump ANTI JOIN revisions US
 QUALIFY row_number() OVER (PARTITION BY rev_id ORDER BY main DESC, ts DESC, title DESC) = 1"""
 
 UPSERT_LATEST_SNAPSHOT = f"""
-SELECT title, rev_id, ts, coalesce(array_to_string(main, ' '), '') AS outlinks,
-       CASE WHEN started IS NULL THEN 'inserted' WHEN started = rev_id THEN 'unchanged' ELSE 'updated' END AS change_kind
-FROM {latest(LOG_AND_FEED)} LEFT JOIN (SELECT title, max(rev_id) AS started FROM revisions GROUP BY title) USING (title)"""
+SELECT title, rev_id, ts, {OUTLINKS},
+       CASE WHEN started IS NULL THEN 'inserted' WHEN started = rev_id THEN 'unchanged'
+            ELSE 'updated' END AS change_kind
+FROM {latest(LOG_AND_FEED)}
+LEFT JOIN (SELECT title, max(rev_id) AS started FROM revisions GROUP BY title) USING (title)"""
 
 MERGE_LINK_TABLE = f"""
 SELECT src, dst,

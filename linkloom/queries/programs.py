@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.functions.text import spaced
 from linkloom.jobs import ranking, requests
-from linkloom.queries.common import AS_OF_ITERATIONS, CUTOFF, FULL_ITERATIONS, WARM_ITERATIONS, dump_folder, state_folder
+from linkloom.queries.common import (
+    AS_OF_ITERATIONS,
+    CUTOFF,
+    FULL_ITERATIONS,
+    WARM_ITERATIONS,
+    dump_folder,
+    state_folder,
+)
 from linkloom.session import work_folder
 from linkloom.sources import score_files
 from linkloom.sources.state_files import read_rank_state
@@ -58,7 +65,8 @@ def rank_resume_from_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_run_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the requested point-in-time runs and rank the log for each accepted one."""
     output = work_folder(spark, "requests")
-    requests.serve_requests(read_table(spark, data_dir, "run_requests"), read_table(spark, data_dir, "revisions"), output)
+    typed, revisions = read_table(spark, data_dir, "run_requests"), read_table(spark, data_dir, "revisions")
+    requests.serve_requests(typed, revisions, output)
     return requests.read_results(spark, output)
 
 

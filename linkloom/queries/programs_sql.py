@@ -1,6 +1,7 @@
 """The results of `linkloom.queries.programs` in DuckDB SQL."""
 
 from linkloom.queries.common_sql import (
+    OUTLINKS,
     RECORDS,
     STATE,
     all_links,
@@ -31,9 +32,9 @@ RANK_AS_OF_FIRST_LINK_JOB = f"WITH {RECORDS} FROM {inbound_only_scores(simple_li
 
 DUMP_TO_INITIAL_STATE = f"""
 WITH {RECORDS}
-SELECT title, 1::DOUBLE AS score, coalesce(array_to_string(main, ' '), '') AS outlinks FROM {latest("dump")}"""
+SELECT title, 1::DOUBLE AS score, {OUTLINKS} FROM {latest("dump")}"""
 
-RANK_STATE_STEP = f"WITH {_STEPPED} SELECT title, score, coalesce(array_to_string(main, ' '), '') AS outlinks FROM stepped"
+RANK_STATE_STEP = f"WITH {_STEPPED} SELECT title, score, {OUTLINKS} FROM stepped"
 
 RANK_RESUME_FROM_STATE = f"""
 WITH {_STEPPED} FROM {all_page_scores(all_links("stepped"), 4, pages="stepped", start="stepped")}"""

@@ -3,6 +3,7 @@
 from linkloom.queries.common import AFTER_ALL_REVISIONS, CUTOFF, HISTORY_YEARS
 from linkloom.queries.common_sql import (
     GRAPH,
+    REDIRECTS,
     SIMPLE_EDGES,
     VALID_EDGES,
     all_links,
@@ -15,7 +16,8 @@ from linkloom.queries.common_sql import (
 )
 
 _AT_THE_END = as_of(cutoff=AFTER_ALL_REVISIONS)
-_FIRST_20 = "SELECT row_number() OVER (ORDER BY score DESC, title)::INTEGER AS place, title, score FROM {} QUALIFY place <= 20"
+_FIRST_20 = """
+SELECT row_number() OVER (ORDER BY score DESC, title)::INTEGER AS place, title, score FROM {} QUALIFY place <= 20"""
 
 RANK_CONTRIBUTIONS = f"""
 SELECT src, dst, score / count(*) OVER (PARTITION BY src) AS contrib
@@ -79,13 +81,15 @@ TOP_RANKED_PAGES = _FIRST_20.format("saved_scores")
 TOP_PAGES_AS_OF = _FIRST_20.format(inbound_only_scores(simple_links(as_of()), 10))
 
 RANK_HISTORY_BY_YEAR = " UNION ALL ".join(
-    f"SELECT {year} AS cutoff_year, * FROM {inbound_only_scores(simple_links(as_of(cutoff=f'{year}-01-01T00:00:00Z')), 10)}"
+    f"""SELECT {year} AS cutoff_year, *
+        FROM {inbound_only_scores(simple_links(as_of(cutoff=f"{year}-01-01T00:00:00Z")), 10)}"""
     for year in HISTORY_YEARS
 )
 
 RANK_MOVERS = f"""
 SELECT title, earlier.score AS score_before, later.score AS score_after, later.score / earlier.score AS ratio,
-       CASE WHEN earlier.score IS NULL THEN 'appeared' WHEN later.score IS NULL THEN 'vanished' ELSE 'both' END AS presence
+       CASE WHEN earlier.score IS NULL THEN 'appeared' WHEN later.score IS NULL THEN 'vanished'
+            ELSE 'both' END AS presence
 FROM {inbound_only_scores(simple_links(as_of()), 10)} AS earlier
 FULL JOIN {inbound_only_scores(simple_links(_AT_THE_END), 10)} AS later USING (title)"""
 
@@ -110,7 +114,8 @@ FROM {all_page_scores(all_links(latest()), 5, pages="revisions", start="saved_sc
 LEFT JOIN saved_scores USING (title)"""
 
 RANK_BY_TOPIC = f"""
-WITH RECURSIVE links AS MATERIALIZED (SELECT *, count(*) OVER (PARTITION BY src) AS degree FROM {simple_links(latest())}),
+WITH RECURSIVE links AS MATERIALIZED (
+    SELECT *, count(*) OVER (PARTITION BY src) AS degree FROM {simple_links(latest())}),
 memberships AS (SELECT title, unnest(list_distinct(category)) AS topic FROM {latest()}),
 members AS MATERIALIZED (
     SELECT * FROM memberships
@@ -127,8 +132,8 @@ SELECT topic, title, score FROM steps WHERE step = 10"""
 
 RANK_WEIGHTED_BY_LINK_AGE = f"""
 WITH spans AS (
-    SELECT title, main,
-           epoch_us(lead(ts, 1, TIMESTAMPTZ '{CUTOFF}') OVER (PARTITION BY title ORDER BY ts, rev_id)) - epoch_us(ts) AS span
+    SELECT title, main, lead(ts, 1, TIMESTAMPTZ '{CUTOFF}') OVER (PARTITION BY title ORDER BY ts, rev_id) AS ended,
+           epoch_us(ended) - epoch_us(ts) AS span
     FROM (SELECT DISTINCT * FROM revisions) WHERE ts < TIMESTAMPTZ '{CUTOFF}'),
 ages AS (
     SELECT src, dst, sum(span) AS age FROM (SELECT title AS src, unnest(list_distinct(main)) AS dst, span FROM spans)
@@ -138,18 +143,15 @@ FROM {all_page_scores("ages", 10, weight="age")}"""
 RANK_WITH_RENAMES_MERGED = f"""
 WITH articles AS (SELECT * FROM revisions QUALIFY row_number() OVER (PARTITION BY article_id ORDER BY rev_id DESC) = 1),
 names AS (
-    SELECT borne.title AS dst, articles.title AS current_title FROM {latest()} AS borne JOIN articles USING (article_id)),
-merged AS (SELECT src, coalesce(current_title, dst) AS dst FROM {all_links(latest("articles"))} LEFT JOIN names USING (dst))
+    SELECT borne.title AS dst, articles.title AS current_title
+    FROM {latest()} AS borne JOIN articles USING (article_id)),
+merged AS (
+    SELECT src, coalesce(current_title, dst) AS dst FROM {all_links(latest("articles"))} LEFT JOIN names USING (dst))
 FROM {all_page_scores("merged", 15, pages="articles")}"""
 
 RANK_WITH_REDIRECTS_RESOLVED = f"""
-WITH RECURSIVE newest AS (SELECT *, coalesce(len(main) = 1 AND word_count <= 5, false) AS is_redirect FROM {latest()}),
-redirects AS (SELECT title, main[1] AS target FROM newest WHERE is_redirect),
+WITH RECURSIVE {REDIRECTS},
 articles AS (SELECT * FROM newest WHERE NOT is_redirect),
-resolved(title, final_title) AS (
-    SELECT title, target FROM redirects WHERE target NOT IN (SELECT title FROM redirects)
-    UNION ALL
-    SELECT redirects.title, final_title FROM redirects JOIN resolved ON target = resolved.title),
 direct AS (
     SELECT src, coalesce(final_title, dst) AS dst FROM {all_links("articles")} LEFT JOIN resolved ON title = dst
     WHERE final_title IS NOT NULL OR dst NOT IN (SELECT title FROM redirects))

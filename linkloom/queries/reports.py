@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkloom.operators import reports
+from linkloom.operators import aliases, reports
 from linkloom.queries.common import current_pages
 from linkloom.queries.rankings import rank_contributions
 from linkloom.sources.tables import read_table
@@ -35,6 +35,11 @@ def orphan_and_dead_end_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.orphans_and_dead_ends(current_pages(spark, data_dir))
 
 
+def redirect_defects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Redirects that trap or lose score: circular ones, those that end nowhere and those that take several hops."""
+    return aliases.redirect_defects(current_pages(spark, data_dir))
+
+
 def item_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How widely each category, image, template, outside address and page of another namespace is used."""
     return reports.item_usage(current_pages(spark, data_dir))

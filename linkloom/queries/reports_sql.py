@@ -1,6 +1,7 @@
 """The results of `linkloom.queries.reports` in DuckDB SQL."""
 
-from linkloom.queries.common_sql import latest, simple_links
+from linkloom.functions.text import UPPER_CASE
+from linkloom.queries.common_sql import REDIRECTS, latest, simple_links
 from linkloom.queries.rankings_sql import RANK_CONTRIBUTIONS
 from linkloom.sources.tables import LIST_COLUMNS
 
@@ -17,12 +18,12 @@ QUALIFY place <= 5"""
 
 EXTERNAL_HOST_SCORES = f"""
 WITH addresses AS (
-    SELECT title, translate(unnest(external_links), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS address
+    SELECT title, translate(unnest(external_links), '{UPPER_CASE}', '{UPPER_CASE.lower()}') AS address
     FROM {latest()}),
 hosts AS (
-    SELECT title, split_part(split_part(regexp_extract(address, '^(https?|ftp)://([^/?#]*)', 2), '@', -1), ':', 1) AS host,
-           count(*) AS links
-    FROM addresses GROUP BY ALL)
+    SELECT title, split_part(split_part(authority, '@', -1), ':', 1) AS host, count(*) AS links
+    FROM (SELECT title, regexp_extract(address, '^(https?|ftp)://([^/?#]*)', 2) AS authority FROM addresses)
+    GROUP BY ALL)
 SELECT host, sum(links)::BIGINT AS links, count(*) AS pages, coalesce(sum(score), 0) AS score_sum
 FROM hosts LEFT JOIN saved_scores USING (title) WHERE host <> '' GROUP BY host"""
 
@@ -37,10 +38,19 @@ degrees AS (
     SELECT title, (SELECT count(*) FROM edges WHERE dst = title) AS in_pages,
            (SELECT count(*) FROM edges WHERE src = title) AS out_pages
     FROM {latest()})
-SELECT title, CASE WHEN in_pages + out_pages = 0 THEN 'isolated' WHEN in_pages = 0 THEN 'orphan' ELSE 'dead_end' END AS kind,
+SELECT title,
+       CASE WHEN in_pages + out_pages = 0 THEN 'isolated' WHEN in_pages = 0 THEN 'orphan' ELSE 'dead_end' END AS kind,
        in_pages, out_pages
 FROM degrees WHERE in_pages = 0 OR out_pages = 0"""
 
+REDIRECT_DEFECTS = f"""
+WITH RECURSIVE {REDIRECTS}
+SELECT title,
+       CASE WHEN hops IS NULL THEN 'circular' WHEN final_title NOT IN (SELECT title FROM revisions) THEN 'broken'
+            WHEN hops > 1 THEN 'chained' END AS defect,
+       final_title, hops
+FROM redirects LEFT JOIN resolved USING (title) WHERE defect IS NOT NULL"""
+
 ITEM_USAGE = " UNION ALL ".join(
     f"""SELECT '{kind}' AS kind, item, count(DISTINCT title) AS pages, count(*) AS occurrences
         FROM (SELECT title, unnest({kind}) AS item FROM {latest()}) GROUP BY item"""

@@ -3,7 +3,8 @@
 from linkloom.queries.common_sql import GRAPH, SIMPLE_EDGES, latest
 
 ADJACENCY_LISTS = f"""
-SELECT src AS title, string_agg(dst, ' ' ORDER BY dst) AS outlinks, count(*) AS degree FROM {SIMPLE_EDGES} GROUP BY src"""
+SELECT src AS title, string_agg(dst, ' ' ORDER BY dst) AS outlinks, count(*) AS degree
+FROM {SIMPLE_EDGES} GROUP BY src"""
 
 PAGE_DEGREES = f"""
 WITH links AS (SELECT * FROM edge_list WHERE src <> '' AND dst <> ''), edges AS {SIMPLE_EDGES}
@@ -72,14 +73,16 @@ WEAK_COMPONENTS = f"""
 WITH RECURSIVE {GRAPH},
 heard(title, name) AS (
     SELECT title, title FROM vertices UNION SELECT dst, name FROM heard JOIN neighbours ON src = title WHERE name < dst)
-SELECT title, min(name) AS component, count(*) OVER (PARTITION BY min(name)) AS component_size FROM heard GROUP BY title"""
+SELECT title, min(name) AS component, count(*) OVER (PARTITION BY min(name)) AS component_size
+FROM heard GROUP BY title"""
 
 STRONG_COMPONENTS = f"""
 WITH RECURSIVE {GRAPH},
 reaches(title, other) AS (
     SELECT title, title FROM vertices UNION SELECT title, dst FROM reaches JOIN edges ON src = other),
 members AS (
-    SELECT title, min(other) AS component FROM (FROM reaches INTERSECT SELECT other, title FROM reaches) GROUP BY title),
+    SELECT title, min(other) AS component
+    FROM (FROM reaches INTERSECT SELECT other, title FROM reaches) GROUP BY title),
 leaky AS (
     SELECT a.component FROM edges JOIN members AS a ON a.title = src JOIN members AS b ON b.title = dst
     WHERE a.component <> b.component)
@@ -110,7 +113,8 @@ ends AS (
     SELECT *, list_position(visited, page) AS entered FROM walks
     QUALIFY row_number() OVER (PARTITION BY title ORDER BY len(visited) DESC) = 1)
 SELECT title,
-       CASE WHEN entered > 0 THEN 'loop' WHEN page IN (SELECT page FROM articles) THEN 'dead_end' ELSE 'missing' END AS outcome,
+       CASE WHEN entered > 0 THEN 'loop' WHEN page IN (SELECT page FROM articles) THEN 'dead_end'
+            ELSE 'missing' END AS outcome,
        if(entered > 0, list_min(visited[entered:]), page) AS end_title,
        if(entered > 0, entered - 1, len(visited)) AS hops
 FROM ends"""

@@ -18,11 +18,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.functions.text import drop_first, tokens, whole_number
-from linkloom.functions.times import utc_time
+from linkloom.functions.times import utc_text, utc_time
 from linkloom.sources.tables import LIST_COLUMNS
 from linkloom.sources.validation import InputCounts, counted, with_reason
 
 RECORD_LINES = 13
+# The format's tags for the lines that hold a list, in their order.
+LIST_TAGS = ("CATEGORY", "IMAGE", "MAIN", "TALK", "USER", "USER_TALK", "OTHER", "EXTERNAL", "TEMPLATE")
 MAIN_LINE, COMMENT_LINE, MINOR_LINE, WORD_COUNT_LINE = 3, 10, 11, 12
 DEFECTS = ("carriage_return", "line_count", "tag", "short_header", "rev_id", "time")
 
@@ -109,6 +111,24 @@ def open_dump(spark: SparkSession, path: str, strict: bool = False) -> Iterator[
         yield typed_revisions(checked, strict), counts
 
 
+def write_dump(revisions: DataFrame, path: str, compression: str = "none") -> None:
+    """Write revisions as dump files, such as a sample for trial runs of the jobs that read dumps.
+
+    The format holds whole seconds, one line per comment and one token per name, and has no room for
+    an editor's id without a name.
+    """
+    name, number = (F.regexp_replace(column, r"\s", "_") for column in ("username", "user_id"))
+    fields = {
+        "REVISION": ["article_id", "rev_id", "title", utc_text("ts"), name, F.when(name != "", number)],
+        **{tag: [column] for tag, column in zip(LIST_TAGS, LIST_COLUMNS)},
+        "COMMENT": [F.translate("edit_comment", "\r\n", "  ")],
+        "MINOR": [F.col("minor").cast("int")],
+        "TEXTDATA": ["word_count"],
+    }
+    lines = [F.concat_ws(" ", F.lit(tag), *values) for tag, values in fields.items()]
+    revisions.select(F.concat_ws("\n", *lines)).write.text(path, compression=compression, lineSep="\n\n")
+
+
 def _records_of_pieces(pieces: DataFrame) -> DataFrame:
     piece = F.col("value")
     whole = F.when(piece.startswith(TAG_REST), F.concat(F.lit(TAG_START), piece)).otherwise(piece)

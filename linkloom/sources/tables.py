@@ -14,6 +14,7 @@ REVISIONS = (
 )
 REVISION_FEED = f"{REVISIONS}, published_at timestamp"
 SCORES = "title string, score double"
+RANK_STATE = f"{SCORES}, outlinks array<string>"
 EDGES = "src string, dst string"
 
 # A revision's lists, in the order of their lines in a dump record.

@@ -42,15 +42,15 @@ class HourlyActivity(StreamJob):
             feed.withWatermark("ts", delay)
             .select("title", hour, "username")
             .distinct()
-            .selectExpr("title", "hour", "false AS edits", "username IS NOT NULL AS editors", "false AS anonymous_edits")
+            .withColumn("editors", F.isnotnull("username"))
         )
         edits = (
             feed.withWatermark("published_at", delay)
             .dropDuplicates(["rev_id", "published_at"])
-            .select("title", hour, F.lit(True), F.lit(False), F.col("username").startswith("ip:"))
+            .select("title", hour, F.expr("true AS edits"), F.expr("startswith(username, 'ip:') AS anonymous_edits"))
         )
         counts = [F.count_if(name).alias(name) for name in ("edits", "editors", "anonymous_edits")]
-        hours = editors.union(edits).groupBy("title", "hour").agg(*counts)
+        hours = editors.unionByName(edits, allowMissingColumns=True).groupBy("title", "hour").agg(*counts)
         return hours.withColumn("hour_start", F.col("hour.start")).drop("hour")
 
     def apply(self, batch: DataFrame) -> None:

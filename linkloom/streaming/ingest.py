@@ -90,8 +90,9 @@ class LinkLossAlerts(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         if self.baseline.latest() is None:
-            ranked = latest_revision(self.revisions).selectExpr("title", "rev_id AS ranked_id", "array_distinct(main) AS links")
-            self.baseline.replace(ranked.join(self.scores, "title", "left"))
+            ranked = latest_revision(self.revisions).join(self.scores, "title", "left")
+            columns = ["title", "rev_id AS ranked_id", "array_distinct(main) AS links", "score"]
+            self.baseline.replace(ranked.selectExpr(*columns))
         return stream.select("rev_id", "title", "ts", "main")
 
     def apply(self, batch: DataFrame) -> None:

@@ -58,8 +58,10 @@ def stopping_probabilities(graph: Graph) -> dict[tuple[str, str], float]:
     """The chance that a reader from one page stops at another, where it is above 0."""
     pages = list(graph)
     index = {page: number for number, page in enumerate(pages)}
-    moves = np.zeros((len(pages), len(pages)))
-    for page, targets in graph.items():
-        moves[index[page], [index[target] for target in targets]] = 0.85 / max(len(targets), 1)
-    stops = np.linalg.inv(np.eye(len(pages)) - moves) * (1 - moves.sum(axis=1))
-    return {(pages[a], pages[b]): stops[a, b] for a, b in zip(*np.nonzero(stops > 1e-12)) if a != b}
+    targets = [[index[target] for target in graph[page]] for page in pages]
+    stays = np.eye(len(pages))
+    stops = np.zeros_like(stays)
+    for _ in range(60):
+        for page, onward in enumerate(targets):
+            stops[page] = 0.15 * stays[page] + 0.85 * stops[onward].mean(axis=0) if onward else stays[page]
+    return {(pages[a], pages[b]): float(stops[a, b]) for a, b in zip(*np.nonzero(stops)) if a != b}

@@ -29,7 +29,7 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert_same_rows(*(zip(*(column.to_pylist() for column in table.columns)) for table in (actual, expected)))
 
 

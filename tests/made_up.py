@@ -117,7 +117,9 @@ def odd_wiki(seed: int = 1) -> dict[str, list]:
         "dump_chunks": _dump_chunks(rng, revisions),
         "state_lines": _state_lines(rng),
         "edge_list": _edges(rng),
-        "saved_scores": [(title, rng.choice([0.15, 1.0, 1e7, 0.15 + rng.random()])) for title in [*TITLES[3:], "Alone"]],
+        "saved_scores": [
+            (title, rng.choice([0.15, 1.0, 1e7, 0.15 + rng.random()])) for title in [*TITLES[3:], "Alone"]
+        ],
         "run_requests": [
             (1, "2", "2005-06-01T00:00:00Z"),
             (2, "007", "2005-06-01T00:00:00Z"),
@@ -151,14 +153,15 @@ def _details(rng: random.Random) -> dict:
 
 
 def _revisions(rng: random.Random) -> list[dict]:
-    borders = [utc("2007-12-03T12:12:12"), utc("2005-01-01"), utc("2004-12-31T23:59:59.999999"), utc("1969-12-31T23:59:59.5")]
-    times = borders + [utc("2001-03-01") + timedelta(days=2800 * rng.random()) for _ in range(120)]
+    borders = ["2007-12-03T12:12:12", "2005-01-01", "2004-12-31T23:59:59.999999", "1969-12-31T23:59:59.500"]
+    times = [*map(utc, borders), *(utc("2001-03-01") + timedelta(days=2800 * rng.random()) for _ in range(120))]
     versions = {title: [_some_links(rng) for _ in range(3)] for title in TITLES}
     rows = []
     for rev_id in rng.sample(range(5, 5000), 360):
         title = "Hub" if rng.random() < 0.4 else rng.choice(TITLES)
         article_id = TITLES.index(title if rng.random() < 0.9 else rng.choice(TITLES))
-        rows.append(revision(rev_id, title, rng.choice(times), rng.choice(versions[title]), article_id=article_id, **_details(rng)))
+        ts, links = rng.choice(times), rng.choice(versions[title])
+        rows.append(revision(rev_id, title, ts, links, article_id=article_id, **_details(rng)))
 
     pages = {f"Step_{n}": [f"Step_{n + 1}"] for n in range(19)} | {"Step_19": ["Page_1"], "Broken": ["Nowhere"]}
     pages |= {f"Ring_{n}": [f"Ring_{(n + 1) % 12}"] for n in range(12)} | {"Into_ring": ["Ring_5"], "Self": ["Self"]}
@@ -173,7 +176,7 @@ def _revisions(rng: random.Random) -> list[dict]:
 def _feed(rng: random.Random, revisions: list[dict]) -> list[dict]:
     tick = timedelta(microseconds=1)
     delays = [timedelta(hours=hours) + nudge * tick for hours in (0, 0, 0, 1, 5, 24) for nudge in (-1, 0, 1)]
-    rows = [{**row, "published_at": utc("2009-01-02")} for row in {row["rev_id"]: row for row in revisions[:8]}.values()]
+    rows = [{**row, "published_at": utc("2009-01-02")} for row in revisions[:8]]
     for rev_id in rng.sample([*range(-60, 0), *range(7000, 7400)], 240):
         title = "Hub" if rng.random() < 0.4 else rng.choice([*TITLES[:12], "New_page"])
         ts = utc("2009-01-01") + timedelta(minutes=30 * rng.randrange(130)) + rng.choice([0, 0, 0, 1]) * tick
@@ -200,7 +203,8 @@ def _dump_chunks(rng: random.Random, revisions: list[dict]) -> list[tuple]:
     ]
     records = []
     for row in rng.sample(revisions, 250):
-        rev_id = rng.choice([row["rev_id"], 9000 + row["rev_id"] // 50, f"00{row['rev_id']}1"] * 9 + ["+5", 2**63, "\u0665"])
+        good_ids, bad_ids = [row["rev_id"], 9000 + row["rev_id"] // 50, f"00{row['rev_id']}1"], ["+5", 2**63, "\u0665"]
+        rev_id = rng.choice(good_ids * 9 + bad_ids)
         text = record({**row, "rev_id": rev_id})
         records.append(rng.choice(damages)(text) if rng.random() < 0.3 else text)
         if rng.random() < 0.2:
@@ -213,7 +217,8 @@ def _dump_chunks(rng: random.Random, revisions: list[dict]) -> list[tuple]:
 
 
 def _state_lines(rng: random.Random) -> list[tuple]:
-    scores = ["1", "0.15", "1.0E7", "2e-3", "007", "0"] * 4 + ["NaN", "0,15", "-1", ".5", "1.", "1e999", "1d", "Infinity"]
+    scores = ["1", "0.15", "1.0E7", "2e-3", "007", "0"] * 4
+    scores += ["NaN", "0,15", "-1", ".5", "1.", "1e999", "1d", "Infinity"]
     lines = [None, "", " \t", "Bare", *["Hub\t1 Page_1 Hub "] * 40]
     for title in rng.choices(TITLES, k=60):
         gap = rng.choice([" ", "  ", "\t", "\f"])
@@ -224,12 +229,14 @@ def _state_lines(rng: random.Random) -> list[tuple]:
 def _edges(rng: random.Random) -> list[tuple]:
     leaves = [f"Leaf_{number}" for number in range(150)]
     edges = [(rng.choice(TITLES), link) for _ in range(30) for link in _some_links(rng)]
-    edges += [("Hub", leaf) for leaf in leaves] + [(source, leaf) for source in TITLES[1:3] for leaf in rng.sample(leaves, 135)]
+    edges += [("Hub", leaf) for leaf in leaves]
+    edges += [(source, leaf) for source in TITLES[1:3] for leaf in rng.sample(leaves, 135)]
     edges += [(rng.choice(TITLES), leaf) for leaf in rng.choices(leaves[:12], k=60)]
     ring = [f"Ring_{number}" for number in rng.sample(range(24), 24)]
     edges += zip(ring, ring[1:] + ring[:1])
     for number in range(4):
         left, right = f"Left_{number}", f"Right_{number}"
         edges += [(left, right), (right, left), (right, f"Left_{number + 1}" if number < 3 else "Page_1")]
-    edges += [("Self", "Self"), (None, "Hub"), ("Hub", None), ("", "Hub"), ("Hub", ""), ("Page_1", "Hub "), ("Page_1", " ")]
+    edges += [(None, "Hub"), ("Hub", None), ("", "Hub"), ("Hub", "")]
+    edges += [("Self", "Self"), ("Page_1", "Hub "), ("Page_1", " ")]
     return edges + rng.sample(edges, 40)

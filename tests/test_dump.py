@@ -10,11 +10,18 @@ from pyspark.errors import PySparkException
 from linkloom.functions.times import parse_cutoff
 from linkloom.session import session_settings
 from linkloom.sources import dump
-from linkloom.sources.tables import REVISIONS, no_rows
-from tests.made_up import record, revision, utc
+from linkloom.sources.tables import LIST_COLUMNS, REVISIONS, no_rows
+from tests.compare import assert_same_rows
+from tests.made_up import SMALL_HISTORY, record, revision, utc
 
 GOOD = record(revision(10, "A", "2006-01-31T23:59:59", "B C C A"))
-BAD_TIMES = ["2006-13-01T00:00:00Z", "2007-02-29T00:00:00Z", "2006-01-31T23:59:60Z", "0000-01-01T00:00:00Z", "2006-01-31"]
+BAD_TIMES = [
+    "2006-13-01T00:00:00Z",
+    "2007-02-29T00:00:00Z",
+    "2006-01-31T23:59:60Z",
+    "0000-01-01T00:00:00Z",
+    "2006-01-31",
+]
 
 
 @pytest.mark.parametrize("split_bytes", [401, 402, 403, 997, 2**20])
@@ -48,12 +55,12 @@ def test_each_record_gets_the_first_reason_that_applies(frame):
         GOOD.replace("\nTALK", "\r"): "carriage_return",
         GOOD.replace("\nTALK", ""): "line_count",
         f"{GOOD}\n{GOOD}": "line_count",
-        GOOD.replace("MAIN ", "MAIN "): "tag",
+        GOOD.replace("MAIN ", "MAIN\u00a0"): "tag",
         GOOD.replace("REVISION", "Revision"): "tag",
         GOOD.replace(" 2006-01-31T23:59:59Z Editor 7", ""): "short_header",
         GOOD.replace(" 10 ", f" {2**63} "): "rev_id",
         GOOD.replace(" 10 ", " -10 "): "rev_id",
-        GOOD.replace(" 10 ", " 10  "): "rev_id",
+        GOOD.replace(" 10 ", " 10\u2028 "): "rev_id",
         **{GOOD.replace("2006-01-31T23:59:59Z", time): "time" for time in BAD_TIMES},
     }
     checked = dump.check_records(frame([(text,) for text in expected], "record_text string"))
@@ -81,3 +88,12 @@ def test_strict_parsing_fails_even_if_no_column_is_used(frame):
 def test_bad_cutoffs_are_refused(cutoff):
     with pytest.raises(ValueError, match="cutoff"):
         parse_cutoff(cutoff)
+
+
+def test_a_written_dump_reads_back_with_all_fields(spark, frame, tmp_path):
+    lists = {name: [name, "\u00dcber", name] for name in LIST_COLUMNS}
+    editor = {"username": "ip:host.example", "user_id": "7", "edit_comment": "a  b", "minor": True, "word_count": 3}
+    revisions = frame([revision(1, "A", "1969-12-31T23:59:58", **lists, **editor), *SMALL_HISTORY], REVISIONS)
+    dump.write_dump(revisions, str(tmp_path / "dump"), compression="gzip")
+    read_back = dump.parse_revisions(dump.read_records(spark, str(tmp_path / "dump")), strict=True)
+    assert_same_rows(read_back.collect(), revisions.collect())

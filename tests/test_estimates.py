@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
+from collections import Counter
 from statistics import mean
 
 import pytest
@@ -42,10 +43,11 @@ def test_repeats_and_partitioning_do_not_change_the_estimate_for_a_hub(spark):
 
 
 def test_heavy_link_targets(spark, wiki):
-    exact = dict(duck(wiki).sql("SELECT link, count(*) FROM (SELECT unnest(main) AS link FROM revisions) GROUP BY link").fetchall())
+    exact = Counter(link for (link,) in duck(wiki).sql("SELECT unnest(main) FROM revisions").fetchall())
     found, total = dict(estimates.approx_heavy_link_targets(spark, wiki).collect()), sum(exact.values())
     assert {title for title, count in exact.items() if count >= 0.002 * total} <= found.keys()
-    assert all(exact[title] >= 0.001 * total and abs(count - exact[title]) <= 0.0005 * total for title, count in found.items())
+    for title, count in found.items():
+        assert exact[title] >= 0.001 * total and abs(count - exact[title]) <= 0.0005 * total
 
 
 def test_heavy_targets_stand_out_from_more_pages_than_the_sketch_holds(spark):
@@ -76,7 +78,7 @@ def test_personalized_rank(spark, wiki):
     found = {row[:2]: row.probability for row in estimates.approx_personalized_rank(spark, wiki).collect()}
     assert found.keys() <= exact.keys() and all(0.05 <= probability <= 1 for probability in found.values())
     assert mean(pair in found for pair, probability in exact.items() if probability >= 0.1) >= 0.9
-    listed = {pair: float(exact[pair]) for pair in found}
+    listed = {pair: exact[pair] for pair in found}
     assert share_within(found, listed, 0, 0.1) >= 0.95 and share_within(found, listed, 0, 0.05) >= 0.85
 
 

@@ -83,7 +83,8 @@ def test_cocitation_is_exact_whichever_sources_count_as_large(frame, monkeypatch
 
 
 def test_cocitation_does_not_pair_the_targets_of_huge_sources(spark):
-    edges = spark.range(90_000).selectExpr("concat('List', id DIV 30000) AS src", "format_string('%05d', pmod(id, 30000)) AS dst")
+    targets = spark.range(30_000).selectExpr("format_string('%05d', id) AS dst")
+    edges = targets.selectExpr("explode(array('List0', 'List1', 'List2')) AS src", "dst")
     best = cocitation.cocited_pages(edges).groupBy("related", "shared_sources").count().collect()
     assert_same_rows(best, [*((f"0000{n}", 3, 29_999) for n in range(5)), ("00005", 3, 5)])
 

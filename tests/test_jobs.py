@@ -15,7 +15,7 @@ from linkloom.sources.validation import InputCounts
 from tests.made_up import CUTOFF, SMALL_HISTORY, record, revision, utc
 from tests.stops import Stop, stop_before
 
-AFTER_TWO = {"A": 1.02390625, "B": 0.58828125, "C": 1.0265625, "D": 0.521875, "X": 0.394375} | dict.fromkeys("EFG", 0.15)
+AFTER_TWO = dict(zip("ABCDEFGX", [1.02390625, 0.58828125, 1.0265625, 0.521875, 0.15, 0.15, 0.15, 0.394375]))
 DUMP_COUNTS = InputCounts(accepted=11, rejected={"line_count": 1})
 
 

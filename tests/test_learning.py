@@ -40,7 +40,8 @@ def test_minor_edits_are_recognised_without_their_flags(spark, data_root, tmp_pa
 
 
 def test_edits_with_null_fields_are_scored_even_without_training_flags(frame, tmp_path):
-    rows = [revision(1, "A", "2005-01-01"), *[revision(2, "A", parse_cutoff(CUTOFF))] * 2, revision(3, "B", "2008-01-01")]
+    at_cutoff = revision(2, "A", parse_cutoff(CUTOFF))
+    rows = [revision(1, "A", "2005-01-01"), at_cutoff, at_cutoff, revision(3, "B", "2008-01-01")]
     scored, area = minor_edits.classify_new_edits(frame(rows, REVISIONS), CUTOFF, str(tmp_path / "model"))
     assert sorted(map(tuple, scored.collect())) == [(2, None, 0.5), (3, None, 0.5)] and area is None
 
@@ -54,7 +55,8 @@ def test_category_suggestions_beat_the_largest_category_without_peeking(spark, d
 
     is_new = F.col("title").isin([row.title for row in rows])
     hidden = revisions.withColumn("category", F.when(is_new, F.array(F.lit("Secret"))).otherwise(F.col("category")))
-    assert sorted(row[:2] for row in categories.suggest_categories(hidden, CUTOFF)[0].collect()) == sorted(row[:2] for row in rows)
+    again, _ = categories.suggest_categories(hidden, CUTOFF)
+    assert sorted(row[:2] for row in again.collect()) == sorted(row[:2] for row in rows)
 
 
 def test_new_pages_without_evidence_get_the_largest_category(frame):
@@ -67,7 +69,8 @@ def test_new_pages_without_evidence_get_the_largest_category(frame):
 def test_link_suggestions_are_eligible_and_beat_the_most_linked_pages(spark, data_root):
     wiki = f"{data_root}/sf0.01"
     suggestions, hits = link_suggestions.suggest_links(read_table(spark, wiki, "revisions"), CUTOFF)
-    edges, final = (set(duck(wiki).sql(f"FROM {simple_links(as_of(cutoff=at))}").fetchall()) for at in (CUTOFF, "infinity"))
+    edges = set(duck(wiki).sql(f"FROM {simple_links(as_of())}").fetchall())
+    final = set(duck(wiki).sql(f"FROM {simple_links(as_of(cutoff='infinity'))}").fetchall())
     inbound, sources = Counter(dst for _, dst in edges), {src for src, _ in edges}
     rows = suggestions.collect()
     pairs = {(row.src, row.dst) for row in rows}
@@ -89,7 +92,8 @@ def test_link_suggestions_are_the_best_of_all_eligible_targets(spark, odd_dir, a
     for row in sorted(link_suggestions.best_links(state, weights, 5)[0].collect()):
         suggested[row.src].append(row.dst)
     for src, topic, links in state.pages.collect():
-        score = {dst: 0.3 * chance["", dst] + 0.6 * chance[topic, dst] + lead[src, dst] for dst in targets - {src, *links}}
+        eligible = targets - {src, *links}
+        score = {dst: 0.3 * chance["", dst] + 0.6 * chance[topic, dst] + lead[src, dst] for dst in eligible}
         assert [score[dst] for dst in suggested[src]] == pytest.approx(sorted(score.values(), reverse=True)[:5])
 
 
@@ -104,7 +108,8 @@ def test_linked_pages_get_similar_unit_vectors(spark, data_root, odd_dir, name):
     rng, pages = random.Random(0), list(graph)
     linked = {frozenset((src, dst)) for src in graph for dst in graph[src]}
     unlinked = {frozenset(rng.sample(pages, 2)) for _ in range(20_000)} - linked
-    assert chance_of_ranking_higher(*([vectors[a] @ vectors[b] for a, b in pairs] for pairs in (linked, unlinked))) >= 0.8
+    near, far = ([vectors[a] @ vectors[b] for a, b in pairs] for pairs in (linked, unlinked))
+    assert chance_of_ranking_higher(near, far) >= 0.8
 
 
 def test_a_planted_link_farm_stands_out(spark, frame, data_root):
@@ -115,8 +120,8 @@ def test_a_planted_link_farm_stands_out(spark, frame, data_root):
         for number, stub in enumerate(stubs, start=1)
     ]
     hidden_editor = revision(-99, "Bystander", "2008-05-01", "Shop Shop Bystander")
-    revisions = read_table(spark, f"{data_root}/sf0.01", "revisions").union(frame([*farm, *farm, hidden_editor], REVISIONS))
-    rows = link_farms.link_farms(revisions).collect()
+    revisions = read_table(spark, f"{data_root}/sf0.01", "revisions")
+    rows = link_farms.link_farms(revisions.union(frame([*farm, *farm, hidden_editor], REVISIONS))).collect()
     planted = [row for row in rows if row.target == "Shop"]
     assert sorted(row.title for row in planted) == sorted(stubs)
     assert {(row.editor, row.pages, row.flagged) for row in planted} == {("Farmer", 12, True)}

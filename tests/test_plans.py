@@ -45,7 +45,8 @@ def test_split_windows_equal_plain_ones(frame, as_if_huge, copies):
     whole = Window.partitionBy("key").orderBy("step")
     functions = [F.row_number(), F.lag("value"), F.lead("value"), F.last("value", ignorenulls=True)]
     assert groups.is_split
-    assert_same_rows(annotated.collect(), frame(items, ITEMS).select("*", *(f.over(whole) for f in functions)).collect())
+    expected = frame(items, ITEMS).select("*", *(function.over(whole) for function in functions))
+    assert_same_rows(annotated.collect(), expected.collect())
 
 
 def test_no_run_holds_much_of_a_hot_key_or_of_its_copies(frame, as_if_huge):

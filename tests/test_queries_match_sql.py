@@ -7,6 +7,7 @@ far from UTC. Such small runs mostly wait for Spark's planning, so several go si
 from __future__ import annotations
 
 import importlib
+import inspect
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -14,16 +15,23 @@ import pytest
 from tests.compare import assert_same_table, duck
 from tests.conftest import AS_IF_HUGE
 
-MODULES = ("stages", "programs", "loading", "history", "rankings", "reports", "structure", "live")
-STATEMENTS = {
-    getattr(importlib.import_module(f"linkloom.queries.{module}"), name.lower()): statement
-    for module in MODULES
-    for name, statement in vars(importlib.import_module(f"linkloom.queries.{module}_sql")).items()
-    if name.isupper() and hasattr(importlib.import_module(f"linkloom.queries.{module}"), name.lower())
-}
+AREAS = ("stages", "programs", "loading", "history", "rankings", "reports", "structure", "live")
 SETTINGS = {"sample": {}, "odd": {**AS_IF_HUGE, "spark.sql.session.timeZone": "Australia/Lord_Howe"}}
 
 
+def statements_of(area: str) -> dict:
+    """Pair each query of an area with the statement of the same name."""
+    module, sql = (importlib.import_module(f"linkloom.queries.{area}{suffix}") for suffix in ("", "_sql"))
+    return {
+        query: getattr(sql, name.upper())
+        for name, query in inspect.getmembers(module, inspect.isfunction)
+        if query.__module__ == module.__name__ and hasattr(sql, name.upper())
+    }
+
+
+STATEMENTS = {query: statement for area in AREAS for query, statement in statements_of(area).items()}
+
+
 @pytest.fixture(scope="module")
 def wikis(data_root, odd_dir):
     return {"sample": f"{data_root}/sf0.001", "odd": odd_dir}

@@ -60,7 +60,8 @@ def test_first_link_ranking(history):
 
 def test_single_steps_on_a_state_equal_the_loop(history):
     state = rank_state.rank_step(rank_state.initial_state(snapshots.latest_revision(history)))
-    assert scores(rank_state.continue_ranking(state, 1)) == pytest.approx(scores(revision_ranking.rank_latest(history, 2)))
+    expected = scores(revision_ranking.rank_latest(history, 2))
+    assert scores(rank_state.continue_ranking(state, 1)) == pytest.approx(expected)
 
 
 def test_a_ring_stays_at_one_and_a_chain_runs_dry(frame):
@@ -88,14 +89,14 @@ def test_a_tie_at_the_last_place_is_cut_by_title(frame):
 
 def test_redirects_resolve_to_their_final_page_or_are_marked_circular(frame):
     pointers = {"A": "B", "B": "Page", "C": "D", "D": "D", "E": "Missing"}
-    rows = [revision(n, title, "2006-01-01", target, word_count=2) for n, (title, target) in enumerate(pointers.items())]
+    rows = [revision(n, title, "2006-01-01", pointers[title], word_count=2) for n, title in enumerate(pointers)]
     rows.append(revision(9, "Page", "2006-01-01", "A", word_count=6))
     assert sorted(map(tuple, aliases.resolve_redirects(frame(rows, REVISIONS)).collect())) == [
-        ("A", "Page", False),
-        ("B", "Page", False),
-        ("C", None, True),
-        ("D", None, True),
-        ("E", "Missing", False),
+        ("A", "Page", 2, False),
+        ("B", "Page", 1, False),
+        ("C", None, None, True),
+        ("D", None, None, True),
+        ("E", "Missing", 1, False),
     ]
 
 
