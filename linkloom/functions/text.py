@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 # Only ASCII blanks separate tokens: a no-break space is part of a title.
 TOKEN = r"[^ \t\n\r\f]+"
+LATER_TOKEN = rf"(?<=[^ \t\n\r\f])[ \t\n\r\f]+({TOKEN})"
 WHOLE_NUMBER = r"^[0-9]+\z"
 DECIMAL_NUMBER = r"^[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 # Scheme, optional credentials through the last "@", then the host up to a port, path, query or fragment.
 URL_HOST = r"^(?i:https?|ftp)://(?:[^/?#]*@)?([^/?#:]*)"
 UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-TO_THE_END = 2**30
 
 
 def tokens(text: Column) -> Column:
@@ -23,9 +23,14 @@ def tokens(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(TOKEN), 0)
 
 
-def drop_first(items: Column, count: int = 1) -> Column:
-    """Return an array without its first `count` items."""
-    return F.slice(items, count + 1, TO_THE_END)
+def tokens_after_tag(line: Column) -> Column:
+    """Return all tokens but the first."""
+    return F.regexp_extract_all(line, F.lit(LATER_TOKEN), 1)
+
+
+def token_after_tag(line: Column) -> Column:
+    """Return the second token, or an empty string."""
+    return F.regexp_extract(line, LATER_TOKEN, 1)
 
 
 def spaced(items: Column | str) -> Column:

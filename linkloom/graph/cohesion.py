@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linkloom.operators.edges import drop_self_loops, two_way_edges
 from linkloom.operators.ranking import check_iterations
 from linkloom.plans.lineage import cut, repeat, repeat_while, store
-from linkloom.plans.routing import routed
+from linkloom.plans.routing import RoutedEdges, routed
 from linkloom.plans.skew import balanced_join
 
 
@@ -45,15 +45,14 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     least h (Montresor et al., "Distributed k-Core Decomposition", 2013). Neighbours are counted per
     distinct bound before the shuffle, so even a hub's window holds at most sqrt(2E) rows.
     """
-    target = F.col("dst").alias("title")
-    tally = [F.expr("count_if(src <> dst) AS neighbours"), F.expr("bool_or(src = dst) AS own")]
+    tally = [F.expr("count_if(NOT own) AS neighbours"), F.expr("bool_or(own) AS own")]
     from_the_top = Window.partitionBy("title").orderBy(F.desc("bound")).rowsBetween(Window.unboundedPreceding, 0)
     supported = F.least("bound", F.sum("neighbours").over(from_the_top))
     lowered = [F.max("supported").alias("bound"), F.expr("max(supported) < max(if(own, bound, NULL)) AS lowered")]
     with routed(two_way_edges(edges).select("src", "dst")) as graph:
 
         def lower(bounds: DataFrame) -> DataFrame:
-            histogram = graph.send(bounds).groupBy(target, "bound").agg(*tally)
+            histogram = _heard(graph, bounds).groupBy("title", "bound").agg(*tally)
             return histogram.withColumn("supported", supported).groupBy("title").agg(*lowered)
 
         degrees = graph.edges.groupBy(F.col("src").alias("title")).agg(F.expr("count(*) - 1 AS bound"))
@@ -67,12 +66,23 @@ def communities(edges: DataFrame, iterations: int = 5) -> DataFrame:
     to the smallest. Votes are counted per label before the shuffle, which absorbs the hubs.
     """
     check_iterations(iterations)
-    target, winner = F.col("dst").alias("title"), F.expr("min(struct(-count, community)).community AS community")
+    winner = F.expr("min(struct(-count, community)).community AS community")
     with routed(two_way_edges(edges).select("src", "dst")) as graph:
 
         def vote(labels: DataFrame) -> DataFrame:
-            return graph.send(labels).groupBy(target, "community").count().groupBy("title").agg(winner)
+            return _heard(graph, labels).groupBy("title", "community").count().groupBy("title").agg(winner)
 
         labels = repeat(graph.sources().selectExpr("title", "title AS community"), vote, iterations)
     sizes = store(labels.groupBy("community").agg(F.count("*").alias("community_size")))
     return balanced_join(labels, sizes, "community").select("title", "community", "community_size")
+
+
+def _heard(graph: RoutedEdges, values: DataFrame) -> DataFrame:
+    """Return the values that each `title` hears from its neighbours and, marked `own`, from itself.
+
+    They are next grouped by page and value, and then by page. In a two-way graph without hot sources
+    there are no hot targets either, so one shuffle by page can serve both.
+    """
+    carried = [name for name in values.columns if name != "title"]
+    heard = graph.send(values).selectExpr("dst AS title", "src = dst AS own", *carried)
+    return heard.repartition("title") if graph.hot_sources is None else heard

@@ -1,12 +1,11 @@
 """Suggesting the links that pages are likely to gain, learned from how the graph grew before.
 
-A new link is modelled as a draw from a mixture of four habits: linking to what is popular overall,
-to what is popular in the page's topic, back to a page that links here, or to a former target. The
-mixture is fitted to the links gained during the last stretch before the cutoff.
+The rate at which a page gains a link is modelled as a weighted sum of four signs: the target is popular,
+several of the page's targets link to it, it links back to the page, or the page linked to it before.
+The weights are fitted to the links that were gained during the last stretch before the cutoff.
 
-Every eligible target is in the running. The first two habits order all targets alike for the pages of
-a topic, so a page with d links finds its best ones within the first d + count + 1 of that order, or
-among its own backlinks and former targets. The work is linear in the number of links.
+Every eligible target is in the running. Those with none of the last three signs differ only in
+popularity, so the best of them are the first that the page lacks on one shared chart.
 """
 
 from __future__ import annotations
@@ -22,30 +21,30 @@ from linkloom.functions.links import other_pages
 from linkloom.functions.times import parse_cutoff
 from linkloom.operators.edges import simple_link_edges
 from linkloom.operators.snapshots import last_revision, revisions_before, snapshot_as_of
-from linkloom.plans.lineage import cut, store, store_and_measure
-from linkloom.plans.ordered import OrderedGroups
+from linkloom.plans.lineage import cut, cut_and_measure, store, store_and_measure
 from linkloom.plans.skew import balanced_join, top_per_group
 
 log = logging.getLogger(__name__)
 
-HABITS = ("popular", "topical", "backlink", "former")
-FITTING_PASSES = 6
-# The topic that all pages belong to. No category has this name, because categories are never empty.
-EVERYTHING = ""
+PAIR_SIGNS = ("mutual", "backlink", "former")
+SIGNS = ("popular", *PAIR_SIGNS)
+FITTING_PASSES = 4
 
 
 @dataclass(frozen=True)
 class LinkState:
-    """The wiki at one moment.
+    """What the model knows at one moment.
 
-    `pages` is (src, topic, links) for pages with links. `popularity` is (topic, dst, chance), the share
-    of a topic's links that lead to dst. `leads` is (src, dst, backlink, former), the chances that the
-    two personal habits give to a target that src does not link to now.
+    `pages` is (src, links) for pages with links, of which the longest list has `most_links`.
+    `popularity` is (dst, popular), a target's share of all links. `leads` is (src, dst, *SIGNS) for the
+    eligible pairs with one of the `PAIR_SIGNS`. `exposure` is each sign's total over all pairs.
     """
 
     pages: DataFrame
+    most_links: int
     popularity: DataFrame
     leads: DataFrame
+    exposure: dict[str, int]
 
 
 @dataclass(frozen=True)
@@ -57,54 +56,52 @@ class Hits:
 
 
 def link_state(revisions: DataFrame, cutoff: datetime) -> LinkState:
-    """Collect what the model knows at a cutoff. A page's topic is the largest of its categories."""
-    snapshot = snapshot_as_of(revisions, cutoff).withColumn("links", other_pages())
-    snapshot = store(snapshot.where(F.size("links") > 0).selectExpr("title AS src", "category", "links"))
-    members = snapshot.selectExpr("src", "explode(array_distinct(category)) AS topic")
-    topics = balanced_join(members, members.groupBy("topic").count(), "topic").groupBy("src")
-    pages = snapshot.join(topics.agg(F.expr("max(struct(count, topic)).topic AS topic")), "src", "left")
-    pages = store(pages.select("src", "topic", "links"))
-
-    in_topics = _per_topic(pages)
-    totals = in_topics.groupBy("topic").agg(F.sum(F.size("links")).alias("total"))
-    counts = in_topics.selectExpr("topic", "explode(links) AS dst").groupBy("topic", "dst").count()
-    popularity = balanced_join(counts, totals, "topic").selectExpr("topic", "dst", "count / total AS chance")
-    return LinkState(pages, store(popularity), store(_leads(revisions_before(revisions, cutoff), pages)))
-
-
-def fit_habits(earlier: LinkState, later: LinkState) -> dict[str, float]:
-    """Estimate each habit's share of the links gained between two moments, by expectation maximisation."""
-    gained = earlier.pages.join(later.pages.selectExpr("src", "links AS later_links"), "src").selectExpr(
-        "src", "topic", "explode(array_except(later_links, links)) AS dst"
-    )
-    chances = _with_popularity(gained, earlier).join(earlier.leads, ["src", "dst"], "left").select(*HABITS).fillna(0.0)
-    chances, measured = store_and_measure(chances, gains=F.count("*"))
-    weights = dict.fromkeys(HABITS, 1 / len(HABITS))
+    """Collect the signs from the revisions before a cutoff."""
+    snapshot = snapshot_as_of(revisions, cutoff).select(F.col("title").alias("src"), other_pages().alias("links"))
+    length = F.size("links")
+    linking = snapshot.where(length > 0)
+    pages, sizes = store_and_measure(linking, count=F.count("*"), sum=F.sum(length), most=F.max(length))
+    targets = pages.selectExpr("explode(links) AS dst").groupBy("dst")
+    popularity = store(targets.agg((F.count("*") / (sizes["sum"] or 1)).alias("popular")))
+
+    pairs = balanced_join(_pair_signs(revisions_before(revisions, cutoff), pages), pages.select("src"), "src")
+    leads, totals = store_and_measure(balanced_join(pairs, popularity, "dst"), **{s: F.sum(s) for s in PAIR_SIGNS})
+    exposure = {sign: total or 1 for sign, total in {"popular": sizes["count"], **totals}.items()}
+    return LinkState(pages, sizes["most"] or 0, popularity, leads.select("src", "dst", *SIGNS), exposure)
+
+
+def fit_weights(earlier: LinkState, later: LinkState) -> dict[str, float]:
+    """Fit the weights to the links gained between two moments, by expectation maximisation.
+
+    Each pass shares every gained link out among its signs, and sets a weight to the links that its sign
+    explains per unit of exposure. One more link is credited to each sign, which keeps it above 0.
+    """
+    both = earlier.pages.join(later.pages.withColumnRenamed("links", "later_links"), "src")
+    gained = both.selectExpr("src", "explode(array_except(later_links, links)) AS dst")
+    signs = balanced_join(gained, earlier.popularity, "dst").join(earlier.leads.drop("popular"), ["src", "dst"], "left")
+    signs, measured = cut_and_measure(signs.select(*SIGNS).fillna(0), gains=F.count("*"))
+    weights = {sign: 1 / earlier.exposure[sign] for sign in SIGNS}
     for _ in range(FITTING_PASSES if measured["gains"] else 0):
-        terms = [f"{weight!r}D * {habit}" for habit, weight in weights.items()]
-        explained = chances.selectExpr(*(f"sum({term} / ({' + '.join(terms)}))" for term in terms)).first()
-        # Crediting each habit with one more link keeps all weights above 0.
-        weights = {habit: (links + 1) / (measured["gains"] + len(HABITS)) for habit, links in zip(HABITS, explained)}
+        parts = [f"sum({weight!r}D * {sign} / ({_rate(weights)})) AS {sign}" for sign, weight in weights.items()]
+        explained = signs.selectExpr(*parts).first()
+        weights = {sign: (explained[sign] + 1) / earlier.exposure[sign] for sign in SIGNS}
     return weights
 
 
-def best_links(state: LinkState, weights: dict[str, float], count: int) -> tuple[DataFrame, DataFrame]:
-    """Return each page's likeliest new links as (src, place, dst), and likewise the most linked pages it lacks."""
-    weighted = {habit: weights[habit] * F.col(habit) for habit in HABITS}
-    shared = weighted["popular"] + weighted["topical"]
-    overall = state.popularity.where(F.col("topic") == EVERYTHING).selectExpr("dst", "chance AS popular")
-    topical = F.when(F.col("topic") != EVERYTHING, F.col("chance")).otherwise(0.0)
-    charts = balanced_join(state.popularity.withColumn("topical", topical), overall, "dst")
-    common = cut(_chart_toppers(state.pages, store(charts.select("topic", "dst", (-shared).alias("cost"))), count))
-
-    leads = balanced_join(state.leads, state.pages.select("src", "topic"), "src")
-    personal = _with_popularity(leads, state).select("src", "dst", (-sum(weighted.values())).alias("cost"))
-    candidates = common.drop("topic").union(personal).groupBy("src", "dst").agg(F.min("cost").alias("cost"))
-    model, baseline = (
-        top_per_group(rows, ["src"], ["cost", "dst"], count).select("src", "place", "dst")
-        for rows in (candidates, common.where(F.col("topic") == EVERYTHING))
-    )
-    return model, baseline
+def most_linked_targets(state: LinkState, count: int) -> DataFrame:
+    """Return (src, dst, popular): for each page the most linked targets that it lacks, ties by title."""
+    # A page with d links finds them among the first d + count + 1, so the chart is about as long as one row.
+    top = store(state.popularity.orderBy(F.desc("popular"), "dst").limit(state.most_links + count + 1))
+    chart = top.selectExpr("sort_array(collect_list(struct(-popular, dst))).dst").scalar()
+    lacking = F.array_except(F.slice(chart, 1, F.size("links") + count + 1), F.array_append("links", F.col("src")))
+    return balanced_join(state.pages.select("src", F.explode(F.slice(lacking, 1, count)).alias("dst")), top, "dst")
+
+
+def best_links(state: LinkState, most_linked: DataFrame, weights: dict[str, float], count: int) -> DataFrame:
+    """Return (src, place, dst): each page's likeliest new links among its leads and `most_linked_targets`."""
+    candidates = state.leads.unionByName(most_linked, allowMissingColumns=True).fillna(0)
+    rated = candidates.groupBy("src", "dst").agg(F.expr(f"max({_rate(weights)}) AS rate"))
+    return top_per_group(rated, ["src"], [F.desc("rate"), "dst"], count).select("src", "place", "dst")
 
 
 def suggest_links(
@@ -113,56 +110,37 @@ def suggest_links(
     """Suggest links from the history before the cutoff, and count those that the pages' last revisions hold."""
     cutoff = parse_cutoff(cutoff)
     state = link_state(revisions, cutoff)
-    weights = fit_habits(link_state(revisions, cutoff - lookback), state)
-    suggestions, baseline = best_links(state, weights, count)
-    suggestions = cut(suggestions)
+    weights = fit_weights(link_state(revisions, cutoff - lookback), state)
+    baseline = most_linked_targets(state, count)
+    suggestions = cut(best_links(state, baseline, weights, count))
 
-    both = suggestions.withColumn("by_model", F.lit(True)).union(baseline.withColumn("by_model", F.lit(False)))
+    both = suggestions.selectExpr("src", "dst", "true AS by_model").union(baseline.selectExpr("src", "dst", "false"))
     came_true = both.join(simple_link_edges(last_revision(revisions)), ["src", "dst"], "left_semi")
     hits = Hits(*came_true.selectExpr("count_if(by_model)", "count_if(NOT by_model)").first())
-    log.info("link suggestions: %d hits, baseline %d, habits %s", hits.model, hits.baseline, weights)
+    log.info("link suggestions: %d hits, baseline %d, weights %s", hits.model, hits.baseline, weights)
     return suggestions, hits
 
 
-def _per_topic(rows: DataFrame) -> DataFrame:
-    """Give each row once under `EVERYTHING`, and once under its own topic if it has one."""
-    topics = F.explode(F.array(F.lit(EVERYTHING), "topic"))
-    return rows.withColumn("topic", topics).where("topic IS NOT NULL")
-
+def _pair_signs(history: DataFrame, pages: DataFrame) -> DataFrame:
+    """Return the unlinked (src, dst) that show one of the `PAIR_SIGNS`.
 
-def _leads(history: DataFrame, pages: DataFrame) -> DataFrame:
-    current = pages.selectExpr("src", "explode(links) AS dst")
-    pairs = store(
-        current.selectExpr("stack(2, src, dst, 'current',  dst, src, 'backlink') AS (src, dst, kind)")
+    A single way in two clicks says next to nothing, so `mutual` counts those beyond the first.
+    """
+    edges = pages.selectExpr("src", "explode(links) AS dst")
+    onward = balanced_join(edges, pages.withColumnRenamed("src", "dst"), "dst")
+    return store(
+        edges.selectExpr("stack(2, src, dst, 'current',  dst, src, 'backlink') AS (src, dst, kind)")
+        .union(onward.selectExpr("src", "explode(links)", "'two_clicks'"))
         .union(simple_link_edges(history).withColumn("kind", F.lit("former")))
         .groupBy("src", "dst")
-        .agg(*(F.expr(f"max(int(kind = '{kind}')) AS {kind}") for kind in ("current", "backlink", "former")))
-        .where("current = 0")
-    )
-    totals = pairs.groupBy("src").agg(F.sum("backlink").alias("backlinks"), F.sum("former").alias("formers"))
-    return balanced_join(pairs, totals, "src").selectExpr(
-        "src", "dst", "backlink / greatest(backlinks, 1) AS backlink", "former / greatest(formers, 1) AS former"
-    )
-
-
-def _with_popularity(pairs: DataFrame, state: LinkState) -> DataFrame:
-    """Replace `topic` by the chances `popular` and `topical`, dropping targets that nothing links to."""
-    is_overall = F.col("topic") == EVERYTHING
-    return (
-        balanced_join(_per_topic(pairs), state.popularity, ["topic", "dst"])
-        .groupBy(*(name for name in pairs.columns if name != "topic"))
         .agg(
-            F.max(F.when(is_overall, F.col("chance"))).alias("popular"),
-            F.max(F.when(is_overall, 0.0).otherwise(F.col("chance"))).alias("topical"),
+            F.expr("greatest(count_if(kind = 'two_clicks') - 1, 0) AS mutual"),
+            *(F.expr(f"max(int(kind = '{kind}')) AS {kind}") for kind in ("current", "backlink", "former")),
         )
+        .where("src <> dst AND current = 0 AND mutual + backlink + former > 0")
+        .drop("current")
     )
 
 
-def _chart_toppers(pages: DataFrame, charts: DataFrame, count: int) -> DataFrame:
-    """Return (topic, src, dst, cost): enough from the top of a page's charts to hold `count` that it lacks."""
-    places = OrderedGroups(charts, ["topic"], ["cost", "dst"]).annotate(position=True)
-    positions = f"explode(sequence(1L, size(links) + {count + 1:d})) AS position"
-    wanted = _per_topic(pages).selectExpr("src", "topic", positions)
-    taken = pages.selectExpr("src", "explode(array_append(links, src)) AS dst")
-    offered = balanced_join(wanted, places, ["topic", "position"])
-    return offered.join(taken, ["src", "dst"], "left_anti").select("topic", "src", "dst", "cost")
+def _rate(weights: dict[str, float]) -> str:
+    return " + ".join(f"{weight!r}D * {sign}" for sign, weight in weights.items())

@@ -53,7 +53,7 @@ def train(features: DataFrame) -> PipelineModel:
     stages = [
         HashingTF(inputCol="words", outputCol="comment", numFeatures=COMMENT_BUCKETS, binary=True),
         VectorAssembler(inputCols=[*FEATURES, "comment"], outputCol="features"),
-        LogisticRegression(regParam=0.001, standardization=False, maxIter=30, tol=1e-4),
+        LogisticRegression(regParam=0.02, elasticNetParam=0.5, maxIter=30, tol=1e-3),
     ]
     return Pipeline(stages=stages).fit(examples.union(prior))
 

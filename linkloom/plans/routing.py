@@ -28,6 +28,8 @@ LOOP_SETTINGS = {
     # With these off all steps generate the same code, which is then compiled and warmed up only once.
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.constraintPropagation.enabled": "false",
+    # The JVM does not compile longer methods, which steps with many columns would otherwise generate.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

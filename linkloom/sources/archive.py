@@ -12,7 +12,7 @@ from linkloom.sources import folders
 
 def unpack_dump(chunks: DataFrame, path: str, compression: str = "none") -> None:
     """Write `dump_text` chunks as dump files, with a blank line wherever a chunk ends."""
-    text = F.concat(F.lit("\n"), F.btrim("dump_text", F.lit("\n")))
+    text = F.concat(F.lit("\n"), "dump_text")
     filled = chunks.where(F.col("dump_text") != "")
     filled.repartition(_parallelism(chunks), "chunk_id").select(text).write.text(path, compression=compression)
 

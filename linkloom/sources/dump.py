@@ -17,7 +17,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.functions.text import drop_first, tokens, whole_number
+from linkloom.functions.text import token_after_tag, tokens, tokens_after_tag, whole_number
 from linkloom.functions.times import utc_text, utc_time
 from linkloom.sources.tables import LIST_COLUMNS
 from linkloom.sources.validation import InputCounts, counted, with_reason
@@ -79,7 +79,7 @@ def typed_revisions(checked: DataFrame, strict: bool = False) -> DataFrame:
         message = F.concat(F.lit("malformed dump record ("), "reason", F.lit("): "), F.get(lines, 0))
         keep = F.when(keep, True).otherwise(F.raise_error(message))
     comment = F.regexp_replace(F.get(lines, COMMENT_LINE), r"^[ \t\f]*[^ \t\f]+", "")
-    minor = F.get(tokens(F.get(lines, MINOR_LINE)), 1)
+    minor = token_after_tag(F.get(lines, MINOR_LINE))
     return checked.where(keep).select(
         whole_number(F.get(header, 1)).alias("article_id"),
         "rev_id",
@@ -87,10 +87,10 @@ def typed_revisions(checked: DataFrame, strict: bool = False) -> DataFrame:
         "ts",
         F.get(header, 5).alias("username"),
         F.get(header, 6).alias("user_id"),
-        *(drop_first(tokens(F.get(lines, line))).alias(name) for line, name in enumerate(LIST_COLUMNS, start=1)),
+        *(tokens_after_tag(F.get(lines, line)).alias(name) for line, name in enumerate(LIST_COLUMNS, start=1)),
         F.nullif(F.btrim(comment, F.lit(" \t\f")), F.lit("")).alias("edit_comment"),
         F.when(minor == "1", True).when(minor == "0", False).alias("minor"),
-        whole_number(F.get(tokens(F.get(lines, WORD_COUNT_LINE)), 1)).alias("word_count"),
+        whole_number(token_after_tag(F.get(lines, WORD_COUNT_LINE))).alias("word_count"),
     )
 
 
@@ -137,9 +137,8 @@ def _records_of_pieces(pieces: DataFrame) -> DataFrame:
 
 
 def _split_records(rows: DataFrame, text: Column, *kept: str) -> DataFrame:
-    pieces = F.when(text.contains("\n\n"), F.split(text, "\n\n+")).otherwise(F.array(text))
-    return (
-        rows.select(*kept, F.explode(pieces).alias("piece"))
-        .select(*kept, F.btrim("piece", F.lit("\n")).alias("record_text"))
-        .where(F.col("record_text") != "")
-    )
+    # Most pieces of a file are one tidy record and skip the pattern. Padding lets it take outer line feeds too.
+    is_untidy = text.contains("\n\n") | text.startswith("\n") | text.endswith("\n")
+    padded = F.concat(F.lit("\n\n"), text, F.lit("\n\n"))
+    records = F.when(is_untidy, F.split(padded, "\n\n+")).otherwise(F.array(text))
+    return rows.select(*kept, F.explode(records).alias("record_text")).where(F.col("record_text") != "")

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.functions.text import TOKEN, drop_first, finite_number, tokens
+from linkloom.functions.text import TOKEN, finite_number, tokens
 from linkloom.sources.validation import InputCounts, counted, with_reason
 
 DEFECTS = ("no_score", "bad_score")
@@ -32,8 +32,8 @@ def read_state_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def typed_state(lines: DataFrame, *keep: str) -> DataFrame:
     """Turn the readable lines into (title, score, outlinks, *keep). Repeated titles stay."""
-    return lines.where(F.isnull("reason")).select(
-        F.get("fields", 0).alias("title"), "score", drop_first(F.col("fields"), 2).alias("outlinks"), *keep
+    return lines.where(F.isnull("reason")).selectExpr(
+        "fields[0] AS title", "score", "slice(fields, 3, size(fields)) AS outlinks", *keep
     )
 
 

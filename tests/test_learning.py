@@ -84,17 +84,26 @@ def test_link_suggestions_are_eligible_and_beat_the_most_linked_pages(spark, dat
 
 def test_link_suggestions_are_the_best_of_all_eligible_targets(spark, odd_dir, as_if_huge):
     state = link_suggestions.link_state(read_table(spark, odd_dir, "revisions"), parse_cutoff(CUTOFF))
-    weights = {"popular": 0.3, "topical": 0.6, "backlink": 0.06, "former": 0.04}
-    chance = defaultdict(float, {(row.topic, row.dst): row.chance for row in state.popularity.collect()})
-    lead = defaultdict(float, {row[:2]: 0.06 * row.backlink + 0.04 * row.former for row in state.leads.collect()})
-    targets = {dst for _, dst in chance}
+    weights = {"popular": 1.0, "mutual": 0.01, "backlink": 0.02, "former": 0.03}
+    best = link_suggestions.best_links(state, link_suggestions.most_linked_targets(state, 5), weights, 5)
     suggested = defaultdict(list)
-    for row in sorted(link_suggestions.best_links(state, weights, 5)[0].collect()):
+    for row in sorted(best.collect()):
         suggested[row.src].append(row.dst)
-    for src, topic, links in state.pages.collect():
-        eligible = targets - {src, *links}
-        score = {dst: 0.3 * chance["", dst] + 0.6 * chance[topic, dst] + lead[src, dst] for dst in eligible}
-        assert [score[dst] for dst in suggested[src]] == pytest.approx(sorted(score.values(), reverse=True)[:5])
+
+    edges = duck(odd_dir).sql(f"FROM {simple_links(as_of())}").fetchall()
+    history = f"(FROM revisions WHERE ts < '{CUTOFF}')"
+    former = set(duck(odd_dir).sql(f"FROM {simple_links(history)}").fetchall())
+    graph, inbound = brute_force.graph_of(edges), Counter(dst for _, dst in edges)
+    assert suggested.keys() == {src for src, _ in edges}
+    for src, targets in suggested.items():
+        rate = {
+            dst: inbound[dst] / len(edges)
+            + 0.01 * max(sum(dst in graph[link] for link in graph[src]) - 1, 0)
+            + 0.02 * (src in graph[dst])
+            + 0.03 * ((src, dst) in former)
+            for dst in inbound.keys() - {src, *graph[src]}
+        }
+        assert [rate[dst] for dst in targets] == pytest.approx(sorted(rate.values(), reverse=True)[:5])
 
 
 @pytest.mark.parametrize("name", ["sample", "odd"])
