@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,6 +30,12 @@ def parse_cutoff(cutoff: str | datetime | None) -> datetime:
         raise ValueError(f"cutoff {cutoff!r} is not a real time: {error}") from None
 
 
+def instant(cutoff: str | datetime) -> Column:
+    """Return a cutoff as a timestamp constant, without passing it through the JVM's calendar and time zone."""
+    since_1970 = parse_cutoff(cutoff) - datetime(1970, 1, 1, tzinfo=timezone.utc)
+    return F.timestamp_micros(F.lit(since_1970 // timedelta(microseconds=1)))
+
+
 def utc_time(text: Column) -> Column:
     """Read a real time written exactly like `2006-01-31T23:59:59Z`; null for anything else."""
     return F.when(text.rlike(rf"^{UTC_TIME}\z"), text.try_cast("timestamp"))

@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators.edges import simple_graph, vertices
-from linkloom.plans.lineage import cut, cut_and_measure
+from linkloom.plans.lineage import cut, cut_and_measure, store
 from linkloom.plans.routing import RoutedEdges, routed
 
 # The origins that have reached a page are the bits of one bigint.
 MAX_ORIGINS = 63
+# On the way back, a table now and then resets the size estimate that the joins inflate.
+CLICKS_PER_TABLE = 16
 
 
 def betweenness(edges: DataFrame, origins: int = 32, seed: int = 0) -> DataFrame:
@@ -41,20 +43,24 @@ def betweenness(edges: DataFrame, origins: int = 32, seed: int = 0) -> DataFrame
 
 
 def _path_counts(graph: RoutedEdges, start: DataFrame, columns: Sequence[str]) -> list[DataFrame]:
-    """Return, per distance, the number of shortest paths from each origin; null for one at another distance."""
-    target, sums = F.col("dst").alias("title"), [F.sum(name).alias(name) for name in columns]
+    """Return, per distance, the number of shortest paths from each origin; null for one at another distance.
+
+    Arrivals meet the visited pages in a union. A join would square Spark's size estimate at every click,
+    until computing it took longer than the search.
+    """
+    totals = [F.expr("coalesce(max(seen), 0L) AS seen"), *(F.sum(name).alias(name) for name in columns)]
     arrived = " + ".join(f"if({name} IS NULL, 0L, {2**bit}L)" for bit, name in enumerate(columns))
     first_arrivals = [F.expr(f"if(seen & {2**bit}L = 0, {name}, NULL) AS {name}") for bit, name in enumerate(columns)]
     levels, state = [], start.withColumn("seen", F.lit(0).cast("bigint"))
     while True:
-        state = state.selectExpr("*", f"({arrived}) & ~seen AS new").where("seen + new > 0")
-        state = state.select("title", F.expr("seen + new AS seen"), "new", *first_arrivals)
+        state = state.select("title", "seen", F.expr(f"({arrived}) & ~seen AS new"), *first_arrivals)
         state, measured = cut_and_measure(state, new=F.max("new"))
         if not measured["new"]:
             return levels
         levels.append(state.where("new > 0").drop("seen", "new"))
-        arrivals = graph.send(levels[-1]).groupBy(target).agg(*sums)
-        state = arrivals.join(state.select("title", "seen"), "title", "full").fillna({"seen": 0})
+        visited = state.selectExpr("title", "seen + new AS seen").where("seen > 0")
+        arrivals = graph.send(levels[-1]).withColumnRenamed("dst", "title")
+        state = arrivals.unionByName(visited, allowMissingColumns=True).groupBy("title").agg(*totals)
 
 
 def _path_shares(backlinks: RoutedEdges, levels: Sequence[DataFrame], columns: Sequence[str]) -> list[DataFrame]:
@@ -68,6 +74,7 @@ def _path_shares(backlinks: RoutedEdges, levels: Sequence[DataFrame], columns: S
     shares, credits = [], levels[-1].selectExpr("title", *(f"1 / {name} AS {name}" for name in columns))
     for level in reversed(levels[1:-1]):
         beyond = backlinks.send(credits).groupBy(target).agg(*sums)
-        credits = cut(level.join(beyond, "title", "left").select("title", through, *next_credits))
+        credits = level.join(beyond, "title", "left").select("title", through, *next_credits)
+        credits = cut(credits) if (len(shares) + 1) % CLICKS_PER_TABLE else store(credits)
         shares.append(credits.select("title", "through"))
     return shares

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators.edges import two_way_edges
-from linkloom.plans.lineage import chain, cut, cut_and_measure, store
+from linkloom.plans.lineage import chain, cut, cut_and_measure, store, store_and_measure
 from linkloom.plans.routing import RoutedEdges, routed
 from linkloom.plans.skew import balanced_join
 
@@ -45,7 +45,7 @@ def strong_components(edges: DataFrame) -> DataFrame:
     while True:
         with routed(remaining) as graph:
             labels = _smallest_ids(graph, {"upstream": "forward", "downstream": "backward"})
-            undecided, measured = cut_and_measure(_undecided_edges(graph, labels), count=F.count("*"))
+            undecided, measured = store_and_measure(_undecided_edges(graph, labels), count=F.count("*"))
         settled = labels.where("upstream = downstream")
         found.append(settled.selectExpr("title", f"struct({len(found)} AS search, upstream) AS label"))
         if not measured["count"]:

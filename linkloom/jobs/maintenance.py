@@ -40,10 +40,14 @@ def start_snapshot(table: VersionedTable, revisions: DataFrame) -> None:
         table.replace(latest_revision(revisions.select(*SNAPSHOT_COLUMNS)))
 
 
+def newer_than_stored(table: VersionedTable, revisions: DataFrame) -> DataFrame:
+    """Return the revisions that are `superseding` those of a snapshot table."""
+    return superseding(revisions.select(*SNAPSHOT_COLUMNS), table.rows_for(revisions.select("title")))
+
+
 def upsert_snapshot(table: VersionedTable, revisions: DataFrame) -> None:
     """Insert new pages, and replace a stored revision only by one with a higher id."""
-    newer = superseding(revisions.select(*SNAPSHOT_COLUMNS), table.read().select("title", "rev_id"))
-    table.merge(newer.drop("replaced"))
+    table.merge(newer_than_stored(table, revisions).drop("replaced"))
 
 
 def upsert_daily(table: VersionedTable, feed: DataFrame) -> None:
@@ -76,7 +80,7 @@ class LinkTable:
         The page table, which decides what is newer, is written last. So a merge that stopped
         part-way is completed by running it again with the same revisions.
         """
-        newer = cut(superseding(revisions.select(*SNAPSHOT_COLUMNS), self.pages.read()))
+        newer = cut(newer_than_stored(self.pages, revisions))
         changes = link_differences(newer)
         change_kind = F.when(F.col("deleted"), "removed").otherwise("added").alias("change_kind")
         self.change_log.insert_new(changes.select("rev_id", "src", "dst", change_kind))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,9 +55,7 @@ def serve_requests(requests: DataFrame, revisions: DataFrame, output_path: str)
 
 def read_results(spark: SparkSession, output_path: str) -> DataFrame:
     """Return (request_id, title, score) from the folders of all served requests."""
-    results = [
-        read_scores(spark, f"{output_path}/{name}").select(F.lit(int(name.removeprefix(REQUEST_FOLDER))), "*")
-        for name in folders.list_names(spark, output_path)
-        if name.startswith(REQUEST_FOLDER)
-    ]
-    return reduce(DataFrame.union, results, no_rows(spark, f"request_id bigint, {SCORES}"))
+    if not any(name.startswith(REQUEST_FOLDER) for name in folders.list_names(spark, output_path)):
+        return no_rows(spark, f"request_id bigint, {SCORES}")
+    request_id = F.regexp_extract("_metadata.file_path", rf"{REQUEST_FOLDER}(-?[0-9]+)/[^/]*$", 1).cast("bigint")
+    return read_scores(spark, f"{output_path}/{REQUEST_FOLDER}*", request_id.alias("request_id"))

@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.functions.times import parse_cutoff
+from linkloom.functions.times import instant
 from linkloom.plans.lineage import cut_and_measure, store
 from linkloom.plans.skew import balanced_join, first_per_group
 
@@ -57,7 +57,7 @@ def suggest_categories(revisions: DataFrame, cutoff: str | datetime) -> tuple[Da
 
     Their own categories serve only to judge the suggestion. Without evidence it is the largest old category.
     """
-    is_old = (F.min("ts") < parse_cutoff(cutoff)).alias("is_old")
+    is_old = (F.min("ts") < instant(cutoff)).alias("is_old")
     newest = F.max_by(F.struct("main", "category"), "rev_id").alias("newest")
     pages = store(revisions.groupBy("title").agg(is_old, newest).select("title", "is_old", "newest.*"))
     old_pages, new_pages = pages.where("is_old"), pages.where("NOT is_old")

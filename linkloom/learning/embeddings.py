@@ -15,23 +15,25 @@ from linkloom.operators.ranking import check_iterations
 from linkloom.plans.lineage import repeat
 from linkloom.plans.routing import routed
 
+# A page's pull falls with this power of its degree, so that hubs don't draw all pages to one point.
+HUB_DISCOUNT = 0.15
+# Its own vector counts more than a neighbour's, which keeps the leaves of one hub apart.
+OWN_WEIGHT = 2
 
-def page_embeddings(edges: DataFrame, dimensions: int = 16, passes: int = 3, seed: int = 0) -> DataFrame:
-    """Return (title, embedding) with vectors of length 1, ignoring the direction of links.
 
-    A neighbour counts inversely to the square root of its degree, so that hubs don't pull all pages
-    to one point.
-    """
+def page_embeddings(edges: DataFrame, dimensions: int = 16, passes: int = 5, seed: int = 0) -> DataFrame:
+    """Return (title, embedding) with vectors of length 1, ignoring the direction of links."""
     check_iterations(passes)
     axes = [f"x{number}" for number in range(dimensions)]
     length = f"sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)})"
     target = F.col("dst").alias("title")
+    pull_on_target = F.expr(f"if(src = dst, {OWN_WEIGHT}, 1) * pull")
     sums = [F.count("*").alias("degree"), *(F.expr(f"sum({axis} * pull) AS {axis}") for axis in axes)]
     with routed(two_way_edges(edges).select("src", "dst")) as graph:
 
         def smooth(vectors: DataFrame) -> DataFrame:
-            pulling = vectors.selectExpr("*", f"try_divide(1, {length} * sqrt(degree)) AS pull")
-            return graph.send(pulling).groupBy(target).agg(*sums)
+            pulling = vectors.selectExpr("*", f"try_divide(1, {length} * pow(degree, {HUB_DISCOUNT})) AS pull")
+            return graph.send(pulling).withColumn("pull", pull_on_target).groupBy(target).agg(*sums)
 
         degrees = graph.edges.groupBy(F.col("src").alias("title")).agg(F.count("*").alias("degree"))
         noise = [f"xxhash64({seed:d}, '{axis}', title) / {2**63}D AS {axis}" for axis in axes]

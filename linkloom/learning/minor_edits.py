@@ -13,7 +13,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.functions.times import parse_cutoff
+from linkloom.functions.times import instant
 from linkloom.operators.history import timeline
 from linkloom.plans.lineage import cut_and_measure, store
 
@@ -68,7 +68,7 @@ def classify_new_edits(revisions: DataFrame, cutoff: str | datetime, model_path:
 
     Also returns the area under the ROC curve of the scored rows, None unless they hold both flags.
     """
-    is_old = F.col("ts") < parse_cutoff(cutoff)
+    is_old = F.col("ts") < instant(cutoff)
     features = store(edit_features(revisions))
     train(features.where(is_old)).save(model_path)
     scored = predict(PipelineModel.load(model_path), features.where(~is_old))

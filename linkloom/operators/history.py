@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.functions.links import count_in_both, count_only_in, or_no_links, other_pages
-from linkloom.functions.times import micros_between, parse_cutoff, seconds_between, utc_date
+from linkloom.functions.times import instant, micros_between, seconds_between, utc_date
 from linkloom.operators.snapshots import revisions_before
 from linkloom.plans.lineage import store
 from linkloom.plans.ordered import OrderedGroups
@@ -107,7 +107,7 @@ def link_ages(revisions: DataFrame, cutoff: str | datetime) -> DataFrame:
     spans = timeline(revisions_before(revisions, cutoff), "main", following=["ts"]).select(
         F.col("title").alias("src"),
         other_pages().alias("links"),
-        micros_between("ts", F.coalesce("next_ts", F.lit(parse_cutoff(cutoff)))).alias("micros"),
+        micros_between("ts", F.coalesce("next_ts", instant(cutoff))).alias("micros"),
     )
     held = spans.where("micros > 0").selectExpr("src", "explode(links) AS dst", "micros")
     return held.groupBy("src", "dst").agg(F.sum("micros").alias("weight"))

@@ -11,6 +11,8 @@ from linkloom.functions.search import with_count_up_to
 
 # A frequent-items sketch with m slots miscounts an item by at most this many times total / m.
 FREQUENT_ITEMS_ERROR = 3.5
+# The scan tasks' sketches are first merged in this many groups, so that no task receives them all.
+MERGE_GROUPS = 512
 
 
 def distinct_linkers(revisions: DataFrame, precision: int = 12) -> DataFrame:
@@ -31,9 +33,13 @@ def heavy_link_targets(revisions: DataFrame, share: float = 0.002) -> DataFrame:
     share is reported.
     """
     slots = 2 ** math.ceil(math.log2(FREQUENT_ITEMS_ERROR / (share / 4)))
-    summary = revisions.selectExpr("explode(main) AS title").selectExpr(
-        "count(*) AS total", f"approx_top_k(title, {math.ceil(2 / share)}, {slots}) AS heaviest"
+    partial = (
+        revisions.selectExpr("explode(main) AS title", f"pmod(spark_partition_id(), {MERGE_GROUPS}) AS merger")
+        .groupBy("merger")
+        .agg(F.count("*").alias("total"), F.expr(f"approx_top_k_accumulate(title, {slots}) AS sketch"))
     )
+    merged = f"approx_top_k_estimate(approx_top_k_combine(sketch, {slots}), {math.ceil(2 / share)})"
+    summary = partial.groupBy(F.lit("all")).agg(F.sum("total").alias("total"), F.expr(merged).alias("heaviest"))
     candidates = summary.selectExpr("total", "inline(heaviest) AS (title, links)")
     return candidates.where(F.col("links") >= 0.75 * share * F.col("total")).drop("total")
 
@@ -42,6 +48,7 @@ def score_percentiles(scores: DataFrame, halvings: int = 8) -> DataFrame:
     """Add each score's approximate `percentile`: the share of 2^halvings quantiles that are not above it."""
     steps = 2**halvings
     quantiles = scores.approxQuantile("score", [k / steps for k in range(1, steps)], 0.25 / steps)
+    # One constant that Spark folds into an array is far quicker to build than a column per quantile.
     borders = F.from_json(F.lit(str(quantiles)), "array<double>")
     placed = with_count_up_to(scores, "passed", borders, F.col("score"), len(quantiles))
     return placed.select(*scores.columns, ((F.col("passed") + 0.5) * 100 / steps).alias("percentile"))

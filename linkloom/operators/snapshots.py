@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.functions.links import count_only_in
-from linkloom.functions.times import parse_cutoff
+from linkloom.functions.times import instant
 from linkloom.plans.skew import first_per_group
 
 
 def revisions_before(revisions: DataFrame, cutoff: str | datetime) -> DataFrame:
     """Keep the revisions saved strictly before the cutoff."""
-    return revisions.where(F.col("ts") < parse_cutoff(cutoff))
+    return revisions.where(F.col("ts") < instant(cutoff))
 
 
 def latest_revision(revisions: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def snapshots_at(revisions: DataFrame, cutoffs: Sequence[datetime]) -> DataFrame
     """
     if not cutoffs or list(cutoffs) != sorted(set(cutoffs)):
         raise ValueError("cutoffs must be distinct, ascending and at least one")
-    passed = F.array_position(F.array(*(F.col("ts") < cutoff for cutoff in cutoffs)), True) - 1
+    passed = F.array_position(F.array(*(F.col("ts") < instant(cutoff) for cutoff in cutoffs)), True) - 1
     periods = revisions_before(revisions, cutoffs[-1]).withColumn("first_no", passed.cast("int"))
     replaced_no = F.lead("first_no", 1, len(cutoffs)).over(Window.partitionBy("title").orderBy("first_no"))
     return (

@@ -21,13 +21,15 @@ from linkloom.streaming.current import CurrentSnapshot, InlinkCounts, RankRefres
 from linkloom.streaming.ingest import DumpIngest, LateRouting, LinkLossAlerts
 
 REPLAY_BATCHES = 3
+REVISIONS_PER_FILE = 100_000
 
 
 def replayed_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the whole archived feed in `published_at` order."""
-    path = work_folder(spark, "feed")
-    unpack_feed(read_table(spark, data_dir, "revision_feed"), path, REPLAY_BATCHES)
-    return read_feed(spark, path, files_per_batch=1)
+    feed, path = read_table(spark, data_dir, "revision_feed"), work_folder(spark, "feed")
+    files_per_batch = 1 + feed.count() // (REPLAY_BATCHES * REVISIONS_PER_FILE)
+    unpack_feed(feed, path, REPLAY_BATCHES * files_per_batch)
+    return read_feed(spark, path, files_per_batch)
 
 
 def stream_dump_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -104,9 +104,10 @@ WITH trail AS (
     SELECT *, lag(score) OVER (PARTITION BY title ORDER BY step) AS earlier,
            title NOT IN (SELECT src FROM {all_links(latest())}) AS dead_end
     FROM {score_steps(all_links(latest()), 15, pages="revisions")})
-SELECT step AS round_no, count(*) AS pages, sum(score) AS total_score, sum(if(dead_end, score, 0)) AS dead_end_score,
-       max(score) AS max_score, sum(abs(score - earlier)) AS total_change
-FROM trail WHERE step > 0 GROUP BY step"""
+SELECT number::INTEGER AS round_no, count(score) AS pages, coalesce(sum(score), 0) AS total_score,
+       sum(if(dead_end, score, 0)) AS dead_end_score, max(score) AS max_score,
+       coalesce(sum(abs(score - earlier)), 0) AS total_change
+FROM range(1, 16) AS numbers(number) LEFT JOIN trail ON step = number GROUP BY number"""
 
 RANK_WARM_START = f"""
 SELECT title, fresh.score, saved_scores.score AS saved_score

@@ -17,6 +17,8 @@ DEFAULT_SETTINGS = {
     # Loops leave a trail of checkpoints; Spark drops each one once nothing refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
+    # Measurements taken during a job arrive as listener events, which a full queue would drop.
+    "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
     # Recording a Python call site for every column expression is slow when plans are built in a loop.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -13,8 +13,10 @@ from linkloom.sources import folders
 def unpack_dump(chunks: DataFrame, path: str, compression: str = "none") -> None:
     """Write `dump_text` chunks as dump files, with a blank line wherever a chunk ends."""
     text = F.concat(F.lit("\n"), "dump_text")
-    filled = chunks.where(F.col("dump_text") != "")
-    filled.repartition(_parallelism(chunks), "chunk_id").select(text).write.text(path, compression=compression)
+    filled, cores = chunks.where(F.col("dump_text") != ""), chunks.sparkSession.sparkContext.defaultParallelism
+    if len(chunks.inputFiles()) < cores:
+        filled = filled.repartition(cores, "chunk_id")
+    filled.select(text).write.text(path, compression=compression)
 
 
 def unpack_state(lines: DataFrame, path: str, folder_count: int = 4) -> None:
@@ -31,7 +33,3 @@ def unpack_feed(feed: DataFrame, path: str, file_count: int) -> None:
     first_second = int(time.time()) - len(names)
     for second, name in enumerate(names, start=first_second):
         folders.set_modified(spark, f"{path}/{name}", second * 1000)
-
-
-def _parallelism(rows: DataFrame) -> int:
-    return rows.sparkSession.sparkContext.defaultParallelism

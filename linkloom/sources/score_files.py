@@ -23,9 +23,9 @@ def write_sharded(scores: DataFrame, path: str, shards: int = DEFAULT_SHARDS) ->
     lines.write.option("maxRecordsPerFile", 0).text(path)
 
 
-def read_scores(spark: SparkSession, path: str) -> DataFrame:
-    """Read (title, score) from either layout."""
-    return spark.read.text(path).select(*_fields())
+def read_scores(spark: SparkSession, path: str, *leading: Column) -> DataFrame:
+    """Read (*leading, title, score) from either layout. The `leading` columns may use the files' metadata."""
+    return spark.read.text(path).select(*leading, *_fields())
 
 
 def read_ordered(spark: SparkSession, path: str) -> DataFrame:

@@ -59,6 +59,14 @@ class VersionedTable:
             changed = first_per_group(changed, self.keys, [F.desc("version")])
         return self._applied(rows, changed)
 
+    def rows_for(self, wanted: DataFrame) -> DataFrame:
+        """Return the rows that match a row of `wanted` in all its columns.
+
+        Unlike an outer join from a batch, this lets Spark broadcast a small batch and not shuffle the table.
+        """
+        rows = self.read()
+        return rows.join(wanted.distinct(), wanted.columns, "left_semi").select(*rows.columns)
+
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make `rows` the table's content, and return them as read back."""
         return self.spark.read.schema(self.schema).parquet(self._write(rows, "whole", label))

@@ -79,7 +79,7 @@ class JournalJob(StreamJob):
         """Update the output from all logged edits of the affected keys since those times."""
 
     def apply(self, batch: DataFrame) -> None:
-        by_day = batch.withColumn("day", slot_number("ts", DAY))
+        by_day = batch.distinct().withColumn("day", slot_number("ts", DAY))
         by_day.write.mode("append").partitionBy("day").parquet(f"{self.path}/journal")
         affected = self.affected(batch.groupBy(self.key).agg(F.min("ts").alias("earliest"))).persist()
         try:
@@ -111,7 +111,8 @@ class EditorSessions(JournalJob):
     def affected(self, earliest: DataFrame) -> DataFrame:
         is_reached = F.col("last_ts") >= shifted("earliest", -SESSION_GAP)
         since = F.min(F.least("earliest", F.when(is_reached, F.col("first_ts"))))
-        return earliest.join(self.sessions.read(), "username", "left").groupBy("username").agg(since.alias("since"))
+        stored = self.sessions.rows_for(earliest.select("username"))
+        return earliest.join(stored, "username", "left").groupBy("username").agg(since.alias("since"))
 
     def recompute(self, edits: DataFrame, affected: DataFrame) -> None:
         stale = self.sessions.read().join(affected, "username").where("first_ts >= since").select(*self.sessions.keys)

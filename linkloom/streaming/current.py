@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from linkloom.jobs.maintenance import (
     SNAPSHOT_COLUMNS,
     link_differences,
+    newer_than_stored,
     score_table,
     snapshot_table,
     start_snapshot,
@@ -16,7 +17,6 @@ from linkloom.jobs.maintenance import (
 from linkloom.operators.edges import simple_link_edges
 from linkloom.operators.ranking import check_iterations, rank_all_pages
 from linkloom.operators.revision_ranking import snapshot_graph
-from linkloom.operators.snapshots import superseding
 from linkloom.plans.lineage import cut
 from linkloom.sources.versioned import VersionedTable
 from linkloom.streaming.base import StreamJob
@@ -68,7 +68,7 @@ class InlinkCounts(StreamJob):
         # Differences must not be added twice. The counts are written first and name the version of the
         # pages that they have left behind, which a repeated batch recognises.
         label = f"past_{self.pages.latest().number}"
-        newer = cut(superseding(batch, self.pages.read()))
+        newer = cut(newer_than_stored(self.pages, batch))
         if self.counts.latest().label != label:
             self.counts.merge(self._recounted(link_differences(newer)), label)
         self.pages.merge(newer.drop("replaced"))
@@ -80,7 +80,7 @@ class InlinkCounts(StreamJob):
         net = differences.groupBy(F.col("dst").alias("title")).agg(F.expr("sum(if(deleted, -1, 1)) AS gained"))
         return (
             net.where("gained <> 0")
-            .join(self.counts.read(), "title", "left")
+            .join(self.counts.rows_for(net.select("title")), "title", "left")
             .selectExpr("title", "coalesce(in_pages, 0) + gained AS in_pages")
             .withColumn("deleted", F.col("in_pages") == 0)
         )

@@ -97,7 +97,7 @@ class LinkLossAlerts(StreamJob):
 
     def apply(self, batch: DataFrame) -> None:
         losses = (
-            balanced_join(batch.distinct(), self.baseline.read(), "title")
+            balanced_join(batch.distinct(), self.baseline.rows_for(batch.select("title")), "title")
             .where("rev_id > ranked_id")
             .select(
                 "rev_id",

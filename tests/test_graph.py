@@ -62,6 +62,12 @@ def test_betweenness_is_exact_with_every_origin(frame):
     assert found == pytest.approx(brute_force.betweenness(brute_force.graph_of(edges)))
 
 
+def test_betweenness_follows_paths_of_many_clicks(frame):
+    ring = shuffled_titles("R", 30)
+    found = betweenness.betweenness(frame(zip(ring, ring[1:] + ring[:1]), EDGES), origins=1).collect()
+    assert sorted(row.betweenness for row in found) == [30 * beyond for beyond in [0, *range(29)]]
+
+
 def test_betweenness_scales_a_sample_up(frame):
     spokes = [f"S{number}" for number in range(60)]
     edges = [edge for spoke in spokes for edge in ((spoke, "Centre"), ("Centre", spoke))]
