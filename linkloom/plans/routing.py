@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -12,11 +11,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkloom.plans.lineage import cut_and_measure
-from linkloom.plans.skew import copy_per_salt, hot_keys, rows_per_piece, salt
-from linkloom.session import session_settings, shuffle_partitions
+from linkloom.plans.skew import copy_per_salt, hot_keys, partitions_for, rows_per_piece, salt
+from linkloom.session import session_settings
 
-# Caps the hash table that a task builds over the values of its sources.
-MAX_EDGES_PER_PARTITION = 2_000_000
 # One task gets through a source of this many pieces faster than a further stage would start.
 TOLERABLE_PIECES = 10
 
@@ -69,7 +66,7 @@ def routed(edges: DataFrame, group: Sequence[str] = ()) -> Iterator[RoutedEdges]
     """
     spark = edges.sparkSession
     edges, measured = cut_and_measure(edges, count=F.count("*"))
-    partitions = _partitions_for(spark, measured["count"])
+    partitions = partitions_for(spark, measured["count"])
     with session_settings(spark, {**LOOP_SETTINGS, "spark.sql.shuffle.partitions": partitions}):
         hot = _hot_sources(edges, group, measured["count"], partitions)
         table = _by_source(edges, group) if hot is None else _by_salted_source(edges, group, hot)
@@ -80,12 +77,6 @@ def routed(edges: DataFrame, group: Sequence[str] = ()) -> Iterator[RoutedEdges]
             table.unpersist()
 
 
-def _partitions_for(spark: SparkSession, edge_count: int) -> int:
-    """Use the session's parallelism, less for a graph too small to fill it and more for a huge one."""
-    worthwhile = math.ceil(edge_count / rows_per_piece(spark))
-    return max(2, min(shuffle_partitions(spark), worthwhile), math.ceil(edge_count / MAX_EDGES_PER_PARTITION))
-
-
 def _hot_sources(edges: DataFrame, group: Sequence[str], edge_count: int, partitions: int) -> DataFrame | None:
     """Return the sources to salt, or None if none is large enough to pay for a second shuffle per step."""
     piece_rows = rows_per_piece(edges.sparkSession)

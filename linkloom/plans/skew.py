@@ -6,6 +6,7 @@ row, so a task that is run again places every row where it did before.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -21,6 +22,8 @@ MAX_PIECES = 50_000
 MIN_PIECES = 3
 # How much smaller the pieces are in a join where each row meets many others.
 PAIRING_FACTOR = 50
+# Caps the hash table or state that one task holds in memory.
+MAX_ROWS_PER_PARTITION = 2_000_000
 
 
 def rows_per_piece(spark: SparkSession) -> int:
@@ -32,9 +35,15 @@ def rows_per_piece(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_PIECE_SETTING, str(default)))
 
 
+def partitions_for(spark: SparkSession, row_count: int) -> int:
+    """Size a shuffle that adaptive execution won't: as the session says, less for few rows and more for very many."""
+    worthwhile = math.ceil(row_count / rows_per_piece(spark))
+    return max(2, min(shuffle_partitions(spark), worthwhile), math.ceil(row_count / MAX_ROWS_PER_PARTITION))
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str], piece_rows: int) -> DataFrame:
     """Return the keys that need splitting with their number of `_pieces`, from a sample of one row per piece."""
-    is_drawn = F.shiftrightunsigned(F.xxhash64(*rows.columns), 1) <= (2**63 - 1) // piece_rows
+    is_drawn = F.shiftrightunsigned(F.xxhash64(*_exact_columns(rows)), 1) <= (2**63 - 1) // piece_rows
     pieces = F.least(F.count("*"), F.lit(MAX_PIECES)).cast("int").alias("_pieces")
     hot = rows.where(is_drawn).groupBy(*keys).agg(pieces).where(F.col("_pieces") >= MIN_PIECES)
     return hot.orderBy(F.desc("_pieces"), *keys).limit(MAX_PIECES)
@@ -42,7 +51,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], piece_rows: int) -> DataFrame
 
 def salt(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add `_salt`, which deals the rows of each hot key out to its pieces."""
-    piece = F.pmod(F.hash(*rows.columns), F.coalesce("_pieces", F.lit(1)))
+    piece = F.pmod(F.hash(*_exact_columns(rows)), F.coalesce("_pieces", F.lit(1)))
     return rows.join(F.broadcast(hot), list(keys), "left").select(*rows.columns, piece.alias("_salt"))
 
 
@@ -52,9 +61,7 @@ def copy_per_salt(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataF
     return rows.join(F.broadcast(hot), list(keys), "left").select(*rows.columns, pieces.alias("_salt"))
 
 
-def balanced_join(
-    facts: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str = "inner"
-) -> DataFrame:
+def balanced_join(facts: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join for `facts` in which one key may hold a large share of all (distinct) rows.
 
     A lookup under the session's broadcast threshold leaves the facts where they are. Beyond it the
@@ -74,12 +81,12 @@ def pairing_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Inner equi-join whose work is the product of a key's rows on both sides.
 
     The size of the input says little about that work. So keys are split into small pieces, and the
-    partition count is fixed to stop adaptive execution from merging them again.
+    strategy and partition count are fixed to stop Spark from bringing them together again.
     """
     spark = left.sparkSession
     hot = hot_keys(left, [key], max(1, rows_per_piece(spark) // PAIRING_FACTOR))
     pieces = salt(left, hot, [key]).repartition(shuffle_partitions(spark), key, "_salt")
-    return pieces.join(copy_per_salt(right, hot, [key]), [key, "_salt"]).drop("_salt")
+    return pieces.join(copy_per_salt(right, hot, [key]).hint("merge"), [key, "_salt"]).drop("_salt")
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
@@ -97,6 +104,11 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
     return top_per_group(rows, keys, order, 1).drop("place")
 
 
+def _exact_columns(rows: DataFrame) -> list[str]:
+    """Leave out floating-point columns: a sum of them can differ in its last bit when it is computed again."""
+    return [name for name, kind in rows.dtypes if kind not in ("float", "double")]
+
+
 def _fits_broadcast(rows: DataFrame) -> bool:
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return threshold > 0 and rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold

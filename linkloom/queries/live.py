@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.text import spaced
 from linkloom.functions.times import seconds_between
+from linkloom.plans.skew import partitions_for
 from linkloom.queries.common import FULL_ITERATIONS, dump_folder
-from linkloom.session import work_folder
+from linkloom.session import session_settings, work_folder
 from linkloom.sources.archive import unpack_feed
 from linkloom.sources.dump import stream_records
 from linkloom.sources.folders import list_names
 from linkloom.sources.tables import read_table
 from linkloom.streaming.activity import BlankingRepairs, EditorSessions, HourlyActivity
-from linkloom.streaming.base import read_feed
+from linkloom.streaming.base import StreamJob, read_feed
 from linkloom.streaming.current import CurrentSnapshot, InlinkCounts, RankRefresh
 from linkloom.streaming.ingest import DumpIngest, LateRouting, LinkLossAlerts
 
@@ -32,6 +33,13 @@ def replayed_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_feed(spark, path, files_per_batch)
 
 
+def replay_with_state(job: StreamJob, data_dir: str) -> DataFrame:
+    """Replay the feed through a job that keeps state, whose partitions are fixed at its start and so are sized here."""
+    partitions = partitions_for(job.spark, read_table(job.spark, data_dir, "revision_feed").count())
+    with session_settings(job.spark, {"spark.sql.shuffle.partitions": partitions}):
+        return job.catch_up(replayed_feed(job.spark, data_dir))
+
+
 def stream_dump_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest dump files as they land, appending each revision's id, title, time and links once."""
     path = dump_folder(spark, data_dir)
@@ -43,7 +51,7 @@ def stream_dump_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_current_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each page's revision in force from a feed that delivers late and twice."""
-    pages = CurrentSnapshot(spark, work_folder(spark, "snapshot")).catch_up(replayed_feed(spark, data_dir))
+    pages = replay_with_state(CurrentSnapshot(spark, work_folder(spark, "snapshot")), data_dir)
     return pages.select("title", "rev_id", "ts", spaced("main").alias("outlinks"))
 
 
@@ -67,7 +75,7 @@ def stream_late_routing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hourly_page_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count edits and editors per page and hour, to spot pages in flux."""
-    return HourlyActivity(spark, work_folder(spark, "hours")).catch_up(replayed_feed(spark, data_dir))
+    return replay_with_state(HourlyActivity(spark, work_folder(spark, "hours")), data_dir)
 
 
 def stream_editor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

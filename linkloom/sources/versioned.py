@@ -18,7 +18,7 @@ from linkloom.plans.skew import first_per_group
 from linkloom.sources import folders
 from linkloom.sources.tables import no_rows
 
-# After this many change folders the next merge writes the whole table, which keeps reads short.
+# More change folders than this are folded into a new whole one, which keeps reads short.
 MAX_CHANGE_FOLDERS = 16
 VERSION_FOLDER = re.compile(r"([0-9]{9})-(whole|changes)(?:-(\w+))?")
 
@@ -57,7 +57,8 @@ class VersionedTable:
         changed = self.spark.read.schema(f"{self.schema}, deleted boolean, version bigint").parquet(*changes)
         if len(changes) > 1:
             changed = first_per_group(changed, self.keys, [F.desc("version")])
-        return self._applied(rows, changed)
+        untouched = rows.join(changed.select(*self.keys), self.keys, "left_anti").select(*rows.columns)
+        return untouched.union(changed.where(~F.col("deleted")).select(*rows.columns))
 
     def rows_for(self, wanted: DataFrame) -> DataFrame:
         """Return the rows that match a row of `wanted` in all its columns.
@@ -76,20 +77,18 @@ class VersionedTable:
         if "deleted" not in changes.columns:
             changes = changes.withColumn("deleted", F.lit(False))
         whole, earlier_changes = self._live_folders()
-        if whole is None or len(earlier_changes) >= MAX_CHANGE_FOLDERS:
-            self._write(self._applied(self.read(), changes), "whole", label)
+        if whole is None:
+            self._write(changes.where(~F.col("deleted")).drop("deleted"), "whole", label)
         else:
             self._write(changes, "changes", label)
+        if len(earlier_changes) >= MAX_CHANGE_FOLDERS:
+            self._write(self.read(), "whole", label)
 
     def superseded_folders(self) -> list[str]:
         """List the folders that only earlier readers can still need, for a retention policy to remove."""
         whole, _ = self._live_folders()
         return [version.path for version in self._newest_first() if whole and version.path < whole]
 
-    def _applied(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        untouched = rows.join(changes.select(*self.keys), self.keys, "left_anti").select(*rows.columns)
-        return untouched.union(changes.where(~F.col("deleted")).select(*rows.columns))
-
     def _write(self, rows: DataFrame, kind: str, label: str | None) -> str:
         number = max((version.number for version in self._newest_first()), default=0) + 1
         path = f"{self.path}/{number:09d}-{kind}" + (f"-{label}" if label else "")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 from pathlib import Path
 
 import pytest
@@ -104,6 +105,14 @@ def test_the_stages_run_as_separate_commands(spark, dump_path, tmp_path):
     assert read_scores(spark, tmp_path / "scores") == pytest.approx(AFTER_TWO)
 
 
+@pytest.mark.parametrize("command", cli.COMMANDS)
+def test_each_command_passes_the_arguments_that_its_job_takes(command):
+    examples = {"cutoff": CUTOFF, "job": "snapshot"}
+    typed = [examples.get(name, "1") for name in cli.COMMANDS[command][1].split() if not name.startswith("--")]
+    arguments = vars(cli.build_parser().parse_args([command, *typed]))
+    inspect.signature(arguments.pop("run")).bind("session", **arguments)
+
+
 def test_a_cutoff_before_all_revisions_writes_an_empty_output(spark, dump_path, tmp_path):
     assert ranking.rank_dump_as_of(spark, dump_path, str(tmp_path / "out"), 2, "2000-12-03T12:12:12Z") == DUMP_COUNTS
     assert (tmp_path / "out" / "_SUCCESS").exists() and not any(file_lines(tmp_path / "out"))

@@ -89,6 +89,21 @@ def test_an_iteration_shuffles_only_partial_sums(spark, frame):
     assert spark.conf.getAll == before and not graph.edges.storageLevel.useMemory
 
 
+def test_a_ranking_survives_losing_all_cached_blocks_and_shuffle_files(spark, frame):
+    edges, cut = frame(["AB", "AC", "BC", "CA", "DC"], EDGES), lineage.cut
+
+    def cut_and_lose_the_executor(rows):
+        saved, executor = cut(rows), spark._jsc.sc().env()
+        executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+        for cached_id in spark._jsc.getPersistentRDDs():
+            executor.blockManager().removeRdd(cached_id)
+        return saved
+
+    with mock.patch.object(lineage, "cut", cut_and_lose_the_executor):
+        disturbed = ranking.rank_all_pages(edges, 7)
+    assert_same_rows(disturbed.collect(), ranking.rank_all_pages(edges, 7).collect())
+
+
 def test_a_snapshot_prunes_the_scan_and_reduces_before_its_one_shuffle(spark, odd_dir):
     snapshot = snapshots.snapshot_as_of(read_table(spark, odd_dir, "revisions"), CUTOFF).select("title", "main")
     details = plan(snapshot, "formatted")

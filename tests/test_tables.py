@@ -32,7 +32,7 @@ def test_merges_insert_replace_delete_and_are_compacted(table, frame, monkeypatc
     assert rows(table) == [("A", 3.0), ("B", 1.0)] and table.superseded_folders() == []
     table.merge(frame([("B", 4.0)], SCORES))
     assert rows(table) == [("A", 3.0), ("B", 4.0)]
-    assert table.latest().is_whole and len(table.superseded_folders()) == 3
+    assert table.latest().is_whole and len(table.superseded_folders()) == 4
 
 
 @pytest.mark.parametrize("write", ["replace", "merge"])
