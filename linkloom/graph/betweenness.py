@@ -1,8 +1,8 @@
 """Which pages lie on the most shortest click paths between other pages.
 
 Paths are counted exactly from a uniform sample of origins, over the whole graph, and scaled up (Brandes
-and Pich, "Centrality Estimation in Large Networks", 2007). Each origin is a column, so all of them share
-one pass over the edges per click of distance, outwards and then back.
+and Pich, "Centrality Estimation in Large Networks", 2007). All origins share one pass over the edges per
+click of distance, outwards and then back.
 """
 
 from __future__ import annotations
@@ -10,17 +10,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.operators.edges import simple_graph, vertices
-from linkloom.plans.lineage import cut, cut_and_measure, store
+from linkloom.plans.lineage import cut, cut_and_measure
 from linkloom.plans.routing import RoutedEdges, routed
 
-# The origins that have reached a page are the bits of one bigint.
-MAX_ORIGINS = 63
-# On the way back, a table now and then resets the size estimate that the joins inflate.
-CLICKS_PER_TABLE = 16
+# An origin is one bit of a bigint, so a single number tells which origins have reached a page.
+MAX_ORIGINS = 64
 
 
 def betweenness(edges: DataFrame, origins: int = 32, seed: int = 0) -> DataFrame:
@@ -28,53 +26,46 @@ def betweenness(edges: DataFrame, origins: int = 32, seed: int = 0) -> DataFrame
     if not 1 <= origins <= MAX_ORIGINS:
         raise ValueError(f"origins must be between 1 and {MAX_ORIGINS}; average runs with other seeds for more")
     edges = cut(simple_graph(edges))
-    everyone = vertices(edges).selectExpr("title", "0D AS betweenness")
     with routed(edges) as graph:
-        sample = graph.sources().orderBy(F.xxhash64(F.lit(seed), "title"), "title").take(origins)
-        if not sample:
-            return everyone
-        scale = graph.sources().count() / len(sample)
-        starts = {f"paths_{n}": F.when(F.col("title") == row.title, 1.0) for n, row in enumerate(sample)}
-        levels = _path_counts(graph, graph.sources().withColumns(starts), list(starts))
+        sample = graph.sources().orderBy(F.xxhash64(F.lit(seed), "title"), "title").limit(origins)
+        numbered = sample.selectExpr("collect_list(title) AS titles").selectExpr("posexplode(titles) AS (bit, title)")
+        levels = _path_counts(graph, cut(numbered.selectExpr("title", "shiftleft(1L, bit) AS origin", "1D AS paths")))
+        scale = max(1.0, graph.sources().count() / origins)
     with routed(edges.selectExpr("dst AS src", "src AS dst")) as backlinks:
-        shares = _path_shares(backlinks, levels, list(starts))
-    total = (scale * F.sum("betweenness")).alias("betweenness")
+        shares = _path_shares(backlinks, levels)
+    everyone = vertices(edges).withColumn("through", F.lit(0.0))
+    total = (scale * F.sum("through")).alias("betweenness")
     return reduce(DataFrame.union, shares, everyone).groupBy("title").agg(total)
 
 
-def _path_counts(graph: RoutedEdges, start: DataFrame, columns: Sequence[str]) -> list[DataFrame]:
-    """Return, per distance, the number of shortest paths from each origin; null for one at another distance.
+def _path_counts(graph: RoutedEdges, start: DataFrame) -> list[DataFrame]:
+    """Return, per distance, the pages first reached from each origin and their numbers of shortest `paths`.
 
-    Arrivals meet the visited pages in a union. A join would square Spark's size estimate at every click,
-    until computing it took longer than the search.
+    Each visited page also has one row without an origin, whose `seen` holds the origins that came earlier.
     """
-    totals = [F.expr("coalesce(max(seen), 0L) AS seen"), *(F.sum(name).alias(name) for name in columns)]
-    arrived = " + ".join(f"if({name} IS NULL, 0L, {2**bit}L)" for bit, name in enumerate(columns))
-    first_arrivals = [F.expr(f"if(seen & {2**bit}L = 0, {name}, NULL) AS {name}") for bit, name in enumerate(columns)]
-    levels, state = [], start.withColumn("seen", F.lit(0).cast("bigint"))
+    totals = [F.sum("paths").alias("paths"), F.bit_or("seen").alias("seen")]
+    seen = F.max("seen").over(Window.partitionBy("title"))
+    levels, state = [start], start.selectExpr("*", "0L AS seen")
     while True:
-        state = state.select("title", "seen", F.expr(f"({arrived}) & ~seen AS new"), *first_arrivals)
-        state, measured = cut_and_measure(state, new=F.max("new"))
+        arrivals = graph.send(levels[-1]).selectExpr("dst AS title", "origin", "paths", "0L AS seen")
+        visited = state.selectExpr("title", "0L", "0D", "seen | origin")
+        merged = arrivals.union(visited).groupBy("title", "origin").agg(*totals).withColumn("seen", seen)
+        state, measured = cut_and_measure(merged.where("origin & seen = 0"), new=F.expr("count_if(origin <> 0)"))
         if not measured["new"]:
             return levels
-        levels.append(state.where("new > 0").drop("seen", "new"))
-        visited = state.selectExpr("title", "seen + new AS seen").where("seen > 0")
-        arrivals = graph.send(levels[-1]).withColumnRenamed("dst", "title")
-        state = arrivals.unionByName(visited, allowMissingColumns=True).groupBy("title").agg(*totals)
+        levels.append(state.where("origin <> 0").drop("seen"))
 
 
-def _path_shares(backlinks: RoutedEdges, levels: Sequence[DataFrame], columns: Sequence[str]) -> list[DataFrame]:
-    """Walk back from the farthest pages, and return per distance how much of the paths runs through each page.
+def _path_shares(backlinks: RoutedEdges, levels: Sequence[DataFrame]) -> list[DataFrame]:
+    """Walk back from the farthest pages, and return per distance how much of the paths runs `through` each page.
 
     A page credits each path that reaches it with its part of that destination and of all beyond it.
     """
-    target, sums = F.col("dst").alias("title"), [F.sum(name).alias(f"beyond_{name}") for name in columns]
-    through = F.expr(" + ".join(f"coalesce({name} * beyond_{name}, 0D)" for name in columns)).alias("through")
-    next_credits = [F.expr(f"1 / {name} + coalesce(beyond_{name}, 0D) AS {name}") for name in columns]
-    shares, credits = [], levels[-1].selectExpr("title", *(f"1 / {name} AS {name}" for name in columns))
+    totals = [F.max("paths").alias("paths"), F.expr("max(paths) * sum(credit) AS through")]
+    shares, beyond = [], levels[-1].withColumn("through", F.lit(0.0))
     for level in reversed(levels[1:-1]):
-        beyond = backlinks.send(credits).groupBy(target).agg(*sums)
-        credits = level.join(beyond, "title", "left").select("title", through, *next_credits)
-        credits = cut(credits) if (len(shares) + 1) % CLICKS_PER_TABLE else store(credits)
-        shares.append(credits.select("title", "through"))
+        credits = backlinks.send(beyond).selectExpr("dst", "origin", "0D", "(1 + through) / paths")
+        merged = level.withColumn("credit", F.lit(0.0)).union(credits).groupBy("title", "origin").agg(*totals)
+        beyond = cut(merged.where("paths > 0"))
+        shares.append(beyond.select("title", "through"))
     return shares

@@ -24,6 +24,8 @@ SIGNALS = {
     "obscurity": "-avg(log1p(inlinks))",
     "thinness": "-coalesce(avg(log1p(word_count)), 0D)",
 }
+# No signal can flag a group alone: a bot that links many pages to a hub is only large.
+MAX_DEVIATION = 3.0
 
 
 def link_farms(revisions: DataFrame, min_pages: int = 3, threshold: float = 3.0) -> DataFrame:
@@ -45,7 +47,8 @@ def link_farms(revisions: DataFrame, min_pages: int = 3, threshold: float = 3.0)
     spreads = {f"{name}_spread": F.stddev_pop(name) for name in SIGNALS}
     groups, usual = store_and_measure(groups, **means, **spreads)
     varying = [name for name in SIGNALS if (usual[f"{name}_spread"] or 0) > 1e-9]
-    excess = sum(((F.col(name) - usual[name]) / usual[f"{name}_spread"] for name in varying), F.lit(0.0))
+    deviations = [(F.col(name) - usual[name]) / usual[f"{name}_spread"] for name in varying]
+    excess = sum((F.least(deviation, F.lit(MAX_DEVIATION)) for deviation in deviations), F.lit(0.0))
     judged = groups.select("target", "editor", "pages", (excess / len(SIGNALS) ** 0.5).alias("suspicion"))
     listed = balanced_join(members.select("target", "editor", "title"), judged, ["target", "editor"])
     return listed.withColumn("flagged", F.col("suspicion") >= threshold)

@@ -13,7 +13,7 @@ from linkloom.jobs import loading, maintenance, ranking, requests, resumable
 from linkloom.sources import score_files
 from linkloom.sources.tables import REVISION_FEED, REVISIONS, SCHEMAS, SCORES
 from linkloom.sources.validation import InputCounts
-from tests.made_up import CUTOFF, SMALL_HISTORY, record, revision, utc
+from tests.made_up import CUTOFF, ODD_TITLES, SMALL_HISTORY, record, revision, utc
 from tests.stops import Stop, stop_before
 
 AFTER_TWO = dict(zip("ABCDEFGX", [1.02390625, 0.58828125, 1.0265625, 0.521875, 0.15, 0.15, 0.15, 0.394375]))
@@ -28,7 +28,7 @@ def dump_path(tmp_path) -> str:
 
 
 def file_lines(folder: Path) -> list[list[str]]:
-    return [path.read_text(encoding="utf-8").splitlines() for path in sorted(folder.glob("part-*"))]
+    return [path.read_text(encoding="utf-8").split("\n")[:-1] for path in sorted(folder.glob("part-*"))]
 
 
 def read_scores(spark, folder: Path) -> dict[str, float]:
@@ -52,7 +52,7 @@ def test_ordered_files_run_best_first_across_files(spark, frame, tmp_path):
 
 
 def test_shards_are_sorted_and_chosen_by_the_title_alone(spark, frame, tmp_path, as_if_huge):
-    rows = [(f"P{n}", 0.15 + n / 3) for n in range(300)]
+    rows = [(f"P{n}", 0.15 + n / 3) for n in range(300)] + [(title, 1e7) for title in ODD_TITLES]
     for name, written in {"all": rows, "some": rows[::-3]}.items():
         score_files.write_sharded(frame(written, SCORES), str(tmp_path / name), shards=5)
     everything, some = (score_files.read_sharded(spark, str(tmp_path / name)).collect() for name in ("all", "some"))

@@ -12,6 +12,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from linkloom.queries import estimates, programs
 from tests.compare import assert_same_table, duck
 from tests.conftest import AS_IF_HUGE
 
@@ -30,6 +31,16 @@ def statements_of(area: str) -> dict:
 
 
 STATEMENTS = {query: statement for area in AREAS for query, statement in statements_of(area).items()}
+# The key columns of queries whose values are open. Other modules test their accuracy.
+OPEN_RESULTS = {
+    programs.write_ranks_sharded: ["title"],
+    estimates.approx_betweenness: ["title"],
+    estimates.approx_personalized_rank: ["title", "related"],
+    estimates.minor_edit_classifier: ["rev_id"],
+    estimates.link_suggestions: ["src", "place"],
+    estimates.category_suggestions: ["title"],
+    estimates.link_farm_detection: ["target", "title"],
+}
 
 
 @pytest.fixture(scope="module")
@@ -48,7 +59,7 @@ def results(request, spark, wikis):
         return query(session, wikis[wiki]).toArrow()
 
     cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {(case["query"], case["wiki"]): pool.submit(run, **case) for case in cases}
     pool.shutdown(cancel_futures=True)
 
@@ -59,3 +70,10 @@ def test_query_matches_its_sql(results, wikis, query, wiki):
     expected = duck(wikis[wiki]).sql(STATEMENTS[query]).to_arrow_table()
     assert wiki == "sample" or expected.num_rows > 0
     assert_same_table(results[query, wiki].result(), expected)
+
+
+@pytest.mark.parametrize("wiki", ["odd"])
+@pytest.mark.parametrize("query", OPEN_RESULTS, ids=lambda query: query.__name__)
+def test_query_without_sql_has_one_row_per_key(results, query, wiki):
+    keys = [tuple(row.values()) for row in results[query, wiki].result().select(OPEN_RESULTS[query]).to_pylist()]
+    assert keys and len(set(keys)) == len(keys) and not any(None in key for key in keys)
