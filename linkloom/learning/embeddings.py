@@ -7,6 +7,8 @@ machine holds the model.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,9 +18,10 @@ from linkloom.plans.lineage import repeat
 from linkloom.plans.routing import routed
 
 # A page's pull falls with this power of its degree, so that hubs don't draw all pages to one point.
-HUB_DISCOUNT = 0.15
-# Its own vector counts more than a neighbour's, which keeps the leaves of one hub apart.
-OWN_WEIGHT = 2
+HUB_DISCOUNT = 0.3
+# This much of its random vector is added again after each pass. Smoothing alone would make the leaves
+# of a hub, which are not linked to each other, more alike than any pair that is.
+RESTART = 0.3
 
 
 def page_embeddings(edges: DataFrame, dimensions: int = 16, passes: int = 5, seed: int = 0) -> DataFrame:
@@ -26,17 +29,19 @@ def page_embeddings(edges: DataFrame, dimensions: int = 16, passes: int = 5, see
     check_iterations(passes)
     axes = [f"x{number}" for number in range(dimensions)]
     length = f"sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)})"
+    # Uniform hashes, scaled so that the random vector's expected length is about RESTART.
+    scale = RESTART / math.sqrt(dimensions / 3) / 2**63
+    noise = {axis: f"xxhash64({seed:d}, '{axis}', title) * {scale!r}D" for axis in axes}
     target = F.col("dst").alias("title")
-    pull_on_target = F.expr(f"if(src = dst, {OWN_WEIGHT}, 1) * pull")
     sums = [F.count("*").alias("degree"), *(F.expr(f"sum({axis} * pull) AS {axis}") for axis in axes)]
     with routed(two_way_edges(edges).select("src", "dst")) as graph:
 
         def smooth(vectors: DataFrame) -> DataFrame:
-            pulling = vectors.selectExpr("*", f"try_divide(1, {length} * pow(degree, {HUB_DISCOUNT})) AS pull")
-            return graph.send(pulling).withColumn("pull", pull_on_target).groupBy(target).agg(*sums)
+            pulling = vectors.selectExpr("*", f"1 / ({length} * pow(degree, {HUB_DISCOUNT})) AS pull")
+            summed = graph.send(pulling).groupBy(target).agg(*sums)
+            return summed.selectExpr("title", "degree", *(f"{axis} + {noise[axis]} AS {axis}" for axis in axes))
 
         degrees = graph.edges.groupBy(F.col("src").alias("title")).agg(F.count("*").alias("degree"))
-        noise = [f"xxhash64({seed:d}, '{axis}', title) / {2**63}D AS {axis}" for axis in axes]
-        vectors = repeat(degrees.selectExpr("*", *noise), smooth, passes)
+        vectors = repeat(degrees.selectExpr("*", *(f"{noise[axis]} AS {axis}" for axis in axes)), smooth, passes)
     unit_vector = f"array({', '.join(f'{axis} / length' for axis in axes)}) AS embedding"
     return vectors.selectExpr("*", f"{length} AS length").selectExpr("title", unit_vector)
