@@ -25,6 +25,16 @@ def link_sets(snapshot: DataFrame, min_links: int) -> DataFrame:
     )
 
 
+def equal_link_groups(snapshot: DataFrame, min_links: int = 5) -> DataFrame:
+    """Return (title, first_title, group_size) for pages that share their exact link set with others.
+
+    Unlike the pairs of `similar_link_sets`, this stays one row per page however large a group is.
+    """
+    pages = store(link_sets(snapshot, min_links).drop("links"))
+    groups = pages.groupBy("set_id").agg(F.min("title").alias("first_title"), F.count("*").alias("group_size"))
+    return balanced_join(pages, groups.where("group_size > 1"), "set_id").drop("set_id")
+
+
 def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
     """Return (set_a, set_b, shared_links, similarity) once per pair of distinct, similar (set_id, links)."""
     if not 0 < threshold <= 1:

@@ -137,3 +137,9 @@ def backlink_index(edges: DataFrame, slice_size: int = 500) -> DataFrame:
         spaced(F.sort_array(F.collect_list("src"))).alias("sources"),
         F.count("*").cast("int").alias("source_count"),
     )
+
+
+def adjacency_slices(edges: DataFrame, slice_size: int = 500) -> DataFrame:
+    """Like `adjacency_lists` in numbered slices, for graphs where a source's targets would not fit in one row."""
+    slices = backlink_index(edges.selectExpr("dst AS src", "src AS dst"), slice_size)
+    return slices.withColumnsRenamed({"sources": "targets", "source_count": "target_count"})

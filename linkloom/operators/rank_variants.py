@@ -78,15 +78,15 @@ def rank_normalized(edges: DataFrame, iterations: int) -> DataFrame:
     """Rank all pages as probabilities that add up to 1: the score of dead ends is shared by everyone."""
     check_iterations(iterations)
     target, stranded = F.col("dst").alias("title"), F.expr("sum(if(dead_end, score, 0D))")
-    next_values = [damped(received() + F.max("handout")).alias("score"), F.expr(IS_DEAD_END)]
+    totals = [received().alias("total"), F.expr(IS_DEAD_END)]
     with routed(keep_all_pages(edges)) as graph:
         # The loop works on N times the probabilities, which start at 1 like all other scores.
         scores = graph.edges.where("src = dst").selectExpr("src AS title", "1D AS score", "share IS NULL AS dead_end")
         scores, measured = cut_and_measure(scores, stranded=stranded, pages=F.count("*"))
         pages = measured["pages"] or 1
         for _ in range(iterations):
-            handout = F.lit((measured["stranded"] or 0.0) / pages)
-            moved = graph.send(scores.withColumn("handout", handout)).groupBy(target).agg(*next_values)
+            score = damped(F.col("total") + (measured["stranded"] or 0.0) / pages).alias("score")
+            moved = graph.send(scores).groupBy(target).agg(*totals).select("title", score, "dead_end")
             scores, measured = cut_and_measure(moved, stranded=stranded)
     return scores.select("title", (F.col("score") / pages).alias("score"))
 

@@ -16,6 +16,11 @@ def adjacency_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return edges.adjacency_lists(read_table(spark, data_dir, "edge_list"))
 
 
+def adjacency_slices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each source's sorted targets in slices of 500, so that no row grows with the graph."""
+    return edges.adjacency_slices(read_table(spark, data_dir, "edge_list"))
+
+
 def page_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's outbound and inbound link counts, with and without repeats."""
     return edges.page_degrees(read_table(spark, data_dir, "edge_list"))
@@ -74,3 +79,8 @@ def first_link_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_link_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of pages with nearly the same links, such as mass-made stubs that push the same targets."""
     return similarity.similar_link_sets(current_pages(spark, data_dir))
+
+
+def equal_link_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages with exactly the same links as others, each with the smallest title and the size of its group."""
+    return similarity.equal_link_groups(current_pages(spark, data_dir))

@@ -6,6 +6,12 @@ ADJACENCY_LISTS = f"""
 SELECT src AS title, string_agg(dst, ' ' ORDER BY dst) AS outlinks, count(*) AS degree
 FROM {SIMPLE_EDGES} GROUP BY src"""
 
+ADJACENCY_SLICES = f"""
+SELECT title, slice_no, string_agg(dst, ' ' ORDER BY dst) AS targets, count(*)::INTEGER AS target_count
+FROM (SELECT src AS title, dst, ceil(row_number() OVER (PARTITION BY src ORDER BY dst) / 500)::INTEGER AS slice_no
+      FROM {SIMPLE_EDGES})
+GROUP BY title, slice_no"""
+
 PAGE_DEGREES = f"""
 WITH links AS (SELECT * FROM edge_list WHERE src <> '' AND dst <> ''), edges AS {SIMPLE_EDGES}
 SELECT title, (SELECT count(*) FROM links WHERE src = title) AS out_links,
@@ -126,3 +132,8 @@ SELECT a.title AS title_a, b.title AS title_b, count(*) AS shared_links,
        count(*) / (a.size + b.size - count(*)) AS similarity
 FROM members AS a JOIN members AS b ON a.link = b.link AND a.title < b.title
 GROUP BY a.title, b.title, a.size, b.size HAVING 5 * count(*) >= 4 * (a.size + b.size - count(*))"""
+
+EQUAL_LINK_GROUPS = f"""
+SELECT title, min(title) OVER same AS first_title, count(*) OVER same AS group_size
+FROM {latest()} WHERE len(list_distinct(main)) >= 5
+WINDOW same AS (PARTITION BY list_sort(list_distinct(main))) QUALIFY group_size > 1"""
