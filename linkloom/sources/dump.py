@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.text import token_after_tag, tokens, tokens_after_tag, whole_number
 from linkloom.functions.times import utc_text, utc_time
+from linkloom.sources.folders import ACCEPT_OLD_FILES
 from linkloom.sources.tables import LIST_COLUMNS
 from linkloom.sources.validation import InputCounts, counted, with_reason
 
@@ -42,8 +43,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_records(spark: SparkSession, path: str, files_per_batch: int = 1000) -> DataFrame:
     """Like `read_records`, for files as they land in a folder."""
-    reader = spark.readStream.format("text").options(**READ_OPTIONS, maxFilesPerTrigger=files_per_batch)
-    return _records_of_pieces(reader.load(path))
+    reader = spark.readStream.format("text").options(**READ_OPTIONS, **ACCEPT_OLD_FILES)
+    return _records_of_pieces(reader.option("maxFilesPerTrigger", files_per_batch).load(path))
 
 
 def chunk_records(chunks: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ from pyspark.sql import SparkSession
 
 # Write options under which Spark marks a folder once all of its files are committed.
 MARK_WHEN_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+# A file stream would otherwise skip a file that lands with a modification time over a week before the newest.
+ACCEPT_OLD_FILES = {"maxFileAge": "36500d"}
 
 
 def exists(spark: SparkSession, path: str) -> bool:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from linkloom.functions.times import HOUR, micros_between
+from linkloom.sources.folders import ACCEPT_OLD_FILES
 from linkloom.sources.tables import REVISION_FEED
 
 # Jobs that report on time windows leave out revisions that are published later than this.
@@ -16,7 +17,8 @@ MAX_DELAY_HOURS = 24
 
 def read_feed(spark: SparkSession, path: str, files_per_batch: int = 1000) -> DataFrame:
     """Stream the Parquet files that land in a folder as revisions with their `published_at`."""
-    return spark.readStream.schema(REVISION_FEED).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    reader = spark.readStream.schema(REVISION_FEED).options(**ACCEPT_OLD_FILES, maxFilesPerTrigger=files_per_batch)
+    return reader.parquet(path)
 
 
 def timely(feed: DataFrame) -> DataFrame:

@@ -119,7 +119,7 @@ def test_hourly_state_is_dropped_but_not_by_a_revision_from_the_future(spark, tm
     assert all(operator.numRowsTotal <= 21 for operator in query.lastProgress.stateOperators)
 
 
-def test_dump_files_are_ingested_and_quarantined_once(spark, tmp_path):
+def test_dump_files_of_any_age_are_ingested_and_quarantined_once(spark, tmp_path):
     landing, job = tmp_path / "landing", DumpIngest(spark, str(tmp_path / "job"))
     landing.mkdir()
     # The torn record is made up for this test.
@@ -127,6 +127,8 @@ def test_dump_files_are_ingested_and_quarantined_once(spark, tmp_path):
     stop_after_next_batch(job, stream_records(spark, str(landing)))
     shortened = {**SMALL_HISTORY[1], "main": ["B"]}
     (landing / "b.txt").write_text("\n\n".join(map(record, [*SMALL_HISTORY, shortened])))
+    a_year_ago = time.time() - timedelta(days=365).total_seconds()
+    os.utime(landing / "b.txt", (a_year_ago, a_year_ago))
     stored = job.catch_up(stream_records(spark, str(landing))).collect()
     assert sorted((row.rev_id, row.main) for row in stored) == sorted(
         (row["rev_id"], row["main"]) for row in [*SMALL_HISTORY, shortened]
