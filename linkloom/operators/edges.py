@@ -35,7 +35,7 @@ def counted_link_edges(snapshot: DataFrame) -> DataFrame:
 
 def valid_edges(edges: DataFrame) -> DataFrame:
     """Drop edges with a null or empty end."""
-    return edges.where("src <> '' AND dst <> ''")
+    return edges.where("string(src) <> '' AND string(dst) <> ''")
 
 
 def drop_self_loops(edges: DataFrame) -> DataFrame:

@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from linkloom.session import shared_folder, work_folder
-from linkloom.sources.folders import remove_at_exit
+from linkloom.sources.folders import remove_at_exit, remove_scratch
 
 Step = Callable[[DataFrame], DataFrame]
 
 # More steps per cut save jobs; fewer bound the planning time and the work repeated after a failure.
 STEPS_PER_CUT = 5
+# Plan nodes that shuffle or run Python, and so should not run twice.
+COSTLY_NODE = re.compile(r"(?m)^[ :+-]*(Join|Aggregate|Window|Sort|Repartition|\w*(Python|Pandas|Arrow))")
+
+_temporary_paths: ContextVar[list[str]] = ContextVar("temporary_paths")
 
 
 def cut(rows: DataFrame) -> DataFrame:
@@ -32,9 +39,28 @@ def store(rows: DataFrame) -> DataFrame:
     path = work_folder(spark, "stage")
     rows.write.parquet(path)
     remove_at_exit(spark, path)
+    _temporary_paths.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def store_if_costly(rows: DataFrame) -> DataFrame:
+    """Prepare `rows` for being read several times: `store` them unless they are a mere scan."""
+    return store(rows) if COSTLY_NODE.search(rows._jdf.queryExecution().optimizedPlan().toString()) else rows
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables stored inside the block when it ends; `cut` its result before leaving."""
+    paths: list[str] = []
+    outer = _temporary_paths.set(paths)
+    try:
+        yield
+    finally:
+        _temporary_paths.reset(outer)
+        for path in paths:
+            remove_scratch(spark, path)
+
+
 def cut_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """`cut` the rows and compute aggregates over all of them in the same job."""
     return _measured(cut, rows, measures)

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linkloom.plans.lineage import cut, store_if_costly
 from linkloom.session import shuffle_partitions
 
 ROWS_PER_PIECE_SETTING = "spark.linkloom.rowsPerPiece"
@@ -66,14 +67,17 @@ def balanced_join(facts: DataFrame, lookup: DataFrame, keys: str | Sequence[str]
 
     A lookup under the session's broadcast threshold leaves the facts where they are. Beyond it the
     hot keys are salted, which also covers the joins that adaptive execution cannot split, such as
-    those against an aggregate on the same key.
+    those against an aggregate on the same key. The facts are then computed at once, and only once.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat unmatched lookup rows")
     keys = [keys] if isinstance(keys, str) else list(keys)
     if _fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
-    hot = hot_keys(facts, keys, rows_per_piece(facts.sparkSession))
+    facts = store_if_costly(facts)
+    hot = _find_hot_keys(facts, keys, rows_per_piece(facts.sparkSession))
+    if hot is None:
+        return facts.join(lookup, keys, how)
     return salt(facts, hot, keys).join(copy_per_salt(lookup, hot, keys), [*keys, "_salt"], how).drop("_salt")
 
 
@@ -84,7 +88,10 @@ def pairing_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     strategy and partition count are fixed to stop Spark from bringing them together again.
     """
     spark = left.sparkSession
-    hot = hot_keys(left, [key], max(1, rows_per_piece(spark) // PAIRING_FACTOR))
+    left = store_if_costly(left)
+    hot = _find_hot_keys(left, [key], max(1, rows_per_piece(spark) // PAIRING_FACTOR))
+    if hot is None:
+        return left.repartition(shuffle_partitions(spark), key).join(right.hint("merge"), key)
     pieces = salt(left, hot, [key]).repartition(shuffle_partitions(spark), key, "_salt")
     return pieces.join(copy_per_salt(right, hot, [key]).hint("merge"), [key, "_salt"]).drop("_salt")
 
@@ -104,6 +111,11 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
     return top_per_group(rows, keys, order, 1).drop("place")
 
 
+def _find_hot_keys(rows: DataFrame, keys: Sequence[str], piece_rows: int) -> DataFrame | None:
+    hot = cut(hot_keys(rows, keys, piece_rows))
+    return None if hot.isEmpty() else hot
+
+
 def _exact_columns(rows: DataFrame) -> list[str]:
     """Leave out floating-point columns: a sum of them can differ in its last bit when it is computed again."""
     return [name for name, kind in rows.dtypes if kind not in ("float", "double")]

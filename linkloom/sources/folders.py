@@ -16,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """Return an absolute path that names its file system, as other libraries need it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def require_absent(spark: SparkSession, path: str) -> None:
     """Fail before any work is done if an output path is taken. Nothing is ever overwritten."""
     if exists(spark, path):
@@ -50,6 +56,13 @@ def remove_at_exit(spark: SparkSession, path: str) -> None:
     file_system.deleteOnExit(location)
 
 
+def remove_scratch(spark: SparkSession, path: str) -> None:
+    """Remove a folder now instead of at the end, provided that this run gave it to `remove_at_exit`."""
+    file_system, location = _locate(spark, path)
+    if file_system.cancelDeleteOnExit(location):
+        file_system.delete(location, True)
+
+
 def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:
     """Set the time by which a file stream orders this file."""
     file_system, location = _locate(spark, path)
