@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from linkloom.functions.text import token_after_tag, tokens, tokens_after_tag, whole_number
 from linkloom.functions.times import utc_text, utc_time
 from linkloom.sources.folders import ACCEPT_OLD_FILES
+from linkloom.sources.splits import SEPARATOR, pieces_once
 from linkloom.sources.tables import LIST_COLUMNS
 from linkloom.sources.validation import InputCounts, counted, with_reason
 
@@ -28,12 +29,7 @@ RECORD_LINES = 13
 LIST_TAGS = ("CATEGORY", "IMAGE", "MAIN", "TALK", "USER", "USER_TALK", "OTHER", "EXTERNAL", "TEMPLATE")
 MAIN_LINE, COMMENT_LINE, MINOR_LINE, WORD_COUNT_LINE = 3, 10, 11, 12
 DEFECTS = ("carriage_return", "line_count", "tag", "short_header", "rev_id", "time")
-
-# A blank line alone is not a safe separator, because it overlaps itself: when a split begins inside
-# three line feeds, the tasks on both sides read the next record. So the separator reaches into the
-# opening tag, and the rest of the tag shows which pieces need its start put back.
-TAG_START, TAG_REST = "REVISI", "ON"
-READ_OPTIONS = {"lineSep": "\n\n" + TAG_START, "recursiveFileLookup": "true"}
+READ_OPTIONS = {"lineSep": SEPARATOR, "recursiveFileLookup": "true"}
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -116,11 +112,12 @@ def write_dump(revisions: DataFrame, path: str, compression: str = "none") -> No
     """Write revisions as dump files, such as a sample for trial runs of the jobs that read dumps.
 
     The format holds whole seconds, one line per comment and one token per name, and has no room for
-    an editor's id without a name.
+    an editor's id without a name. A missing article id is written as `?`, which reads back as null.
     """
+    article = F.coalesce(F.col("article_id").cast("string"), F.lit("?"))
     name, number = (F.regexp_replace(column, r"\s", "_") for column in ("username", "user_id"))
     fields = {
-        "REVISION": ["article_id", "rev_id", "title", utc_text("ts"), name, F.when(name != "", number)],
+        "REVISION": [article, "rev_id", "title", utc_text("ts"), name, F.when(name != "", number)],
         **{tag: [column] for tag, column in zip(LIST_TAGS, LIST_COLUMNS)},
         "COMMENT": [F.translate("edit_comment", "\r\n", "  ")],
         "MINOR": [F.col("minor").cast("int")],
@@ -131,10 +128,7 @@ def write_dump(revisions: DataFrame, path: str, compression: str = "none") -> No
 
 
 def _records_of_pieces(pieces: DataFrame) -> DataFrame:
-    piece = F.col("value")
-    whole = F.when(piece.startswith(TAG_REST), F.concat(F.lit(TAG_START), piece)).otherwise(piece)
-    named = pieces.select(F.col("_metadata.file_path").alias("file_name", metadata={}), whole.alias("text"))
-    return _split_records(named, F.col("text"), "file_name")
+    return _split_records(pieces_once(pieces), F.col("text"), "file_name")
 
 
 def _split_records(rows: DataFrame, text: Column, *kept: str) -> DataFrame:

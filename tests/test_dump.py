@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import gzip
+import re
+from collections import Counter
 
 import pytest
 from pyspark.errors import PySparkException
@@ -10,7 +12,7 @@ from pyspark.errors import PySparkException
 from linkloom.functions.times import parse_cutoff
 from linkloom.session import session_settings
 from linkloom.sources import dump
-from linkloom.sources.tables import LIST_COLUMNS, REVISIONS, no_rows
+from linkloom.sources.tables import LIST_COLUMNS, REVISIONS, no_rows, read_table
 from tests.compare import assert_same_rows
 from tests.made_up import SMALL_HISTORY, record, revision, utc
 
@@ -47,6 +49,32 @@ def test_a_split_may_begin_anywhere_in_a_run_of_blank_lines(spark, tmp_path):
         assert sorted(row.record_text for row in dump.read_records(spark, str(tmp_path)).collect()) == sorted(expected)
 
 
+@pytest.mark.parametrize("split_bytes", [7, 31, 2**20])
+def test_torn_and_indented_records_come_back_unchanged_from_scans_and_streams(spark, tmp_path, split_bytes):
+    torn = ["REVISION"[:length] for length in range(1, 9)] + ["REVISIoN 1", "REVISI REVISION 1", " REVISION", "ON"]
+    files = [f"{piece}\n\n\n{piece}\n\n{piece}" for piece in torn]
+    files += ["x" * length + "\n" * line_feeds + "y\nz" for length in range(1, 8) for line_feeds in (3, 4, 11)]
+    (tmp_path / "dump files").mkdir()
+    for number, text in enumerate(files):
+        (tmp_path / "dump files" / f"{number}.txt").write_text(text)
+    expected = sorted(piece for text in files for piece in re.split("\n\n+", text))
+
+    streamed = []
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.maxPartitionNum": 6}):
+        scanned = dump.read_records(spark, str(tmp_path / "dump files")).collect()
+        writer = dump.stream_records(spark, str(tmp_path / "dump files")).writeStream.trigger(availableNow=True)
+        writer.foreachBatch(lambda batch, _: streamed.extend(batch.collect())).start().awaitTermination()
+    assert sorted(row.record_text for row in scanned) == sorted(row.record_text for row in streamed) == expected
+
+
+def test_a_file_of_indented_records_is_read_by_many_tasks(spark, tmp_path):
+    (tmp_path / "indented.txt").write_text(f" {GOOD}\n\n\n" * 400)
+    small = {"spark.sql.files.maxPartitionBytes": 10_000, "spark.sql.execution.arrow.maxRecordsPerBatch": 7}
+    with session_settings(spark, small):
+        tasks = Counter(dump.read_records(spark, str(tmp_path)).selectExpr("spark_partition_id()").collect())
+    assert tasks.total() == 400 and max(tasks.values()) < 100
+
+
 def test_each_record_gets_the_first_reason_that_applies(frame):
     expected = {
         GOOD: None,
@@ -97,3 +125,11 @@ def test_a_written_dump_reads_back_with_all_fields(spark, frame, tmp_path):
     dump.write_dump(revisions, str(tmp_path / "dump"), compression="gzip")
     read_back = dump.parse_revisions(dump.read_records(spark, str(tmp_path / "dump")), strict=True)
     assert_same_rows(read_back.collect(), revisions.collect())
+
+
+def test_every_parsed_revision_survives_writing_and_parsing_again(spark, data_root, tmp_path):
+    parsed = dump.parse_revisions(dump.chunk_records(read_table(spark, f"{data_root}/sf0.1", "dump_chunks")))
+    dump.write_dump(parsed, str(tmp_path / "dump"))
+    before, after = parsed.collect(), dump.parse_revisions(dump.read_records(spark, str(tmp_path / "dump"))).collect()
+    assert any(row.article_id is None for row in before)
+    assert_same_rows(after, before)
