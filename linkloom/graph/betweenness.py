@@ -7,6 +7,7 @@ click of distance, outwards and then back.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -17,21 +18,38 @@ from linkloom.operators.edges import simple_graph, vertices
 from linkloom.plans.lineage import cut, cut_and_measure
 from linkloom.plans.routing import RoutedEdges, routed
 
-# An origin is one bit of a bigint, so a single number tells which origins have reached a page.
-MAX_ORIGINS = 64
+# Within a batch an origin is one bit of a bigint, so a single number tells which have reached a page.
+BATCH_ORIGINS = 64
+# About this many distances hold most pages, so a step moves that fraction of all origins along an edge.
+BUSY_DISTANCES = 4
 
 
-def betweenness(edges: DataFrame, origins: int = 32, seed: int = 0) -> DataFrame:
-    """Estimate (title, betweenness) for every page. With an origin for every linking page it is exact."""
-    if not 1 <= origins <= MAX_ORIGINS:
-        raise ValueError(f"origins must be between 1 and {MAX_ORIGINS}; average runs with other seeds for more")
+def origins_for(page_count: int, error: float, risk: float) -> int:
+    """Return the sample size that Hoeffding's inequality asks for."""
+    if not (error > 0 and 0 < risk < 1):
+        raise ValueError(f"need an error above 0 and a risk between 0 and 1, not {error} and {risk}")
+    return math.ceil(math.log(2 * max(page_count, 1) / risk) / (2 * error**2))
+
+
+def betweenness(
+    edges: DataFrame, error: float = 0.125, risk: float = 0.1, origins: int | None = None, seed: int = 0
+) -> DataFrame:
+    """Estimate (title, betweenness) for every page. With an origin for every linking page it is exact.
+
+    Unless their number is given, enough origins are drawn that, except with probability `risk`, no
+    estimate is off by more than `error` times the number of ordered pairs of pages. Typical errors
+    are far smaller.
+    """
     edges = cut(simple_graph(edges))
-    with routed(edges) as graph:
+    origins = origins or origins_for(vertices(edges).count(), error, risk)
+    load = math.ceil(origins / BUSY_DISTANCES)
+    with routed(edges, load=load) as graph:
         sample = graph.sources().orderBy(F.xxhash64(F.lit(seed), "title"), "title").limit(origins)
-        numbered = sample.selectExpr("collect_list(title) AS titles").selectExpr("posexplode(titles) AS (bit, title)")
-        levels = _path_counts(graph, cut(numbered.selectExpr("title", "shiftleft(1L, bit) AS origin", "1D AS paths")))
+        drawn = sample.selectExpr("collect_list(title) AS titles").selectExpr("posexplode(titles) AS (draw, title)")
+        batch, origin = f"draw DIV {BATCH_ORIGINS} AS batch", f"shiftleft(1L, draw % {BATCH_ORIGINS}) AS origin"
+        levels = _path_counts(graph, cut(drawn.selectExpr("title", batch, origin, "1D AS paths")))
         scale = max(1.0, graph.sources().count() / origins)
-    with routed(edges.selectExpr("dst AS src", "src AS dst")) as backlinks:
+    with routed(edges.selectExpr("dst AS src", "src AS dst"), load=load) as backlinks:
         shares = _path_shares(backlinks, levels)
     everyone = vertices(edges).withColumn("through", F.lit(0.0))
     total = (scale * F.sum("through")).alias("betweenness")
@@ -41,15 +59,15 @@ def betweenness(edges: DataFrame, origins: int = 32, seed: int = 0) -> DataFrame
 def _path_counts(graph: RoutedEdges, start: DataFrame) -> list[DataFrame]:
     """Return, per distance, the pages first reached from each origin and their numbers of shortest `paths`.
 
-    Each visited page also has one row without an origin, whose `seen` holds the origins that came earlier.
+    Each visited page also has one row per batch without an origin, whose `seen` holds those that came earlier.
     """
     totals = [F.sum("paths").alias("paths"), F.bit_or("seen").alias("seen")]
-    seen = F.max("seen").over(Window.partitionBy("title"))
+    seen = F.bit_or("seen").over(Window.partitionBy("title", "batch"))
     levels, state = [start], start.selectExpr("*", "0L AS seen")
     while True:
-        arrivals = graph.send(levels[-1]).selectExpr("dst AS title", "origin", "paths", "0L AS seen")
-        visited = state.selectExpr("title", "0L", "0D", "seen | origin")
-        merged = arrivals.union(visited).groupBy("title", "origin").agg(*totals).withColumn("seen", seen)
+        arrivals = graph.send(levels[-1]).selectExpr("dst AS title", "batch", "origin", "paths", "0L AS seen")
+        visited = state.selectExpr("title", "batch", "0L", "0D", "seen | origin")
+        merged = arrivals.union(visited).groupBy("title", "batch", "origin").agg(*totals).withColumn("seen", seen)
         state, measured = cut_and_measure(merged.where("origin & seen = 0"), new=F.expr("count_if(origin <> 0)"))
         if not measured["new"]:
             return levels
@@ -64,8 +82,8 @@ def _path_shares(backlinks: RoutedEdges, levels: Sequence[DataFrame]) -> list[Da
     totals = [F.max("paths").alias("paths"), F.expr("max(paths) * sum(credit) AS through")]
     shares, beyond = [], levels[-1].withColumn("through", F.lit(0.0))
     for level in reversed(levels[1:-1]):
-        credits = backlinks.send(beyond).selectExpr("dst", "origin", "0D", "(1 + through) / paths")
-        merged = level.withColumn("credit", F.lit(0.0)).union(credits).groupBy("title", "origin").agg(*totals)
-        beyond = cut(merged.where("paths > 0"))
+        credits = backlinks.send(beyond).selectExpr("dst", "batch", "origin", "0D", "(1 + through) / paths")
+        merged = level.withColumn("credit", F.lit(0.0)).union(credits).groupBy("title", "batch", "origin")
+        beyond = cut(merged.agg(*totals).where("paths > 0"))
         shares.append(beyond.select("title", "through"))
     return shares

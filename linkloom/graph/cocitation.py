@@ -1,9 +1,10 @@
 """Related pages: those that are most often linked from the same pages. The result is exact.
 
-Pairing all targets of a source is quadratic in its size, so only small sources do it. The large
-ones that link to a page form its signature, and two pages share as many large sources as their
-signatures do. Pages with equal signatures are interchangeable in that respect, so only the first few
-titles of each signature can reach a top list through large sources alone.
+Pairing all targets of a source is quadratic in its size, so only small sources do it. Pages that the
+same large sources link to are of one kind and interchangeable in that respect: one of them is paired
+for all, and only the first few titles of a kind can reach a top list through large sources alone. A
+page that needs `n` shared sources to improve its list leaves its `n - 1` largest out of the pairing,
+since every partner that matters shares another one. No step gathers a page's sources into one row.
 """
 
 from __future__ import annotations
@@ -12,81 +13,90 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators.edges import out_degree, simple_graph
-from linkloom.plans.lineage import cut, store, store_and_measure
+from linkloom.plans.lineage import cut, store
 from linkloom.plans.skew import balanced_join, pairing_join, top_per_group
+from linkloom.session import shuffle_partitions
 
 MIN_SHARED = 2
-# Bounds the broadcast and the length of a signature. Any further sources are paired like small ones.
-MAX_LARGE_SOURCES = 20_000
+# A source that is left out is looked up for every partner instead, which pays only for the largest few.
+SOURCES_LOOKED_UP = 4
 
 
 def cocited_pages(edges: DataFrame, count: int = 5, large_degree: int = 512) -> DataFrame:
     """Return (title, place, related, shared_sources): each page's best partners with two or more sources."""
     graph = cut(simple_graph(edges))
-    largest = out_degree(graph).where(F.col("degree") > large_degree).orderBy(F.desc("degree"), "src")
-    numbered = (
-        largest.limit(MAX_LARGE_SOURCES)
-        .selectExpr("sort_array(collect_list(struct(degree, src))).src AS sources")
-        .selectExpr("posexplode(sources) AS (large_no, src)")
-    )
-    large, measured = store_and_measure(numbered, count=F.count("*"))
-    if measured["count"]:
-        pairs = _pairs_with_large_sources(graph.join(F.broadcast(large), "src", "left"), count)
-    else:
-        pairs = _pairs_of_small_sources(graph.withColumn("signature", F.array().cast("array<int>")))
-    best = top_per_group(pairs, ["title"], [F.desc("shared_sources"), "related"], count)
-    return best.select("title", "place", "related", "shared_sources")
+    marked = balanced_join(graph, store(out_degree(graph).where(F.col("degree") > large_degree)), "src", "left")
+    large = store(marked.where("degree IS NOT NULL"))
+    kind = F.expr("struct(bit_xor(xxhash64(1, src)) AS a, bit_xor(xxhash64(2, src)) AS b) AS kind")
+    pages = store(large.groupBy("dst").agg(F.count("*").alias("sources"), kind))
 
-
-def _pairs_with_large_sources(edges: DataFrame, count: int) -> DataFrame:
-    signatures = store(
-        edges.where("large_no IS NOT NULL")
-        .groupBy("dst")
-        .agg(F.sort_array(F.collect_list("large_no")).alias("signature"))
-    )
-    small = balanced_join(edges.where("large_no IS NULL").select("src", "dst"), signatures, "dst", "left")
-    # A pair that also shares a small source is in both sets, and the first has its full count.
-    both = _pairs_of_small_sources(cut(small)).union(_best_by_signature(signatures, count))
-    return both.groupBy("title", "related").agg(F.max("shared_sources").alias("shared_sources"))
+    pairs = _pairs_of_small_sources(balanced_join(marked.where("degree IS NULL"), pages.drop("kind"), "dst", "left"))
+    if pages.isEmpty():
+        return _best(_both_ways(pairs), count)
+    best = store(_best(_both_ways(_add_shared(pairs, large, large)), count))
+    # A pair that also shares a small source may be in both sets, and the first has its full count.
+    both = best.drop("place").union(_best_by_large_sources(large, pages, best, count))
+    return _best(both.groupBy("title", "related").agg(F.max("shared_sources").alias("shared_sources")), count)
 
 
 def _pairs_of_small_sources(edges: DataFrame) -> DataFrame:
-    """Count all shared sources for the pairs that share at least one small source."""
-    pairs = pairing_join(
-        edges.selectExpr("src", "dst AS title", "signature"),
-        edges.selectExpr("src", "dst AS related", "signature AS other"),
-        "src",
-    )
+    """Count each pair once, with the page that has fewer large sources as `title`, if it could reach `MIN_SHARED`."""
+    targets = F.expr("sort_array(collect_list(struct(coalesce(sources, 0) AS sources, dst))) AS targets")
+    # The pairs are many times the size of the lists, so these partitions must not be merged by size.
+    lists = edges.repartition(shuffle_partitions(edges.sparkSession), "src").groupBy("src").agg(targets)
     return (
-        pairs.where("title < related")
-        .groupBy("title", "related")
-        .agg(F.expr("count(*) + coalesce(max(array_size(array_intersect(signature, other))), 0) AS shared_sources"))
-        .where(F.col("shared_sources") >= MIN_SHARED)
-        .selectExpr("stack(2, title, related,  related, title) AS (title, related)", "shared_sources")
+        lists.selectExpr("targets", "posexplode(targets) AS (at, page)")
+        .selectExpr("page", "explode(slice(targets, at + 2, size(targets))) AS later")
+        .groupBy(F.col("page.dst").alias("title"), F.col("later.dst").alias("related"), "page.sources")
+        .agg(F.count("*").alias("shared_sources"))
+        .where(F.col("shared_sources") + F.col("sources") >= MIN_SHARED)
+        .drop("sources")
     )
 
 
-def _best_by_signature(signatures: DataFrame, count: int) -> DataFrame:
-    """Return each page's best partners if only large sources counted."""
-    pages = signatures.where(F.size("signature") >= MIN_SHARED)
-    # One more than needed is kept throughout, since a page may find itself among the best.
-    kinds = store(
-        top_per_group(pages, ["signature"], ["dst"], count + 1)
-        .groupBy("signature")
-        .agg(F.collect_list("dst").alias("firsts"))
-    )
-    # Of two shared sources the smaller is the largest of neither signature, so the largest need not be joined on.
-    smaller_sources = "explode(slice(signature, 1, size(signature) - 1)) AS large_no"
+def _add_shared(pairs: DataFrame, uncounted: DataFrame, large: DataFrame) -> DataFrame:
+    """Add to each pair those `uncounted` sources of its `title` that link to `related` too."""
+    pairs = store(pairs)
+    asked = balanced_join(pairs.select("title", "related"), uncounted.selectExpr("dst AS title", "src"), "title")
+    found = balanced_join(asked, large.selectExpr("src", "dst AS related"), ["src", "related"], "left_semi")
+    totals = pairs.union(found.selectExpr("title", "related", "1L")).groupBy("title", "related")
+    return totals.agg(F.sum("shared_sources").alias("shared_sources")).where(F.col("shared_sources") >= MIN_SHARED)
+
+
+def _best_by_large_sources(large: DataFrame, pages: DataFrame, best_so_far: DataFrame, count: int) -> DataFrame:
+    """Return each page's best partners if only large sources counted, as far as they can improve its list."""
+    pages = pages.where(F.col("sources") >= MIN_SHARED)
+    last_listed = best_so_far.where(F.col("place") == count).selectExpr("title AS dst", "shared_sources")
+    # A kind with enough pages fills its own lists.
+    needed = f"greatest(min(coalesce(shared_sources, {MIN_SHARED})), if(count(*) > {count}, sources, 0)) AS needed"
+    kinds = pages.join(last_listed, "dst", "left").groupBy("kind", "sources")
+    kinds = store(kinds.agg(F.min("dst").alias("dst"), F.expr(needed)))
+
+    links = store(balanced_join(large, kinds.drop("kind"), "dst"))
+    hopeful = links.where("sources >= needed")
+    largest = top_per_group(hopeful, ["dst"], [F.desc("degree"), "src"], SOURCES_LOOKED_UP)
+    left_out = store(largest.where("place < needed").select("src", "dst"))
     meetings = pairing_join(
-        kinds.selectExpr("signature", smaller_sources),
-        kinds.selectExpr("signature AS other", "firsts", smaller_sources),
-        "large_no",
-    )
-    partners = (
-        meetings.withColumn("shared", F.array_intersect("signature", "other"))
-        .where("large_no = array_min(shared)")
-        .selectExpr("signature", "explode(firsts) AS related", "bigint(size(shared)) AS shared_sources")
+        hopeful.join(left_out, ["src", "dst"], "left_anti").selectExpr("src", "dst AS title", "needed"),
+        links.selectExpr("src", "dst AS related", "sources"),
+        "src",
     )
-    best = store(top_per_group(partners, ["signature"], [F.desc("shared_sources"), "related"], count + 1))
-    matched = balanced_join(pages, best, "signature").where("dst <> related")
+    met = meetings.where("sources >= needed").groupBy("title", "related").agg(F.count("*").alias("shared_sources"))
+
+    # One more than needed is kept throughout, since a page may find itself among the best.
+    firsts = top_per_group(pages, ["kind"], ["dst"], count + 1).groupBy("kind")
+    firsts = store(firsts.agg(F.min("dst").alias("related"), F.collect_list("dst").alias("firsts")).drop("kind"))
+    partners = balanced_join(_best(_add_shared(met, left_out, links), count + 1), firsts, "related")
+    partners = _best(partners.selectExpr("title", "explode(firsts) AS related", "shared_sources"), count + 1)
+    by_kind = store(partners.join(kinds.selectExpr("dst AS title", "kind"), "title").drop("title"))
+    matched = balanced_join(pages, by_kind, "kind").where("dst <> related")
     return matched.selectExpr("dst AS title", "related", "shared_sources")
+
+
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    return pairs.selectExpr("stack(2, title, related,  related, title) AS (title, related)", "shared_sources")
+
+
+def _best(pairs: DataFrame, count: int) -> DataFrame:
+    best = top_per_group(pairs, ["title"], [F.desc("shared_sources"), "related"], count)
+    return best.select("title", "place", "related", "shared_sources")

@@ -8,67 +8,78 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators.edges import out_degree, simple_graph
-from linkloom.operators.ranking import BASE_SCORE, DAMPING
-from linkloom.plans.lineage import cut, store
+from linkloom.operators.ranking import BASE_SCORE, DAMPING, rank_all_pages
+from linkloom.plans.lineage import cut, cut_and_measure, store
 from linkloom.plans.ordered import OrderedGroups
-from linkloom.plans.skew import balanced_join
+from linkloom.plans.routing import RoutedEdges, routed
+from linkloom.plans.skew import balanced_join, rows_per_piece
 
+# A short ranking foretells where readers will crowd. It affects only the balance of the work.
+TRAFFIC_ITERATIONS = 10
 
-def personalized_rank(
-    edges: DataFrame, readers: int = 64, clicks: int = 16, min_probability: float = 0.05, seed: int = 0
-) -> DataFrame:
+
+def personalized_rank(edges: DataFrame, readers: int = 64, min_probability: float = 0.05, seed: int = 0) -> DataFrame:
     """Estimate (title, related, probability) that a reader who starts at `title` stops at another page.
 
     At each page a reader stops with probability 0.15, or surely at a dead end, and otherwise follows
-    a random link. Readers of one origin on one page travel as a party that is dealt evenly over the
-    page's numbered links, so the work per origin is bounded by `readers` whatever the degrees. Every
-    visit is credited with its chance of being the last; those still going after `clicks` stop there.
-    Draws are hashes, so a repeated task makes the same moves.
+    a random link. The walks go on until no reader is left. Readers of one origin on one page travel as
+    a party that is dealt evenly over the page's numbered links, so the work per origin is bounded by
+    `readers` whatever the degrees. Every visit is credited with its chance of being the last. Draws
+    are hashes, so a repeated task makes the same moves.
     """
     graph = cut(simple_graph(edges))
-    degrees = store(out_degree(graph))
-    numbered = OrderedGroups(graph, ["src"], ["dst"]).annotate(position=True)
-    links = balanced_join(numbered, degrees.toDF("dst", "next_degree"), "dst", "left")
-    links = store(links.selectExpr("src AS page", "position - 1 AS link_no", "dst", "next_degree"))
-
-    parties = degrees.selectExpr("src AS title", "src AS page", "degree", f"{readers:d}L AS size", f"{seed:d}L AS dice")
-    visits = []
-    for click in range(1, clicks + 1):
-        parties = cut(_move(parties, links))
-        stop_chance = BASE_SCORE if click < clicks else 1.0
-        visits.append(parties.selectExpr("title", "page", f"size * if(degree IS NULL, 1D, {stop_chance}D) AS stops"))
+    pages = store(_linking_pages(graph, readers))
+    parties = pages.selectExpr("src AS origin", "src AS title", "degree", "copies", f"{readers:d}L AS size")
+    parties, visits = parties.withColumn("click", F.lit(0)), []
+    with routed(_numbered_links(graph, pages), ["link_no", "copy"], load=max(1, readers // 8)) as links:
+        while True:
+            parties, measured = cut_and_measure(_move(parties, links, seed), going=F.count("degree"))
+            visits.append(parties)
+            if not measured["going"]:
+                break
+    stops = F.expr(f"sum(size * if(degree IS NULL, 1D, {BASE_SCORE}D))")
     return (
         reduce(DataFrame.union, visits)
-        .where("title <> page")
-        .groupBy("title", F.col("page").alias("related"))
-        .agg(F.least(F.sum("stops") / readers, F.lit(1.0)).alias("probability"))
+        .where("origin <> title")
+        .groupBy("origin", "title")
+        .agg(F.least(stops / readers, F.lit(1.0)).alias("probability"))
         .where(F.col("probability") >= min_probability)
+        .toDF("title", "related", "probability")
     )
 
 
-def _move(parties: DataFrame, links: DataFrame) -> DataFrame:
-    """Thin each party by the damping factor, split it over evenly spaced links and follow them."""
-    uniform = "(shiftrightunsigned(xxhash64(dice, title, page, {}), 11) / pow(2, 53))"
+def _linking_pages(graph: DataFrame, readers: int) -> DataFrame:
+    """Return (src, degree, copies). The links of a crowded page get copies, over which its parties spread."""
+    traffic = rank_all_pages(graph, TRAFFIC_ITERATIONS).withColumnRenamed("title", "src")
+    copies = F.ceil(readers * F.col("score") / F.col("degree") / rows_per_piece(graph.sparkSession))
+    return out_degree(graph).join(traffic, "src").select("src", "degree", copies.alias("copies"))
+
+
+def _numbered_links(graph: DataFrame, pages: DataFrame) -> DataFrame:
+    links = balanced_join(OrderedGroups(graph, ["src"], ["dst"]).annotate(position=True), pages, "src")
+    links = balanced_join(links, pages.toDF("dst", "next_degree", "next_copies"), "dst", "left")
+    copy = "explode(sequence(0L, copies - 1)) AS copy"
+    return links.selectExpr("src", "position - 1 AS link_no", copy, "dst", "next_degree", "next_copies")
+
+
+def _move(parties: DataFrame, links: RoutedEdges, seed: int) -> DataFrame:
+    """Thin each party by the damping factor, split it over evenly spaced links, and merge those that meet."""
+    uniform = f"(shiftrightunsigned(xxhash64({seed:d}L, click, origin, title, {{}}), 11) / pow(2, 53))"
     going = (
         parties.where("degree IS NOT NULL")
         .selectExpr(
-            "title",
-            "page",
-            "degree",
-            "dice",
+            "*",
             f"floor(size * {DAMPING}D + {uniform.format(1)}) AS going",
             f"floor(degree * {uniform.format(2)}) AS first_link",
         )
         .where("going > 0")
         .selectExpr("*", "least(going, degree) AS ways", "explode(sequence(0L, least(going, degree) - 1)) AS way")
         .selectExpr(
-            "title",
-            "page",
+            *("origin", "title", "click"),
             "pmod(first_link + way * degree DIV ways, degree) AS link_no",
+            "pmod(xxhash64(origin), copies) AS copy",
             "going DIV ways + int(way < pmod(going, ways)) AS size",
-            "xxhash64(dice, way) AS dice",
         )
     )
-    return balanced_join(going, links, ["page", "link_no"]).selectExpr(
-        "title", "dst AS page", "next_degree AS degree", "size", "dice"
-    )
+    merged = "max(next_degree) AS degree", "max(next_copies) AS copies", "sum(size) AS size", "max(click) + 1 AS click"
+    return links.send(going).groupBy("origin", F.col("dst").alias("title")).agg(*map(F.expr, merged))

@@ -57,16 +57,17 @@ class RoutedEdges:
 
 
 @contextmanager
-def routed(edges: DataFrame, group: Sequence[str] = ()) -> Iterator[RoutedEdges]:
+def routed(edges: DataFrame, group: Sequence[str] = (), load: int = 1) -> Iterator[RoutedEdges]:
     """Partition and cache `edges` (src, dst, ...) for a loop; cut its result before leaving the block.
 
     A `weight` column is turned into `share`, the edge's part of its source's total weight, which is
     null where that total is 0. The cache is backed by a checkpoint, so a lost executor costs a
-    re-read and not the work that built the edges.
+    re-read and not the work that built the edges. `load` is about how many rows of state each edge
+    meets in a step, and sizes the partitions.
     """
     spark = edges.sparkSession
     edges, measured = cut_and_measure(edges, count=F.count("*"))
-    partitions = partitions_for(spark, measured["count"])
+    partitions = partitions_for(spark, measured["count"] * load)
     with session_settings(spark, {**LOOP_SETTINGS, "spark.sql.shuffle.partitions": partitions}):
         hot = _hot_sources(edges, group, measured["count"], partitions)
         table = _by_source(edges, group) if hot is None else _by_salted_source(edges, group, hot)

@@ -43,6 +43,21 @@ def betweenness(graph: Graph) -> dict[str, float]:
     return total
 
 
+def betweenness_by_accumulation(src: np.ndarray, dst: np.ndarray, pages: int) -> np.ndarray:
+    """Exact values for distinct edges between numbered pages, fast enough for a few thousand of them."""
+    total = np.zeros(pages)
+    for origin in range(pages):
+        paths, through, levels = np.zeros(pages), np.zeros(pages), []
+        paths[origin] = 1
+        while (onward := np.flatnonzero((paths[src] > 0) & (paths[dst] == 0))).size:
+            paths += np.bincount(dst[onward], paths[src[onward]], pages)
+            levels.append((src[onward], dst[onward]))
+        for near, far in reversed(levels[1:]):
+            through += np.bincount(near, paths[near] / paths[far] * (1 + through[far]), pages)
+        total += through
+    return total
+
+
 def inbound_reach(graph: Graph, clicks: int) -> dict[str, int]:
     reach = defaultdict(int)
     for origin in graph:

@@ -11,6 +11,7 @@ import pytest
 from linkloom.graph import walks
 from linkloom.operators import sketches, snapshots
 from linkloom.queries import estimates, history
+from linkloom.sources.tables import EDGES
 from tests import brute_force
 from tests.compare import duck
 
@@ -73,15 +74,29 @@ def test_inbound_reach(spark, wiki):
     assert all(found[title] == 0 for title, reach in exact.items() if reach == 0)
 
 
-def test_personalized_rank(spark, wiki):
-    exact = brute_force.stopping_probabilities(link_graph(wiki))
-    found = {row[:2]: row.probability for row in estimates.approx_personalized_rank(spark, wiki).collect()}
+def assert_close_to_stopping_probabilities(rows: list, graph: brute_force.Graph) -> None:
+    exact = brute_force.stopping_probabilities(graph)
+    found = {row[:2]: row.probability for row in rows}
     assert found.keys() <= exact.keys() and all(0.05 <= probability <= 1 for probability in found.values())
     assert mean(pair in found for pair, probability in exact.items() if probability >= 0.1) >= 0.9
     listed = {pair: exact[pair] for pair in found}
     assert share_within(found, listed, 0, 0.1) >= 0.95 and share_within(found, listed, 0, 0.05) >= 0.85
 
 
+def test_personalized_rank(spark, wiki):
+    assert_close_to_stopping_probabilities(estimates.approx_personalized_rank(spark, wiki).collect(), link_graph(wiki))
+
+
+def test_walks_go_on_around_rings_and_through_a_long_funnel(frame):
+    long_ring = [(f"L{n}", f"L{(n + 1) % 400}") for n in range(400)]
+    small_rings = [(f"S{n}", f"S{n - n % 5 + (n + 1) % 5}") for n in range(100)]
+    funnel = [(f"F{n}", f"F{min(n - n % 3 + step, 48)}") for n in range(48) for step in (3, 4, 5)] + [("F48", "F49")]
+    rows = walks.personalized_rank(frame(long_ring + small_rings + funnel, EDGES)).collect()
+    for graph in map(brute_force.graph_of, (long_ring, small_rings, funnel)):
+        assert_close_to_stopping_probabilities([row for row in rows if row.title in graph], graph)
+    assert max((int(row.related[1:]) - int(row.title[1:])) % 400 for row in rows if row.title[0] == "L") <= 8
+
+
 def test_readers_who_fan_out_over_a_huge_list_meet_again(spark):
     edges = spark.range(5000).selectExpr("stack(2, 'List', string(id),  string(id), 'End') AS (src, dst)")
     found = walks.personalized_rank(edges).where("title = 'List'").collect()

@@ -7,6 +7,7 @@ from collections import Counter
 from itertools import combinations, permutations
 from unittest import mock
 
+import numpy as np
 import pytest
 
 from linkloom.graph import betweenness, chains, cocitation, components, paths, similarity
@@ -75,10 +76,24 @@ def test_betweenness_scales_a_sample_up(frame):
     assert found == {"Centre": pytest.approx(60 * 59, rel=0.1), **dict.fromkeys(spokes, 0)}
 
 
-@pytest.mark.parametrize(("large_degree", "most_large"), [(0, 100), (8, 100), (0, 4)])
-def test_cocitation_is_exact_whichever_sources_count_as_large(frame, monkeypatch, large_degree, most_large):
-    monkeypatch.setattr(cocitation, "MAX_LARGE_SOURCES", most_large)
+def test_betweenness_finds_most_of_the_top_pages_from_few_origins(frame):
+    rng, pages = np.random.default_rng(0), 3000
+    pairs = np.unique((pages * rng.random((10_000, 2)) ** [1.5, 2.5]).astype(int), axis=0)
+    exact = brute_force.betweenness_by_accumulation(*pairs.T.copy(), pages)
+    found = betweenness.betweenness(frame(pairs.astype(str).tolist(), EDGES)).orderBy("betweenness").tail(100)
+    assert betweenness.BATCH_ORIGINS < betweenness.origins_for(pages, 0.125, 0.1) < pages / 8
+    assert len({int(row.title) for row in found} & set(np.argsort(exact)[-100:])) >= 80
+
+
+def list_pages(count: int, targets: int, pages: int) -> list[tuple[str, str]]:
+    rng = random.Random(1)
+    return [(f"Index{n}", f"P{page}") for n in range(count) for page in rng.sample(range(pages), targets + n)]
+
+
+@pytest.mark.parametrize(("large_degree", "differing_lists"), [(0, 0), (8, 0), (8, 30)])
+def test_cocitation_is_exact_whichever_sources_count_as_large(frame, large_degree, differing_lists):
     edges = random_edges(25, 180) + [(f"List{n}", f"P{page}") for n in range(3) for page in range(5 * n, 45)]
+    edges += list_pages(differing_lists, 15, 300)
     shared = Counter(pair for targets in brute_force.graph_of(edges).values() for pair in permutations(targets, 2))
     expected, places = [], Counter()
     for (title, related), count in sorted(shared.items(), key=lambda item: (-item[1], item[0])):
