@@ -16,7 +16,7 @@ from linkloom.operators.snapshots import latest_revision, superseding
 from linkloom.plans.lineage import cut
 from linkloom.session import run_for_each
 from linkloom.sources import folders
-from linkloom.sources.append_only import AppendOnlyTable
+from linkloom.sources.append_only import REVISIONS_PER_FOLDER, AppendOnlyTable
 from linkloom.sources.tables import EDGES, SCORES
 from linkloom.sources.versioned import VersionedTable
 
@@ -26,7 +26,8 @@ YEAR_FOLDER = "cutoff_year="
 
 def snapshot_table(spark: SparkSession, path: str) -> VersionedTable:
     """The table of one revision per page at `path`."""
-    return VersionedTable(spark, path, "title string, rev_id bigint, ts timestamp, main array<string>", ["title"])
+    schema = "title string, rev_id bigint, ts timestamp, main array<string>"
+    return VersionedTable(spark, path, schema, ["title"], for_lookups=True)
 
 
 def score_table(spark: SparkSession, path: str) -> VersionedTable:
@@ -63,9 +64,8 @@ class LinkTable:
 
     def __init__(self, spark: SparkSession, path: str):
         self.links = VersionedTable(spark, f"{path}/links", EDGES, ["src", "dst"])
-        self.change_log = AppendOnlyTable(
-            spark, f"{path}/change_log", f"rev_id bigint, {EDGES}, change_kind string", ["rev_id", "dst"]
-        )
+        changes = f"rev_id bigint, {EDGES}, change_kind string"
+        self.change_log = AppendOnlyTable(spark, f"{path}/change_log", changes, ["rev_id", "dst"], REVISIONS_PER_FOLDER)
         self.pages = snapshot_table(spark, f"{path}/pages")
 
     def start(self, revisions: DataFrame) -> None:

@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from linkloom.plans.lineage import cut_and_measure
 from linkloom.sources import folders
-from linkloom.sources.tables import no_rows
+from linkloom.sources.tables import read_folders
+
+# The width of the id ranges in which the library's own logs are kept.
+REVISIONS_PER_FOLDER = 1_000_000
 
 
 class AppendOnlyTable:
@@ -17,30 +20,42 @@ class AppendOnlyTable:
 
     The table itself is the record of what was delivered, so no state grows in memory, and a write
     that stopped part-way is completed by running it again. The first of the `keys` should rise over
-    time: the search for earlier deliveries then skips the row groups outside a batch's range.
+    time. If it is a number, `ids_per_folder` partitions the table by its ranges, and a batch searches
+    only those that it touches, however far apart they are. It must stay the same for a table's life.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], ids_per_folder: int | None = None
+    ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.keys = list(keys)
+        self.ids_per_folder = ids_per_folder
 
     def read(self) -> DataFrame:
         """Return the rows appended so far."""
-        if not folders.exists(self.spark, self.path):
-            return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        return read_folders(self.spark, self.schema, [self.path] if folders.exists(self.spark, self.path) else [])
 
     def insert_new(self, rows: DataFrame) -> None:
         """Append the rows whose key is not stored yet. `rows` must hold each key at most once."""
         leading = F.col(self.keys[0])
+        id_range = F.expr(f"{self.keys[0]} DIV {self.ids_per_folder}") if self.ids_per_folder else F.lit(0)
         if folders.exists(self.spark, self.path):
-            rows, span = cut_and_measure(rows, low=F.min(leading), high=F.max(leading))
+            rows, span = cut_and_measure(rows, low=F.min(leading), high=F.max(leading), ranges=F.collect_set(id_range))
             if span["low"] is None:
                 return
-            nearby = self.read().where(leading.between(span["low"], span["high"])).select(*self.keys)
+            nearby = self._read_ranges(span["ranges"]).where(leading.between(span["low"], span["high"]))
             # Searching in this direction lets Spark broadcast a small batch instead of shuffling the table.
-            delivered = nearby.join(rows.select(*self.keys), self.keys, "left_semi")
+            delivered = nearby.select(*self.keys).join(rows.select(*self.keys), self.keys, "left_semi")
             rows = rows.join(delivered, self.keys, "left_anti").select(*rows.columns)
-        rows.sortWithinPartitions(leading).write.mode("append").parquet(self.path)
+        if self.ids_per_folder:
+            ranged = rows.withColumn("id_range", id_range).hint("rebalance", "id_range")
+            ranged.sortWithinPartitions("id_range", leading).write.parquet(self.path, "append", "id_range")
+        else:
+            rows.sortWithinPartitions(leading).write.parquet(self.path, "append")
+
+    def _read_ranges(self, ranges: Sequence[int]) -> DataFrame:
+        if not self.ids_per_folder:
+            return self.read()
+        return read_folders(self.spark, self.schema, folders.partitions(self.spark, self.path, "id_range", ranges))

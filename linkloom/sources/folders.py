@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import SparkSession
 
 # Write options under which Spark marks a folder once all of its files are committed.
@@ -42,6 +44,24 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def partitions(spark: SparkSession, path: str, column: str, values: Iterable[int]) -> list[str]:
+    """Return those of a table's partition folders for these values that exist."""
+    wanted = {f"{column}={value}" for value in values}
+    return [f"{path}/{name}" for name in list_names(spark, path) if name in wanted]
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """Return the bytes in all files below a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def listing_digest(spark: SparkSession, path: str) -> str:
+    """Return a digest of the names, sizes and modification times of the data files at a path, without reading them."""
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    return files.selectExpr("hex(coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0))").first()[0]
+
+
 def move_into_place(spark: SparkSession, draft: str, path: str) -> None:
     """Give a finished draft folder its final name, which must be free."""
     require_absent(spark, path)

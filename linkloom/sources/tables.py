@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +40,8 @@ SCHEMAS = {
     "edge_list": EDGES,
     "saved_scores": SCORES,
     "run_requests": "request_id bigint, iterations string, cutoff string",
+    "patrolled_revisions": REVISIONS,
+    "page_reviews": "review_id bigint, title string, reviewed_at timestamp, verdict string",
 }
 
 
@@ -46,6 +50,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_folders(spark: SparkSession, schema: str, paths: Sequence[str]) -> DataFrame:
+    """Read all Parquet files below any number of folders, without partition columns."""
+    return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True) if paths else no_rows(spark, schema)
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and return it as read back. An existing path is an error."""
     rows.write.parquet(path)

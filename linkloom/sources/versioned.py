@@ -7,20 +7,26 @@ overwritten or removed. One writer at a time may use a table.
 
 from __future__ import annotations
 
+import math
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkloom.plans.lineage import cut_and_measure
 from linkloom.plans.skew import first_per_group
 from linkloom.sources import folders
-from linkloom.sources.tables import no_rows
+from linkloom.sources.tables import read_folders
 
-# More change folders than this are folded into a new whole one, which keeps reads short.
+# More change folders than this are folded into one, which keeps reads short.
 MAX_CHANGE_FOLDERS = 16
-VERSION_FOLDER = re.compile(r"([0-9]{9})-(whole|changes)(?:-(\w+))?")
+# The whole table is written anew only when the changes have grown to this share of it.
+MAX_CHANGE_SHARE = 0.1
+ROWS_PER_PART_SETTING = "spark.linkloom.rowsPerPart"
+DEFAULT_ROWS_PER_PART = 50_000
+VERSION_FOLDER = re.compile(r"([0-9]{9})-(whole|changes|folded)(?:-(\w+))?")
 
 
 @dataclass(frozen=True)
@@ -29,48 +35,48 @@ class Version:
 
     path: str
     number: int
-    is_whole: bool
+    kind: str
     label: str | None
 
+    @property
+    def is_whole(self) -> bool:
+        return self.kind == "whole"
+
 
 class VersionedTable:
-    """The table in the folder `path`, with the columns of `schema` and one row per value of `keys`."""
+    """The table in the folder `path`, with the columns of `schema` and one row per value of `keys`.
+
+    A table `for_lookups` is partitioned by a hash of its first key into parts of a fixed size, so that
+    `rows_for` reads at most one part per key of a batch, however large the table is.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], for_lookups: bool = False):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.keys = list(keys)
+        self.for_lookups = for_lookups
 
-    def latest(self) -> Version | None:
-        """Return the newest complete version, or None before the first one."""
-        return next((v for v in self._newest_first() if folders.is_complete(self.spark, v.path)), None)
+    def latest(self, label: str | None = None) -> Version | None:
+        """Return the newest complete version, with that label if one is given, or None if there is none."""
+        labelled = (version for version in self._newest_first() if label in (None, version.label))
+        return next((version for version in labelled if folders.is_complete(self.spark, version.path)), None)
 
     def read(self) -> DataFrame:
         """Return the rows of the newest complete version. Later writes don't affect the frame."""
-        whole, changes = self._live_folders()
-        if whole is None:
-            return no_rows(self.spark, self.schema)
-        rows = self.spark.read.schema(self.schema).parquet(whole)
-        if not changes:
-            return rows
-        changed = self.spark.read.schema(f"{self.schema}, deleted boolean, version bigint").parquet(*changes)
-        if len(changes) > 1:
-            changed = first_per_group(changed, self.keys, [F.desc("version")])
-        untouched = rows.join(changed.select(*self.keys), self.keys, "left_anti").select(*rows.columns)
-        return untouched.union(changed.where(~F.col("deleted")).select(*rows.columns))
+        return self._read(lambda folder: [folder])
 
     def rows_for(self, wanted: DataFrame) -> DataFrame:
-        """Return the rows that match a row of `wanted` in all its columns.
+        """Return the rows that match a row of `wanted` in all its columns, which include the first key.
 
         Unlike an outer join from a batch, this lets Spark broadcast a small batch and not shuffle the table.
         """
-        rows = self.read()
+        rows = self._read(lambda folder: self._touched_parts(folder, wanted))
         return rows.join(wanted.distinct(), wanted.columns, "left_semi").select(*rows.columns)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make `rows` the table's content, and return them as read back."""
-        return self.spark.read.schema(self.schema).parquet(self._write(rows, "whole", label))
+        return read_folders(self.spark, self.schema, [self._write(rows, "whole", label)])
 
     def merge(self, changes: DataFrame, label: str | None = None) -> None:
         """Insert or replace one row per key; a true `deleted` column, if there is one, removes the key."""
@@ -82,31 +88,72 @@ class VersionedTable:
         else:
             self._write(changes, "changes", label)
         if len(earlier_changes) >= MAX_CHANGE_FOLDERS:
-            self._write(self.read(), "whole", label)
+            self._compact(label)
 
     def superseded_folders(self) -> list[str]:
         """List the folders that only earlier readers can still need, for a retention policy to remove."""
-        whole, _ = self._live_folders()
-        return [version.path for version in self._newest_first() if whole and version.path < whole]
+        whole, changes = self._live_folders()
+        live = [*changes, whole] if whole else [""]
+        return [version.path for version in self._newest_first() if version.path < live[0] and version.path not in live]
+
+    def _read(self, parts_of: Callable[[str], list[str]]) -> DataFrame:
+        whole, changes = self._live_folders()
+        rows = read_folders(self.spark, self.schema, parts_of(whole) if whole else [])
+        if not changes:
+            return rows
+        changed = self._last_changes(changes, parts_of)
+        untouched = rows.join(changed.select(*self.keys), self.keys, "left_anti").select(*rows.columns)
+        return untouched.union(changed.where(~F.col("deleted")).select(*rows.columns))
+
+    def _last_changes(self, changes: Sequence[str], parts_of: Callable[[str], list[str]]) -> DataFrame:
+        parts = [part for folder in changes for part in parts_of(folder)]
+        changed = read_folders(self.spark, f"{self.schema}, deleted boolean, version bigint", parts)
+        return first_per_group(changed, self.keys, [F.desc("version")]) if len(changes) > 1 else changed
+
+    def _compact(self, label: str | None) -> None:
+        whole, changes = self._live_folders()
+        changed_bytes = sum(folders.size_of(self.spark, folder) for folder in changes)
+        if changed_bytes < MAX_CHANGE_SHARE * folders.size_of(self.spark, whole):
+            self._write(self._last_changes(changes, lambda folder: [folder]), "folded", label)
+        else:
+            self._write(self.read(), "whole", label)
 
     def _write(self, rows: DataFrame, kind: str, label: str | None) -> str:
         number = max((version.number for version in self._newest_first()), default=0) + 1
         path = f"{self.path}/{number:09d}-{kind}" + (f"-{label}" if label else "")
-        if kind == "changes":
+        if kind != "whole":
             rows = rows.withColumn("version", F.lit(number).cast("bigint"))
-        rows.write.options(**folders.MARK_WHEN_COMPLETE).parquet(path)
+        layout = {}
+        if self.for_lookups and kind != "changes":
+            rows, measured = cut_and_measure(rows, count=F.count("*"))
+            part_rows = int(self.spark.conf.get(ROWS_PER_PART_SETTING, str(DEFAULT_ROWS_PER_PART)))
+            if (parts := math.ceil(measured["count"] / part_rows)) > 1:
+                layout = {"parts": F.lit(parts), "part": self._part(parts)}
+                rows = rows.withColumns(layout).repartition("part")
+        rows.write.options(**folders.MARK_WHEN_COMPLETE).partitionBy(*layout).parquet(path)
         return path
 
+    def _part(self, parts: int) -> Column:
+        return F.pmod(F.xxhash64(self.keys[0]), F.lit(parts))
+
+    def _touched_parts(self, folder: str, wanted: DataFrame) -> list[str]:
+        name = next(iter(folders.list_names(self.spark, folder)), "")
+        if not name.startswith("parts="):
+            return [folder]
+        touched = wanted.select(self._part(int(name.removeprefix("parts=")))).distinct().collect()
+        return folders.partitions(self.spark, f"{folder}/{name}", "part", [part for (part,) in touched])
+
     def _newest_first(self) -> list[Version]:
         names = filter(None, map(VERSION_FOLDER.fullmatch, reversed(folders.list_names(self.spark, self.path))))
-        return [Version(f"{self.path}/{name[0]}", int(name[1]), name[2] == "whole", name[3]) for name in names]
+        return [Version(f"{self.path}/{name[0]}", int(name[1]), name[2], name[3]) for name in names]
 
     def _live_folders(self) -> tuple[str | None, list[str]]:
-        """Return the newest complete whole folder and the complete change folders after it."""
-        changes = []
+        """Return the newest complete whole folder, and the complete changes after it that were not folded."""
+        changes, is_folded = [], False
         for version in self._newest_first():
-            if folders.is_complete(self.spark, version.path):
+            if (version.is_whole or not is_folded) and folders.is_complete(self.spark, version.path):
                 if version.is_whole:
                     return version.path, changes
                 changes.append(version.path)
+                is_folded = version.kind == "folded"
         return None, []

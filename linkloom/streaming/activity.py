@@ -103,7 +103,7 @@ class EditorSessions(JournalJob):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         schema = "username string, first_ts timestamp, last_ts timestamp, edits bigint, pages bigint"
-        self.sessions = VersionedTable(spark, f"{path}/sessions", schema, ["username", "first_ts"])
+        self.sessions = VersionedTable(spark, f"{path}/sessions", schema, ["username", "first_ts"], for_lookups=True)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return timely(stream).where("username IS NOT NULL").select("username", "title", "ts", "rev_id")
@@ -115,7 +115,8 @@ class EditorSessions(JournalJob):
         return earliest.join(stored, "username", "left").groupBy("username").agg(since.alias("since"))
 
     def recompute(self, edits: DataFrame, affected: DataFrame) -> None:
-        stale = self.sessions.read().join(affected, "username").where("first_ts >= since").select(*self.sessions.keys)
+        stored = self.sessions.rows_for(affected.select("username"))
+        stale = stored.join(affected, "username").where("first_ts >= since").select(*self.sessions.keys)
         changes = editing_sessions(edits).join(stale, self.sessions.keys, "full")
         self.sessions.merge(changes.withColumn("deleted", F.isnull("edits")))
 

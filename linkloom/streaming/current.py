@@ -55,7 +55,8 @@ class InlinkCounts(StreamJob):
         super().__init__(spark, path)
         self.revisions = revisions
         self.pages = snapshot_table(spark, f"{path}/pages")
-        self.counts = VersionedTable(spark, f"{path}/counts", "title string, in_pages bigint", ["title"])
+        counts = "title string, in_pages bigint"
+        self.counts = VersionedTable(spark, f"{path}/counts", counts, ["title"], for_lookups=True)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         start_snapshot(self.pages, self.revisions)
@@ -102,7 +103,9 @@ class RankRefresh(StreamJob):
 
     def apply(self, batch: DataFrame) -> None:
         upsert_snapshot(self.pages, batch)
-        self.scores.replace(rank_all_pages(snapshot_graph(self.pages.read()), self.iterations))
+        # The loop changes settings while it runs, so it gets the stream's own session and not the caller's.
+        pages = snapshot_table(batch.sparkSession, self.pages.path).read()
+        self.scores.replace(rank_all_pages(snapshot_graph(pages), self.iterations))
 
     def result(self) -> DataFrame:
         return self.scores.read()

@@ -13,7 +13,7 @@ from linkloom.functions.links import count_only_in
 from linkloom.functions.times import HOUR, micros_between
 from linkloom.operators.snapshots import latest_revision
 from linkloom.plans.skew import balanced_join
-from linkloom.sources.append_only import AppendOnlyTable
+from linkloom.sources.append_only import REVISIONS_PER_FOLDER, AppendOnlyTable
 from linkloom.sources.dump import check_records, typed_revisions
 from linkloom.sources.tables import REVISION_FEED
 from linkloom.sources.versioned import VersionedTable
@@ -32,6 +32,7 @@ class DumpIngest(StreamJob):
             f"{path}/revisions",
             "rev_id bigint, title string, ts timestamp, main array<string>",
             ["rev_id", "title", "ts", "main"],
+            REVISIONS_PER_FOLDER,
         )
         self.quarantine = AppendOnlyTable(
             spark,
@@ -55,8 +56,8 @@ class LateRouting(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.on_time = AppendOnlyTable(spark, f"{path}/on_time", REVISION_FEED, ["rev_id"])
-        self.late = AppendOnlyTable(spark, f"{path}/late", REVISION_FEED, ["rev_id"])
+        self.on_time = AppendOnlyTable(spark, f"{path}/on_time", REVISION_FEED, ["rev_id"], REVISIONS_PER_FOLDER)
+        self.late = AppendOnlyTable(spark, f"{path}/late", REVISION_FEED, ["rev_id"], REVISIONS_PER_FOLDER)
 
     def apply(self, batch: DataFrame) -> None:
         is_late = micros_between("ts", "published_at") > LATE_AFTER
@@ -78,14 +79,14 @@ class LinkLossAlerts(StreamJob):
         super().__init__(spark, path)
         self.revisions = revisions
         self.scores = scores
-        self.baseline = VersionedTable(
-            spark, f"{path}/baseline", "title string, ranked_id bigint, links array<string>, score double", ["title"]
-        )
+        baseline = "title string, ranked_id bigint, links array<string>, score double"
+        self.baseline = VersionedTable(spark, f"{path}/baseline", baseline, ["title"], for_lookups=True)
         self.alerts = AppendOnlyTable(
             spark,
             f"{path}/alerts",
             "rev_id bigint, title string, ts timestamp, links_before bigint, links_lost bigint, score double",
             ["rev_id"],
+            REVISIONS_PER_FOLDER,
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:

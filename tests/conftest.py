@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.plans.skew import ROWS_PER_PIECE_SETTING
 from linkloom.session import build_session, session_settings
+from linkloom.sources.versioned import ROWS_PER_PART_SETTING
 from tests.made_up import arrow_table, odd_wiki, write_wiki
 
 # Under these settings a handful of rows takes the same paths as a hot key of billions.
-AS_IF_HUGE = {ROWS_PER_PIECE_SETTING: "4", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+AS_IF_HUGE = {ROWS_PER_PIECE_SETTING: "4", ROWS_PER_PART_SETTING: "15", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @pytest.fixture(scope="session")
@@ -31,6 +32,8 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from linkloom.session import session_settings
 from linkloom.sources import versioned
 from linkloom.sources.append_only import AppendOnlyTable
 from linkloom.sources.tables import SCORES
@@ -53,3 +54,28 @@ def test_each_key_is_appended_once(spark, frame, tmp_path):
     for batch in ([("B", 1.0), ("D", 1.0)], [], [("A", 2.0), ("B", 2.0), ("C", 2.0)], [("D", 3.0)]):
         log.insert_new(frame(batch, SCORES))
     assert rows(log) == [("A", 2.0), ("B", 1.0), ("C", 2.0), ("D", 1.0)]
+
+
+def test_a_batch_with_one_very_late_key_searches_only_the_ranges_that_it_touches(spark, tmp_path):
+    log = AppendOnlyTable(spark, str(tmp_path / "log"), "id bigint", ["id"], ids_per_folder=1000)
+    log.insert_new(spark.range(19_500))
+    # Made-up damage: a search in any other range would fail.
+    damaged = [tmp_path / "log" / f"id_range={number}" / "unreadable.parquet" for number in range(1, 19)]
+    for path in damaged:
+        path.write_bytes(b"no table")
+    log.insert_new(spark.range(19_400, 20_100).union(spark.range(5, 6)))
+    with session_settings(spark, {"spark.sql.files.ignoreCorruptFiles": "true"}):
+        assert rows(log) == [(number,) for number in range(20_100)]
+
+
+def test_lookups_read_few_parts_and_small_changes_do_not_rewrite_the_table(spark, frame, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_CHANGE_FOLDERS", 1)
+    table = versioned.VersionedTable(spark, str(tmp_path), SCORES, ["title"], for_lookups=True)
+    with session_settings(spark, {versioned.ROWS_PER_PART_SETTING: 1000}):
+        table.replace(spark.range(30_000).selectExpr("string(id) AS title", "1D AS score"))
+    for change in (("1", 2.0, False), ("2", None, True), ("New", 3.0, False)):
+        table.merge(frame([change], CHANGES))
+    found = table.rows_for(frame([("1",), ("2",), ("29999",), ("New",)], "title string"))
+    assert sorted(map(tuple, found.collect())) == [("1", 2.0), ("29999", 1.0), ("New", 3.0)]
+    assert len(found.inputFiles()) <= 5 and len(table.read().inputFiles()) == 31 and table.read().count() == 30_000
+    assert len(list(tmp_path.glob("*-whole"))) == 1 and len(table.superseded_folders()) == 4
