@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.links import or_no_links
-from linkloom.operators.ranking import BASE_SCORE, START_SCORE, check_iterations, damped_scores, rank_all_pages
+from linkloom.operators.ranking import START_SCORE, check_iterations, damped, rank_all_pages
 from linkloom.plans.lineage import cut
 
 
@@ -25,13 +25,13 @@ def rank_step(state: DataFrame) -> DataFrame:
 
     All rows of a repeated title give, and the page keeps the greatest of their link lists.
     """
-    contributions = state.selectExpr("try_divide(score, size(outlinks)) AS contrib", "outlinks").selectExpr(
-        "explode(outlinks) AS dst", "contrib"
-    )
-    lists = state.groupBy("title").agg(F.max("outlinks").alias("outlinks"))
-    return lists.join(damped_scores(contributions), "title", "full").select(
-        "title", F.coalesce("score", F.lit(BASE_SCORE)).alias("score"), or_no_links("outlinks").alias("outlinks")
+    mentions = state.selectExpr("score", "outlinks", "posexplode(array_prepend(outlinks, title)) AS (place, title)")
+    # Only a page's own row takes its list into the aggregation.
+    rows = mentions.selectExpr(
+        "title", "if(place = 0, 0D, score / size(outlinks)) AS contrib", "if(place = 0, outlinks, NULL) AS outlinks"
     )
+    score, outlinks = damped(F.sum("contrib")), or_no_links(F.max("outlinks"))
+    return rows.groupBy("title").agg(score.alias("score"), outlinks.alias("outlinks"))
 
 
 def continue_ranking(state: DataFrame, iterations: int) -> DataFrame:

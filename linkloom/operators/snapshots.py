@@ -22,9 +22,14 @@ def revisions_before(revisions: DataFrame, cutoff: str | datetime) -> DataFrame:
     return revisions.where(F.col("ts") < instant(cutoff))
 
 
-def latest_revision(revisions: DataFrame) -> DataFrame:
-    """Keep each page's revision with the highest id, whatever its time."""
-    return first_per_group(revisions, ["title"], [F.desc("rev_id"), F.desc("main")])
+def latest_revision(revisions: DataFrame, ids_identify: bool = False) -> DataFrame:
+    """Keep each page's revision with the highest id, whatever its time.
+
+    Set `ids_identify` for a stored log, where rows with one id are copies. No tie is then left for
+    the links to break, and they are not read unless they are used.
+    """
+    order = ["rev_id"] if ids_identify else ["rev_id", "main"]
+    return first_per_group(revisions, ["title"], [F.desc(name) for name in order])
 
 
 def last_revision(revisions: DataFrame) -> DataFrame:

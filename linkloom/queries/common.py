@@ -21,7 +21,7 @@ WARM_ITERATIONS = 5
 
 def current_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's newest revision in the stored log."""
-    return latest_revision(read_table(spark, data_dir, "revisions"))
+    return latest_revision(read_table(spark, data_dir, "revisions"), ids_identify=True)
 
 
 def dump_folder(spark: SparkSession, data_dir: str) -> str:

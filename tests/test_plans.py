@@ -12,12 +12,15 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from linkloom.operators import history, ranking, snapshots
+from linkloom.operators import history, rank_state, ranking, snapshots
 from linkloom.plans import lineage, skew
 from linkloom.plans.ordered import OrderedGroups
 from linkloom.plans.routing import routed
+from linkloom.queries import reports
 from linkloom.session import session_settings, shared_folder
 from linkloom.sources import dump
+from linkloom.sources.folders import exists
+from linkloom.sources.state_files import read_rank_state
 from linkloom.sources.tables import EDGES, read_table
 from tests.compare import assert_same_rows
 from tests.made_up import CUTOFF
@@ -70,6 +73,35 @@ def test_a_hot_key_is_joined_by_many_tasks(spark, frame, as_if_huge):
             assert max(tasks.values()) < tasks.total() / 4
 
 
+def test_costly_facts_are_computed_once_and_even_keys_are_not_salted(spark, frame, as_if_huge):
+    runs = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda step: runs.add(1) or step, "bigint")
+    facts = frame(skewed_items(300), ITEMS).withColumn("step", counted("step"))
+    lookup = frame([("hot", 1)], "key string, found bigint")
+    assert len(skew.balanced_join(facts, lookup, "key", "left").collect()) == runs.value == 300
+    even = skew.balanced_join(spark.range(100).selectExpr("string(id) AS key"), lookup, "key")
+    assert "_salt" not in plan(even) and plan(even).count("Exchange") == 2
+
+
+def test_temporary_tables_go_and_others_stay(spark):
+    lasting = lineage.store(spark.range(3))
+    with lineage.temporary_tables(spark):
+        temporary = lineage.store(lasting)
+        result = lineage.cut(temporary)
+    assert not any(exists(spark, file) for file in temporary.inputFiles()) and result.count() == lasting.count() == 3
+
+
+@pytest.mark.parametrize("query", [reports.category_top_pages, reports.external_host_scores, reports.item_usage])
+def test_reports_that_use_no_links_read_none(spark, odd_dir, as_if_huge, query):
+    assert "main:array" not in plan(query(spark, odd_dir), "formatted")
+
+
+def test_a_single_step_scans_and_shuffles_its_state_once(spark, tmp_path, as_if_huge):
+    (tmp_path / "state").write_text("A\t1 B")
+    text = plan(rank_state.rank_step(read_rank_state(spark, str(tmp_path))))
+    assert text.count("FileScan text") == text.count("Exchange") == 1
+
+
 def test_a_hot_source_is_spread_and_its_shares_add_up(frame, as_if_huge):
     edges = frame([(key, f"page {step}") for key, step, _ in skewed_items(3000)], EDGES)
     with routed(edges.withColumn("weight", F.lit(1.0))) as graph:
