@@ -1,7 +1,8 @@
 """Suggesting the links that pages are likely to gain, learned from how the graph grew before.
 
 The rate at which a page gains a link is modelled as a weighted sum of four signs: the target is popular,
-several of the page's targets link to it, it links back to the page, or the page linked to it before.
+several of the page's targets recommend it, it links back to the page, or the page linked to it before.
+A page recommends its few most popular targets, so the signs take work in proportion to the links.
 The weights are fitted to the links that were gained during the last stretch before the cutoff.
 
 Every eligible target is in the running. Those with none of the last three signs differ only in
@@ -22,6 +23,7 @@ from linkloom.functions.times import parse_cutoff
 from linkloom.operators.edges import simple_link_edges
 from linkloom.operators.snapshots import last_revision, revisions_before, snapshot_as_of
 from linkloom.plans.lineage import cut, cut_and_measure, store, store_and_measure
+from linkloom.plans.ordered import numbered
 from linkloom.plans.skew import balanced_join, top_per_group
 
 log = logging.getLogger(__name__)
@@ -29,19 +31,19 @@ log = logging.getLogger(__name__)
 PAIR_SIGNS = ("mutual", "backlink", "former")
 SIGNS = ("popular", *PAIR_SIGNS)
 FITTING_PASSES = 4
+RECOMMENDATIONS = 5
 
 
 @dataclass(frozen=True)
 class LinkState:
     """What the model knows at one moment.
 
-    `pages` is (src, links) for pages with links, of which the longest list has `most_links`.
+    `pages` is (src, links) for pages with links.
     `popularity` is (dst, popular), a target's share of all links. `leads` is (src, dst, *SIGNS) for the
     eligible pairs with one of the `PAIR_SIGNS`. `exposure` is each sign's total over all pairs.
     """
 
     pages: DataFrame
-    most_links: int
     popularity: DataFrame
     leads: DataFrame
     exposure: dict[str, int]
@@ -60,14 +62,15 @@ def link_state(revisions: DataFrame, cutoff: datetime) -> LinkState:
     snapshot = snapshot_as_of(revisions, cutoff).select(F.col("title").alias("src"), other_pages().alias("links"))
     length = F.size("links")
     linking = snapshot.where(length > 0)
-    pages, sizes = store_and_measure(linking, count=F.count("*"), sum=F.sum(length), most=F.max(length))
+    pages, sizes = store_and_measure(linking, count=F.count("*"), sum=F.sum(length))
     targets = pages.selectExpr("explode(links) AS dst").groupBy("dst")
     popularity = store(targets.agg((F.count("*") / (sizes["sum"] or 1)).alias("popular")))
 
-    pairs = balanced_join(_pair_signs(revisions_before(revisions, cutoff), pages), pages.select("src"), "src")
+    signs = _pair_signs(revisions_before(revisions, cutoff), pages, popularity)
+    pairs = balanced_join(signs, pages.select("src"), "src")
     leads, totals = store_and_measure(balanced_join(pairs, popularity, "dst"), **{s: F.sum(s) for s in PAIR_SIGNS})
     exposure = {sign: total or 1 for sign, total in {"popular": sizes["count"], **totals}.items()}
-    return LinkState(pages, sizes["most"] or 0, popularity, leads.select("src", "dst", *SIGNS), exposure)
+    return LinkState(pages, popularity, leads.select("src", "dst", *SIGNS), exposure)
 
 
 def fit_weights(earlier: LinkState, later: LinkState) -> dict[str, float]:
@@ -90,11 +93,12 @@ def fit_weights(earlier: LinkState, later: LinkState) -> dict[str, float]:
 
 def most_linked_targets(state: LinkState, count: int) -> DataFrame:
     """Return (src, dst, popular): for each page the most linked targets that it lacks, ties by title."""
-    # A page with d links finds them among the first d + count + 1, so the chart is about as long as one row.
-    top = store(state.popularity.orderBy(F.desc("popular"), "dst").limit(state.most_links + count + 1))
-    chart = top.selectExpr("sort_array(collect_list(struct(-popular, dst))).dst").scalar()
-    lacking = F.array_except(F.slice(chart, 1, F.size("links") + count + 1), F.array_append("links", F.col("src")))
-    return balanced_join(state.pages.select("src", F.explode(F.slice(lacking, 1, count)).alias("dst")), top, "dst")
+    chart = numbered(state.popularity.withColumn("rarity", -F.col("popular")), ["rarity", "dst"], "chart_no")
+    # A page with d links finds them among the first d + count + 1.
+    places = state.pages.selectExpr("src", f"explode(sequence(1L, size(links) + {count + 1}L)) AS chart_no")
+    offered = balanced_join(places, store(chart.drop("rarity")), "chart_no").where("src <> dst")
+    lacking = offered.join(state.pages.selectExpr("src", "explode(links) AS dst"), ["src", "dst"], "left_anti")
+    return store(top_per_group(lacking, ["src"], ["chart_no"], count).select("src", "dst", "popular"))
 
 
 def best_links(state: LinkState, most_linked: DataFrame, weights: dict[str, float], count: int) -> DataFrame:
@@ -121,20 +125,22 @@ def suggest_links(
     return suggestions, hits
 
 
-def _pair_signs(history: DataFrame, pages: DataFrame) -> DataFrame:
+def _pair_signs(history: DataFrame, pages: DataFrame, popularity: DataFrame) -> DataFrame:
     """Return the unlinked (src, dst) that show one of the `PAIR_SIGNS`.
 
-    A single way in two clicks says next to nothing, so `mutual` counts those beyond the first.
+    A single recommendation says next to nothing, so `mutual` counts those beyond the first.
     """
     edges = pages.selectExpr("src", "explode(links) AS dst")
-    onward = balanced_join(edges, pages.withColumnRenamed("src", "dst"), "dst")
+    best = top_per_group(balanced_join(edges, popularity, "dst"), ["src"], [F.desc("popular"), "dst"], RECOMMENDATIONS)
+    recommended = store(best.groupBy("src").agg(F.collect_list("dst")).toDF("dst", "links"))
+    onward = balanced_join(edges, recommended, "dst")
     return store(
         edges.selectExpr("stack(2, src, dst, 'current',  dst, src, 'backlink') AS (src, dst, kind)")
-        .union(onward.selectExpr("src", "explode(links)", "'two_clicks'"))
+        .union(onward.selectExpr("src", "explode(links)", "'recommended'"))
         .union(simple_link_edges(history).withColumn("kind", F.lit("former")))
         .groupBy("src", "dst")
         .agg(
-            F.expr("greatest(count_if(kind = 'two_clicks') - 1, 0) AS mutual"),
+            F.expr("greatest(count_if(kind = 'recommended') - 1, 0) AS mutual"),
             *(F.expr(f"max(int(kind = '{kind}')) AS {kind}") for kind in ("current", "backlink", "former")),
         )
         .where("src <> dst AND current = 0 AND mutual + backlink + former > 0")

@@ -107,3 +107,9 @@ class OrderedGroups:
             last_in_run = F.max_by(name, F.when(F.col(name).isNotNull(), order))
             fields.append(F.last(last_in_run, ignorenulls=True).over(earlier).alias(f"known_{name}"))
         return self._placed("inner").groupBy(*self._keys, "run").agg(F.struct(*fields).alias("_carried"))
+
+
+def numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Number all distinct rows from 1 in ascending `order`, spreading a large table over many tasks."""
+    whole = OrderedGroups(rows.withColumn("_all", F.lit(0)), ["_all"], order)
+    return whole.annotate(position=True).drop("_all").withColumnRenamed("position", name)

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.graph import betweenness, paths, walks
-from linkloom.learning import categories, embeddings, link_farms, minor_edits
-from linkloom.learning.link_suggestions import suggest_links
+from linkloom.jobs import models
+from linkloom.learning import embeddings, link_farms
 from linkloom.operators import sketches
 from linkloom.queries.common import CUTOFF
 from linkloom.session import work_folder
@@ -45,21 +45,17 @@ def approx_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def minor_edit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability that each edit since the cutoff is minor, learned from the flags before it."""
-    revisions = read_table(spark, data_dir, "revisions")
-    scored, _ = minor_edits.classify_new_edits(revisions, CUTOFF, work_folder(spark, "minor-edit-model"))
-    return scored
+    return models.classify_edits(spark, f"{data_dir}/revisions.parquet", work_folder(spark, "minor-edits"), CUTOFF)
 
 
 def link_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five links that each page is likely to gain after the cutoff."""
-    suggestions, _ = suggest_links(read_table(spark, data_dir, "revisions"), CUTOFF)
-    return suggestions
+    return models.suggest_links(spark, f"{data_dir}/revisions.parquet", work_folder(spark, "new-links"), CUTOFF)
 
 
 def category_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A category for each page that was started since the cutoff."""
-    suggestions, _ = categories.suggest_categories(read_table(spark, data_dir, "revisions"), CUTOFF)
-    return suggestions
+    return models.suggest_categories(spark, f"{data_dir}/revisions.parquet", work_folder(spark, "categories"), CUTOFF)
 
 
 def page_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,3 +67,9 @@ def page_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_farm_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of pages that one editor pointed at one target, with how much each looks like a link farm."""
     return link_farms.link_farms(read_table(spark, data_dir, "revisions"))
+
+
+def farm_page_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that each page of the patrolled wiki is part of a link farm, learned from its reviews."""
+    log_path, reviews_path = f"{data_dir}/patrolled_revisions.parquet", f"{data_dir}/page_reviews.parquet"
+    return models.find_farm_pages(spark, log_path, reviews_path, work_folder(spark, "farm-pages"))

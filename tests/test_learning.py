@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkloom.functions.times import parse_cutoff
+from linkloom.jobs import models
 from linkloom.learning import categories, link_farms, link_suggestions, minor_edits
 from linkloom.queries import estimates
 from linkloom.queries.common import CUTOFF
@@ -95,10 +96,11 @@ def test_link_suggestions_are_the_best_of_all_eligible_targets(spark, odd_dir, a
     former = set(duck(odd_dir).sql(f"FROM {simple_links(history)}").fetchall())
     graph, inbound = brute_force.graph_of(edges), Counter(dst for _, dst in edges)
     assert suggested.keys() == {src for src, _ in edges}
+    recommended = {page: sorted(graph[page], key=lambda dst: (-inbound[dst], dst))[:5] for page in graph}
     for src, targets in suggested.items():
         rate = {
             dst: inbound[dst] / len(edges)
-            + 0.01 * max(sum(dst in graph[link] for link in graph[src]) - 1, 0)
+            + 0.01 * max(sum(dst in recommended[link] for link in graph[src]) - 1, 0)
             + 0.02 * (src in graph[dst])
             + 0.03 * ((src, dst) in former)
             for dst in inbound.keys() - {src, *graph[src]}
@@ -106,6 +108,32 @@ def test_link_suggestions_are_the_best_of_all_eligible_targets(spark, odd_dir, a
         assert [rate[dst] for dst in targets] == pytest.approx(sorted(rate.values(), reverse=True)[:5])
 
 
+def test_leads_through_two_hubs_grow_in_proportion_to_the_links(frame):
+    def leads(size: int) -> int:
+        hubs = [revision(-n, f"Hub{n}", "2005-01-01", [f"Target{at}" for at in range(size)]) for n in (1, 2)]
+        pages = [revision(n, f"Page{n}", "2005-01-01", "Hub1 Hub2") for n in range(size)]
+        return link_suggestions.link_state(frame(hubs + pages, REVISIONS), parse_cutoff(CUTOFF)).leads.count()
+
+    assert leads(400) == 2 * leads(200)
+
+
+@pytest.mark.parametrize(
+    ("job", "expected"),
+    [
+        (models.classify_edits, {"area_under_roc": 0.5}),
+        (models.suggest_links, {"model_hits": 1, "baseline_hits": 1}),
+        (models.suggest_categories, {"model_share": 1.0, "baseline_share": 0.0}),
+    ],
+)
+def test_each_model_publishes_its_metrics(spark, frame, tmp_path, job, expected):
+    rows = [revision(1, "A", "2005-01-01", "B"), revision(2, "B", "2005-01-01", "C", category=["L"])]
+    rows += [revision(3, "A", "2008-01-01", "B C"), revision(9, "Other", "2005-01-01", category=["K"])]
+    rows += [revision(4 + flag, f"New{flag}", "2008-01-01", "C", category=["L"], minor=flag) for flag in (False, True)]
+    frame(rows, REVISIONS).write.parquet(str(tmp_path / "log"))
+    assert not job(spark, str(tmp_path / "log"), str(tmp_path / "out"), CUTOFF).isEmpty()
+    assert spark.read.parquet(str(tmp_path / "out" / "metrics")).toArrow().to_pylist() == [expected]
+
+
 @pytest.mark.parametrize("name", ["sample", "odd"])
 def test_linked_pages_get_similar_unit_vectors(spark, data_root, odd_dir, name):
     wiki = odd_dir if name == "odd" else f"{data_root}/sf0.01"
@@ -135,4 +163,13 @@ def test_a_planted_link_farm_stands_out(spark, frame, data_root):
     assert sorted(row.title for row in planted) == sorted(stubs)
     assert {(row.editor, row.pages, row.flagged) for row in planted} == {("Farmer", 12, True)}
     assert planted[0].suspicion == max(row.suspicion for row in rows)
-    assert np.mean(list({row[:2]: row.flagged for row in rows}.values())) < 0.2
+    assert np.mean(list({row[:2]: row.flagged for row in rows}.values())) < 0.05
+
+
+def test_farm_pages_are_recognised_without_their_reviews(spark, data_root, tmp_path):
+    paths = [f"{data_root}/sf0.1/{name}.parquet" for name in ("patrolled_revisions", "page_reviews")]
+    rows = models.find_farm_pages(spark, *paths, str(tmp_path / "out")).collect()
+    held_out = [[row.probability for row in rows if row.held_out and row.reviewed_as_farm is farm] for farm in (True, False)]
+    (area,) = spark.read.parquet(str(tmp_path / "out" / "metrics")).first()
+    assert area == pytest.approx(chance_of_ranking_higher(*held_out), abs=0.01) and area >= 0.85
+    assert 0.04 < np.mean([row.probability > 0.5 for row in rows]) < 0.12

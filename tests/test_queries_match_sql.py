@@ -40,6 +40,7 @@ OPEN_RESULTS = {
     estimates.link_suggestions: ["src", "place"],
     estimates.category_suggestions: ["title"],
     estimates.link_farm_detection: ["target", "title"],
+    estimates.farm_page_classifier: ["title"],
 }
 
 
