@@ -26,12 +26,15 @@ from linkloom.sources.validation import InputCounts
 def rank_dump(spark: SparkSession, input_path: str, output_path: str, iterations: int) -> InputCounts | None:
     """Rank the newest revisions of a dump into sharded score files, saving the state after each iteration.
 
-    Run again after a stop, it continues from the saved state. It then reads no dump and returns None.
+    Run again after a stop, it continues from the saved state. It then reads no dump and returns None,
+    and it fails if the dump's files have changed.
     """
     ranking, counts = ResumableRanking(spark, input_path, output_path, iterations), None
     if ranking.last_saved() is None:
         with open_dump(spark, input_path) as (revisions, counts):
             ranking.start(revisions)
+    else:
+        ranking.require_same_input()
     ranking.finish()
     return counts
 

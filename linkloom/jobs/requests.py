@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.functions.text import whole_number
 from linkloom.functions.times import parse_cutoff, utc_time
 from linkloom.operators.revision_ranking import rank_runs
+from linkloom.plans.lineage import store
 from linkloom.session import run_for_each
 from linkloom.sources import folders
 from linkloom.sources.score_files import read_scores, write_ordered
@@ -17,15 +19,17 @@ from linkloom.sources.tables import SCORES, no_rows
 
 log = logging.getLogger(__name__)
 
-# Each accepted request becomes a job and a folder. A longer list is an error and is never cut short.
-MAX_ACCEPTED = 10_000
+# Requests are served in successive groups of this many, which share one scan of the log and one loop.
+REQUESTS_PER_GROUP = 100
 REQUEST_FOLDER = "request_id="
 
 
 def check_requests(requests: DataFrame) -> DataFrame:
     """Add the `reason` for refusing each (request_id, iterations, cutoff), null if it is accepted."""
-    is_countable = F.coalesce(whole_number(F.col("iterations")) >= 1, F.lit(False))
-    bad_iterations = F.when(~is_countable, "iterations is not a whole number of at least 1")
+    is_positive = F.coalesce(F.col("iterations").rlike(r"^0*[1-9][0-9]*\z"), F.lit(False))
+    bad_iterations = F.when(~is_positive, "iterations is not a whole number of at least 1").when(
+        whole_number(F.col("iterations")).isNull(), "iterations is 2^63 or more, which could never finish"
+    )
     bad_cutoff = F.when(utc_time(F.col("cutoff")).isNull(), "cutoff is not a real time like 2006-01-31T23:59:59Z")
     return requests.withColumn("reason", F.coalesce(bad_iterations, bad_cutoff))
 
@@ -37,20 +41,13 @@ def serve_requests(requests: DataFrame, revisions: DataFrame, output_path: str)
     """
     spark = requests.sparkSession
     folders.require_absent(spark, output_path)
-    checked = check_requests(requests)
-    accepted = checked.where("reason IS NULL").take(MAX_ACCEPTED + 1)
-    if len(accepted) > MAX_ACCEPTED:
-        raise ValueError(f"more than {MAX_ACCEPTED} valid requests; serve them in several runs")
+    checked = store(check_requests(requests))
     checked.where("reason IS NOT NULL").write.parquet(f"{output_path}/refused")
-    log.info("%d requests accepted; the refused ones are listed in %s/refused", len(accepted), output_path)
-
-    runs = {row.request_id: (parse_cutoff(row.cutoff), int(row.iterations)) for row in accepted}
-    scores = rank_runs(revisions, set(runs.values()))
-
-    def publish(request_id: int) -> None:
-        write_ordered(scores[runs[request_id]], f"{output_path}/{REQUEST_FOLDER}{request_id}")
-
-    run_for_each(spark, publish, runs)
+    waiting = accepted = checked.where("reason IS NULL")
+    while group := waiting.orderBy("request_id").take(REQUESTS_PER_GROUP):
+        _serve_group(group, revisions, output_path)
+        log.info("served %d requests; the refused ones are listed in %s/refused", len(group), output_path)
+        waiting = accepted.where(F.col("request_id") > group[-1].request_id)
 
 
 def read_results(spark: SparkSession, output_path: str) -> DataFrame:
@@ -59,3 +56,13 @@ def read_results(spark: SparkSession, output_path: str) -> DataFrame:
         return no_rows(spark, f"request_id bigint, {SCORES}")
     request_id = F.regexp_extract("_metadata.file_path", rf"{REQUEST_FOLDER}(-?[0-9]+)/[^/]*$", 1).cast("bigint")
     return read_scores(spark, f"{output_path}/{REQUEST_FOLDER}*", request_id.alias("request_id"))
+
+
+def _serve_group(group: Sequence[Row], revisions: DataFrame, output_path: str) -> None:
+    runs = {row.request_id: (parse_cutoff(row.cutoff), int(row.iterations)) for row in group}
+    scores = rank_runs(revisions, set(runs.values()))
+
+    def publish(request_id: int) -> None:
+        write_ordered(scores[runs[request_id]], f"{output_path}/{REQUEST_FOLDER}{request_id}")
+
+    run_for_each(revisions.sparkSession, publish, runs)

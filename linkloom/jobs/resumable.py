@@ -14,7 +14,8 @@ from linkloom.operators.snapshots import latest_revision
 from linkloom.plans.routing import routed
 from linkloom.sources import folders
 from linkloom.sources.score_files import write_sharded
-from linkloom.sources.tables import RANK_STATE, REVISIONS, SCORES
+from linkloom.sources.state_files import write_rank_state
+from linkloom.sources.tables import RANK_STATE, REVISIONS, SCORES, read_folders
 from linkloom.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -30,11 +31,11 @@ class ResumableRanking:
     def __init__(self, spark: SparkSession, input_path: str, output_path: str, iterations: int):
         self.spark = spark
         self.iterations = check_iterations(iterations)
+        self.input_path = input_path.rstrip("/")
         self.output_path = output_path.rstrip("/")
-        arguments = hashlib.sha256(f"{iterations} {input_path.rstrip('/')}".encode()).hexdigest()[:16]
+        arguments = hashlib.sha256(f"{iterations} {self.input_path}".encode()).hexdigest()[:16]
         self.state_path = f"{self.output_path}.state/{arguments}"
-        self.initial = VersionedTable(spark, f"{self.state_path}/initial", RANK_STATE, ["title"])
-        self.scores = VersionedTable(spark, f"{self.state_path}/scores", SCORES, ["title"])
+        self.initial, self.scores = _saved_tables(spark, self.state_path)
 
     def last_saved(self) -> int | None:
         """Return the last completely saved iteration: 0 for the starting state, None before that."""
@@ -43,9 +44,17 @@ class ResumableRanking:
         return 0 if self.initial.latest() else None
 
     def start(self, revisions: DataFrame) -> None:
-        """Save the starting state."""
+        """Save the starting state, labelled with the input files that it comes from."""
         folders.require_absent(self.spark, self.output_path)
-        self.initial.replace(initial_state(latest_revision(revisions)))
+        self.initial.replace(initial_state(latest_revision(revisions)), self._input_label())
+
+    def require_same_input(self) -> None:
+        """Refuse to resume if input files were added, changed or removed since the starting state was saved."""
+        if self.initial.latest().label != self._input_label():
+            raise ValueError(
+                f"the files at {self.input_path} have changed since {self.state_path} was saved; "
+                "rank them into another output path"
+            )
 
     def advance(self, until: int) -> None:
         """Run and save the iterations up to number `until` that are not saved yet."""
@@ -69,6 +78,9 @@ class ResumableRanking:
             write_sharded(self.scores.read(), draft)
             folders.move_into_place(self.spark, draft, self.output_path)
 
+    def _input_label(self) -> str:
+        return f"input_{folders.listing_digest(self.spark, self.input_path)}"
+
 
 def rank_log(spark: SparkSession, input_path: str, output_path: str, iterations: int) -> int | None:
     """Rank the newest revisions of a Parquet revision log into sharded score files, resuming after a stop.
@@ -79,5 +91,31 @@ def rank_log(spark: SparkSession, input_path: str, output_path: str, iterations:
     resumed_after = ranking.last_saved()
     if resumed_after is None:
         ranking.start(spark.read.schema(REVISIONS).parquet(input_path))
+    else:
+        ranking.require_same_input()
     ranking.finish()
     return resumed_after
+
+
+def export_iteration(spark: SparkSession, run_path: str, number: int, output_path: str) -> None:
+    """Write a saved iteration of a ranking as state files, from which the single-stage jobs can go on.
+
+    `run_path` is the ranking's `<output>.state` folder, or one run's folder in it if it holds several.
+    Nothing is ranked again, and the saved run is only read.
+    """
+    runs = folders.list_names(spark, run_path)
+    if "initial" not in runs:
+        if len(runs) != 1:
+            raise FileNotFoundError(f"expected one saved run in {run_path}, but found {len(runs)}")
+        run_path = f"{run_path}/{runs[0]}"
+    initial, scores = _saved_tables(spark, run_path)
+    saved = scores.latest(f"iteration_{number}")
+    if saved is None:
+        raise FileNotFoundError(f"iteration {number} is not completely saved in {run_path}")
+    state = read_folders(spark, SCORES, [saved.path]).join(initial.read().drop("score"), "title", "left")
+    write_rank_state(state, output_path)
+
+
+def _saved_tables(spark: SparkSession, run_path: str) -> tuple[VersionedTable, VersionedTable]:
+    initial = VersionedTable(spark, f"{run_path}/initial", RANK_STATE, ["title"])
+    return initial, VersionedTable(spark, f"{run_path}/scores", SCORES, ["title"])

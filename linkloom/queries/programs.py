@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.functions.text import spaced
-from linkloom.jobs import ranking, requests
+from linkloom.jobs import ranking, requests, resumable
 from linkloom.queries.common import (
     AS_OF_ITERATIONS,
     CUTOFF,
@@ -19,6 +19,8 @@ from linkloom.sources import score_files
 from linkloom.sources.state_files import read_rank_state
 from linkloom.sources.tables import read_table
 
+EXPORTED_ITERATION = 7
+
 
 def rank_latest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the dump's newest revisions, saving every iteration, into sharded score files."""
@@ -62,6 +64,16 @@ def rank_resume_from_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_files.read_scores(spark, output)
 
 
+def export_saved_iteration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export a saved iteration of the log's ranking as state text, and finish the ranking from that text alone."""
+    ranked, exported, finished = (work_folder(spark, purpose) for purpose in ("scores", "state", "scores"))
+    resumable.rank_log(spark, f"{data_dir}/revisions.parquet", ranked, FULL_ITERATIONS)
+    resumable.export_iteration(spark, f"{ranked}.state", EXPORTED_ITERATION, exported)
+    ranking.finish_from_state(spark, exported, finished, FULL_ITERATIONS - EXPORTED_ITERATION)
+    final_scores = score_files.read_scores(spark, finished).withColumnRenamed("score", "final_score")
+    return read_rank_state(spark, exported).withColumn("outlinks", spaced("outlinks")).join(final_scores, "title")
+
+
 def rank_run_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the requested point-in-time runs and rank the log for each accepted one."""
     output = work_folder(spark, "requests")

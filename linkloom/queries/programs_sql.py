@@ -57,3 +57,9 @@ steps(request_id, steps_left, title, score) AS (
 SELECT request_id, title, score FROM steps WHERE steps_left = 0"""
 
 WRITE_RANKS_ORDERED = "SELECT row_number() OVER (ORDER BY score DESC, title) AS line_no, title, score FROM saved_scores"
+
+EXPORT_SAVED_ITERATION = f"""
+SELECT title, saved.score, {OUTLINKS}, finished.score AS final_score
+FROM {all_page_scores(all_links(latest()), 7, pages="revisions")} saved
+JOIN {all_page_scores(all_links(latest()), 15, pages="revisions")} finished USING (title)
+LEFT JOIN {latest()} USING (title)"""
