@@ -10,9 +10,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.functions.times import parse_cutoff
-from linkloom.jobs import loading, maintenance, ranking, requests, resumable
+from linkloom.jobs import loading, maintenance, models, numbering, ranking, requests, resumable
+from linkloom.operators import agreement, link_history
 from linkloom.session import build_session
 from linkloom.sources.dump import stream_records
+from linkloom.sources.score_files import read_scores
 from linkloom.sources.tables import SCHEMAS
 from linkloom.streaming import activity, current, ingest
 from linkloom.streaming.base import read_feed
@@ -43,6 +45,27 @@ def refresh_scores(spark: SparkSession, log_path: str, table_path: str, iteratio
     maintenance.refresh_scores(table, _read(spark, "revisions", log_path), iterations)
 
 
+def compact_log(spark: SparkSession, log_path: str, output_path: str) -> None:
+    """Write the revisions of a log that its rankings depend on, as a smaller log."""
+    link_history.compact_history(_read(spark, "revisions", log_path)).write.parquet(output_path)
+
+
+def stale_cutoffs(spark: SparkSession, log_path: str, feed_path: str, output_path: str) -> None:
+    """Write the spans of cutoffs at which newly delivered revisions change a page's links."""
+    revisions, feed = _read(spark, "revisions", log_path), _read(spark, "revision_feed", feed_path)
+    link_history.stale_cutoffs(revisions, feed).write.parquet(output_path)
+
+
+def number_graph(spark: SparkSession, log_path: str, graph_path: str, number: int) -> None:
+    """Load revisions, as the load with the given number, into a link graph with stable integer vertices."""
+    numbering.NumberedGraph(spark, graph_path).load(_read(spark, "revisions", log_path), number)
+
+
+def compare_scores(spark: SparkSession, first_path: str, second_path: str) -> None:
+    """Print how far two folders of score files agree on the order of pages."""
+    agreement.rank_agreement(read_scores(spark, first_path), read_scores(spark, second_path)).show(vertical=True)
+
+
 def follow_dump(spark: SparkSession, input_path: str, job_path: str, every: str | None) -> None:
     """Append the revisions of dump files to a table as the files land in a folder."""
     ingest.DumpIngest(spark, job_path).start(stream_records(spark, input_path), every).awaitTermination()
@@ -81,6 +104,7 @@ COMMANDS: dict[str, tuple[Callable[..., object], str]] = {
     "rank-as-of": (ranking.rank_dump_as_of, "input_path output_path iterations cutoff --first-link"),
     "rank-log": (resumable.rank_log, "input_path output_path iterations"),
     "prepare-state": (ranking.prepare_state, "input_path output_path"),
+    "export-state": (resumable.export_iteration, "run_path number output_path"),
     "step-state": (ranking.step_state, "state_path output_path"),
     "finish-state": (ranking.finish_from_state, "state_path output_path iterations"),
     "load-dump": (loading.load_dump, "input_path table_path --strict"),
@@ -90,6 +114,14 @@ COMMANDS: dict[str, tuple[Callable[..., object], str]] = {
     "serve-requests": (serve_requests, "requests_path log_path output_path"),
     "backfill-years": (backfill_years, "log_path history_path iterations years"),
     "refresh-scores": (refresh_scores, "log_path table_path iterations"),
+    "compare-scores": (compare_scores, "first_path second_path"),
+    "compact-log": (compact_log, "log_path output_path"),
+    "stale-cutoffs": (stale_cutoffs, "log_path feed_path output_path"),
+    "number-graph": (number_graph, "log_path graph_path number"),
+    "classify-edits": (models.classify_edits, "log_path output_path cutoff"),
+    "suggest-links": (models.suggest_links, "log_path output_path cutoff"),
+    "suggest-categories": (models.suggest_categories, "log_path output_path cutoff"),
+    "find-farm-pages": (models.find_farm_pages, "log_path reviews_path output_path"),
     "follow-dump": (follow_dump, "input_path job_path --every"),
     "follow-feed": (follow_feed, "job feed_path job_path --every"),
     "follow-inlinks": (follow_inlinks, "log_path feed_path job_path --every"),
@@ -101,7 +133,8 @@ COMMANDS: dict[str, tuple[Callable[..., object], str]] = {
 def build_parser() -> argparse.ArgumentParser:
     """Return the parser, whose result holds the job as `run` and its arguments under their own names."""
     options = {
-        "iterations": {"type": _iterations, "help": "at least 1"},
+        "iterations": {"type": _at_least_one, "help": "at least 1"},
+        "number": {"type": _at_least_one, "help": "counted from 1"},
         "cutoff": {"type": _cutoff, "help": "a UTC time like 2006-01-31T23:59:59Z"},
         "years": {"type": int, "nargs": "+"},
         "job": {"choices": FEED_JOBS},
@@ -132,7 +165,7 @@ def _read(spark: SparkSession, table: str, path: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(path)
 
 
-def _iterations(text: str) -> int:
+def _at_least_one(text: str) -> int:
     if not (text.isascii() and text.isdigit() and int(text) >= 1):
         raise argparse.ArgumentTypeError(f"must be a whole number of at least 1, not {text!r}")
     return int(text)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.functions.text import spaced
-from linkloom.operators import history, snapshots
+from linkloom.operators import history, link_history, snapshots
 from linkloom.operators.edges import counted_link_edges
 from linkloom.queries.common import CUTOFF, current_pages
 from linkloom.session import work_folder
@@ -22,6 +22,18 @@ def snapshot_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_outlinks(snapshots.snapshot_as_of(read_table(spark, data_dir, "revisions"), CUTOFF))
 
 
+def compact_link_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the few revisions from which every ranking comes out as from the whole log, and say why each is kept."""
+    kept = link_history.compact_history(read_table(spark, data_dir, "revisions"))
+    return write_table(kept, work_folder(spark, "link-history")).withColumn("outlinks", spaced("main")).drop("main")
+
+
+def stale_cutoff_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cutoffs at which the feed changes a page's links, and whose published rankings must be run again."""
+    revisions, feed = (read_table(spark, data_dir, name) for name in ("revisions", "revision_feed"))
+    return link_history.stale_cutoffs(revisions, feed)
+
+
 def link_edges_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the link graph at the cutoff as a table, without repeats or self-links."""
     snapshot = snapshots.snapshot_as_of(read_table(spark, data_dir, "revisions"), CUTOFF)

@@ -97,3 +97,22 @@ worth AS (
 SELECT username, count(*) AS edits, count(DISTINCT title) AS pages, sum(len(added))::BIGINT AS links_added,
        sum(len(removed))::BIGINT AS links_removed, coalesce(sum(total), 0) AS added_score
 FROM changes LEFT JOIN worth USING (rev_id) WHERE username IS NOT NULL GROUP BY username"""
+
+COMPACT_LINK_HISTORY = f"""
+WITH candidates AS (FROM revisions QUALIFY row_number() OVER (PARTITION BY title, ts ORDER BY rev_id DESC) = 1)
+SELECT rev_id, title, ts,
+       CASE WHEN row_number() OVER page = 1 THEN 'first' WHEN main <> lag(main) OVER page THEN 'changed'
+            WHEN rev_id = max(rev_id) OVER (PARTITION BY title) THEN 'newest' END AS reason, {OUTLINKS}
+FROM candidates WINDOW page AS (PARTITION BY title ORDER BY ts) QUALIFY reason IS NOT NULL"""
+
+STALE_CUTOFF_SPANS = """
+WITH logs AS (
+    SELECT *, list_sort(list_distinct(list_filter(main, lambda link: link <> title))) AS targets FROM (
+        SELECT rev_id, title, ts, main, true AS is_old FROM revisions
+        UNION SELECT rev_id, title, ts, main, false FROM revision_feed ANTI JOIN revisions USING (rev_id))),
+moments AS (
+    SELECT title, ts, targets <> coalesce(last_value(if(is_old, targets, NULL) IGNORE NULLS) OVER page, []) AS is_stale
+    FROM logs WINDOW page AS (PARTITION BY title ORDER BY ts, rev_id) QUALIFY ts IS DISTINCT FROM lead(ts) OVER page)
+SELECT title, ts AS stale_after,
+       min(if(is_stale, NULL, ts)) OVER (page ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS stale_through
+FROM moments WINDOW page AS (PARTITION BY title ORDER BY ts) QUALIFY is_stale AND NOT lag(is_stale, 1, false) OVER page"""

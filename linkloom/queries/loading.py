@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.functions.text import spaced
-from linkloom.jobs import loading, maintenance
+from linkloom.jobs import loading, maintenance, numbering
 from linkloom.queries.common import dump_folder, state_folder
 from linkloom.session import work_folder
 from linkloom.sources.archive import unpack_dump
@@ -81,6 +81,15 @@ def merge_link_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.links.read().join(changes, ["src", "dst"], "full").fillna({"change_kind": "kept"})
 
 
+def export_numbered_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number the pages of the log, extend the numbers with the feed, and show each page with its numbered links."""
+    graph = numbering.NumberedGraph(spark, work_folder(spark, "numbered-graph"))
+    for load_no, table in enumerate(("revisions", "revision_feed"), start=1):
+        graph.load(read_table(spark, data_dir, table), load_no)
+    pages = graph.numbers.read().join(graph.links.read(), "page_no", "left")
+    return pages.withColumn("targets", F.concat_ws(" ", F.col("targets").cast("array<string>")))
+
+
 def load_rank_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the saved state into a typed table that shows repeated titles, for inspection before a resume."""
     table = work_folder(spark, "state-table")

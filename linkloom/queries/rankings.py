@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.jobs import maintenance
-from linkloom.operators import aliases, rank_variants, ranking, revision_ranking
+from linkloom.operators import agreement, aliases, rank_variants, ranking, revision_ranking
 from linkloom.operators.edges import simple_graph, valid_edges
 from linkloom.operators.history import link_ages
 from linkloom.plans.lineage import store
@@ -17,8 +17,10 @@ from linkloom.queries.common import (
     HISTORY_YEARS,
     WARM_ITERATIONS,
     current_pages,
+    state_folder,
 )
 from linkloom.session import work_folder
+from linkloom.sources.state_files import read_rank_state
 from linkloom.sources.tables import read_table, write_table
 
 
@@ -91,6 +93,13 @@ def rank_history_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.read_score_history(spark, history)
 
 
+def rank_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the saved scores and the saved state agree on the order of pages, overall and at the top."""
+    state = read_rank_state(spark, state_folder(spark, data_dir))
+    highest = state.groupBy("title").max("score").toDF("title", "score")
+    return agreement.rank_agreement(read_table(spark, data_dir, "saved_scores"), highest)
+
+
 def rank_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which pages rose, fell, appeared or vanished between the cutoff and the end of the history."""
     revisions = read_table(spark, data_dir, "revisions")

@@ -5,6 +5,7 @@ from linkloom.queries.common_sql import (
     GRAPH,
     REDIRECTS,
     SIMPLE_EDGES,
+    STATE,
     VALID_EDGES,
     all_links,
     all_page_scores,
@@ -157,3 +158,25 @@ direct AS (
     SELECT src, coalesce(final_title, dst) AS dst FROM {all_links("articles")} LEFT JOIN resolved ON title = dst
     WHERE final_title IS NOT NULL OR dst NOT IN (SELECT title FROM redirects))
 FROM {all_page_scores("direct", 15, pages="articles")}"""
+
+RANK_AGREEMENT = f"""
+WITH {STATE},
+other AS (SELECT title, max(score) AS score FROM state GROUP BY title),
+lists AS (SELECT title, x.score AS a, y.score AS b FROM saved_scores x FULL JOIN other y USING (title)),
+shared AS (
+    SELECT *, rank() OVER (ORDER BY a) + (count(*) OVER (PARTITION BY a) - 1) / 2 AS place_a,
+              rank() OVER (ORDER BY b) + (count(*) OVER (PARTITION BY b) - 1) / 2 AS place_b
+    FROM lists WHERE a + b IS NOT NULL),
+signs AS (SELECT sign(x.a - y.a) AS by_a, sign(x.b - y.b) AS by_b FROM shared x JOIN shared y ON x.title < y.title),
+pairs AS (
+    SELECT count(*) FILTER (by_a * by_b > 0) AS concordant, count(*) FILTER (by_a * by_b < 0) AS discordant,
+           nullif(count(*) FILTER (by_a <> 0) * count(*) FILTER (by_b <> 0), 0) AS untied FROM signs),
+tops AS (
+    (SELECT title FROM saved_scores ORDER BY score DESC, title LIMIT 20)
+    INTERSECT (SELECT title FROM other ORDER BY score DESC, title LIMIT 20))
+SELECT (SELECT count(*) FROM shared) AS shared_pages,
+       (SELECT count(*) FROM lists WHERE b IS NULL) AS only_a, (SELECT count(*) FROM lists WHERE a IS NULL) AS only_b,
+       concordant, discordant, (concordant - discordant) / sqrt(untied) AS kendall_tau,
+       if(untied IS NULL, NULL, (SELECT corr(place_a, place_b) FROM shared)) AS spearman,
+       (SELECT count(*) FROM tops) AS top_shared
+FROM pairs"""

@@ -97,6 +97,27 @@ def test_a_restart_skips_a_half_written_iteration_and_repeats_no_complete_one(sp
     assert len(list(torn.parent.glob("*iteration_1"))) == 1
 
 
+def test_a_rerun_on_a_changed_dump_is_refused(spark, dump_path, tmp_path):
+    ranking.rank_dump(spark, dump_path, str(tmp_path / "scores"), 1)
+    with open(dump_path, "a") as file:
+        file.write("\n\n" + record(revision(99, "New", "2008-01-01")))
+    with pytest.raises(ValueError, match="have changed since"):
+        ranking.rank_dump(spark, dump_path, str(tmp_path / "scores"), 1)
+
+
+def test_only_a_completely_saved_iteration_is_exported(spark, dump_path, tmp_path):
+    ranking.rank_dump(spark, dump_path, str(tmp_path / "scores"), 2)
+    (next(tmp_path.glob("scores.state/*/scores")) / "000000003-whole-iteration_3").mkdir()
+    saved = modification_times(tmp_path / "scores.state")
+    for number in (3, 4):
+        with pytest.raises(FileNotFoundError, match="not completely saved"):
+            resumable.export_iteration(spark, str(tmp_path / "scores.state"), number, str(tmp_path / "state"))
+    cli.main(["export-state", str(tmp_path / "scores.state"), "1", str(tmp_path / "state")])
+    cli.main(["finish-state", str(tmp_path / "state"), str(tmp_path / "finished"), "1"])
+    assert read_scores(spark, tmp_path / "finished") == pytest.approx(AFTER_TWO)
+    assert modification_times(tmp_path / "scores.state") == saved
+
+
 def test_the_stages_run_as_separate_commands(spark, dump_path, tmp_path):
     cli.main(["prepare-state", dump_path, str(tmp_path / "0")])
     assert {"A\t1.0 B C C A", "G\t1.0"} < {line for lines in file_lines(tmp_path / "0") for line in lines}
@@ -201,7 +222,8 @@ def test_rerunning_a_year_replaces_only_that_year_even_with_nothing(spark, frame
     assert modification_times(tmp_path / "cutoff_year=2007") == untouched
 
 
-def test_refused_requests_are_reported_and_the_others_run(spark, frame, tmp_path):
+def test_refused_requests_are_reported_and_the_others_run(spark, frame, tmp_path, monkeypatch):
+    monkeypatch.setattr(requests, "REQUESTS_PER_GROUP", 1)
     typed = [(1, "1", CUTOFF), (2, "1", "2000-01-01T00:00:00Z"), (3, "ten", CUTOFF), (4, "1", "2006-01-01")]
     output = tmp_path / "out"
     requests.serve_requests(frame(typed, SCHEMAS["run_requests"]), frame(SMALL_HISTORY, REVISIONS), str(output))
