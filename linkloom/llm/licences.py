@@ -49,8 +49,10 @@ def scan_licences(files: DataFrame, templates: DataFrame | None = None, min_simi
     files = texts(files, "path").withColumns({"folder": _folder(F.col("path")), "is_licence_file": is_licence_file})
     templates = standard_templates(files.sparkSession) if templates is None else templates
     notice = F.posexplode(_notices(F.col("text"), F.col("is_licence_file"))).alias("notice", "text")
-    matches = template_similarities(files.select("doc_id", notice), templates, "doc_id", "notice")
-    preference = [F.col("licence") == LAST_RESORT, F.desc("similarity"), "licence"]
+    notices = files.select("doc_id", notice).withColumn("chars", F.length("text"))
+    matches = template_similarities(notices, templates, "doc_id", "notice", "chars")
+    # A whole header says more than one of its lines, which may be the start of several licences.
+    preference = [F.col("licence") == LAST_RESORT, F.desc("chars"), F.desc("similarity"), "licence"]
     best = first_per_group(matches.where(F.col("similarity") >= min_similarity), ["doc_id"], preference)
 
     licence = F.coalesce("licence", F.when(F.col("is_licence_file"), UNKNOWN))
