@@ -242,7 +242,8 @@ def _count_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _update_rows(start: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    network = replace(start.value, weights=start.value.weights.copy())
+    # A plain copy would keep the unpickled type descriptor, with which `add.at` is ten times slower.
+    network = replace(start.value, weights=start.value.weights.astype(np.float32))
     uses = np.zeros(len(network.weights), np.int64)
     seen = 0
     for tokens in map(tokens_of, text_blocks(batches)):
