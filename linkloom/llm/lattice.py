@@ -18,25 +18,25 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.llm.batches import list_array, runs, text_blocks
+from linkloom.llm.batches import list_array, raw_bytes, runs, span_hashes, text_blocks
 from linkloom.llm.corpus import texts
 from linkloom.llm.expressions import let
-from linkloom.llm.lookups import share
-from linkloom.llm.pieces import LENGTH_BITS, NEVER, RANK_BITS, Vocabulary, pack_symbol
+from linkloom.llm.lookups import KeyTable, share
+from linkloom.llm.pieces import LENGTH_BITS, NEVER, RANK_BITS, Vocabulary
 from linkloom.session import shuffle_partitions
 
 # A block spans 2 to the power of this many ids.
-BLOCK_BITS = 13
+BLOCK_BITS = 14
 # A word is segmented once for about this many blocks, which bounds the rows of the most frequent word.
 BLOCKS_PER_REGION = 4096
-PARCEL_BYTES = 6 << 20
+PARCEL_BYTES = 2 << 20
 PARCEL_COMPRESSION_LEVEL = 5
-ROWS_PER_DECODE = 512
+# A lattice is hundreds of times the size of its word, so words get this many times the usual partitions.
+LATTICE_SPREAD = 5
 # The lattice packs an edge's end and start into one integer, with this many bits for the start.
 START_BITS = 16
 
@@ -55,8 +55,7 @@ def encode_pieces(docs: DataFrame, vocabulary: Vocabulary, *carried: str) -> Dat
 
     requests = blocked.select("block", "text").mapInArrow(partial(_word_rows, shared), "block bigint, word string")
     requests = requests.withColumn("region", F.pmod(F.hash("block"), F.lit(regions)))
-    # The lattice is many times the size of its words, so their partitions must not be merged by size.
-    words = requests.repartition(shuffle_partitions(spark), "word", "region").groupBy("word", "region")
+    words = requests.repartition(LATTICE_SPREAD * shuffle_partitions(spark), "word", "region").groupBy("word", "region")
     segmented = segment_words(words.agg(F.collect_set("block").alias("blocks")), vocabulary, "region")
     answers = segmented.select(F.explode("blocks").alias("block"), "word", "ids")
 
@@ -68,15 +67,18 @@ def encode_pieces(docs: DataFrame, vocabulary: Vocabulary, *carried: str) -> Dat
 
 
 def decode_pieces(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add `decoded`, the text of each row's `ids`: null for null, and with U+FFFD for broken byte sequences."""
-    shared = share(encoded.sparkSession, vocabulary)
+    """Add `decoded`, the text of each row's `ids`.
 
-    @F.arrow_udf("string")
-    def decode(ids: pa.Array) -> pa.Array:
-        firsts = range(0, len(ids), ROWS_PER_DECODE)
-        return pa.concat_arrays([shared.value.decode(ids[first : first + ROWS_PER_DECODE]) for first in firsts])
-
-    return encoded.withColumn("decoded", decode("ids"))
+    A null list gives null. A null id or one outside the vocabulary reads as the unknown piece, and a
+    broken byte sequence as U+FFFD.
+    """
+    surfaces = F.split(F.lit(",".join(surface.hex() for surface in vocabulary.surfaces)), ",")
+    in_hex = F.transform("ids", lambda number: F.get(surfaces, number))
+    joined = F.array_join(in_hex, "", vocabulary.surfaces[vocabulary.unknown_id].hex())
+    text = F.make_valid_utf8(F.unhex(joined).cast("string"))
+    if vocabulary.adds_space:
+        text = let(text, lambda spaced: F.when(spaced.startswith(" "), F.substr(spaced, F.lit(2))).otherwise(spaced))
+    return encoded.withColumn("decoded", text)
 
 
 def segment_words(words: DataFrame, vocabulary: Vocabulary, *keys: str) -> DataFrame:
@@ -90,38 +92,54 @@ def segment_words(words: DataFrame, vocabulary: Vocabulary, *keys: str) -> DataF
     # A character that is no piece stays as an edge without an id, and is spelled in bytes.
     matches = substrings.join(pieces, "piece", "left").where("id IS NOT NULL OR end = start + 1")
 
-    span = _span(F.col("start"), F.col("end")).alias("span")
-    edge = F.struct(span, "id", "score", "rank", "left_spine", "right_spine")
+    edge = F.struct("end", "start", "id", "score", "rank", "left_spine", "right_spine")
     lattices = matches.groupBy("word", *keys).agg(
         F.sort_array(F.collect_list(edge)).alias("edges"),
         *(F.first(F.when(F.col("end") == 1, F.col(name)), ignorenulls=True).alias(name) for name in others),
     )
-    ranks = F.map_from_arrays("edges.span", "edges.rank")
-    ids = let(ranks, lambda known: _viterbi(F.col("word"), F.col("edges"), known, vocabulary))
+    edges = F.col("edges")
+    ranks = F.map_from_arrays(F.transform(edges, lambda edge: _span(edge.start, edge.end)), edges.rank)
+    arrivals = let(ranks, lambda known: _viterbi(edges, known, vocabulary))
+    ids = let(arrivals, lambda best: _trace_back(F.col("word"), edges, best, vocabulary))
     return lattices.select(*words.columns, ids.alias("ids"))
 
 
-def _viterbi(word: Column, edges: Column, ranks: Column, vocabulary: Vocabulary) -> Column:
-    """Fold the edges, sorted by their end, into the best path to every position so far."""
+def _viterbi(edges: Column, ranks: Column, vocabulary: Vocabulary) -> Column:
+    """Fold the edges, sorted by their end, into the number of the edge by which each position is best reached.
+
+    Spark copies the whole accumulator at every step, so it holds only numbers.
+    """
+
+    def relax(best: Column, number: Column) -> Column:
+        edge = F.get(edges, number)
+        score = F.get(best.scores, edge.start) + F.coalesce(edge.score, F.lit(vocabulary.unknown_score))
+        before = F.get(edges, F.get(best.arrivals, edge.start))
+        is_allowed = ~F.coalesce(_merges_across(before.right_spine, edge.left_spine, edge.start, ranks), F.lit(False))
+        # A position's last edge is a single character, which is taken if no other was.
+        is_taken = F.when(F.size(best.scores) <= edge.end, (edge.end - edge.start == 1) | is_allowed).otherwise(
+            (score > F.get(best.scores, edge.end)) & is_allowed
+        )
+        improved = F.struct(
+            F.concat(F.slice(best.scores, 1, edge.end), F.array(score)).alias("scores"),
+            F.concat(F.slice(best.arrivals, 1, edge.end), F.array(number)).alias("arrivals"),
+        )
+        return F.when(is_taken, improved).otherwise(best)
 
-    def path(score: Column, ids: Column, spine: Column) -> Column:
-        return F.array(F.struct(score.alias("score"), ids.alias("ids"), spine.alias("spine")))
+    origin = F.struct(F.array(F.lit(0.0)).alias("scores"), F.array(F.lit(-1)).alias("arrivals"))
+    return F.aggregate(F.sequence(F.lit(0), F.size(edges) - 1), origin, relax, lambda best: best.arrivals)
 
-    def relax(best: Column, edge: Column) -> Column:
-        start, end = edge.span.bitwiseAND((1 << START_BITS) - 1), F.shiftright(edge.span, START_BITS)
-        before = F.get(best, start)
-        score = before.score + F.coalesce(edge.score, F.lit(vocabulary.unknown_score))
-        is_unreached = F.size(best) <= end
-        is_better = is_unreached | (score > F.get(best, end).score)
-        is_last_resort = is_unreached & (end == start + 1)
-        is_taken = is_last_resort | is_better & ~_merges_across(before.spine, edge.left_spine, start, ranks)
-        ids = F.when(edge.id.isNull(), _byte_ids(word.substr(end, F.lit(1)), vocabulary)).otherwise(F.array(edge.id))
-        spine = F.coalesce(edge.right_spine, F.array(F.lit(pack_symbol(1, 0, NEVER))))
-        longer = F.concat(F.slice(best, 1, end), path(score, F.concat(before.ids, ids), spine))
-        return F.when(is_taken, longer).otherwise(best)
 
-    origin = path(F.lit(0.0), F.array().cast("array<int>"), F.array().cast("array<bigint>"))
-    return F.aggregate(edges, origin, relax, lambda best: F.element_at(best, -1).ids)
+def _trace_back(word: Column, edges: Column, arrivals: Column, vocabulary: Vocabulary) -> Column:
+    def step_back(path: Column, _: Column) -> Column:
+        earlier = F.get(arrivals, F.get(edges, path[0]).start)
+        return F.when(earlier >= 0, F.concat(F.array(earlier), path)).otherwise(path)
+
+    def spell(number: Column) -> Column:
+        edge = F.get(edges, number)
+        in_bytes = _byte_ids(word.substr(edge.end, F.lit(1)), vocabulary)
+        return F.when(edge.id.isNull(), in_bytes).otherwise(F.array(edge.id))
+
+    return F.flatten(F.transform(F.aggregate(arrivals, F.array(F.element_at(arrivals, -1)), step_back), spell))
 
 
 def _merges_across(left: Column, right: Column, border: Column, ranks: Column) -> Column:
@@ -177,13 +195,21 @@ def _parcel_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _assemble(vocabulary: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Read a block's answers, and then spell out its parcels one at a time."""
     for _, parts in groupby((part for batch in batches for part in _by_block(batch)), lambda part: part[0]):
-        answers = []
+        keys, spellings, index = [], [], None
         for _, rows in parts:
-            answers.append(rows.select(["word", "ids"]).filter(rows["word"].is_valid()))
+            keys.append(_digests(rows["word"].drop_null()).view(np.int64))
+            spellings.append(rows["ids"].drop_null())
             for parcel in rows["parcel"].drop_null():
-                answers = [pa.concat_batches(answers)]
+                if index is None:
+                    spelled = pa.concat_arrays(spellings)
+                    index = KeyTable(pa.table({"key": np.concatenate(keys), "row": np.arange(len(spelled))}))
                 docs = pa.ipc.open_stream(parcel.as_buffer()).read_next_batch()
                 words, bounds = vocabulary.value.words(docs["text"])
-                ids = answers[0]["ids"].take(pc.index_in(words, answers[0]["word"]))
+                ids = spelled.take(index.values("row", index.find(_digests(words))))
                 per_text = list_array(ids.values, ids.offsets.to_numpy()[bounds])
                 yield docs.drop_columns("text").append_column("ids", per_text)
+
+
+def _digests(words: pa.Array) -> np.ndarray:
+    data, offsets = raw_bytes(words)
+    return span_hashes(data, offsets[:-1], offsets[1:])

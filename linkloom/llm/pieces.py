@@ -14,10 +14,9 @@ from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from linkloom.llm.batches import binary_array, bounds_of, concatenated, raw_bytes
+from linkloom.llm.batches import binary_array, raw_bytes
 
 SPACE_MARKER = "▁"
 # How far below the rarest piece the library scores a character that is no piece.
@@ -53,7 +52,8 @@ class Vocabulary:
         scores = model.get_score(list(pieces.values()))
         self._by_merges = all(score.is_integer() for score in scores) if by_merges is None else by_merges
         self.unknown_score = 0.0 if self._by_merges else min(scores) - UNKNOWN_PENALTY
-        self._adds_space = model.normalize("a").startswith(SPACE_MARKER)
+        self.unknown_id = model.unk_id()
+        self.adds_space = model.normalize("a").startswith(SPACE_MARKER)
 
         surfaces = {number: piece.encode() for piece, number in pieces.items()}
         self._may_cut = np.ones((256, 256), bool)
@@ -61,8 +61,8 @@ class Vocabulary:
         for before, after in {pair for surface in surfaces.values() for pair in zip(surface, surface[1:])}:
             self._may_cut[before, after] = False
         surfaces |= {self.first_byte_id + byte: bytes([byte]) for byte in range(256)}
-        surfaces[model.unk_id()] = model.decode([model.unk_id()]).encode()
-        self._surfaces = pa.array([surfaces.get(number, b"") for number in range(model.get_piece_size())])
+        surfaces[self.unknown_id] = model.decode([self.unknown_id]).encode()
+        self.surfaces = [surfaces.get(number, b"") for number in range(model.get_piece_size())]
 
     def piece_table(self) -> pa.Table:
         """Return the pieces that a segmentation can use, with scores or with ranks and spines."""
@@ -94,15 +94,6 @@ class Vocabulary:
         cuts = np.flatnonzero(is_cut)
         return binary_array(data, cuts).view(pa.string()), np.searchsorted(cuts, offsets)
 
-    def decode(self, id_lists: pa.Array) -> pa.Array:
-        """Return the text of each list of ids. A null id or one outside the vocabulary is the unknown piece."""
-        ids = id_lists.flatten().fill_null(-1).to_numpy()
-        ids = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._model.unk_id())
-        lengths = pc.list_value_length(id_lists).fill_null(0).to_numpy()
-        joined = concatenated(self._surfaces.take(ids), bounds_of(lengths)).to_pylist()
-        decoded = [data.removeprefix(b" " * self._adds_space).decode(errors="replace") for data in joined]
-        return pa.array(decoded, pa.string(), mask=id_lists.is_null().to_numpy(zero_copy_only=False))
-
     def _ordinary_pieces(self) -> dict[str, int]:
         model = self._model
         special = model.is_control, model.is_unknown, model.is_unused, model.is_byte
@@ -110,7 +101,7 @@ class Vocabulary:
         return {model.id_to_piece(number).replace(SPACE_MARKER, " "): number for number in numbers}
 
 
-def pack_symbol(length: int, made: int, ended: int) -> int:
+def _pack_symbol(length: int, made: int, ended: int) -> int:
     return (made << RANK_BITS | ended) << LENGTH_BITS | length
 
 
@@ -123,9 +114,9 @@ def _spines(piece: str, ranks: Mapping[str, int]) -> tuple[list[int], list[int]]
         if rank == NEVER:
             return None
         if at == 0:
-            left.append(pack_symbol(len(symbols[0]), made[0], rank))
+            left.append(_pack_symbol(len(symbols[0]), made[0], rank))
         if at == len(symbols) - 2:
-            right.append(pack_symbol(len(symbols[-1]), made[-1], rank))
+            right.append(_pack_symbol(len(symbols[-1]), made[-1], rank))
         symbols[at : at + 2], made[at : at + 2] = [symbols[at] + symbols[at + 1]], [rank]
-    whole = pack_symbol(len(piece), made[0], NEVER)
+    whole = _pack_symbol(len(piece), made[0], NEVER)
     return [whole, *left], [whole, *right]
