@@ -7,21 +7,24 @@ moves as a whole and `numpy.frombuffer(ids, ID_TYPE)` reads without a copy.
 from __future__ import annotations
 
 import os
-from itertools import chain
+import re
+import struct
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from linkloom.llm.batches import binary_array, bounds_of, concatenated
+from linkloom.llm.batches import concatenated
 
 ID_TYPE = np.dtype("<u4")
 # Large blocks repeat more of their words.
-ENCODING_BLOCK_BYTES = 12 << 20
-# The memo of one worker takes about 40 bytes a word. Words that find it full are encoded each time.
-MEMO_BYTES = 64 << 20
-TEXTS_PER_CALL = 128
+ENCODING_BLOCK_BYTES = 4 << 20
+# A worker's memo takes about 150 bytes a word. Words that find it full are encoded each time.
+MEMO_WORDS = 650_000
+LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x180))))
+CLOSING_MARKS = ".,;:!?)#$%&*"
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -41,32 +44,65 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.id_limit = max(end_id, *self._tokenizer.get_vocab().values()) + 1
-        self._end = np.array(end_id, ID_TYPE).tobytes()
-        self._by_word = by_word
-        self._known_words = pa.array([], pa.string())
-        self._known_ids = pa.array([], pa.binary())
+        self._end = _packed([end_id])
+        self._memo = _WordMemo(self._tokenizer) if by_word else None
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Return the ids of each text."""
-        ids = self._encode_by_word(texts.cast(pa.string())) if self._by_word else self._encode_each(texts)
+        if self._memo is None:
+            ids = pa.array([_ids(self._tokenizer, text) for text in texts.to_pylist()], pa.binary())
+        else:
+            split = pc.ascii_split_whitespace(texts.cast(pa.string()))
+            words = split.flatten().dictionary_encode()
+            distinct = words.dictionary.to_numpy(zero_copy_only=False)
+            of_words = pa.array([*map(self._memo.__getitem__, distinct)], pa.binary())
+            ids = concatenated(of_words.take(words.indices), split.offsets.to_numpy())
         return pc.binary_join_element_wise(ids, b"", self._end)
 
-    def _encode_by_word(self, texts: pa.Array) -> pa.Array:
-        split = pc.ascii_split_whitespace(texts)
-        known = len(self._known_words)
-        # Known words come first and so keep their numbers.
-        words = pa.concat_arrays([self._known_words, split.flatten()]).dictionary_encode()
-        ids = pa.concat_arrays([self._known_ids, self._encode_each(words.dictionary[known:])])
-        if words.dictionary.nbytes + ids.nbytes <= MEMO_BYTES:
-            self._known_words, self._known_ids = words.dictionary, ids
-        return concatenated(ids.take(words.indices[known:]), split.offsets.to_numpy())
-
-    def _encode_each(self, texts: pa.Array) -> pa.Array:
-        # Spark runs one task per core already.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        parts = [pa.array([], pa.binary())]
-        for first in range(0, len(texts), TEXTS_PER_CALL):
-            some = texts[first : first + TEXTS_PER_CALL].to_pylist()
-            ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-            parts.append(binary_array(np.fromiter(chain.from_iterable(ids), ID_TYPE), bounds_of([*map(len, ids)])))
-        return pa.concat_arrays(parts)
+
+class _WordMemo(dict):
+    """The ids of words, found when they are first asked for.
+
+    Normalising and splitting a word costs several times more than looking up its pieces. So the
+    tokenizer is asked once how it spells each letter, and words of such letters go straight to its model.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+        self._spelling = {}
+        for letter in LATIN_LETTERS:
+            if (parts := self._parts(letter)) and self._parts(f"a{letter}a") == [f"a{parts[0]}a"]:
+                self._spelling[ord(letter)] = parts[0]
+        letters = "".join(map(chr, self._spelling))
+        marks = "".join(mark for mark in CLOSING_MARKS if self._parts(f"a{mark}") == ["a", mark])
+        # An added token is matched before anything else, so it must not fit inside such a word.
+        added = (set(token.content) for token in tokenizer.get_added_tokens_decoder().values())
+        is_safe = letters and marks and not any(content <= set(letters + marks) for content in added)
+        self._plain_word = re.compile(f"([{letters}]+)([{marks}]*)" if is_safe else "(?!)")
+
+    def __missing__(self, word: str) -> bytes:
+        plain = self._plain_word.fullmatch(word)
+        if not plain:
+            ids = _ids(self._tokenizer, word)
+        elif plain[2]:
+            ids = self[plain[1]] + self[plain[2]]
+        elif word != (spelled := word.translate(self._spelling)) == word.lower():
+            ids = self[spelled]
+        else:
+            ids = _packed([token.id for token in self._tokenizer.model.tokenize(spelled)])
+        if len(self) < MEMO_WORDS:
+            self[word] = ids
+        return ids
+
+    def _parts(self, text: str) -> list[str]:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return [text] if splitter is None else [part for part, _ in splitter.pre_tokenize_str(text)]
+
+
+def _ids(tokenizer: Tokenizer, text: str) -> bytes:
+    return _packed(tokenizer.encode(text, add_special_tokens=False).ids)
+
+
+def _packed(ids: Sequence[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
