@@ -35,7 +35,7 @@ END_KEY = np.uint64(0)
 LARGEST_LOGIT = 60
 # Tokens that a task counts together before it hands their distinct words to the shuffle.
 TOKENS_PER_COUNT = 1 << 22
-# An update travels in this many shards, and a first round of sums merges those of this many workers.
+# An update travels in this many shards, and those of this many workers are averaged before all are.
 UPDATE_SHARDS = 64
 WORKERS_PER_SUM = 256
 UPDATES = "shard bigint, team bigint, tokens bigint, update binary"
@@ -220,7 +220,7 @@ def _mean_update(docs: DataFrame, network: Network) -> np.ndarray:
     updates = docs.mapInArrow(partial(_update_rows, start), UPDATES)
     by_team = updates.groupBy("shard", "team").applyInArrow(_average, UPDATES)
     shards = sorted(by_team.groupBy("shard").applyInArrow(_average, UPDATES).collect())
-    start.unpersist()
+    start.destroy()
     update = np.frombuffer(b"".join(shard["update"] for shard in shards), np.float16)
     return update.reshape(network.weights.shape) if shards else np.zeros_like(network.weights)
 
