@@ -77,9 +77,8 @@ def test_the_gear_hash_equals_its_rolling_definition():
 
 def test_an_insertion_moves_only_the_cuts_next_to_it():
     text, window = prose(random.Random(10), 400).encode(), Chunking().max_chunk
-    before, after = (
-        chunk_dedup.chunk_ends(np.frombuffer(data, np.uint8), window) for data in (text, text[:900] + b"new" + text[900:])
-    )
+    versions = text, text[:900] + b"new" + text[900:]
+    before, after = (chunk_dedup.chunk_ends(np.frombuffer(data, np.uint8), window) for data in versions)
     assert np.diff(before).max() <= window
     reach = 900 + window + chunk_dedup.GEAR_BYTES
     assert before[before < 900 - window].tolist() == after[after < 900 - window].tolist()

@@ -9,6 +9,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from linkloom.llm import kneser_ney, queries
 from linkloom.llm.corpus import read_corpus_table
@@ -76,8 +77,8 @@ def test_kneser_ney_scores_equal_the_recursion(spark, as_if_huge, odd_docs, text
 def test_each_language_has_its_own_limit(frame):
     usual = [100.0, 100.0, 110.0, 120.0, 130.0, 140.0, 150.0]
     cases = [("en", value, False, True) for value in usual] + [(None, 50 * value, False, True) for value in usual]
-    cases += [("en", 5000.0, False, False), (None, 1e6, False, False), ("de", 1e9, False, True), ("fr", 3.0, True, True)]
-    cases += [("en", 2.0, True, True)] * 20
+    cases += [("en", 5000.0, False, False), (None, 1e6, False, False), ("de", 1e9, False, True)]
+    cases += [("fr", 3.0, True, True)] + [("en", 2.0, True, True)] * 20
     rows = [(number, lang, 9, value, known) for number, (lang, value, known, _) in enumerate(cases)]
     schema = "doc_id bigint, lang string, n_tokens bigint, perplexity double, in_training boolean"
     judged = sorted(apply_limits(frame(rows, schema)).collect())
@@ -90,7 +91,7 @@ def test_the_filter_keeps_unseen_good_documents_and_drops_most_junk(spark, data_
     labels = read_corpus_table(spark, folder, "labels")
     trusted = queries.trusted_documents(spark, folder).where("doc_id < 500")
     judged = classify_quality(read_corpus_table(spark, folder, "documents"), trusted).where("NOT in_training")
-    kept = dict(judged.join(labels, "doc_id").selectExpr("quality", "int(kept) AS kept").groupBy("quality").avg("kept").collect())
+    kept = dict(judged.join(labels, "doc_id").groupBy("quality").agg(F.expr("avg(int(kept))")).collect())
     assert kept[1] >= 0.98 and kept[0] <= 0.35
 
 
