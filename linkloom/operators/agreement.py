@@ -28,8 +28,9 @@ def rank_agreement(first: DataFrame, second: DataFrame, top: int = 20) -> DataFr
     placed = store(numbered(by_a, ["b", "a", "title"], "place_b").drop("title"))
 
     tops = [order_by_score(both.selectExpr("title", f"{side} AS score").dropna(), top) for side in "ab"]
+    sizes = "count(a, b) AS shared_pages", "count_if(b IS NULL) AS only_a", "count_if(a IS NULL) AS only_b"
     figures = [
-        both.selectExpr("count(a, b) AS shared_pages", "count_if(b IS NULL) AS only_a", "count_if(a IS NULL) AS only_b"),
+        both.selectExpr(*sizes),
         tops[0].join(tops[1], "title").selectExpr("count(*) AS top_shared"),
         *(_tied_pairs(placed, scores) for scores in ("a", "b", "ab")),
         _inversions(placed),
@@ -69,4 +70,5 @@ def _correlation_of_mean_places(placed: DataFrame) -> DataFrame:
     for side in "ab":
         by_score = store(placed.groupBy(side).agg(F.avg(f"place_{side}").alias(f"mean_{side}")))
         means = balanced_join(means, by_score, side)
-    return means.selectExpr("try_divide(covar_pop(mean_a, mean_b), stddev_pop(mean_a) * stddev_pop(mean_b)) AS spearman")
+    spread = F.stddev_pop("mean_a") * F.stddev_pop("mean_b")
+    return means.select(F.try_divide(F.covar_pop("mean_a", "mean_b"), spread).alias("spearman"))

@@ -115,4 +115,5 @@ moments AS (
     FROM logs WINDOW page AS (PARTITION BY title ORDER BY ts, rev_id) QUALIFY ts IS DISTINCT FROM lead(ts) OVER page)
 SELECT title, ts AS stale_after,
        min(if(is_stale, NULL, ts)) OVER (page ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS stale_through
-FROM moments WINDOW page AS (PARTITION BY title ORDER BY ts) QUALIFY is_stale AND NOT lag(is_stale, 1, false) OVER page"""
+FROM moments WINDOW page AS (PARTITION BY title ORDER BY ts)
+QUALIFY is_stale AND NOT lag(is_stale, 1, false) OVER page"""

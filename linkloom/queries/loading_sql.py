@@ -59,5 +59,6 @@ numbers AS (
     SELECT row_number() OVER (ORDER BY min(load_no), page) - 1 AS page_no, page AS title, min(load_no) AS first_load
     FROM seen GROUP BY page),
 links AS (SELECT title AS src, unnest(main) AS dst, generate_subscripts(main, 1) AS place FROM {latest(LOG_AND_FEED)}),
-lists AS (SELECT src, string_agg(page_no, ' ' ORDER BY place) AS list FROM links JOIN numbers ON dst = title GROUP BY src)
+lists AS (
+    SELECT src, string_agg(page_no, ' ' ORDER BY place) AS list FROM links JOIN numbers ON dst = title GROUP BY src)
 SELECT numbers.*, coalesce(list, '') AS targets FROM numbers LEFT JOIN lists ON src = title"""

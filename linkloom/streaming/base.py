@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from linkloom.functions.times import HOUR, micros_between
+from linkloom.plans.lineage import temporary_tables
 from linkloom.sources.folders import ACCEPT_OLD_FILES
 from linkloom.sources.tables import REVISION_FEED
 
@@ -58,7 +59,7 @@ class StreamJob(ABC):
         return (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(lambda batch, _: self.apply(batch))
+            .foreachBatch(self._run_batch)
             .option("checkpointLocation", f"{self.path}/checkpoint")
             .trigger(**trigger)
             .start()
@@ -68,3 +69,7 @@ class StreamJob(ABC):
         """Process all available input and return the result."""
         self.start(stream).awaitTermination()
         return self.result()
+
+    def _run_batch(self, batch: DataFrame, _: int) -> None:
+        with temporary_tables(self.spark):
+            self.apply(batch)

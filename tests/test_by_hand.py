@@ -24,7 +24,7 @@ HISTORY = [
     revision(5, "C", "2006-03-01", "A X", article_id=2, username="Bob"),
 ]
 PAGES = [
-    revision(1, "A", "2006-01-01", "B X X A", category=["K", "K"], external_links=["HTTP://E.org/1", "ftp://u@e.org:21"]),
+    revision(1, "A", "2006-01-01", "B X X A", category=["K", "K"], external_links=["HTTP://E.org", "ftp://u@e.org:21"]),
     revision(2, "B", "2006-01-01", "", category=["K"], external_links=["e.org"]),
     revision(3, "C", "2006-01-01", "X", category=["K"], external_links=["https://e.org?q"]),
     revision(4, "D", "2006-01-01", "D"),
@@ -59,7 +59,8 @@ def test_the_stages_from_pages_to_edges(frame):
 
 
 def test_one_damped_update(frame):
-    contributions = ranking.rank_contributions(frame(["AB", "AC", "BC", "UA"], EDGES), frame([("A", 3.0), ("B", 0.5)], SCORES))
+    scores = frame([("A", 3.0), ("B", 0.5)], SCORES)
+    contributions = ranking.rank_contributions(frame(["AB", "AC", "BC", "UA"], EDGES), scores)
     check(contributions, ("A", "B", 1.5), ("A", "C", 1.5), ("B", "C", 0.5))
     check(ranking.damped_scores(contributions), ("B", 1.425), ("C", 1.85))
     check(reports.top_contributors(contributions, 1), ("B", 1, "A", 1.5, 1.0), ("C", 1, "A", 1.5, 0.75))
@@ -78,7 +79,8 @@ def test_reports_on_the_current_pages(frame):
 def test_changes_along_a_history(frame):
     log, (first, second, third) = frame(HISTORY, REVISIONS), (utc(f"2006-01-0{day}") for day in (1, 2, 3))
     of_a = log.where("title = 'A'")
-    check(history.validity_intervals(of_a), (1, "A", 1, first, second), (3, "A", 2, second, third), (2, "A", 3, third, None))
+    intervals = (1, "A", 1, first, second), (3, "A", 2, second, third), (2, "A", 3, third, None)
+    check(history.validity_intervals(of_a), *intervals)
     check(history.link_changes(of_a), (1, "A", None, 2, 0, 0), (3, "A", 1, 0, 2, 0), (2, "A", 3, 2, 0, 0))
     check(history.link_lifetimes(of_a), ("A", "B", 1, first, 3, second), ("A", "B", 2, third, None, None))
     check(history.contested_links(log, min_removals=1), ("A", "B", 1, 2, third, True))

@@ -60,7 +60,8 @@ def test_torn_and_indented_records_come_back_unchanged_from_scans_and_streams(sp
     expected = sorted(piece for text in files for piece in re.split("\n\n+", text))
 
     streamed = []
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.maxPartitionNum": 6}):
+    many_splits_per_task = {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.maxPartitionNum": 6}
+    with session_settings(spark, many_splits_per_task):
         scanned = dump.read_records(spark, str(tmp_path / "dump files")).collect()
         writer = dump.stream_records(spark, str(tmp_path / "dump files")).writeStream.trigger(availableNow=True)
         writer.foreachBatch(lambda batch, _: streamed.extend(batch.collect())).start().awaitTermination()

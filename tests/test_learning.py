@@ -169,7 +169,8 @@ def test_a_planted_link_farm_stands_out(spark, frame, data_root):
 def test_farm_pages_are_recognised_without_their_reviews(spark, data_root, tmp_path):
     paths = [f"{data_root}/sf0.1/{name}.parquet" for name in ("patrolled_revisions", "page_reviews")]
     rows = models.find_farm_pages(spark, *paths, str(tmp_path / "out")).collect()
-    held_out = [[row.probability for row in rows if row.held_out and row.reviewed_as_farm is farm] for farm in (True, False)]
+    tested = [row for row in rows if row.held_out]
+    held_out = [[row.probability for row in tested if row.reviewed_as_farm is farm] for farm in (True, False)]
     (area,) = spark.read.parquet(str(tmp_path / "out" / "metrics")).first()
     assert area == pytest.approx(chance_of_ranking_higher(*held_out), abs=0.01) and area >= 0.85
     assert 0.04 < np.mean([row.probability > 0.5 for row in rows]) < 0.12

@@ -22,8 +22,8 @@ CUTOFFS = [utc("2006-01-01") + timedelta(hours=12 * step) for step in range(-1,
 
 
 def random_log(rng: random.Random, rev_ids: range) -> list[dict]:
-    moments = CUTOFFS[1:-1:2]
-    return [revision(n, rng.choice("AAABC"), rng.choice(moments), rng.choices("AB", k=rng.randrange(3))) for n in rev_ids]
+    days = CUTOFFS[1:-1:2]
+    return [revision(n, rng.choice("AAABC"), rng.choice(days), rng.choices("AB", k=rng.randrange(3))) for n in rev_ids]
 
 
 def links_at(log: list[dict], title: str, cutoff) -> list[str] | None:
