@@ -118,7 +118,8 @@ def _chunk_rows(
         doc = owners(bounds_of([*map(len, per_text)]))
         ends = np.concatenate(per_text)
         starts = np.append(0, ends)[:-1]
-        keys = span_hashes(data, starts, ends)
+        # A short chunk would recur by chance, so its digest takes in the following bytes up to the full length.
+        keys = span_hashes(data, starts, np.clip(starts + chunking.max_chunk, ends, offsets[doc + 1]))
         columns = {
             "key": keys.view(np.int64),
             "doc_id": block["doc_id"].to_numpy()[doc],
