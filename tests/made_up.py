@@ -113,6 +113,11 @@ def odd_wiki(seed: int = 1) -> dict[str, list]:
     revisions = _revisions(rng)
     return {
         "revisions": revisions,
+        "patrolled_revisions": revisions,
+        "page_reviews": [
+            (number, title, utc("2009-01-01"), ["farm", "clean", None, "clean"][number % 4])
+            for number, title in enumerate([*TITLES, "Alone", *TITLES[:9]])
+        ],
         "revision_feed": _feed(rng, revisions),
         "dump_chunks": _dump_chunks(rng, revisions),
         "state_lines": _state_lines(rng),
