@@ -6,16 +6,17 @@ size band in common belong together; the smallest of them is their leader, and a
 leader make a tile. Every link lies within a tile.
 
 Bitmaps. Each shingle flips one bit of its document's bitmap. Bitmaps differ in no more bits than the
-sets in shingles (Sandes et al., 2017), so a bit count bounds the overlap from above. Only pairs that
-pass are given their sorted shingle arrays for the exact intersection.
+sets in shingles (Sandes et al., 2017), so a bit count bounds the overlap from above. Only documents
+in a pair that passes are given their sorted shingle arrays, for the exact intersection.
 
 Sweeps. Pairs that are already connected need no comparison. Leaders are compared first, which joins a
 group of near copies at linear cost, and then only what remains outside its tile's largest component.
+Pairs never leave their task; it reports just enough links to connect what it found.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -32,16 +33,18 @@ from linkloom.llm.corpus import texts
 from linkloom.llm.lookups import KeyFilter, head_of, share
 from linkloom.plans.lineage import cut, store, temporary_tables
 from linkloom.plans.skew import balanced_join, first_per_group
-from linkloom.sources.tables import no_rows
+
+Describe = Callable[[np.ndarray], bytes]
 
 # One document in this many is read to tell frequent shingles from rare ones. Any order finds all links.
 ORDERING_SAMPLE = 16
 BAND_RATIO = 1.25
 BITS_PER_SHINGLE = 8
 MAX_BITMAP_BITS = 1 << 18
-# A tile is cut into cells that compare about this many documents with as many others.
+# A tile is cut into cells that compare about this many documents, or shingles, with as many others.
 CELL_ROWS = 512
-CANDIDATES = pa.schema({"a": pa.int64(), "b": pa.int64(), "has_more": pa.bool_()})
+CELL_SHINGLES = 2_000_000
+CELL = ("tile", "row", "col")
 
 
 @dataclass(frozen=True)
@@ -68,11 +71,7 @@ def similar_components(docs: DataFrame, similarity: Similarity = Similarity(), c
     with temporary_tables(spark):
         sets = store(_summarise_sets(docs, similarity))
         members = store(_tile_members(first_per_group(sets, ["digest"], ["doc_id"]), similarity))
-        wanted = share(spark, KeyFilter(members.select(F.xxhash64("doc_id").alias("key"))))
-        signatures = docs.withColumn("key", F.xxhash64("doc_id")).mapInArrow(
-            partial(_signature_rows, similarity, wanted), "doc_id bigint, size bigint, bitmap binary, shingles binary"
-        )
-        labels = _connect(members, store(signatures), similarity, cell_rows)
+        labels = _connect(members, docs, similarity, cell_rows)
 
         copies = sets.where("size > 0").groupBy("digest")
         originals = copies.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n"))
@@ -99,7 +98,7 @@ def _summarise_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _tile_members(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Return (tile, doc_id) for the distinct sets that may have a link. A tile is named by its leader."""
+    """Return (tile, doc_id, size) for the distinct sets that may have a link. A tile is named by its leader."""
     entries = sets.select("doc_id", "size", "n_rare", F.posexplode("prefix").alias("place", "key"))
     # Nearly all rare shingles have one holder. Frequent ones are kept anyway, and spread over the tasks.
     entries = entries.selectExpr("key", "doc_id", "size", "if(place < n_rare, NULL, doc_id) AS spread")
@@ -108,81 +107,61 @@ def _tile_members(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
     smallest_partner = F.expr(f"(size * {similarity.percent} + 99) div 100")
     bands = F.sequence(F.floor(F.log(BAND_RATIO, smallest_partner)), F.floor(F.log(BAND_RATIO, "size")))
-    banded = store(shared.withColumn("band", F.explode(bands)).selectExpr("xxhash64(key, band) AS key", "doc_id"))
+    banded = shared.withColumn("band", F.explode(bands))
+    banded = store(banded.selectExpr("xxhash64(key, band) AS key", "doc_id", "size"))
     leaders = banded.groupBy("key").agg(F.min("doc_id").alias("tile"), F.count("*").alias("n")).where("n > 1")
-    return balanced_join(banded, store(leaders.drop("n")), "key").select("tile", "doc_id").distinct()
+    return balanced_join(banded, store(leaders.drop("n")), "key").drop("key").distinct()
 
 
-def _connect(members: DataFrame, signatures: DataFrame, similarity: Similarity, cell_rows: int) -> DataFrame:
-    """Return (doc_id, label) for the documents that have a link, labelled by their component's smallest id.
+def _connect(members: DataFrame, docs: DataFrame, similarity: Similarity, cell_rows: int) -> DataFrame:
+    """Return (doc_id, label) for the documents that have a link, labelled by their component's smallest id."""
+    bitmaps = store(_signatures(docs, members, similarity, bitmap_of))
 
-    After the leaders' sweep, each outsider first tries only its most promising partner, so that many
-    outsiders of one large group do not each verify all its members. The last sweep tries all that is left.
-    """
-    links = no_rows(members.sparkSession, "a bigint, b bigint")
-    labels = no_rows(members.sparkSession, "doc_id bigint, label bigint")
-    tiles = members.selectExpr("tile", "doc_id", "doc_id AS label", "doc_id = tile AS probes")
-    for sweep in ("leaders", "best", "rest"):
-        candidates = store(_candidates(tiles, signatures, similarity, cell_rows, best_only=sweep == "best"))
-        if not candidates.isEmpty():
-            links = links.union(store(_verified(candidates, signatures, similarity)))
-            labels = store(_components(links))
-        if sweep == "rest" or (sweep == "best" and candidates.where("has_more").isEmpty()):
-            break
-        tiles = store(_open_tiles(members.where("doc_id <> tile"), labels))
-    return labels
+    def sweep(tiles: DataFrame) -> DataFrame:
+        cells = _cells(tiles, cell_rows)
+        bounded = cells.join(bitmaps, "doc_id").groupBy(*CELL)
+        survivors = store(bounded.applyInArrow(lambda cell: _survivors(cell, similarity.percent), cells.schema))
+        exact = survivors.join(_signatures(docs, survivors, similarity, np.ndarray.tobytes), "doc_id").groupBy(*CELL)
+        return store(exact.applyInArrow(lambda cell: _links(cell, similarity.percent), "src bigint, dst bigint"))
+
+    to_leaders = sweep(members.selectExpr("*", "doc_id AS label", "doc_id = tile AS probes"))
+    joined = to_leaders.groupBy(F.col("dst").alias("doc_id")).agg(F.min("src").alias("label"))
+    others = sweep(store(_open_tiles(members.where("doc_id <> tile"), joined)))
+    return weak_components(to_leaders.union(others)).selectExpr("title AS doc_id", "component AS label")
 
 
 def _open_tiles(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """Keep the tiles that hold several components. The members outside the largest one do the probing."""
+    """Keep the tiles whose members have several labels. Those without the most common one do the probing."""
     labelled = store(members.join(labels, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id")))
     parts = labelled.groupBy("tile", "label").count()
     tiles = parts.groupBy("tile").agg(F.expr("max(struct(count, label)).label AS main"), F.count("*").alias("parts"))
     divided = balanced_join(labelled, store(tiles.where("parts > 1")), "tile")
-    return divided.selectExpr("tile", "doc_id", "label", "label <> main AS probes")
+    return divided.selectExpr("tile", "doc_id", "size", "label", "label <> main AS probes")
 
 
-def _candidates(
-    tiles: DataFrame, signatures: DataFrame, similarity: Similarity, cell_rows: int, best_only: bool
-) -> DataFrame:
-    """Compare the bitmap of each probing member with those of its tile, in cells of bounded size."""
+def _cells(tiles: DataFrame, cell_rows: int) -> DataFrame:
+    """Lay each tile out as a grid in which every probing member meets every member in one cell."""
+    weight = f"(1 / {cell_rows} + size / {CELL_SHINGLES})"
     shapes = tiles.groupBy("tile").agg(
-        F.ceil(F.count_if("probes") / cell_rows).alias("height"), F.ceil(F.count("*") / cell_rows).alias("width")
+        F.expr(f"ceil(sum(if(probes, {weight}, 0))) AS height"), F.expr(f"ceil(sum({weight})) AS width")
     )
     placed = balanced_join(tiles, store(shapes.where("width > 1")), "tile", "left").fillna(1, ["height", "width"])
+    own_place = "pmod(xxhash64(doc_id), height) AS own_row", "pmod(xxhash64(doc_id, 1), width) AS own_col"
     # A member stands in every cell of its column, and one that probes also in every cell of its row.
-    cells = """array_union(
+    cells = """inline(array_union(
         transform(sequence(0, height - 1), r -> named_struct('row', r, 'col', own_col)),
-        transform(if(probes, sequence(0, width - 1), array()), c -> named_struct('row', own_row, 'col', c)))"""
-    placed = placed.join(signatures.drop("shingles"), "doc_id").withColumns(
-        {"own_row": F.expr("pmod(xxhash64(doc_id), height)"), "own_col": F.expr("pmod(xxhash64(doc_id, 1), width)")}
-    )
-    in_cells = placed.select("*", F.inline(F.expr(cells))).selectExpr(
-        *("tile", "row", "col", "doc_id", "label", "size", "bitmap"),
-        "probes AND row = own_row AS asks",
-        "col = own_col AS answers",
-    )
-    pairs = in_cells.groupBy("tile", "row", "col").applyInArrow(
-        lambda cell: _bound_cell(cell, similarity.percent, best_only), "a bigint, b bigint, has_more boolean"
-    )
-    return pairs.groupBy("a", "b").agg(F.max("has_more").alias("has_more"))
+        transform(if(probes, sequence(0, width - 1), array()), c -> named_struct('row', own_row, 'col', c))))"""
+    roles = "probes AND row = own_row AS asks", "col = own_col AS answers"
+    in_cells = placed.selectExpr("*", *own_place).selectExpr("*", cells)
+    return in_cells.selectExpr("doc_id", *CELL, "size", "label", *roles)
 
 
-def _verified(candidates: DataFrame, signatures: DataFrame, similarity: Similarity) -> DataFrame:
-    @F.arrow_udf("boolean")
-    def is_link(left: pa.Array, right: pa.Array) -> pa.Array:
-        pairs = ([np.frombuffer(value.as_buffer(), np.uint64) for value in pair] for pair in zip(left, right))
-        return pa.array([_is_similar(a, b, similarity.percent) for a, b in pairs], pa.bool_())
-
-    # A leader may be in a third of all pairs, so its side is joined first, while the rows are narrow.
-    pairs = balanced_join(candidates.select("a", "b"), signatures.selectExpr("doc_id AS a", "shingles AS of_a"), "a")
-    pairs = pairs.join(signatures.selectExpr("doc_id AS b", "shingles AS of_b"), "b")
-    return pairs.where(is_link("of_a", "of_b")).select("a", "b")
-
-
-def _components(links: DataFrame) -> DataFrame:
-    found = weak_components(links.selectExpr("a AS src", "b AS dst"))
-    return found.selectExpr("title AS doc_id", "component AS label")
+def _signatures(docs: DataFrame, wanted: DataFrame, similarity: Similarity, describe: Describe) -> DataFrame:
+    """Return (doc_id, signature) for the `wanted` documents and a few more, without shuffling any text."""
+    keyed = F.xxhash64("doc_id").alias("key")
+    chosen = share(docs.sparkSession, KeyFilter(wanted.select(keyed)))
+    rows = partial(_signature_rows, similarity, chosen, describe)
+    return docs.select("*", keyed).mapInArrow(rows, "doc_id bigint, signature binary")
 
 
 def _shingle_sets(block: pa.RecordBatch, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -227,43 +206,47 @@ def _prefix_rows(
 
 
 def _signature_rows(
-    similarity: Similarity, wanted: Broadcast, batches: Iterator[pa.RecordBatch]
+    similarity: Similarity, wanted: Broadcast, describe: Describe, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batch.filter(wanted.value.may_hold(batch["key"].to_numpy())) for batch in batches):
-        sets = [keys for keys, _ in _shingle_sets(block, similarity.shingle_words)]
-        yield pa.record_batch(
-            {
-                "doc_id": block["doc_id"],
-                "size": [len(keys) for keys in sets],
-                "bitmap": [bitmap_of(keys) for keys in sets],
-                "shingles": [keys.tobytes() for keys in sets],
-            }
-        )
+        signatures = [describe(keys) for keys, _ in _shingle_sets(block, similarity.shingle_words)]
+        yield pa.record_batch({"doc_id": block["doc_id"], "signature": signatures})
 
 
-def _bound_cell(cell: pa.Table, percent: int, best_only: bool) -> pa.Table:
-    """Return the pairs from different components whose bitmaps leave room for a link."""
-    ids, labels, sizes, asks, answers = (
-        cell[name].to_numpy() for name in ("doc_id", "label", "size", "asks", "answers")
-    )
-    bitmaps = [np.frombuffer(bitmap, np.uint64) for bitmap in cell["bitmap"].to_pylist()]
-    width = min(map(len, bitmaps))
-    folded = np.stack([np.bitwise_xor.reduce(bitmap.reshape(-1, width)) for bitmap in bitmaps])
-    found = {name: [np.empty(0, kind.to_pandas_dtype())] for name, kind in zip(CANDIDATES.names, CANDIDATES.types)}
+def _promising(cell: pa.Table, bitmaps: list[bytes], percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Yield each probing row with the differently labelled rows whose bitmaps leave room for a link."""
+    labels, sizes, asks, answers = (cell[name].to_numpy() for name in ("label", "size", "asks", "answers"))
+    width = min(map(len, bitmaps)) // 8
+    folded = np.array([np.bitwise_xor.reduce(np.frombuffer(bits, np.uint64).reshape(-1, width)) for bits in bitmaps])
     for probe in np.flatnonzero(asks):
         others = np.flatnonzero(answers & (labels != labels[probe]))
         total = sizes[others] + sizes[probe]
         differing = np.bitwise_count(folded[others] ^ folded[probe]).sum(axis=1, dtype=np.int64)
         overlap = np.minimum((total - differing) // 2, np.minimum(sizes[others], sizes[probe]))
-        margin = 100 * overlap - percent * (total - overlap)
-        partners = ids[others[margin >= 0]]
-        has_more = best_only and len(partners) > 1
-        if has_more:
-            partners = ids[others[margin == margin.max()]].min(keepdims=True)
-        found["a"].append(np.minimum(partners, ids[probe]))
-        found["b"].append(np.maximum(partners, ids[probe]))
-        found["has_more"].append(np.full(len(partners), has_more))
-    return pa.table({name: np.concatenate(parts) for name, parts in found.items()})
+        yield probe, others[100 * overlap >= percent * (total - overlap)]
+
+
+def _survivors(cell: pa.Table, percent: int) -> pa.Table:
+    """Given bitmaps, keep the members that are in a promising pair."""
+    survives = np.zeros(cell.num_rows, bool)
+    for probe, partners in _promising(cell, cell["signature"].to_pylist(), percent):
+        survives[partners] = True
+        survives[probe] |= len(partners) > 0
+    return cell.drop_columns("signature").filter(survives)
+
+
+def _links(cell: pa.Table, percent: int) -> pa.Table:
+    """Given sorted arrays, intersect the promising pairs that the links found so far do not connect."""
+    sets = [np.frombuffer(signature.as_buffer(), np.uint64) for signature in cell["signature"]]
+    parts = cell["label"].to_numpy().copy()
+    links = []
+    for probe, partners in _promising(cell, [*map(bitmap_of, sets)], percent):
+        for partner in partners[parts[partners] != parts[probe]]:
+            if parts[partner] != parts[probe] and _is_similar(sets[probe], sets[partner], percent):
+                parts[parts == parts[partner]] = parts[probe]
+                links.append((probe, partner))
+    ends = cell["doc_id"].to_numpy()[np.array(links, int).reshape(-1, 2)]
+    return pa.table({"src": ends[:, 0], "dst": ends[:, 1]})
 
 
 def _is_similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
