@@ -107,26 +107,32 @@ def segment_words(words: DataFrame, vocabulary: Vocabulary, *keys: str) -> DataF
 def _viterbi(edges: Column, ranks: Column, vocabulary: Vocabulary) -> Column:
     """Fold the edges, sorted by their end, into the number of the edge by which each position is best reached.
 
-    Spark copies the whole accumulator at every step, so it holds only numbers.
+    Spark copies the whole accumulator at every step, so it holds only numbers, and no scores for a
+    byte-pair vocabulary: there a path is either allowed or not, and one allowed path ends at each position.
     """
 
-    def relax(best: Column, number: Column) -> Column:
+    def relax_by_merges(arrivals: Column, number: Column) -> Column:
         edge = F.get(edges, number)
-        score = F.get(best.scores, edge.start) + F.coalesce(edge.score, F.lit(vocabulary.unknown_score))
-        before = F.get(edges, F.get(best.arrivals, edge.start))
-        is_allowed = ~F.coalesce(_merges_across(before.right_spine, edge.left_spine, edge.start, ranks), F.lit(False))
+        before = F.get(edges, F.get(arrivals, edge.start))
+        is_barred = F.coalesce(_merges_across(before.right_spine, edge.left_spine, edge.start, ranks), F.lit(False))
         # A position's last edge is a single character, which is taken if no other was.
-        is_taken = F.when(F.size(best.scores) <= edge.end, (edge.end - edge.start == 1) | is_allowed).otherwise(
-            (score > F.get(best.scores, edge.end)) & is_allowed
-        )
+        is_taken = (F.size(arrivals) == edge.end) & ((edge.end - edge.start == 1) | ~is_barred)
+        return F.when(is_taken, F.array_append(arrivals, number)).otherwise(arrivals)
+
+    def relax_by_scores(best: Column, number: Column) -> Column:
+        edge = F.get(edges, number)
+        score = F.get(best.scores, edge.start) + F.coalesce(edge.score, F.lit(vocabulary.unknown_score))
         improved = F.struct(
-            F.concat(F.slice(best.scores, 1, edge.end), F.array(score)).alias("scores"),
-            F.concat(F.slice(best.arrivals, 1, edge.end), F.array(number)).alias("arrivals"),
+            F.array_append(F.slice(best.scores, 1, edge.end), score).alias("scores"),
+            F.array_append(F.slice(best.arrivals, 1, edge.end), number).alias("arrivals"),
         )
-        return F.when(is_taken, improved).otherwise(best)
+        return F.when(score <= F.get(best.scores, edge.end), best).otherwise(improved)
 
-    origin = F.struct(F.array(F.lit(0.0)).alias("scores"), F.array(F.lit(-1)).alias("arrivals"))
-    return F.aggregate(F.sequence(F.lit(0), F.size(edges) - 1), origin, relax, lambda best: best.arrivals)
+    numbers, no_arrival = F.sequence(F.lit(0), F.size(edges) - 1), F.array(F.lit(-1))
+    if vocabulary.by_merges:
+        return F.aggregate(numbers, no_arrival, relax_by_merges)
+    origin = F.struct(F.array(F.lit(0.0)).alias("scores"), no_arrival.alias("arrivals"))
+    return F.aggregate(numbers, origin, relax_by_scores).arrivals
 
 
 def _trace_back(word: Column, edges: Column, arrivals: Column, vocabulary: Vocabulary) -> Column:

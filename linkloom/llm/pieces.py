@@ -10,7 +10,7 @@ the rank of the merge that ends it, and the rank of the merge that made it.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -50,16 +50,13 @@ class Vocabulary:
         pieces = self._ordinary_pieces()
         self.longest_piece = max(map(len, pieces))
         scores = model.get_score(list(pieces.values()))
-        self._by_merges = all(score.is_integer() for score in scores) if by_merges is None else by_merges
-        self.unknown_score = 0.0 if self._by_merges else min(scores) - UNKNOWN_PENALTY
+        self.by_merges = all(score.is_integer() for score in scores) if by_merges is None else by_merges
+        self.unknown_score = min(scores) - UNKNOWN_PENALTY
         self.unknown_id = model.unk_id()
         self.adds_space = model.normalize("a").startswith(SPACE_MARKER)
 
         surfaces = {number: piece.encode() for piece, number in pieces.items()}
-        self._may_cut = np.ones((256, 256), bool)
-        self._may_cut[:, 0x80:0xC0] = False
-        for before, after in {pair for surface in surfaces.values() for pair in zip(surface, surface[1:])}:
-            self._may_cut[before, after] = False
+        self._borders = _Borders(surfaces.values())
         surfaces |= {self.first_byte_id + byte: bytes([byte]) for byte in range(256)}
         surfaces[self.unknown_id] = model.decode([self.unknown_id]).encode()
         self.surfaces = [surfaces.get(number, b"") for number in range(model.get_piece_size())]
@@ -68,7 +65,7 @@ class Vocabulary:
         """Return the pieces that a segmentation can use, with scores or with ranks and spines."""
         pieces = self._ordinary_pieces()
         scores = {piece: self._model.get_score(number) for piece, number in pieces.items()}
-        if self._by_merges:
+        if self.by_merges:
             rank_of_score = {score: rank for rank, score in enumerate(sorted(set(scores.values()), reverse=True), 1)}
             ranks = {piece: rank_of_score[score] for piece, score in scores.items()}
             spines = {piece: _spines(piece, ranks) for piece in pieces}
@@ -78,14 +75,13 @@ class Vocabulary:
         return pa.table(list(map(list, zip(*rows))), PIECE_TABLE)
 
     def words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """Normalise the texts and cut them between any two bytes that are neighbours in no piece.
+        """Normalise the texts and cut them wherever no piece can lie across.
 
         Return the words of all texts, and the bounds of each text's words.
         """
         normalised = [self._model.normalize(text).replace(SPACE_MARKER, " ") for text in texts.to_pylist()]
         data, offsets = raw_bytes(pa.array(normalised, pa.string()))
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = self._may_cut.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        is_cut = self._borders.safe_cuts(data)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         for long_word in np.flatnonzero(np.diff(cuts) > MAX_WORD_BYTES):
@@ -101,6 +97,43 @@ class Vocabulary:
         return {model.id_to_piece(number).replace(SPACE_MARKER, " "): number for number in numbers}
 
 
+class _Borders:
+    """Tells from up to two bytes on either side of a border whether some piece could lie across it."""
+
+    # Contexts are kept in a hashed set. A collision only costs a cut.
+    SET_BITS = 22
+    # What a piece of three or more bytes covers of the four: all, the first three or the last three.
+    COVERS = (0xFFFFFFFF, 0x00FFFFFF, 0xFFFFFF00)
+
+    def __init__(self, pieces: Collection[bytes]):
+        self._is_inner_pair = np.zeros((256, 256), bool)
+        self._is_never_cut = np.zeros((256, 256), bool)
+        self._is_never_cut[:, 0x80:0xC0] = True
+        contexts = set()
+        for piece in pieces:
+            padded = b"\0" + piece + b"\0"
+            for at in range(1, len(piece)):
+                (self._is_never_cut if len(piece) == 2 else self._is_inner_pair)[piece[at - 1], piece[at]] = True
+                contexts.add(padded[at - 1 : at + 3])
+        self._is_context = np.zeros(1 << self.SET_BITS, bool)
+        self._is_context[self._slots(np.frombuffer(b"".join(contexts), "<u4"))] = True
+
+    def safe_cuts(self, data: np.ndarray) -> np.ndarray:
+        """Mark, from 0 to the length, the places between two characters that no piece spans."""
+        pairs = data[:-1].astype(np.uint16) << 8 | data[1:]
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[1:-1] = ~self._is_never_cut.take(pairs)
+        doubtful = np.flatnonzero(is_cut)
+        doubtful = doubtful[self._is_inner_pair.take(pairs[doubtful - 1])]
+        around = np.ndarray(len(data) + 1, "<u4", np.pad(data, 2), strides=(1,))[doubtful]
+        for cover in self.COVERS:
+            is_cut[doubtful[self._is_context[self._slots(around & np.uint32(cover))]]] = False
+        return is_cut
+
+    def _slots(self, contexts: np.ndarray) -> np.ndarray:
+        return (contexts * np.uint32(0x9E3779B1)) >> (32 - self.SET_BITS)
+
+
 def _pack_symbol(length: int, made: int, ended: int) -> int:
     return (made << RANK_BITS | ended) << LENGTH_BITS | length
 
