@@ -28,9 +28,11 @@ def cocited_pages(edges: DataFrame, count: int = 5, large_degree: int = 512) ->
     marked = balanced_join(graph, store(out_degree(graph).where(F.col("degree") > large_degree)), "src", "left")
     large = store(marked.where("degree IS NOT NULL"))
     kind = F.expr("struct(bit_xor(xxhash64(1, src)) AS a, bit_xor(xxhash64(2, src)) AS b) AS kind")
-    pages = store(large.groupBy("dst").agg(F.count("*").alias("sources"), kind))
+    bits = F.expr("bit_or(shiftleft(1L, hash(src) & 63)) AS bits")
+    pages = store(large.groupBy("dst").agg(F.count("*").alias("sources"), kind, bits))
 
-    pairs = _pairs_of_small_sources(balanced_join(marked.where("degree IS NULL"), pages.drop("kind"), "dst", "left"))
+    small = marked.where("degree IS NULL")
+    pairs = _pairs_of_small_sources(balanced_join(small, pages.select("dst", "sources"), "dst", "left"))
     if pages.isEmpty():
         return _best(_both_ways(pairs), count)
     best = store(_best(_both_ways(_add_shared(pairs, large, large)), count))
@@ -69,7 +71,7 @@ def _best_by_large_sources(large: DataFrame, pages: DataFrame, best_so_far: Data
     last_listed = best_so_far.where(F.col("place") == count).selectExpr("title AS dst", "shared_sources")
     # A kind with enough pages fills its own lists.
     needed = f"greatest(min(coalesce(shared_sources, {MIN_SHARED})), if(count(*) > {count}, sources, 0)) AS needed"
-    kinds = pages.join(last_listed, "dst", "left").groupBy("kind", "sources")
+    kinds = pages.join(last_listed, "dst", "left").groupBy("kind", "sources", "bits")
     kinds = store(kinds.agg(F.min("dst").alias("dst"), F.expr(needed)))
 
     links = store(balanced_join(large, kinds.drop("kind"), "dst"))
@@ -77,11 +79,13 @@ def _best_by_large_sources(large: DataFrame, pages: DataFrame, best_so_far: Data
     largest = top_per_group(hopeful, ["dst"], [F.desc("degree"), "src"], SOURCES_LOOKED_UP)
     left_out = store(largest.where("place < needed").select("src", "dst"))
     meetings = pairing_join(
-        hopeful.join(left_out, ["src", "dst"], "left_anti").selectExpr("src", "dst AS title", "needed"),
-        links.selectExpr("src", "dst AS related", "sources"),
+        hopeful.join(left_out, ["src", "dst"], "left_anti").selectExpr("src", "dst AS title", "needed", "bits"),
+        links.selectExpr("src", "dst AS related", "bits AS other_bits", "sources - bit_count(bits) AS hidden"),
         "src",
     )
-    met = meetings.where("sources >= needed").groupBy("title", "related").agg(F.count("*").alias("shared_sources"))
+    # Pages share at most as many sources as bits, plus those that hide behind another source's bit.
+    promising = meetings.where("bit_count(bits & other_bits) + hidden >= needed")
+    met = promising.groupBy("title", "related").agg(F.count("*").alias("shared_sources"))
 
     # One more than needed is kept throughout, since a page may find itself among the best.
     firsts = top_per_group(pages, ["kind"], ["dst"], count + 1).groupBy("kind")
