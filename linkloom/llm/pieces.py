@@ -24,9 +24,10 @@ UNKNOWN_PENALTY = 10.0
 LENGTH_BITS = 8
 RANK_BITS = 24
 NEVER = (1 << RANK_BITS) - 1
-# A longer stretch without a safe cut is cut anyway. It still decodes exactly, but its pieces may differ
-# from the library's around the cut.
+# The fold over a lattice is quadratic, so a longer stretch without a safe cut is split into parts of about this size.
 MAX_WORD_BYTES = 256
+# A private-use character that no piece holds. It keeps the space that the library puts first away from a word.
+FENCE = "\U0010fffd"
 PIECE_TABLE = pa.schema(
     {
         "piece": pa.string(),
@@ -85,11 +86,19 @@ class Vocabulary:
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         for long_word in np.flatnonzero(np.diff(cuts) > MAX_WORD_BYTES):
-            for place in range(cuts[long_word] + MAX_WORD_BYTES, cuts[long_word + 1], MAX_WORD_BYTES):
-                is_cut[next(start for start in range(place, 0, -1) if data[start] & 0xC0 != 0x80)] = True
+            start, end = cuts[long_word : long_word + 2]
+            is_cut[start + self._cuts_within(data[start:end])] = True
         cuts = np.flatnonzero(is_cut)
         return binary_array(data, cuts).view(pa.string()), np.searchsorted(cuts, offsets)
 
+    def _cuts_within(self, word: np.ndarray) -> np.ndarray:
+        """Ask the library where an overlong word can be split: between two of its pieces, no id changes."""
+        ids = self._model.encode(FENCE + word.tobytes().decode())
+        borders = len(word) - np.cumsum([len(self.surfaces[number]) for number in reversed(ids)])
+        borders = borders[borders > 0]
+        borders = borders[word[borders] & 0xC0 != 0x80]
+        return borders[np.unique(borders // MAX_WORD_BYTES, return_index=True)[1]]
+
     def _ordinary_pieces(self) -> dict[str, int]:
         model = self._model
         special = model.is_control, model.is_unknown, model.is_unused, model.is_byte

@@ -19,11 +19,13 @@ from linkloom.llm import encoding, queries
 from linkloom.llm.encoding import ID_TYPE, Encoder, tokenizer_path
 from linkloom.llm.lattice import decode_pieces, encode_pieces, segment_words
 from linkloom.llm.packing import pack_documents
-from linkloom.llm.pieces import Vocabulary
+from linkloom.llm.pieces import MAX_WORD_BYTES, Vocabulary
 from linkloom.llm.token_files import read_token_files, write_token_files
 from linkloom.session import session_settings
 from tests.llm.made_up import documents, untidy
 
+OVERLONG_WORDS = " ".join(unit * (700 // len(unit)) for unit in ("=", " ", "the", "ation", "—", "сто", "ä"))
+
 
 def library_ids(texts: dict, name: str = queries.WORD_VOCABULARY, end_id: int = 1) -> dict[int, list[int]]:
     tokenizer = Tokenizer.from_file(tokenizer_path(name))
@@ -128,12 +130,17 @@ def test_the_lattice_gives_the_ids_of_the_library(spark, as_if_huge, texts, voca
     surfaces = [library.id_to_piece(number).replace("▁", " ") for number in range(259, library.get_piece_size())]
     glued = {1000 * number: "".join(rng.choices(surfaces[: 3000 * number], k=1500)) for number in range(1, 12)}
     runs = {100: "".join(f"x{mark * count}y\n{mark * count}" for mark in " =-.*" for count in range(1, 40))}
-    corpus = texts | glued | runs
+    corpus = texts | glued | runs | {101: OVERLONG_WORDS}
     rows = decode_pieces(encode_pieces(untidy(documents(spark, corpus)), vocabulary, "lang"), vocabulary).collect()
     assert sorted((row.doc_id, row.decoded) for row in rows) == [(key, corpus[key] or "") for key in sorted(corpus)]
-    is_one_huge_word = {38}
     for row in rows:
-        assert row.doc_id in is_one_huge_word or row.ids == library.encode(corpus[row.doc_id] or "")
+        assert row.ids == library.encode(corpus[row.doc_id] or "")
+
+
+def test_overlong_words_are_split_into_bounded_parts(vocabulary):
+    parts = vocabulary.words(pa.array([OVERLONG_WORDS]))[0].to_pylist()
+    assert "".join(parts) == f" {OVERLONG_WORDS}"
+    assert max(len(part.encode()) for part in parts) <= MAX_WORD_BYTES + max(map(len, vocabulary.surfaces))
 
 
 def test_viterbi_finds_the_best_scoring_segmentation(frame, library):
