@@ -10,7 +10,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from linkloom.session import shared_folder, work_folder
+from linkloom.session import session_settings, shared_folder, work_folder
 from linkloom.sources.folders import remove_at_exit, remove_scratch
 
 Step = Callable[[DataFrame], DataFrame]
@@ -19,6 +19,8 @@ Step = Callable[[DataFrame], DataFrame]
 STEPS_PER_CUT = 5
 # Plan nodes that shuffle or run Python, and so should not run twice.
 COSTLY_NODE = re.compile(r"(?m)^[ :+-]*(Join|Aggregate|Window|Sort|Repartition|\w*(Python|Pandas|Arrow))")
+# Nothing reads a finished write's shuffles again, but Spark would keep them until its next garbage collection.
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _temporary_paths: ContextVar[list[str]] = ContextVar("temporary_paths")
 
@@ -29,17 +31,20 @@ def cut(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def store(rows: DataFrame) -> DataFrame:
+def store(rows: DataFrame, lasting: bool = False) -> DataFrame:
     """Compute `rows` now into a Parquet table that lasts as long as the application.
 
     Unlike a checkpoint, a table lets later scans skip columns and tells the planner its true size.
     Loops that join a result with itself need the latter, or the size estimate squares at every step.
+    The shuffle files behind the table are freed at once. A `lasting` table outlives `temporary_tables`.
     """
     spark = rows.sparkSession
     path = work_folder(spark, "stage")
-    rows.write.parquet(path)
+    with session_settings(spark, FREE_SHUFFLES):
+        rows.write.parquet(path)
     remove_at_exit(spark, path)
-    _temporary_paths.get([]).append(path)
+    if not lasting:
+        _temporary_paths.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
