@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from linkloom.llm.batches import GOLDEN, lagged, list_array, lower_words, owners, range_sums, scramble, text_blocks
 from linkloom.llm.corpus import texts
 from linkloom.llm.lookups import KeyFilter, add_tail, head_of, share
-from linkloom.plans.lineage import cut, store, temporary_tables
+from linkloom.plans.lineage import store, temporary_tables
 from linkloom.sources.tables import no_rows
 
 START_KEY, END_KEY = scramble(np.array([1, 2], np.uint64))
@@ -73,7 +73,7 @@ def train_kneser_ney(docs: DataFrame, order: int = 3) -> NgramModel:
             parts += [_keyed(smoothed, words[:length], F.col("gain")), _keyed(contexts, context, F.col("backoff"))]
         weights = reduce(DataFrame.union, parts).groupBy("key")
         weights = weights.agg(F.sum("weight").alias("weight"), F.max("count").alias("count"))
-        return NgramModel(order, cut(weights), math.log10(unknown))
+        return NgramModel(order, store(weights, lasting=True), math.log10(unknown))
 
 
 def perplexities(docs: DataFrame, model: NgramModel, *carried: str) -> DataFrame:
