@@ -2,7 +2,8 @@
 
 Perplexity differs more between languages than between good and bad text, so a document is compared
 with the quartiles of its own language. The limit is a fence above the upper quartile and not a fixed
-share, so a corpus without junk loses next to nothing.
+share, so a corpus without junk loses next to nothing. A family of copies counts once in the quartiles,
+and not at all if the model has learned one of them.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.llm.copies import representatives
 from linkloom.llm.kneser_ney import perplexities, train_kneser_ney
 from linkloom.plans.lineage import cut, store, temporary_tables
 from linkloom.plans.skew import balanced_join
@@ -49,18 +51,22 @@ def classify_quality(docs: DataFrame, trusted: DataFrame, settings: PerplexityFi
         chosen = store(chosen)
         model = train_kneser_ney(docs.select("doc_id", "text").join(chosen, "doc_id", "left_semi"), settings.order)
         scored = perplexities(docs, model, "lang").join(chosen.withColumn("in_training", F.lit(True)), "doc_id", "left")
-        return cut(apply_limits(store(scored.fillna(False, "in_training")), settings))
+        originals = store(representatives(docs, chosen)).withColumn("is_copy", F.lit(False))
+        scored = scored.join(originals, "doc_id", "left").fillna({"in_training": False, "is_copy": True})
+        return cut(apply_limits(store(scored), settings))
 
 
 def apply_limits(scored: DataFrame, settings: PerplexityFilter = PerplexityFilter()) -> DataFrame:
     """Add each document's `limit`, `kept`, and `bucket`: head or tail beyond the quartiles, else middle.
 
     The quartiles cover all documents of a language but those `in_training`, which the model knows by
-    heart. A language with no others has no limit. A perplexity equal to the limit is kept.
+    heart, and those with a true `is_copy`, if there is such a column. A language with no others has no
+    limit. A perplexity equal to the limit is kept.
     """
+    is_copy = F.col("is_copy") if "is_copy" in scored.columns else F.lit(False)
     level = F.round(F.log10("perplexity"), HISTOGRAM_DECIMALS)
     scored = scored.withColumns({"language": F.struct("lang"), "level": level})
-    histogram = scored.where(~F.col("in_training")).groupBy("language", "level").count()
+    histogram = scored.where(~F.col("in_training") & ~is_copy).groupBy("language", "level").count()
     quartiles = histogram.groupBy("language").agg(
         F.percentile("level", 0.25, F.col("count")).alias("lower"),
         F.percentile("level", 0.75, F.col("count")).alias("upper"),

@@ -95,6 +95,35 @@ def test_the_filter_keeps_unseen_good_documents_and_drops_most_junk(spark, data_
     assert kept[1] >= 0.98 and kept[0] <= 0.35
 
 
+def test_junk_is_rejected_when_a_third_of_a_language_are_copies(frame):
+    # The texts, their copies and the junk are made up for the test. Each language has one kind of family.
+    rng = random.Random(3)
+
+    def good() -> str:
+        return prose(rng, 120, longest_word=2)
+
+    def junk() -> str:
+        return " ".join(f"{rng.getrandbits(32):x}" for _ in range(120))
+
+    def edited(text: str) -> str:
+        found = text.split()
+        for at in rng.sample(range(len(found)), 3):
+            found[at] = f"{rng.getrandbits(32):x}"
+        return " ".join(found)
+
+    original, spam = good(), junk()
+    cases = [("exact", text, "trusted") for text in [original, *(good() for _ in range(30))]]
+    for lang, text, copy in (("exact", original, str), ("near", original, edited), ("spam", spam, edited)):
+        cases += [(lang, copy(text), "junk" if text == spam else "good") for _ in range(30)]
+        cases += [(lang, good(), "good") for _ in range(55)] + [(lang, junk(), "junk") for _ in range(5)]
+    rows = [(-number, *case) for number, case in enumerate(cases)]
+    docs = frame(rows, "doc_id bigint, lang string, text string, kind string")
+    judged = classify_quality(docs, docs.where("kind = 'trusted'")).collect()
+    rejected = Counter((row.lang, cases[-row.doc_id][2]) for row in judged if not row.kept)
+    assert len(judged) == len(cases)
+    assert rejected == {("exact", "junk"): 5, ("near", "junk"): 5, ("spam", "junk"): 35}
+
+
 def test_without_trusted_text_all_documents_are_kept(odd_docs, no_docs, texts):
     judged = classify_quality(odd_docs, no_docs).collect()
     assert sorted((row.doc_id, row.perplexity, row.kept) for row in judged) == [(key, 1, True) for key in sorted(texts)]
