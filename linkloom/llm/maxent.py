@@ -1,15 +1,14 @@
 """A hashed maximum-entropy language model with a class-factored softmax (Mikolov et al., 2011).
 
-    P(word | history) = P(class | history) * P(slot | class, history) * P(word | slot)
-
-The most frequent words have a slot each, and all others share slots by their last two bytes. The
-first two factors are softmaxes over weights that n-gram and skip features of the history pick from one
-hash table. The third is the word's add-one count within its slot, where a shared slot also keeps one
-count for words that were never seen.
+Every training word has a slot of its own, a leaf in a tree of small softmaxes, and its probability is
+the product of the choices on the way there. The most frequent words are reached in two choices. For
+all others these two lead to a group of word endings, which branches as deep as its words need and keeps
+one slot for those never seen. Each softmax adds to the add-one counts' shares the weights that n-gram
+and skip features of the history pick from one hash table.
 
 Training is one pass over all text, in steps of parameter mixing (McDonald et al., 2010): tasks run
 gradient descent from the same weights, and Spark averages their updates. The table has a fixed size.
-Word counts grow with the corpus and stay in a DataFrame.
+The tree grows with the vocabulary, and every task holds it.
 """
 
 from __future__ import annotations
@@ -25,9 +24,9 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.llm.batches import GOLDEN, bounds_of, lagged, list_array, lower_words, range_sums, scramble, text_blocks
+from linkloom.llm.batches import GOLDEN, bounds_of, lagged, lower_words, range_sums, scramble, text_blocks
 from linkloom.llm.corpus import texts
-from linkloom.llm.lookups import KeyTable, add_tail, head_of, share
+from linkloom.llm.lookups import KeyTable, share
 from linkloom.plans.lineage import store
 
 END_KEY = np.uint64(0)
@@ -43,11 +42,16 @@ UPDATES = "shard bigint, team bigint, tokens bigint, update binary"
 
 @dataclass(frozen=True)
 class MaxentSettings:
-    """There are `width` classes of `width` slots. A feature lists how far back its words lie."""
+    """There are `width` classes of `width` slots: `own_slots` for frequent words, the rest for groups of endings.
+
+    A feature lists how far back its words lie. `ending_features` see only their last two bytes, which
+    still say something after a word that is too rare to have been learned.
+    """
 
     width: int = 32
     own_slots: int = 640
     features: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,), (3,))
+    ending_features: tuple[tuple[int, ...], ...] = ((1,), (2,))
     table_bits: int = 17
     steps: int = 3
     tokens_per_worker: int = 4_000_000
@@ -55,6 +59,8 @@ class MaxentSettings:
     learning_rate: float = 0.25
 
     def __post_init__(self) -> None:
+        if self.width < 2:
+            raise ValueError(f"width must be at least 2, not {self.width}")
         if not 0 <= self.own_slots < self.width**2:
             raise ValueError("own_slots must leave at least one slot to be shared")
 
@@ -70,29 +76,34 @@ class Tokens:
 
 @dataclass(frozen=True)
 class Network:
-    """The fixed-size part of a model. Node 0 chooses a class, and node `1 + c` a slot within class `c`."""
+    """Node 0 chooses a class, and node `1 + n` among slots `n * width` onwards. Classes are the slots below 0.
+
+    `parents` has the slot that leads to each node, and `priors` the log share of each of a node's choices.
+    `slot_counts` has the add-one count of every slot that ends a path, and 0 for the others.
+    """
 
     settings: MaxentSettings
-    own_words: KeyTable
-    slot_of_ending: np.ndarray
+    words: KeyTable
+    unseen_slot_of_ending: np.ndarray
     slot_counts: np.ndarray
+    parents: np.ndarray
+    priors: np.ndarray
     weights: np.ndarray
 
     def slots(self, tokens: Tokens) -> np.ndarray:
-        places = self.own_words.find(tokens.keys)
-        return np.where(places < 0, self.slot_of_ending[tokens.endings], self.own_words.values("slot", places))
+        places = self.words.find(tokens.keys)
+        return np.where(places < 0, self.unseen_slot_of_ending[tokens.endings], self.words.values("slot", places))
 
-    def log10_slot_probabilities(self, slots: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        parts = []
-        for _, odds, totals, chosen in self._softmaxes(slots, bounds):
-            logs = np.log10(odds.ravel()[chosen] / totals.astype(np.float64))
-            parts.append(logs[::2] + logs[1::2])
-        return np.concatenate(parts)
+    def log10_slot_probabilities(self, slots: np.ndarray, tokens: Tokens) -> np.ndarray:
+        paths, bounds = self._paths(slots)
+        softmaxes = self._softmaxes(paths, bounds, tokens)
+        shares = [odds.ravel()[chosen] / totals.astype(np.float64) for _, odds, totals, chosen in softmaxes]
+        return range_sums(np.log10(np.concatenate(shares)), bounds)
 
-    def learn(self, slots: np.ndarray, bounds: np.ndarray, uses: np.ndarray) -> None:
+    def learn(self, tokens: Tokens, uses: np.ndarray) -> None:
         """Follow the gradient of the log-likelihood, with steps that shrink as a row's `uses` grow."""
         columns = np.arange(self.settings.width)
-        for rows, odds, totals, chosen in self._softmaxes(slots, bounds):
+        for rows, odds, totals, chosen in self._softmaxes(*self._paths(self.slots(tokens)), tokens):
             gradient = odds * (-1 / totals)[:, None]
             gradient.ravel()[chosen] += 1
             before = uses[rows]
@@ -104,30 +115,37 @@ class Network:
                 cells = (feature_rows * len(columns))[:, None] + columns
                 np.add.at(self.weights.ravel(), cells.ravel(), (gradient * feature_rates[:, None]).ravel())
 
-    def _softmaxes(self, slots: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """Per batch of decisions, two for each token: weight rows, odds, their totals and the true cells."""
+    def _paths(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Return the slots from each given one up to its class, one path after another, and the paths' bounds."""
+        levels = [slots]
+        while levels[-1].max() >= 0:
+            levels.append(self.parents.take(1 + levels[-1] // self.settings.width, mode="clip"))
+        paths = np.column_stack(levels)
+        on_path = paths != self.parents[0]
+        return paths[on_path], bounds_of(on_path.sum(axis=1))
+
+    def _softmaxes(self, paths: np.ndarray, bounds: np.ndarray, tokens: Tokens) -> Iterator[tuple[np.ndarray, ...]]:
+        """Per batch of decisions, two or more for each token: weight rows, odds, their totals and the true cells."""
         width, bits = self.settings.width, self.settings.table_bits
-        by_class = self.slot_counts.reshape(width, width)
-        priors = np.vstack([by_class.sum(axis=1), by_class])
-        priors = np.log(priors / priors.sum(axis=1, keepdims=True)).astype(np.float32)
-        nodes = np.column_stack([np.zeros_like(slots), 1 + slots // width]).ravel()
-        choices = np.column_stack(np.divmod(slots, width)).ravel()
-        first_rows = (self._feature_hashes(slots, bounds) >> np.uint64(64 - bits)).view(np.int64)
-        all_rows = (first_rows.repeat(2, axis=1) + nodes) & ((1 << bits) - 1)
+        nodes, choices = np.divmod(paths + width, width)
+        first_rows = (self._feature_hashes(tokens) >> np.uint64(64 - bits)).view(np.int64)
+        all_rows = (first_rows.repeat(np.diff(bounds), axis=1) + nodes) & ((1 << bits) - 1)
         for first in range(0, len(nodes), 2 * self.settings.batch_tokens):
             batch = slice(first, first + 2 * self.settings.batch_tokens)
-            logits = priors.take(nodes[batch], axis=0)
+            logits = self.priors.take(nodes[batch], axis=0).view(np.float32)
             for rows in all_rows[:, batch]:
                 logits += self.weights.take(rows, axis=0)
             odds = np.exp(logits.clip(-LARGEST_LOGIT, LARGEST_LOGIT, out=logits), out=logits)
             yield all_rows[:, batch], odds, np.einsum("ij->i", odds), np.arange(0, odds.size, width) + choices[batch]
 
-    def _feature_hashes(self, slots: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        history = [slots.astype(np.uint64)]
-        for _ in range(max(map(max, self.settings.features))):
-            history.append(lagged(history[-1], bounds, self.settings.width**2))
-        hashes = np.empty((len(self.settings.features), len(slots)), np.uint64)
-        for number, distances in enumerate(self.settings.features):
+    def _feature_hashes(self, tokens: Tokens) -> np.ndarray:
+        words, endings = [tokens.keys], [tokens.endings.astype(np.uint64)]
+        features = [(words, distances) for distances in self.settings.features]
+        features += [(endings, distances) for distances in self.settings.ending_features]
+        hashes = np.empty((len(features), len(tokens.keys)), np.uint64)
+        for number, (history, distances) in enumerate(features):
+            while len(history) <= max(distances):
+                history.append(lagged(history[-1], tokens.bounds, END_KEY))
             hashes[number] = number + 1
             for distance in distances:
                 hashes[number] = hashes[number] * GOLDEN + history[distance]
@@ -170,19 +188,16 @@ def score_maxent(docs: DataFrame, model: MaxentModel) -> DataFrame:
     the same counts. `n_known` counts the tokens seen in training. A null or empty text is its end token
     alone. Rows without an id are left out, rows that share one count once, and an empty table gives no rows.
     """
-    spark = docs.sparkSession
-    partial_sums = texts(docs).mapInArrow(
-        partial(_score_rows, share(spark, model.network), share(spark, head_of(model.counts))),
-        "doc_id bigint, n_tokens bigint, n_known bigint, log_counts double, log_slots double, tail array<bigint>",
+    sums = texts(docs).mapInArrow(
+        partial(_score_rows, share(docs.sparkSession, model.network)),
+        "doc_id bigint, n_tokens bigint, n_known bigint, log_counts double, score double",
     )
-    sums = add_tail(partial_sums, model.counts, n_known=F.lit(1), log_counts=F.log10(F.col("count") + 1))
     base_score = F.col("log_counts") - F.col("n_tokens") * math.log10(model.train_tokens + model.vocabulary_size + 1)
-    score = F.col("log_counts") + F.col("log_slots")
     return sums.select(
         *("doc_id", "n_tokens", "n_known"),
         base_score.alias("base_score"),
-        score.alias("score"),
-        F.pow(10, -score / F.col("n_tokens")).alias("perplexity"),
+        "score",
+        F.pow(10, -F.col("score") / F.col("n_tokens")).alias("perplexity"),
     )
 
 
@@ -196,25 +211,46 @@ def tokens_of(block: pa.RecordBatch) -> Tokens:
 
 def _untrained_network(counts: DataFrame, settings: MaxentSettings) -> Network:
     """With no weights yet, the network predicts each slot by its add-one count."""
-    own = counts.orderBy(F.desc("count"), "key").limit(settings.own_slots).toArrow()
-    by_ending = counts.groupBy("ending").agg(F.sum(F.col("count") + 1).alias("count")).toArrow()
-    own_counts = own["count"].to_numpy() + 1
-    ending_counts = np.zeros(1 << 16, np.int64)
-    ending_counts[by_ending["ending"].to_numpy()] = by_ending["count"].to_numpy()
-    np.subtract.at(ending_counts, own["ending"].to_numpy(), own_counts)
-
-    # Endings are dealt to the shared slots in order of frequency, so the frequent ones stay apart.
-    shared_slots = settings.width**2 - own.num_rows
-    dealt = np.argsort(np.argsort(-ending_counts, kind="stable")) % shared_slots
+    width, words = settings.width, counts.toArrow().sort_by([("count", "descending"), ("key", "ascending")])
+    own = min(settings.own_slots, words.num_rows)
+    word_counts, endings = words["count"].to_numpy() + 1, words["ending"].to_numpy()[own:]
+
+    # Endings are dealt to the groups in order of frequency, so the frequent ones stay apart.
+    groups = width**2 - own
+    dealt = np.argsort(np.argsort(-np.bincount(endings, word_counts[own:], 1 << 16), kind="stable")) % groups
+    by_group = own + np.argsort(dealt[endings], kind="stable")
+    members = np.split(by_group, np.bincount(dealt[endings], minlength=groups).cumsum()[:-1])
+
+    # A group's slots form a heap: the first lead to new nodes, and the frequent words get the shortest paths.
+    parents = list(range(-width - 1, 0))
+    slots, unseen_slots = np.arange(words.num_rows), np.empty(groups, np.int64)
+    for group, ranks in enumerate(members):
+        nodes = math.ceil(len(ranks) / (width - 1))
+        heap = np.append(own + group, (len(parents) - 1) * width + np.arange(nodes + len(ranks)))
+        parents += heap[:nodes].tolist()
+        slots[ranks], unseen_slots[group] = heap[nodes:-1], heap[-1]
+    slot_counts = np.zeros((len(parents) - 1) * width, np.int64)
+    slot_counts[slots], slot_counts[unseen_slots] = word_counts, 1
     return Network(
         settings,
-        KeyTable(pa.table({"key": own["key"], "slot": np.arange(own.num_rows)})),
-        own.num_rows + dealt,
-        np.concatenate([own_counts, np.bincount(dealt, ending_counts, shared_slots) + 1]),
-        np.zeros((1 << settings.table_bits, settings.width), np.float32),
+        KeyTable(pa.table({"key": words["key"], "slot": slots})),
+        unseen_slots[dealt],
+        slot_counts,
+        np.array(parents),
+        _log_shares(slot_counts, parents, width),
+        np.zeros((1 << settings.table_bits, width), np.float32),
     )
 
 
+def _log_shares(slot_counts: np.ndarray, parents: list[int], width: int) -> np.ndarray:
+    """Per node, the logarithm of each choice's share of the counts below it. A node comes after its parent."""
+    totals = np.append(np.zeros(width), slot_counts).reshape(-1, width)
+    for node in range(len(parents) - 1, 0, -1):
+        totals.flat[parents[node] + width] = totals[node].sum()
+    with np.errstate(divide="ignore"):
+        return np.log(totals / totals.sum(axis=1, keepdims=True)).astype(np.float32)
+
+
 def _mean_update(docs: DataFrame, network: Network) -> np.ndarray:
     start = share(docs.sparkSession, network)
     updates = docs.mapInArrow(partial(_update_rows, start), UPDATES)
@@ -247,7 +283,7 @@ def _update_rows(start: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterato
     uses = np.zeros(len(network.weights), np.int64)
     seen = 0
     for tokens in map(tokens_of, text_blocks(batches)):
-        network.learn(network.slots(tokens), tokens.bounds, uses)
+        network.learn(tokens, uses)
         seen += len(tokens.keys)
     if seen:
         team = TaskContext.get().partitionId() // WORKERS_PER_SUM
@@ -266,20 +302,17 @@ def _average(updates: pa.Table) -> pa.Table:
     return pa.table(keys | {"tokens": [tokens.sum()], "update": [mean.astype(np.float16).tobytes()]})
 
 
-def _score_rows(network: Broadcast, head: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    log_slot_counts = np.log10(network.value.slot_counts)
+def _score_rows(network: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches):
         tokens = tokens_of(block)
-        slots, places = network.value.slots(tokens), head.value.find(tokens.keys)
-        log_slots = network.value.log10_slot_probabilities(slots, tokens.bounds) - log_slot_counts[slots]
-        in_tail = range_sums((places < 0).astype(np.int64), tokens.bounds)
+        slots = network.value.slots(tokens)
+        counts = network.value.slot_counts[slots]
         yield pa.record_batch(
             {
                 "doc_id": block["doc_id"],
                 "n_tokens": np.diff(tokens.bounds),
-                "n_known": np.diff(tokens.bounds) - in_tail,
-                "log_counts": range_sums(np.log10(head.value.values("count", places) + 1), tokens.bounds),
-                "log_slots": range_sums(log_slots, tokens.bounds),
-                "tail": list_array(tokens.keys[places < 0].view(np.int64), bounds_of(in_tail)),
+                "n_known": range_sums((counts > 1).astype(np.int64), tokens.bounds),
+                "log_counts": range_sums(np.log10(counts), tokens.bounds),
+                "score": range_sums(network.value.log10_slot_probabilities(slots, tokens), tokens.bounds),
             }
         )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from linkloom.llm import kneser_ney, queries
 from linkloom.llm.corpus import read_corpus_table
-from linkloom.llm.maxent import MaxentSettings, score_maxent, train_maxent
+from linkloom.llm.maxent import MaxentSettings, Tokens, score_maxent, train_maxent
 from linkloom.llm.quality_classifier import apply_limits, classify_quality
 from tests.compare import assert_same_rows
 from tests.llm.made_up import documents, lower_words, prose
@@ -159,10 +159,25 @@ def test_maxent_learns_from_skipped_words_and_stays_a_distribution(spark):
     network, slot_count = model.network, SMALL_NETWORK.width**2
     assert network.slot_counts.sum() == model.train_tokens + slot_count
     continued = np.array([[3, 1, 4, slot] for slot in range(slot_count)]).ravel()
-    logs = network.log10_slot_probabilities(continued, np.arange(0, len(continued) + 1, 4))
+    tokens = Tokens(continued.astype(np.uint64), continued, np.arange(0, len(continued) + 1, 4))
+    logs = network.log10_slot_probabilities(continued, tokens)
     assert (10 ** logs[3::4]).sum() == pytest.approx(1, abs=1e-5)
 
 
+def test_maxent_tells_rare_words_with_one_ending_apart(spark):
+    # Each first word fixes the second. By endings alone, both are one of 20.
+    rng = random.Random(4)
+    pairs = [f"{number}-ab {number}-cd" for number in range(20)]
+    docs = documents(spark, {number: " ".join(rng.choices(pairs, k=50)) for number in range(220)})
+    model = train_maxent(docs.where("doc_id >= 20"), replace(SMALL_NETWORK, own_slots=0))
+    assert all(20**0.5 < row.perplexity < 8 for row in score_maxent(docs.where("doc_id < 20"), model).collect())
+
+    slots = np.flatnonzero(model.network.slot_counts)
+    assert len(slots) == model.vocabulary_size + SMALL_NETWORK.width**2
+    first_words = Tokens(slots.astype(np.uint64), slots, np.arange(len(slots) + 1))
+    assert (10 ** model.network.log10_slot_probabilities(slots, first_words)).sum() == pytest.approx(1, abs=1e-5)
+
+
 def test_an_untrained_maxent_model_finds_all_slots_equally_likely(spark, no_docs):
     model = train_maxent(no_docs, replace(SMALL_NETWORK, steps=1))
     assert score_maxent(no_docs, model).isEmpty()
