@@ -19,6 +19,7 @@ from linkloom.plans.skew import balanced_join, first_per_group
 # Parts of the words that make a line worth comparing.
 CUE = r"(?i)licen[cs]|copyright|rights reserved|permission|redistribut|warrant|creative commons"
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying)([-_][^/]*|\.(txt|md|rst|lesser))?$"
+SENTENCE_BREAK = r"(?<=[.!?;])\s+"
 # A header goes on as long as a line with a cue follows within this many lines.
 HEADER_GAP_LINES = 4
 # Names a licence file that matches no template. It still hides the licences further up.
@@ -40,6 +41,9 @@ def standard_templates(spark: SparkSession) -> DataFrame:
 def scan_licences(files: DataFrame, templates: DataFrame | None = None, min_similarity: float = 0.7) -> DataFrame:
     """Return (doc_id, path, licence, similarity, source_id) for files of (doc_id, path, text).
 
+    A notice matches from `min_similarity` on. Below that, a line still does if it has all words and word
+    pairs of a template, whatever else it says.
+
     `source_id` is the file that states the licence; all three are null where none applies. Of several
     licence files in a folder the best match counts, then the smallest id. A null text is empty, and a
     file without a path neither inherits nor passes on. Rows without an id are left out, rows that share
@@ -49,11 +53,14 @@ def scan_licences(files: DataFrame, templates: DataFrame | None = None, min_simi
     files = texts(files, "path").withColumns({"folder": _folder(F.col("path")), "is_licence_file": is_licence_file})
     templates = standard_templates(files.sparkSession) if templates is None else templates
     notice = F.posexplode(_notices(F.col("text"), F.col("is_licence_file"))).alias("notice", "text")
-    notices = files.select("doc_id", notice).withColumn("chars", F.length("text"))
-    matches = template_similarities(notices, templates, "doc_id", "notice", "chars")
+    shape = {"chars": F.length("text"), "is_line": ~F.col("text").contains("\n")}
+    notices = files.select("doc_id", notice).withColumns(shape)
+    matches = template_similarities(notices, templates, "doc_id", "notice", *shape)
+    is_similar = F.col("similarity") >= min_similarity
     # A whole header says more than one of its lines, which may be the start of several licences.
-    preference = [F.col("licence") == LAST_RESORT, F.desc("chars"), F.desc("similarity"), "licence"]
-    best = first_per_group(matches.where(F.col("similarity") >= min_similarity), ["doc_id"], preference)
+    extent = F.when(is_similar, F.col("chars")).desc_nulls_last()
+    preference = [F.col("licence") == LAST_RESORT, extent, F.desc("similarity"), "licence"]
+    best = first_per_group(matches.where(is_similar | F.expr("is_line AND coverage = 1")), ["doc_id"], preference)
 
     licence = F.coalesce("licence", F.when(F.col("is_licence_file"), UNKNOWN))
     statement = F.struct(licence.alias("licence"), "similarity", F.col("doc_id").alias("source_id"))
@@ -64,7 +71,10 @@ def scan_licences(files: DataFrame, templates: DataFrame | None = None, min_simi
 
 
 def template_similarities(notices: DataFrame, templates: DataFrame, *keys: str) -> DataFrame:
-    """Return (*keys, licence, similarity) for every `text` and template that share a term."""
+    """Return (*keys, licence, similarity, coverage) for every `text` and template that share a term.
+
+    `coverage` is the weighted share of the template's terms that the text has.
+    """
     templates = templates.select("licence", "text").dropna().distinct().withColumn("template", F.xxhash64("text"))
     template_count = templates.count()
     template_terms = _term_counts(templates, "licence", "template")
@@ -81,7 +91,8 @@ def template_similarities(notices: DataFrame, templates: DataFrame, *keys: str)
     products = balanced_join(unit_vectors(_term_counts(notices, *keys), *keys), postings, "term")
     # Rounding keeps the order in which Spark adds the products from deciding ties.
     cosine = F.round(F.sum(F.col("weight") * F.col("template_weight")), 9).alias("similarity")
-    return products.groupBy(*keys, "licence", "template").agg(cosine).drop("template")
+    coverage = F.round(F.sum(F.col("template_weight") ** 2), 9).alias("coverage")
+    return products.groupBy(*keys, "licence", "template").agg(cosine, coverage).drop("template")
 
 
 def _folder(path: Column) -> Column:
@@ -91,7 +102,7 @@ def _folder(path: Column) -> Column:
 
 
 def _notices(text: Column, is_licence_file: Column) -> Column:
-    """Each line with a cue, each run of such lines with what lies between them, and a licence file as a whole."""
+    """Each line and sentence with a cue, each run of such lines with what lies between, and a whole licence file."""
 
     def passages(lines: Column, cued: Column) -> Column:
         def is_far(line: Column, other: Column) -> Column:
@@ -101,7 +112,9 @@ def _notices(text: Column, is_licence_file: Column) -> Column:
         lasts = F.filter(cued, lambda line, at: is_far(line, F.get(cued, at + 1)))
         runs = F.zip_with(firsts, lasts, lambda first, last: F.slice(lines, first + 1, last - first + 1))
         headers = F.transform(runs, lambda run: F.array_join(run, "\n"))
-        return F.concat(F.transform(cued, lambda line: F.get(lines, line)), headers)
+        sentences = F.flatten(F.transform(cued, lambda line: F.split(F.get(lines, line), SENTENCE_BREAK)))
+        cued_sentences = F.filter(sentences, lambda sentence: sentence.rlike(CUE))
+        return F.concat(F.transform(cued, lambda line: F.get(lines, line)), headers, cued_sentences)
 
     def from_lines(lines: Column) -> Column:
         cued = F.array_compact(F.transform(lines, lambda line, at: F.when(line.rlike(CUE), at)))

@@ -118,6 +118,21 @@ def test_files_take_their_own_licence_or_that_of_the_nearest_folder(frame, as_if
     assert [(row.path, row.licence, row.source_id) for row in found] == [(case[0], *case[2:]) for case in cases]
 
 
+def test_a_notice_counts_beside_a_holder_and_a_year(frame):
+    cases = [
+        ("Copyright 2020 Acme Inc. All rights reserved.", "Proprietary"),
+        ("/* (c) 1999-2020 Acme Rocket Works and Jo Doe, all rights reserved */", "Proprietary"),
+        ("Copyright 2020 Acme Rocket Works - Released under the MIT License - All Rights Reserved", "MIT"),
+        ("Copyright 2020 Jo Doe, Acme Rocket Works. Under the GNU General Public License, version 3.", "GPL-3.0"),
+        ("Copyright 2020 Acme Inc.", None),
+        ("All seats are reserved for those with rights or a permission.", None),
+    ]
+    files = [(number, f"a/{number}.c", text) for number, (text, _) in enumerate(cases)]
+    found = sorted(scan_licences(frame([*files, (99, "a/LICENSE", TEMPLATES["MPL-2.0"][-1])], FILES)).collect())
+    expected = [(licence, number) if licence else ("MPL-2.0", 99) for number, (_, licence) in enumerate(cases)]
+    assert [(row.licence, row.source_id) for row in found[:-1]] == expected
+
+
 def test_a_licence_at_the_top_covers_everything(frame):
     files = [(1, "LICENCE.md", TEMPLATES["Apache-2.0"][-1]), (2, "x", ""), (3, "a/b/c", ""), (4, None, "")]
     assert [row.source_id for row in sorted(scan_licences(frame(files, FILES)).collect())] == [1, 1, 1, None]
