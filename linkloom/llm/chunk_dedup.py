@@ -5,6 +5,9 @@ ends a chunk. Cuts thus depend on nearby bytes alone: an insertion moves only th
 copies of a passage are cut alike except within `2 * max_chunk + GEAR_BYTES` bytes at its two ends
 together. A chunk whose digest occurred earlier in the corpus is a repeat, and long runs of repeats are
 removed.
+
+Very short words can make up a long passage in too few bytes for that. Wherever they do, every window of
+`min_words` words gets a digest too, and is treated like a chunk.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.llm.batches import GOLDEN, bounds_of, owners, raw_bytes, scramble, span_hashes, text_blocks
+from linkloom.llm.batches import GOLDEN, bounds_of, lower_words, owners, raw_bytes, scramble, span_hashes, text_blocks
 from linkloom.llm.corpus import texts
 from linkloom.llm.lookups import KeyFilter, share
 from linkloom.plans.lineage import store
@@ -39,13 +42,18 @@ EDITED_ARROW = pa.struct(
 
 @dataclass(frozen=True)
 class Chunking:
-    """Chunks average half of `max_chunk` bytes. Runs of repeats under `min_run` bytes stay, as stock phrases do.
+    """Chunks average half of `max_chunk` bytes. Repeats under both `min_run` bytes and `min_words` words stay.
 
-    A repeated passage of `min_run + 2 * max_chunk + GEAR_BYTES` bytes is sure to be found.
+    A repeated passage of `min_words` words, or of `sure_bytes` bytes, is sure to be found.
     """
 
     max_chunk: int = 48
     min_run: int = 128
+    min_words: int = 51
+
+    @property
+    def sure_bytes(self) -> int:
+        return self.min_run + 2 * self.max_chunk + GEAR_BYTES
 
 
 def remove_repeats(docs: DataFrame, *carried: str, chunking: Chunking = Chunking()) -> DataFrame:
@@ -71,7 +79,7 @@ def remove_repeats(docs: DataFrame, *carried: str, chunking: Chunking = Chunking
     @F.arrow_udf(EDITED)
     def edit(text: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
         rows = zip(text.to_pylist(), starts, ends)
-        return pa.array([None if row[0] is None else _cut_out(*row, chunking.min_run) for row in rows], EDITED_ARROW)
+        return pa.array([None if row[0] is None else _cut_out(*row, chunking) for row in rows], EDITED_ARROW)
 
     edited = edit(F.when(F.col("starts").isNotNull(), F.col("text")), "starts", "ends")
     text = F.coalesce("edited.text", "text")
@@ -119,7 +127,10 @@ def _chunk_rows(
         ends = np.concatenate(per_text)
         starts = np.append(0, ends)[:-1]
         # A short chunk would recur by chance, so its digest takes in the following bytes up to the full length.
-        keys = span_hashes(data, starts, np.clip(starts + chunking.max_chunk, ends, offsets[doc + 1]))
+        chunks = doc, starts, ends, np.clip(starts + chunking.max_chunk, ends, offsets[doc + 1])
+        windows = _short_windows(block["text"], offsets, chunking)
+        doc, starts, ends, digest_ends = map(np.concatenate, zip(chunks, windows))
+        keys = span_hashes(data, starts, digest_ends)
         columns = {
             "key": keys.view(np.int64),
             "doc_id": block["doc_id"].to_numpy()[doc],
@@ -134,16 +145,30 @@ def _chunk_rows(
         yield pa.record_batch(columns)
 
 
-def _cut_out(text: str, chunk_starts: pa.ListScalar, chunk_stops: pa.ListScalar, min_run: int) -> dict:
+def _short_windows(text: pa.Array, offsets: np.ndarray, chunking: Chunking) -> tuple[np.ndarray, ...]:
+    """Return text number, start, end and end of the digest for all `min_words` words in a row under `sure_bytes`."""
+    words = lower_words(text)
+    doc, reach = owners(words.bounds), chunking.min_words - 1
+    last_ends = words.ends[reach:]
+    firsts = np.flatnonzero(last_ends - words.starts[: len(last_ends)] < chunking.sure_bytes)
+    firsts = firsts[doc[firsts] == doc[firsts + reach]]
+    doc = doc[firsts]
+    # The words' places count one added blank after each text.
+    starts, ends = words.starts[firsts] - doc, last_ends[firsts] - doc
+    return doc, starts, np.minimum(ends + 1, offsets[doc + 1]), ends
+
+
+def _cut_out(text: str, chunk_starts: pa.ListScalar, chunk_stops: pa.ListScalar, chunking: Chunking) -> dict:
     data = text.encode()
     starts, ends = np.sort(chunk_starts.values), np.sort(chunk_stops.values)
-    is_gap = starts[1:] != ends[:-1]
+    is_gap = starts[1:] > ends[:-1]
     kept, spans, done, chars = [], [], 0, 0
     for start, end in zip(starts[np.append(True, is_gap)].tolist(), ends[np.append(is_gap, True)].tolist()):
-        if end - start < min_run:
+        is_long = end - start >= chunking.min_run
+        if not is_long and end - start < 2 * chunking.min_words - 1:
             continue
         start, end = _clean_border(data, range(start, end)), _clean_border(data, range(end, start, -1))
-        if start < end:
+        if start < end and (is_long or len(data[start:end].split()) >= chunking.min_words):
             kept.append(data[done:start].decode())
             chars += len(kept[-1])
             spans.append({"start": chars, "end": chars + len(data[start:end].decode())})

@@ -111,3 +111,15 @@ def test_later_copies_of_passages_go_and_everything_else_stays(spark, as_if_huge
             start = original.index(passage)
             assert start - 8 <= min(gone) and max(gone) <= start + len(passage) + 8 and 2 * len(gone) > len(passage)
             assert " " not in passage or set(words(row.text)) <= set(words(original))
+
+
+def test_a_passage_of_over_fifty_words_goes_however_short_they_are(spark):
+    rng = random.Random(12)
+    corpus, expected = {}, {}
+    for number, (length, bound) in enumerate([(50, 10), (51, 10), (51, 100), (51, 1000), (70, 10)] * 4):
+        passage = " ".join(str(rng.randrange(bound)) for _ in range(length))
+        for copy, layout in enumerate(["Ä{0}a {1} a{0}", "Ö{0}b {1} b{0}", "{1}\nc{0}", "{0}d\t{1}", "{1}"]):
+            key = 100 * copy + number
+            corpus[key] = layout.format(number, passage)
+            expected[key] = words(layout.format(number, "" if copy and length > 50 else passage))
+    assert {row.doc_id: words(row.text) for row in remove_repeats(documents(spark, corpus)).collect()} == expected
