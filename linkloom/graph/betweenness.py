@@ -3,25 +3,37 @@
 Paths are counted exactly from a uniform sample of origins, over the whole graph, and scaled up (Brandes
 and Pich, "Centrality Estimation in Large Networks", 2007). All origins share one pass over the edges per
 click of distance, outwards and then back.
+
+There is a count for every page and origin, so the pages are dealt into blocks, which exchange their
+counts as parcels. A count's cell is its page's place in the block times the origins, plus its origin.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from functools import reduce
-
-from pyspark.sql import DataFrame, Window
+import sys
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators.edges import simple_graph, vertices
-from linkloom.plans.lineage import cut, cut_and_measure
-from linkloom.plans.routing import RoutedEdges, routed
+from linkloom.plans.lineage import STEPS_PER_CUT, store, store_and_measure, temporary_tables
+from linkloom.plans.numbering import PLACE_BITS, number_pages
+from linkloom.plans.parcels import Held, opened, parcel, per_block, to_parcels
+from linkloom.plans.skew import partitions_for
 
-# Within a batch an origin is one bit of a bigint, so a single number tells which have reached a page.
+# Task code travels with its job, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# A page's cells are padded to batches of this many origins, so its marks in a bitmap are whole words.
 BATCH_ORIGINS = 64
-# About this many distances hold most pages, so a step moves that fraction of all origins along an edge.
-BUSY_DISTANCES = 4
+# A block's pages and links, times the origins, come to about this many at most, which bounds a task's arrays.
+BLOCK_LOAD = 1 << 26
 
 
 def origins_for(page_count: int, error: float, risk: float) -> int:
@@ -40,50 +52,131 @@ def betweenness(
     estimate is off by more than `error` times the number of ordered pairs of pages. Typical errors
     are far smaller.
     """
-    edges = cut(simple_graph(edges))
-    origins = origins or origins_for(vertices(edges).count(), error, risk)
-    load = math.ceil(origins / BUSY_DISTANCES)
-    with routed(edges, load=load) as graph:
-        sample = graph.sources().orderBy(F.xxhash64(F.lit(seed), "title"), "title").limit(origins)
-        drawn = sample.selectExpr("collect_list(title) AS titles").selectExpr("posexplode(titles) AS (draw, title)")
-        batch, origin = f"draw DIV {BATCH_ORIGINS} AS batch", f"shiftleft(1L, draw % {BATCH_ORIGINS}) AS origin"
-        levels = _path_counts(graph, cut(drawn.selectExpr("title", batch, origin, "1D AS paths")))
-        scale = max(1.0, graph.sources().count() / origins)
-    with routed(edges.selectExpr("dst AS src", "src AS dst"), load=load) as backlinks:
-        shares = _path_shares(backlinks, levels)
-    everyone = vertices(edges).withColumn("through", F.lit(0.0))
-    total = (scale * F.sum("through")).alias("betweenness")
-    return reduce(DataFrame.union, shares, everyone).groupBy("title").agg(total)
-
-
-def _path_counts(graph: RoutedEdges, start: DataFrame) -> list[DataFrame]:
-    """Return, per distance, the pages first reached from each origin and their numbers of shortest `paths`.
-
-    Each visited page also has one row per batch without an origin, whose `seen` holds those that came earlier.
-    """
-    totals = [F.sum("paths").alias("paths"), F.bit_or("seen").alias("seen")]
-    seen = F.bit_or("seen").over(Window.partitionBy("title", "batch"))
-    levels, state = [start], start.selectExpr("*", "0L AS seen")
+    spark = edges.sparkSession
+    with temporary_tables(spark):
+        edges = store(simple_graph(edges))
+        titles, sources = store(vertices(edges)), edges.selectExpr("src AS title").distinct()
+        edge_count, page_count, source_count = edges.count(), titles.count(), sources.count()
+        origins = min(origins or origins_for(page_count, error, risk), source_count)
+        if not origins:
+            return store(titles.withColumn("betweenness", F.lit(0.0)), lasting=True)
+        width = math.ceil(origins / BATCH_ORIGINS) * BATCH_ORIGINS
+        blocks = max(partitions_for(spark, edge_count), math.ceil(width * (page_count + edge_count) / BLOCK_LOAD))
+        numbers = number_pages(titles.repartition(blocks, "title"))
+
+        ends = [*_located("src", "block", "value"), *_located("dst", "peer", "cell")]
+        links = store(to_parcels("links", numbers.replace(edges, "dst", "src").selectExpr(*ends)))
+        sample = sources.orderBy(F.xxhash64(F.lit(seed), "title"), "title").limit(origins).join(numbers.pages, "title")
+        drawn = sample.selectExpr("sort_array(collect_list(number)) AS pages").selectExpr("posexplode(pages)")
+        start = drawn.selectExpr("pos", *_located("col", "block", "place")).selectExpr(
+            "block", "block AS peer", f"place * {width} + pos AS cell", "1 AS value"
+        )
+        levels = _path_counts(links, to_parcels("arrivals", start), blocks, width)
+        shares = _path_shares(links, levels, blocks, width)
+        total = (source_count / origins * F.coalesce("through", F.lit(0.0))).alias("betweenness")
+        return store(numbers.pages.join(shares, "number", "left").select("title", total), lasting=True)
+
+
+def _located(number: str, block: str, place: str) -> list[str]:
+    return [f"int(shiftright({number}, {PLACE_BITS})) AS {block}", f"{number} & {(1 << PLACE_BITS) - 1} AS {place}"]
+
+
+def _path_counts(links: DataFrame, start: DataFrame, blocks: int, width: int) -> list[DataFrame]:
+    """Return, per distance, the parcels that `_settle` makes of the paths of that length."""
+    levels, arrivals = [], start
     while True:
-        arrivals = graph.send(levels[-1]).selectExpr("dst AS title", "batch", "origin", "paths", "0L AS seen")
-        visited = state.selectExpr("title", "batch", "0L", "0D", "seen | origin")
-        merged = arrivals.union(visited).groupBy("title", "batch", "origin").agg(*totals).withColumn("seen", seen)
-        state, measured = cut_and_measure(merged.where("origin & seen = 0"), new=F.expr("count_if(origin <> 0)"))
+        settled = per_block(blocks, partial(_settle, width), arrivals)
+        level, measured = store_and_measure(settled, new=F.expr("count_if(kind = 'paths')"))
         if not measured["new"]:
             return levels
-        levels.append(state.where("origin <> 0").drop("seen"))
+        levels.append(level)
+        onward = per_block(blocks, partial(_click, width), links, level.where("kind = 'paths'"))
+        arrivals = onward.union(level.where("kind = 'seen'"))
 
 
-def _path_shares(backlinks: RoutedEdges, levels: Sequence[DataFrame]) -> list[DataFrame]:
-    """Walk back from the farthest pages, and return per distance how much of the paths runs `through` each page.
+def _path_shares(links: DataFrame, levels: Sequence[DataFrame], blocks: int, width: int) -> DataFrame:
+    """Walk back from the farthest pages, and return how much of the paths runs `through` each page's `number`."""
+    beyond = links.limit(0)
+    for done, level in enumerate(reversed(levels[1:]), 1):
+        beyond = per_block(blocks, partial(_credit, width), beyond, links, level.where("kind <> 'seen'"))
+        if done % STEPS_PER_CUT == 0:
+            beyond = store(beyond)
+    return beyond.where("kind = 'through'").mapInArrow(_page_totals, "number bigint, through double")
+
+
+def _settle(width: int, block: int, held: Held) -> Iterator[dict]:
+    """Keep the arrivals that are the first from their origin.
+
+    Yields their numbers of shortest `paths`, the cells `accepted` from each peer, and a bitmap of all `seen` so far.
+    """
+    marks = opened(held["seen"][block])[1] if held["seen"] else np.empty(0, np.uint8)
+    seen = np.unpackbits(marks).view(bool)
+    paths = np.zeros(len(seen))
+    for peer, row in held["arrivals"].items():
+        cells, counts = opened(row)
+        if (missing := (cells[-1] // width + 1) * width - len(seen)) > 0:
+            seen, paths = (np.pad(array, (0, missing + len(seen) // 8)) for array in (seen, paths))
+        first = np.flatnonzero(~seen[cells])
+        if len(first):
+            paths[cells[first]] += counts[first]
+            yield parcel("accepted", block, peer, cells[first])
+    reached = np.flatnonzero(paths > 0)
+    seen[reached] = True
+    yield parcel("seen", block, block, reached[:0], np.packbits(seen))
+    if len(reached):
+        yield parcel("paths", block, block, reached, paths[reached])
+
+
+def _click(width: int, block: int, held: Held) -> Iterator[dict]:
+    """Extend the paths by one link. Those that meet in a target are summed here, which absorbs the hubs."""
+    if held["paths"]:
+        cells, paths = opened(held["paths"][block])
+        for peer, senders, targets in _along(held["links"].values(), cells, width):
+            order = np.argsort(targets, kind="stable")
+            targets, counts = targets[order], paths[senders[order]]
+            is_first = np.diff(targets, prepend=-1) > 0
+            yield parcel("arrivals", peer, block, targets[is_first], np.bincount(is_first.cumsum(), counts)[1:])
+
+
+def _credit(width: int, block: int, held: Held) -> Iterator[dict]:
+    """Add one distance to the totals `through` the block's pages, and send `credits` to the distance before.
 
     A page credits each path that reaches it with its part of that destination and of all beyond it.
     """
-    totals = [F.max("paths").alias("paths"), F.expr("max(paths) * sum(credit) AS through")]
-    shares, beyond = [], levels[-1].withColumn("through", F.lit(0.0))
-    for level in reversed(levels[1:-1]):
-        credits = backlinks.send(beyond).selectExpr("dst", "batch", "origin", "0D", "(1 + through) / paths")
-        merged = level.withColumn("credit", F.lit(0.0)).union(credits).groupBy("title", "batch", "origin")
-        beyond = cut(merged.agg(*totals).where("paths > 0"))
-        shares.append(beyond.select("title", "through"))
-    return shares
+    if not held["paths"]:
+        yield from held["through"].values()
+        return
+    cells, paths = opened(held["paths"][block])
+    beyond = np.zeros(len(cells))
+    for peer, senders, targets in _along(map(held["links"].get, held["credits"]), cells, width):
+        credited, credits = opened(held["credits"][peer])
+        places = np.searchsorted(credited[:-1], targets)
+        shortest = np.flatnonzero(credited[places] == targets)
+        np.add.at(beyond, senders[shortest], credits[places[shortest]].astype(np.float64))
+    earlier = opened(held["through"][block]) if held["through"] else (cells[:0], beyond[:0])
+    through = np.bincount(np.append(cells // width, earlier[0]), np.append(paths * beyond, earlier[1]))
+    yield parcel("through", block, block, np.flatnonzero(through), through[through != 0])
+    credits = 1 / paths.astype(np.float64) + beyond
+    for peer, row in held["accepted"].items():
+        accepted = opened(row)[0]
+        yield parcel("credits", peer, block, accepted, credits[np.searchsorted(cells, accepted)])
+
+
+def _along(links: Iterable[dict], cells: np.ndarray, width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Per peer, pair each link with the cells of its source: their positions in `cells`, and the cells they reach."""
+    places, origins = np.divmod(cells, width)
+    sizes = np.append(np.bincount(places), 0)
+    ends = sizes.cumsum()
+    for row in links:
+        targets, sources = opened(row)
+        counts = sizes.take(sources, mode="clip")
+        if total := counts.sum():
+            senders = np.repeat(ends.take(sources, mode="clip") - counts.cumsum(), counts) + np.arange(total)
+            yield row["peer"], senders, np.repeat(targets * width, counts) + origins[senders]
+
+
+def _page_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row in batch.to_pylist():
+            places, through = opened(row)
+            yield pa.record_batch({"number": (row["block"] << PLACE_BITS) + places, "through": through.astype(float)})

@@ -14,6 +14,7 @@ from linkloom.graph import betweenness, chains, cocitation, components, paths, s
 from linkloom.sources.tables import EDGES
 from tests import brute_force
 from tests.compare import assert_same_rows
+from tests.traffic import shuffled
 
 PAGES = "title string, main array<string>"
 
@@ -85,6 +86,17 @@ def test_betweenness_finds_most_of_the_top_pages_from_few_origins(frame):
     assert len({int(row.title) for row in found} & set(np.argsort(exact)[-100:])) >= 80
 
 
+def test_betweenness_shuffles_far_fewer_rows_than_pages_times_origins(spark, frame, monkeypatch):
+    monkeypatch.setattr(betweenness, "BLOCK_LOAD", 400_000)
+    pages = 500
+    pairs = np.unique(np.random.default_rng(1).integers(pages, size=(4000, 2)), axis=0)
+    with shuffled(spark) as moved:
+        found = dict(betweenness.betweenness(frame(pairs.astype(str).tolist(), EDGES), origins=pages).collect())
+    exact = brute_force.betweenness_by_accumulation(*pairs.T.copy(), pages)
+    assert [found[str(page)] for page in range(pages)] == pytest.approx(exact)
+    assert 0 < moved["rows"] < pages * pages / 10
+
+
 def list_pages(count: int, targets: int, pages: int) -> list[tuple[str, str]]:
     rng = random.Random(1)
     return [(f"Index{n}", f"P{page}") for n in range(count) for page in rng.sample(range(pages), targets + n)]
