@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkloom.operators.edges import drop_self_loops, two_way_edges
+from linkloom.operators.edges import drop_self_loops, simple_graph, two_way_edges, vertices
 from linkloom.operators.ranking import check_iterations
-from linkloom.plans.lineage import cut, repeat, repeat_while, store
+from linkloom.plans.lineage import chain, cut, cut_and_measure, repeat, repeat_while, store, temporary_tables
+from linkloom.plans.numbering import number_pages
 from linkloom.plans.routing import RoutedEdges, routed
 from linkloom.plans.skew import balanced_join
 
@@ -44,19 +45,28 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     A page's bound is repeatedly lowered to the largest h for which h neighbours have a bound of at
     least h (Montresor et al., "Distributed k-Core Decomposition", 2013). Neighbours are counted per
     distinct bound before the shuffle, so even a hub's window holds at most sqrt(2E) rows.
+
+    Most bounds settle in a few such passes over all edges. The rest can fall one after another for
+    hundreds of steps, which `_follow_falls` takes without moving the pages that they leave untouched.
     """
+    edges = store(simple_graph(edges))
+    numbers = number_pages(vertices(edges))
     tally = [F.expr("count_if(NOT own) AS neighbours"), F.expr("bool_or(own) AS own")]
     from_the_top = Window.partitionBy("title").orderBy(F.desc("bound")).rowsBetween(Window.unboundedPreceding, 0)
     supported = F.least("bound", F.sum("neighbours").over(from_the_top))
     lowered = [F.max("supported").alias("bound"), F.expr("max(supported) < max(if(own, bound, NULL)) AS lowered")]
-    with routed(two_way_edges(edges).select("src", "dst")) as graph:
+    with routed(two_way_edges(numbers.replace(edges, "dst", "src")).select("src", "dst")) as graph:
 
         def lower(bounds: DataFrame) -> DataFrame:
             histogram = _heard(graph, bounds).groupBy("title", "bound").agg(*tally)
             return histogram.withColumn("supported", supported).groupBy("title").agg(*lowered)
 
-        degrees = graph.edges.groupBy(F.col("src").alias("title")).agg(F.expr("count(*) - 1 AS bound"))
-        return repeat_while(degrees, lower, F.bool_or("lowered")).selectExpr("title", "int(bound) AS core_no")
+        bounds = graph.edges.groupBy(F.col("src").alias("title")).agg(F.expr("count(*) - 1 AS bound"))
+        while True:
+            bounds, measured = cut_and_measure(chain(bounds, lower), lowered=F.bool_or("lowered"))
+            if not measured["lowered"]:
+                return numbers.titled(bounds.selectExpr("title", "int(bound) AS core_no"))
+            bounds = _follow_falls(graph, bounds.drop("lowered"))
 
 
 def communities(edges: DataFrame, iterations: int = 5) -> DataFrame:
@@ -77,6 +87,32 @@ def communities(edges: DataFrame, iterations: int = 5) -> DataFrame:
     return balanced_join(labels, sizes, "community").select("title", "community", "community_size")
 
 
+def _follow_falls(graph: RoutedEdges, bounds: DataFrame) -> DataFrame:
+    """Lower by one every bound that too few neighbours reach, and all those that lose their support in turn.
+
+    A fall by one matters only to neighbours with the same bound, so the loop needs only the edges between
+    these. A page sends once, when it has `lost` more supporters than it had to `spare`.
+    """
+    target = F.col("dst").alias("title")
+    lost = F.expr("sum(if(src = dst, lost, 1))")
+    fallen = lost > F.max("spare")
+    fresh = fallen & ~F.expr("bool_or(src = dst AND fallen)")
+    losses = [lost.alias("lost"), fallen.alias("fallen"), fresh.alias("fresh")]
+    with temporary_tables(bounds.sparkSession):
+        pairs = balanced_join(graph.send(bounds).select("src", "dst", "bound"), bounds.toDF("dst", "needed"), "dst")
+        support = store(pairs.where("bound >= needed"))
+        spare = store(support.groupBy("dst").agg(F.expr("count(*) - 1 - max(needed) AS spare")))
+        peers = store(balanced_join(support.where("bound = needed").select("src", "dst"), spare, "dst"))
+        first = spare.where("spare < 0").selectExpr("dst AS title", "0L AS lost", "true AS fallen", "true AS fresh")
+        with routed(peers) as equals:
+
+            def spread(touched: DataFrame) -> DataFrame:
+                return equals.send(touched).where("fresh OR src = dst").groupBy(target).agg(*losses)
+
+            falls = repeat_while(first, spread, F.bool_or("fresh")).where("fallen").selectExpr("title", "-1")
+    return cut(bounds.union(falls).groupBy("title").agg(F.sum("bound").alias("bound")))
+
+
 def _heard(graph: RoutedEdges, values: DataFrame) -> DataFrame:
     """Return the values that each `title` hears from its neighbours and, marked `own`, from itself.
 

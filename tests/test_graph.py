@@ -10,7 +10,7 @@ from unittest import mock
 import numpy as np
 import pytest
 
-from linkloom.graph import betweenness, chains, cocitation, components, paths, similarity
+from linkloom.graph import betweenness, chains, cocitation, cohesion, components, paths, similarity
 from linkloom.sources.tables import EDGES
 from tests import brute_force
 from tests.compare import assert_same_rows
@@ -46,6 +46,15 @@ def test_long_rings_and_two_way_paths_are_strong_components_after_few_steps(fram
     assert cuts.call_count < 25
 
 
+def test_a_long_fall_of_core_numbers_does_not_move_the_settled_pages(spark, frame):
+    triangles = [(f"{a}{number}", f"{b}{number}") for number in range(2000) for a, b in combinations("ABC", 2)]
+    tail = shuffled_titles("T", 60)
+    with shuffled(spark) as moved:
+        found = dict(cohesion.core_numbers(frame([*triangles, *zip(["A0", *tail], tail)], EDGES)).collect())
+    assert found == {page: 2 for edge in triangles for page in edge} | dict.fromkeys(tail, 1)
+    assert moved["rows"] < len(tail) * len(triangles)
+
+
 def test_first_link_chains_of_any_length(frame):
     tail, ring = shuffled_titles("A", 300), shuffled_titles("R", 64)
     pages = [(title, [target]) for title, target in zip(tail + ring, tail[1:] + ring + ring[:1])]

@@ -110,6 +110,14 @@ def test_a_hot_source_is_spread_and_its_shares_add_up(frame, as_if_huge):
     assert max(Counter(row.task for row in hot).values()) < len(hot) / 4
 
 
+def test_the_edges_of_a_graph_with_a_hot_source_stay_in_place_for_every_step(frame, as_if_huge):
+    edges = frame([(key, f"page {step}") for key, step, _ in skewed_items(3000)], EDGES)
+    with routed(ranking.keep_all_pages(edges)) as graph:
+        text = plan(lineage.chain(lineage.cut(ranking.start_scores(graph)), ranking.iteration(graph), 3))
+    assert graph.hot_sources is not None
+    assert text.count("InMemoryTableScan") == 3
+
+
 def test_an_iteration_shuffles_only_partial_sums(spark, frame):
     before = spark.conf.getAll
     with routed(ranking.keep_all_pages(frame(["AB", "BC", "CA"], EDGES))) as graph:
