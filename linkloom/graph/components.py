@@ -62,15 +62,22 @@ def strong_components(edges: DataFrame) -> DataFrame:
 
 
 def _smallest_ids(graph: RoutedEdges, lanes: Mapping[str, str]) -> DataFrame:
-    """Give each page, per lane, the smallest id that reaches it along the edges that the lane's condition picks."""
-    labels = _page_ids(graph).selectExpr("title", "id", *(f"id AS {lane}" for lane in lanes))
+    """Give each page, per lane, the smallest id that reaches it along the edges that the lane's condition picks.
+
+    Neighbours have already heard a label that did not move, so its page sends it only to itself.
+    """
+    labels = _page_ids(graph).selectExpr("title", "id", "true AS moved", *(f"id AS {lane}" for lane in lanes))
     best = {lane: f"min(if({condition} OR src = dst, {lane}, NULL))" for lane, condition in lanes.items()}
     moved = " OR ".join(f"{best[lane]} < {_own(lane)}" for lane in lanes)
     target = F.col("dst").alias("title")
     next_values = [F.expr(f"{value} AS {lane}") for lane, value in best.items()]
     next_values += [F.expr(f"{_own('id')} AS id"), F.expr(f"{moved} AS moved")]
+
+    def step(last: DataFrame) -> DataFrame:
+        return graph.send(last).where("moved OR src = dst").groupBy(target).agg(*next_values)
+
     for cuts in count(1):
-        spread = chain(labels, lambda last: graph.send(last).groupBy(target).agg(*next_values))
+        spread = chain(labels, step)
         spread, measured = cut_and_measure(spread, moved=F.count_if("moved"))
         if not measured["moved"]:
             return spread
@@ -99,7 +106,7 @@ def _take_shortcuts(earlier: DataFrame, labels: DataFrame, lanes: list[str]) ->
     for lane in lanes:
         onward = pooled.selectExpr(f"id AS {lane}", f"{lane} AS onward")
         labels = store(balanced_join(labels, onward, lane).withColumn(lane, F.col("onward")).drop("onward"))
-    return labels
+    return labels.withColumn("moved", F.lit(True))
 
 
 def _undecided_edges(graph: RoutedEdges, labels: DataFrame) -> DataFrame:

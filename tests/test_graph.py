@@ -11,6 +11,8 @@ import numpy as np
 import pytest
 
 from linkloom.graph import betweenness, chains, cocitation, cohesion, components, paths, similarity
+from linkloom.plans.skew import ROWS_PER_PIECE_SETTING
+from linkloom.session import session_settings
 from linkloom.sources.tables import EDGES
 from tests import brute_force
 from tests.compare import assert_same_rows
@@ -46,6 +48,16 @@ def test_long_rings_and_two_way_paths_are_strong_components_after_few_steps(fram
     assert cuts.call_count < 25
 
 
+def test_settled_components_stop_sending_labels_to_their_neighbours(spark, frame):
+    cliques = [(f"{a}{number}", f"{b}{number}") for number in range(300) for a, b in permutations("ABCDEFGHIJ", 2)]
+    ring = shuffled_titles("R", 14)
+    with session_settings(spark, {ROWS_PER_PIECE_SETTING: "1000"}), shuffled(spark) as moved:
+        found = components.strong_components(frame([*cliques, *zip(ring, ring[1:] + ring[:1])], EDGES)).collect()
+    expected = {(f"A{number}", 10, True): 10 for number in range(300)} | {("R0000", 14, True): 14}
+    assert Counter(row[1:] for row in found) == expected
+    assert moved["rows"] < 9 * len(cliques)
+
+
 def test_a_long_fall_of_core_numbers_does_not_move_the_settled_pages(spark, frame):
     triangles = [(f"{a}{number}", f"{b}{number}") for number in range(2000) for a, b in combinations("ABC", 2)]
     tail = shuffled_titles("T", 60)
