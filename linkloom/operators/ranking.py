@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from linkloom.operators.edges import out_degree, vertices
 from linkloom.plans.lineage import Step, repeat
+from linkloom.plans.numbering import by_page_numbers
 from linkloom.plans.routing import RoutedEdges, routed
 from linkloom.plans.skew import balanced_join
 
@@ -92,8 +93,12 @@ def rank_inbound_only(edges: DataFrame, iterations: int, group: Sequence[str] =
     """
     check_iterations(iterations)
     weighted = edges if "weight" in edges.columns else edges.withColumn("weight", F.lit(1.0))
-    with routed(weighted.select(*group, "src", "dst", "weight"), group) as graph:
-        return repeat(start_scores(graph), iteration(graph), iterations)
+
+    def rank(links: DataFrame) -> DataFrame:
+        with routed(links, group) as graph:
+            return repeat(start_scores(graph), iteration(graph), iterations)
+
+    return by_page_numbers(rank, weighted.select(*group, "src", "dst", "weight"))
 
 
 def rank_all_pages(

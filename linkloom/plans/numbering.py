@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.plans.lineage import store
-from linkloom.plans.skew import balanced_join
+from linkloom.plans.lineage import cut, store, store_and_measure, temporary_tables
+from linkloom.plans.skew import balanced_join, rows_per_piece
 
 # A page's number has its partition in the high bits, and its place there in these low ones.
 PLACE_BITS = 33
+# A loop over fewer pieces of edges saves less time than it takes to number their pages.
+PIECES_WORTH_NUMBERING = 10
 
 
 @dataclass(frozen=True)
@@ -35,3 +38,18 @@ class PageNumbers:
 def number_pages(titles: DataFrame) -> PageNumbers:
     """Number the distinct values of `title` where they lie. Storing the numbers keeps them from changing."""
     return PageNumbers(store(titles.select("title", F.monotonically_increasing_id().alias("number"))))
+
+
+def by_page_numbers(loop: Callable[..., DataFrame], edges: DataFrame, *per_page: DataFrame) -> DataFrame:
+    """Return `loop(edges, *per_page)`, handing it numbers in place of the titles if the graph is large.
+
+    The loop may only test pages for equality, and must cut its result. That and `per_page` have a `title`.
+    """
+    spark = edges.sparkSession
+    with temporary_tables(spark):
+        edges, measured = store_and_measure(edges, count=F.count("*"))
+        if measured["count"] < PIECES_WORTH_NUMBERING * rows_per_piece(spark):
+            return loop(edges, *per_page)
+        numbers = number_pages(edges.selectExpr("explode(array(src, dst)) AS title").distinct())
+        result = loop(numbers.replace(edges, "src", "dst"), *(numbers.replace(rows, "title") for rows in per_page))
+        return cut(numbers.titled(result))

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from linkloom.operators import aliases, edges, rank_state, rank_variants, ranking, revision_ranking, snapshots
+from linkloom.plans.skew import ROWS_PER_PIECE_SETTING
+from linkloom.session import session_settings
 from linkloom.sources.tables import EDGES, REVISIONS, SCORES
+from tests.compare import assert_same_rows
 from tests.made_up import CUTOFF, SMALL_HISTORY, revision, utc
+from tests.traffic import shuffled_per_iteration
 
 
 @pytest.fixture
@@ -109,3 +115,21 @@ def test_bad_iteration_counts_are_refused(history, iterations):
 def test_cutoffs_must_ascend(history):
     with pytest.raises(ValueError, match="ascending"):
         snapshots.snapshots_at(history, [utc("2007-01-01"), utc("2006-01-01")])
+
+
+@pytest.fixture
+def long_titles(frame):
+    rng = random.Random(0)
+    titles = [rng.randbytes(50).hex() for _ in range(1000)]
+    return frame([revision(n, title, "2005-01-01", rng.sample(titles, 4)) for n, title in enumerate(titles)], REVISIONS)
+
+
+def assert_iterates_without_titles(spark, rank) -> None:
+    with session_settings(spark, {ROWS_PER_PIECE_SETTING: "100"}):
+        moved, as_large = shuffled_per_iteration(spark, rank), rank(2).collect()
+    assert moved["bytes"] < 30 * moved["rows"]
+    assert_same_rows(as_large, rank(2).collect())
+
+
+def test_comparing_the_variants_of_a_large_graph_iterates_without_titles(spark, long_titles):
+    assert_iterates_without_titles(spark, lambda times: revision_ranking.compare_variants(long_titles, times, CUTOFF))
