@@ -123,17 +123,18 @@ def hubs_and_authorities(edges: DataFrame, iterations: int) -> DataFrame:
     """Score pages as authorities that good hubs link to, and as hubs that link to good authorities.
 
     Both are scaled so that the best is 1. Scaling commutes with the sums, so it is done only at the
-    lineage cuts, which is often enough to prevent overflow.
+    lineage cuts, which is often enough to prevent overflow. Each half of an iteration sends along the
+    links in one direction only; a page without inbound links comes back as a hub of its targets.
     """
     check_iterations(iterations)
     target, iterations_per_cut = F.col("dst").alias("title"), 3
-    authority = F.expr("sum(if(forward, hub, 0D)) AS authority")
+    authority = F.sum("hub").alias("authority")
     hub = [F.expr("sum(if(src = dst, authority, 0D)) AS authority"), F.expr("sum(if(backward, authority, 0D)) AS hub")]
     with routed(two_way_edges(edges)) as graph:
 
         def both_halves(values: DataFrame) -> DataFrame:
-            authorities = graph.send(values).groupBy(target).agg(authority)
-            return graph.send(authorities).groupBy(target).agg(*hub)
+            authorities = graph.send(values).where("forward").groupBy(target).agg(authority)
+            return graph.send(authorities).where("backward OR src = dst").groupBy(target).agg(*hub)
 
         values = graph.sources().withColumn("hub", F.lit(1.0))
         for done in range(0, iterations, iterations_per_cut):

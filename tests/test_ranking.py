@@ -133,3 +133,9 @@ def assert_iterates_without_titles(spark, rank) -> None:
 
 def test_comparing_the_variants_of_a_large_graph_iterates_without_titles(spark, long_titles):
     assert_iterates_without_titles(spark, lambda times: revision_ranking.compare_variants(long_titles, times, CUTOFF))
+
+
+def test_hubs_and_authorities_send_along_one_direction_at_a_time(spark, frame):
+    links = frame([(f"Hub{number}", f"Authority{number}") for number in range(2000)], EDGES)
+    moved = shuffled_per_iteration(spark, lambda times: rank_variants.hubs_and_authorities(links, times))
+    assert 0 < moved["rows"] <= 3 * 2000
