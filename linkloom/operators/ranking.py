@@ -109,12 +109,19 @@ def rank_all_pages(
     Pages listed in `start` (title, score) begin with that score instead of 1.
     """
     check_iterations(iterations)
-    with routed(keep_all_pages(edges, pages)) as graph:
-        if start is None:
-            scores = start_scores(graph)
-        else:
-            scores = graph.sources().join(start.select("title", "score"), "title", "left").fillna(START_SCORE)
-        return repeat(scores, iteration(graph), iterations)
+    edges = edges.select(*(name for name in ("src", "dst", "weight") if name in edges.columns))
+    if pages is not None:
+        edges = edges.unionByName(pages.selectExpr("title AS src"), allowMissingColumns=True)
+
+    def rank(links: DataFrame, known: DataFrame | None = None) -> DataFrame:
+        with routed(keep_all_pages(links)) as graph:
+            if known is None:
+                scores = start_scores(graph)
+            else:
+                scores = graph.sources().join(known, "title", "left").fillna(START_SCORE, "score")
+            return repeat(scores, iteration(graph), iterations)
+
+    return by_page_numbers(rank, edges, *([] if start is None else [start.select("title", "score")]))
 
 
 def order_by_score(scores: DataFrame, count: int | None = None) -> DataFrame:

@@ -139,3 +139,8 @@ def test_hubs_and_authorities_send_along_one_direction_at_a_time(spark, frame):
     links = frame([(f"Hub{number}", f"Authority{number}") for number in range(2000)], EDGES)
     moved = shuffled_per_iteration(spark, lambda times: rank_variants.hubs_and_authorities(links, times))
     assert 0 < moved["rows"] <= 3 * 2000
+
+
+def test_refreshing_the_scores_of_a_large_graph_iterates_without_titles(spark, long_titles):
+    start = long_titles.where("rev_id % 2 = 0").selectExpr("title", "double(rev_id) AS score")
+    assert_iterates_without_titles(spark, lambda times: revision_ranking.rank_latest(long_titles, times, start))
