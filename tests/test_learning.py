@@ -20,6 +20,7 @@ from linkloom.sources.tables import REVISIONS, read_table
 from tests import brute_force
 from tests.compare import duck
 from tests.made_up import revision, utc
+from tests.traffic import shuffled
 
 
 def chance_of_ranking_higher(positives, negatives) -> float:
@@ -108,6 +109,15 @@ def test_link_suggestions_are_the_best_of_all_eligible_targets(spark, odd_dir, a
         assert [rate[dst] for dst in targets] == pytest.approx(sorted(rate.values(), reverse=True)[:5])
 
 
+def test_single_recommendations_are_not_shuffled_as_pairs(spark, frame):
+    rng, titles = random.Random(0), [f"Page{n}" for n in range(3000)]
+    pages = [revision(n, title, "2005-01-01", rng.sample(titles, 10)) for n, title in enumerate(titles)]
+    with shuffled(spark) as moved:
+        leads = link_suggestions.link_state(frame(pages, REVISIONS), parse_cutoff(CUTOFF)).leads
+    assert not leads.where("mutual > 0").isEmpty()
+    assert moved["rows"] < 6 * 10 * len(pages)
+
+
 def test_leads_through_two_hubs_grow_in_proportion_to_the_links(frame):
     def leads(size: int) -> int:
         hubs = [revision(-n, f"Hub{n}", "2005-01-01", [f"Target{at}" for at in range(size)]) for n in (1, 2)]
