@@ -35,6 +35,8 @@ def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTE
         if batch.num_rows:
             for first, end in runs(raw_bytes(batch["text"])[1][:-1] // block_bytes):
                 yield batch.slice(first, end - first)
+            # Workers outlive their tasks, and Arrow would keep the largest batch's memory for as long.
+            pa.default_memory_pool().release_unused()
 
 
 def runs(values: np.ndarray) -> Iterator[tuple[int, int]]:

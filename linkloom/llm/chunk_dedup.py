@@ -81,7 +81,8 @@ def remove_repeats(docs: DataFrame, *carried: str, chunking: Chunking = Chunking
         rows = zip(text.to_pylist(), starts, ends)
         return pa.array([None if row[0] is None else _cut_out(*row, chunking) for row in rows], EDITED_ARROW)
 
-    edited = edit(F.when(F.col("starts").isNotNull(), F.col("text")), "starts", "ends")
+    # Spark would copy a deterministic function into a caller's filter, and give each task a second Python worker.
+    edited = edit.asNondeterministic()(F.when(F.col("starts").isNotNull(), F.col("text")), "starts", "ends")
     text = F.coalesce("edited.text", "text")
     return (docs.join(per_doc, "doc_id", "left").withColumn("edited", edited)).select(
         "doc_id",

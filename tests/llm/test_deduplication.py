@@ -12,6 +12,7 @@ from linkloom.llm import chunk_dedup
 from linkloom.llm.chunk_dedup import Chunking, remove_repeats
 from linkloom.llm.jaccard_join import Similarity, similar_components
 from tests.llm.made_up import documents, lower_words, prose, untidy, words
+from tests.test_plans import plan
 
 
 def all_pairs_components(texts: dict, similarity: Similarity) -> list[tuple]:
@@ -123,3 +124,8 @@ def test_a_passage_of_over_fifty_words_goes_however_short_they_are(spark):
             corpus[key] = layout.format(number, passage)
             expected[key] = words(layout.format(number, "" if copy and length > 50 else passage))
     assert {row.doc_id: words(row.text) for row in remove_repeats(documents(spark, corpus)).collect()} == expected
+
+
+def test_a_filter_on_edited_texts_does_not_edit_them_twice(odd_docs):
+    kept = remove_repeats(odd_docs).where("removed_chars = 0 OR text <> ''")
+    assert plan(kept).count("ArrowEvalPython") == 1
