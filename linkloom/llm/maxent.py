@@ -1,14 +1,16 @@
 """A hashed maximum-entropy language model with a class-factored softmax (Mikolov et al., 2011).
 
-Every training word has a slot of its own, a leaf in a tree of small softmaxes, and its probability is
-the product of the choices on the way there. The most frequent words are reached in two choices. For
-all others these two lead to a group of word endings, which branches as deep as its words need and keeps
-one slot for those never seen. Each softmax adds to the add-one counts' shares the weights that n-gram
-and skip features of the history pick from one hash table.
+A word's slot is a leaf in a tree of small softmaxes, and its probability is the product of the choices
+on the way there. The most frequent words are reached in two choices. For all others these two lead to
+a group of word endings, which branches as deep as its words need and keeps one shared slot for those
+never seen. Each softmax adds to the add-one counts' shares the weights that n-gram and skip features
+of the history pick from one hash table.
+
+Every task holds the tree, so it has room for a bounded number of words. The rarest words of a larger
+vocabulary divide their group's shared slot by their exact add-one counts, which a join supplies.
 
 Training is one pass over all text, in steps of parameter mixing (McDonald et al., 2010): tasks run
 gradient descent from the same weights, and Spark averages their updates. The table has a fixed size.
-The tree grows with the vocabulary, and every task holds it.
 """
 
 from __future__ import annotations
@@ -24,12 +26,14 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.llm.batches import GOLDEN, bounds_of, lagged, lower_words, range_sums, scramble, text_blocks
+from linkloom.llm.batches import GOLDEN, bounds_of, lagged, list_array, lower_words, range_sums, scramble, text_blocks
 from linkloom.llm.corpus import texts
-from linkloom.llm.lookups import KeyTable, share
+from linkloom.llm.lookups import KeyTable, add_tail, in_head, share
 from linkloom.plans.lineage import store
 
 END_KEY = np.uint64(0)
+# The words that the tree has room for, unless the session sets the size of heads.
+TREE_WORDS = 1 << 19
 # Logits are clipped to this size, so that no exponential leaves the range of a float.
 LARGEST_LOGIT = 60
 # Tokens that a task counts together before it hands their distinct words to the shuffle.
@@ -38,6 +42,7 @@ TOKENS_PER_COUNT = 1 << 22
 UPDATE_SHARDS = 64
 WORKERS_PER_SUM = 256
 UPDATES = "shard bigint, team bigint, tokens bigint, update binary"
+SUMS = "doc_id bigint, n_tokens bigint, n_known bigint, log_counts double, score double, tail array<bigint>"
 
 
 @dataclass(frozen=True)
@@ -84,15 +89,17 @@ class Network:
 
     settings: MaxentSettings
     words: KeyTable
-    unseen_slot_of_ending: np.ndarray
+    shared_slot_of_ending: np.ndarray
     slot_counts: np.ndarray
     parents: np.ndarray
     priors: np.ndarray
     weights: np.ndarray
 
-    def slots(self, tokens: Tokens) -> np.ndarray:
+    def slots(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
+        """Return each token's slot, and whether that is a shared one."""
         places = self.words.find(tokens.keys)
-        return np.where(places < 0, self.unseen_slot_of_ending[tokens.endings], self.words.values("slot", places))
+        shared = places < 0
+        return np.where(shared, self.shared_slot_of_ending[tokens.endings], self.words.values("slot", places)), shared
 
     def log10_slot_probabilities(self, slots: np.ndarray, tokens: Tokens) -> np.ndarray:
         paths, bounds = self._paths(slots)
@@ -102,8 +109,11 @@ class Network:
 
     def learn(self, tokens: Tokens, uses: np.ndarray) -> None:
         """Follow the gradient of the log-likelihood, with steps that shrink as a row's `uses` grow."""
-        columns = np.arange(self.settings.width)
-        for rows, odds, totals, chosen in self._softmaxes(*self._paths(self.slots(tokens)), tokens):
+        # `add.at` pays per element, and one complex element adds two weights.
+        unit = np.float32 if self.settings.width % 2 else np.complex64
+        weights = self.weights.view(unit)
+        columns = np.tile(np.arange(weights.shape[1]), 2 * self.settings.batch_tokens)
+        for rows, odds, totals, chosen in self._softmaxes(*self._paths(self.slots(tokens)[0]), tokens):
             gradient = odds * (-1 / totals)[:, None]
             gradient.ravel()[chosen] += 1
             before = uses[rows]
@@ -112,8 +122,9 @@ class Network:
             # A row that many tokens of the batch share moves by no more than their mean gradient.
             rates = np.minimum(self.settings.learning_rate / np.sqrt(after), 1 / (after - before)).astype(np.float32)
             for feature_rows, feature_rates in zip(rows, rates):
-                cells = (feature_rows * len(columns))[:, None] + columns
-                np.add.at(self.weights.ravel(), cells.ravel(), (gradient * feature_rates[:, None]).ravel())
+                cells = (feature_rows * weights.shape[1]).repeat(weights.shape[1])
+                cells += columns[: len(cells)]
+                np.add.at(weights.ravel(), cells, np.einsum("ij,i->ij", gradient, feature_rates).view(unit).ravel())
 
     def _paths(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Return the slots from each given one up to its class, one path after another, and the paths' bounds."""
@@ -154,12 +165,16 @@ class Network:
 
 @dataclass(frozen=True)
 class MaxentModel:
-    """`counts` has (key, count) for each of the `vocabulary_size` distinct training tokens."""
+    """`counts` has (key, count) for each of the `vocabulary_size` distinct training tokens.
+
+    `tail` has those of its rows that found no room in the tree, and is None if all did.
+    """
 
     network: Network
     counts: DataFrame
     train_tokens: int
     vocabulary_size: int
+    tail: DataFrame | None = None
 
 
 def train_maxent(docs: DataFrame, settings: MaxentSettings = MaxentSettings()) -> MaxentModel:
@@ -171,14 +186,17 @@ def train_maxent(docs: DataFrame, settings: MaxentSettings = MaxentSettings()) -
     docs = texts(docs).select("doc_id", "text")
     partial_counts = docs.mapInArrow(_count_rows, "key bigint, ending bigint, count bigint")
     counts = store(partial_counts.groupBy("key").agg(F.min("ending").alias("ending"), F.sum("count").alias("count")))
-    train_tokens, vocabulary_size = counts.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
+    in_tree = in_head(counts, TREE_WORDS)
+    sizes = [F.expr("coalesce(sum(count), 0)"), F.count("*"), F.count_if(~in_tree)]
+    train_tokens, vocabulary_size, tail_size = counts.select(*sizes).first()
 
-    network = _untrained_network(counts, settings)
+    tail = counts.where(~in_tree)
+    network = _untrained_network(counts.where(in_tree), tail, settings)
     for step in range(settings.steps):
         workers = max(1, math.ceil(train_tokens / settings.steps / settings.tokens_per_worker))
         share_of_step = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(settings.steps)) == step).coalesce(workers)
         network = replace(network, weights=network.weights + _mean_update(share_of_step, network))
-    return MaxentModel(network, counts.drop("ending"), train_tokens, vocabulary_size)
+    return MaxentModel(network, counts.drop("ending"), train_tokens, vocabulary_size, tail if tail_size else None)
 
 
 def score_maxent(docs: DataFrame, model: MaxentModel) -> DataFrame:
@@ -188,10 +206,10 @@ def score_maxent(docs: DataFrame, model: MaxentModel) -> DataFrame:
     the same counts. `n_known` counts the tokens seen in training. A null or empty text is its end token
     alone. Rows without an id are left out, rows that share one count once, and an empty table gives no rows.
     """
-    sums = texts(docs).mapInArrow(
-        partial(_score_rows, share(docs.sparkSession, model.network)),
-        "doc_id bigint, n_tokens bigint, n_known bigint, log_counts double, score double",
-    )
+    sums = texts(docs).mapInArrow(partial(_score_rows, share(docs.sparkSession, model.network)), SUMS)
+    if model.tail is not None:
+        log_count = F.log10(F.col("count") + 1)
+        sums = add_tail(sums, model.tail, n_known=F.lit(1), log_counts=log_count, score=log_count)
     base_score = F.col("log_counts") - F.col("n_tokens") * math.log10(model.train_tokens + model.vocabulary_size + 1)
     return sums.select(
         *("doc_id", "n_tokens", "n_known"),
@@ -209,32 +227,35 @@ def tokens_of(block: pa.RecordBatch) -> Tokens:
     return Tokens(np.insert(words.hashes(), ends, END_KEY), np.insert(endings, ends, 0), bounds)
 
 
-def _untrained_network(counts: DataFrame, settings: MaxentSettings) -> Network:
+def _untrained_network(head: DataFrame, tail: DataFrame, settings: MaxentSettings) -> Network:
     """With no weights yet, the network predicts each slot by its add-one count."""
-    width, words = settings.width, counts.toArrow().sort_by([("count", "descending"), ("key", "ascending")])
+    width, words = settings.width, head.toArrow().sort_by([("count", "descending"), ("key", "ascending")])
     own = min(settings.own_slots, words.num_rows)
     word_counts, endings = words["count"].to_numpy() + 1, words["ending"].to_numpy()[own:]
+    rest = tail.groupBy("ending").agg(F.expr("sum(count + 1) AS count")).toArrow()
+    tail_counts = np.bincount(rest["ending"].to_numpy(), rest["count"].to_numpy(), 1 << 16)
 
     # Endings are dealt to the groups in order of frequency, so the frequent ones stay apart.
     groups = width**2 - own
-    dealt = np.argsort(np.argsort(-np.bincount(endings, word_counts[own:], 1 << 16), kind="stable")) % groups
+    ending_counts = np.bincount(endings, word_counts[own:], 1 << 16) + tail_counts
+    dealt = np.argsort(np.argsort(-ending_counts, kind="stable")) % groups
     by_group = own + np.argsort(dealt[endings], kind="stable")
     members = np.split(by_group, np.bincount(dealt[endings], minlength=groups).cumsum()[:-1])
 
     # A group's slots form a heap: the first lead to new nodes, and the frequent words get the shortest paths.
     parents = list(range(-width - 1, 0))
-    slots, unseen_slots = np.arange(words.num_rows), np.empty(groups, np.int64)
+    slots, shared_slots = np.arange(words.num_rows), np.empty(groups, np.int64)
     for group, ranks in enumerate(members):
         nodes = math.ceil(len(ranks) / (width - 1))
         heap = np.append(own + group, (len(parents) - 1) * width + np.arange(nodes + len(ranks)))
         parents += heap[:nodes].tolist()
-        slots[ranks], unseen_slots[group] = heap[nodes:-1], heap[-1]
+        slots[ranks], shared_slots[group] = heap[nodes:-1], heap[-1]
     slot_counts = np.zeros((len(parents) - 1) * width, np.int64)
-    slot_counts[slots], slot_counts[unseen_slots] = word_counts, 1
+    slot_counts[slots], slot_counts[shared_slots] = word_counts, 1 + np.bincount(dealt, tail_counts, groups)
     return Network(
         settings,
         KeyTable(pa.table({"key": words["key"], "slot": slots})),
-        unseen_slots[dealt],
+        shared_slots[dealt],
         slot_counts,
         np.array(parents),
         _log_shares(slot_counts, parents, width),
@@ -305,14 +326,18 @@ def _average(updates: pa.Table) -> pa.Table:
 def _score_rows(network: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches):
         tokens = tokens_of(block)
-        slots = network.value.slots(tokens)
-        counts = network.value.slot_counts[slots]
+        slots, shared = network.value.slots(tokens)
+        log_counts = np.log10(network.value.slot_counts[slots])
+        # A word in a shared slot is scored as unseen here. If it is in the tail, its count is joined later.
+        scores = network.value.log10_slot_probabilities(slots, tokens) - log_counts * shared
+        tail_sizes = range_sums(shared.astype(np.int64), tokens.bounds)
         yield pa.record_batch(
             {
                 "doc_id": block["doc_id"],
                 "n_tokens": np.diff(tokens.bounds),
-                "n_known": range_sums((counts > 1).astype(np.int64), tokens.bounds),
-                "log_counts": range_sums(np.log10(counts), tokens.bounds),
-                "score": range_sums(network.value.log10_slot_probabilities(slots, tokens), tokens.bounds),
+                "n_known": np.diff(tokens.bounds) - tail_sizes,
+                "log_counts": range_sums(log_counts * ~shared, tokens.bounds),
+                "score": range_sums(scores, tokens.bounds),
+                "tail": list_array(tokens.keys[shared].view(np.int64), bounds_of(tail_sizes)),
             }
         )

@@ -178,6 +178,17 @@ def test_maxent_tells_rare_words_with_one_ending_apart(spark):
     assert (10 ** model.network.log10_slot_probabilities(slots, first_words)).sum() == pytest.approx(1, abs=1e-5)
 
 
+def test_words_beyond_the_room_of_the_tree_keep_their_own_probabilities(as_if_huge, odd_docs):
+    model = train_maxent(odd_docs.where("doc_id < 38"), replace(SMALL_NETWORK, steps=0))
+    slot_counts = model.network.slot_counts
+    assert np.count_nonzero(slot_counts) <= 40 + SMALL_NETWORK.width**2 < model.vocabulary_size
+    # Without weights the model is the add-one model, but for having one unseen word in every group.
+    per_token = math.log10((model.train_tokens + model.vocabulary_size + 1) / slot_counts.sum())
+    scored = score_maxent(odd_docs, model).collect()
+    expected = [row.base_score + row.n_tokens * per_token for row in scored]
+    assert [row.score for row in scored] == pytest.approx(expected, rel=1e-5)
+
+
 def test_an_untrained_maxent_model_finds_all_slots_equally_likely(spark, no_docs):
     model = train_maxent(no_docs, replace(SMALL_NETWORK, steps=1))
     assert score_maxent(no_docs, model).isEmpty()
