@@ -26,7 +26,17 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.llm.batches import GOLDEN, bounds_of, lagged, list_array, lower_words, range_sums, scramble, text_blocks
+from linkloom.llm.batches import (
+    GOLDEN,
+    bounds_of,
+    lagged,
+    list_array,
+    lower_words,
+    owners,
+    range_sums,
+    scramble,
+    text_blocks,
+)
 from linkloom.llm.corpus import texts
 from linkloom.llm.lookups import KeyTable, add_tail, in_head, share
 from linkloom.plans.lineage import store
@@ -36,6 +46,11 @@ END_KEY = np.uint64(0)
 TREE_WORDS = 1 << 19
 # Logits are clipped to this size, so that no exponential leaves the range of a float.
 LARGEST_LOGIT = 60
+# Rows of weights that are read, and changed, at once: few enough for their arrays to stay in the processor's cache.
+ROWS_PER_READ = 512
+ROWS_PER_CHANGE = 2048
+# Processors fetch memory in aligned pairs of 64-byte cache lines.
+ALIGNMENT_BYTES = 128
 # Tokens that a task counts together before it hands their distinct words to the shuffle.
 TOKENS_PER_COUNT = 1 << 22
 # An update travels in this many shards, and those of this many workers are averaged before all are.
@@ -95,6 +110,10 @@ class Network:
     priors: np.ndarray
     weights: np.ndarray
 
+    def working_copy(self) -> Network:
+        """Return the network with tables of its own, laid out for fast access by row."""
+        return replace(self, priors=_aligned(self.priors), weights=_aligned(self.weights))
+
     def slots(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
         """Return each token's slot, and whether that is a shared one."""
         places = self.words.find(tokens.keys)
@@ -109,45 +128,45 @@ class Network:
 
     def learn(self, tokens: Tokens, uses: np.ndarray) -> None:
         """Follow the gradient of the log-likelihood, with steps that shrink as a row's `uses` grow."""
-        # `add.at` pays per element, and one complex element adds two weights.
-        unit = np.float32 if self.settings.width % 2 else np.complex64
-        weights = self.weights.view(unit)
-        columns = np.tile(np.arange(weights.shape[1]), 2 * self.settings.batch_tokens)
         for rows, odds, totals, chosen in self._softmaxes(*self._paths(self.slots(tokens)[0]), tokens):
-            gradient = odds * (-1 / totals)[:, None]
+            gradient = np.multiply(odds, (-1 / totals)[:, None], out=odds)
             gradient.ravel()[chosen] += 1
-            before = uses[rows]
+            before = uses.take(rows, mode="clip")
             np.add.at(uses, rows.ravel(), 1)
-            after = uses[rows]
+            after = uses.take(rows, mode="clip")
+            rates = (self.settings.learning_rate / np.sqrt(after)).astype(np.float32)
             # A row that many tokens of the batch share moves by no more than their mean gradient.
-            rates = np.minimum(self.settings.learning_rate / np.sqrt(after), 1 / (after - before)).astype(np.float32)
-            for feature_rows, feature_rates in zip(rows, rates):
-                cells = (feature_rows * weights.shape[1]).repeat(weights.shape[1])
-                cells += columns[: len(cells)]
-                np.add.at(weights.ravel(), cells, np.einsum("ij,i->ij", gradient, feature_rates).view(unit).ravel())
+            np.minimum(rates, 1 / (after - before).astype(np.float32), out=rates)
+            _add_to_rows(self.weights, rows, rates, gradient)
 
     def _paths(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Return the slots from each given one up to its class, one path after another, and the paths' bounds."""
         levels = [slots]
         while levels[-1].max() >= 0:
             levels.append(self.parents.take(1 + levels[-1] // self.settings.width, mode="clip"))
-        paths = np.column_stack(levels)
-        on_path = paths != self.parents[0]
-        return paths[on_path], bounds_of(on_path.sum(axis=1))
+        on_path = [level != self.parents[0] for level in levels]
+        paths = np.column_stack(levels).compress(np.column_stack(on_path).ravel())
+        return paths, bounds_of(np.sum(on_path, axis=0, dtype=np.uint8))
 
     def _softmaxes(self, paths: np.ndarray, bounds: np.ndarray, tokens: Tokens) -> Iterator[tuple[np.ndarray, ...]]:
         """Per batch of decisions, two or more for each token: weight rows, odds, their totals and the true cells."""
         width, bits = self.settings.width, self.settings.table_bits
-        nodes, choices = np.divmod(paths + width, width)
         first_rows = (self._feature_hashes(tokens) >> np.uint64(64 - bits)).view(np.int64)
-        all_rows = (first_rows.repeat(np.diff(bounds), axis=1) + nodes) & ((1 << bits) - 1)
-        for first in range(0, len(nodes), 2 * self.settings.batch_tokens):
-            batch = slice(first, first + 2 * self.settings.batch_tokens)
-            logits = self.priors.take(nodes[batch], axis=0).view(np.float32)
-            for rows in all_rows[:, batch]:
-                logits += self.weights.take(rows, axis=0)
-            odds = np.exp(logits.clip(-LARGEST_LOGIT, LARGEST_LOGIT, out=logits), out=logits)
-            yield all_rows[:, batch], odds, np.einsum("ij->i", odds), np.arange(0, odds.size, width) + choices[batch]
+        token_of = owners(bounds)
+        for batch in _slices(len(paths), 2 * self.settings.batch_tokens):
+            nodes = 1 + paths[batch] // width
+            # No index is out of range, and `take` clips one faster than it checks one.
+            rows = first_rows.take(token_of[batch], axis=1, mode="clip")
+            rows += nodes
+            rows &= (1 << bits) - 1
+            odds = self.priors.take(nodes, axis=0)
+            for part in _slices(len(odds), ROWS_PER_READ):
+                logits = odds[part]
+                for feature_rows in rows[:, part]:
+                    logits += self.weights.take(feature_rows, axis=0, mode="clip")
+                np.exp(logits.clip(-LARGEST_LOGIT, LARGEST_LOGIT, out=logits), out=logits)
+            choices = paths[batch] - (nodes - 1) * width
+            yield rows, odds, np.einsum("ij->i", odds), np.arange(0, odds.size, width) + choices
 
     def _feature_hashes(self, tokens: Tokens) -> np.ndarray:
         words, endings = [tokens.keys], [tokens.endings.astype(np.uint64)]
@@ -160,7 +179,8 @@ class Network:
             hashes[number] = number + 1
             for distance in distances:
                 hashes[number] = hashes[number] * GOLDEN + history[distance]
-        return scramble(hashes)
+            hashes[number] = scramble(hashes[number])
+        return hashes
 
 
 @dataclass(frozen=True)
@@ -227,6 +247,32 @@ def tokens_of(block: pa.RecordBatch) -> Tokens:
     return Tokens(np.insert(words.hashes(), ends, END_KEY), np.insert(endings, ends, 0), bounds)
 
 
+def _slices(length: int, size: int) -> list[slice]:
+    return [slice(first, first + size) for first in range(0, length, size)]
+
+
+def _aligned(table: np.ndarray) -> np.ndarray:
+    """Copy a table to the start of a pair of cache lines, so that a row of 32 floats lies in two and not three."""
+    # A plain copy would also keep the unpickled type descriptor, with which `add.at` is ten times slower.
+    memory = np.empty(table.nbytes + ALIGNMENT_BYTES, np.uint8)
+    copy = np.ndarray(table.shape, np.float32, memory, -memory.ctypes.data % ALIGNMENT_BYTES)
+    copy[:] = table
+    return copy
+
+
+def _add_to_rows(weights: np.ndarray, rows: np.ndarray, rates: np.ndarray, gradient: np.ndarray) -> None:
+    """Add `rates[feature, i] * gradient[i]` to row `rows[feature, i]`, in that order. Rows may repeat."""
+    # `add.at` pays per element, and one complex element adds two weights.
+    unit = np.float32 if weights.shape[1] % 2 else np.complex64
+    table, gradient = weights.view(unit).ravel(), gradient.view(unit)
+    columns = np.arange(gradient.shape[1])[:, None]
+    # Column by column, memory fetches many rows at once, and NumPy's loops are as long as a part instead of a row.
+    parts = [(part, gradient[part].T.copy()) for part in _slices(len(gradient), ROWS_PER_CHANGE)]
+    for starts, feature_rates in zip(rows * len(columns), rates.astype(unit)):
+        for part, by_column in parts:
+            np.add.at(table, (starts[part] + columns).ravel(), (by_column * feature_rates[part]).ravel())
+
+
 def _untrained_network(head: DataFrame, tail: DataFrame, settings: MaxentSettings) -> Network:
     """With no weights yet, the network predicts each slot by its add-one count."""
     width, words = settings.width, head.toArrow().sort_by([("count", "descending"), ("key", "ascending")])
@@ -299,8 +345,7 @@ def _count_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _update_rows(start: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    # A plain copy would keep the unpickled type descriptor, with which `add.at` is ten times slower.
-    network = replace(start.value, weights=start.value.weights.astype(np.float32))
+    network = start.value.working_copy()
     uses = np.zeros(len(network.weights), np.int64)
     seen = 0
     for tokens in map(tokens_of, text_blocks(batches)):
@@ -323,13 +368,14 @@ def _average(updates: pa.Table) -> pa.Table:
     return pa.table(keys | {"tokens": [tokens.sum()], "update": [mean.astype(np.float16).tobytes()]})
 
 
-def _score_rows(network: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _score_rows(trained: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    network = trained.value.working_copy()
     for block in text_blocks(batches):
         tokens = tokens_of(block)
-        slots, shared = network.value.slots(tokens)
-        log_counts = np.log10(network.value.slot_counts[slots])
+        slots, shared = network.slots(tokens)
+        log_counts = np.log10(network.slot_counts[slots])
         # A word in a shared slot is scored as unseen here. If it is in the tail, its count is joined later.
-        scores = network.value.log10_slot_probabilities(slots, tokens) - log_counts * shared
+        scores = network.log10_slot_probabilities(slots, tokens) - log_counts * shared
         tail_sizes = range_sums(shared.astype(np.int64), tokens.bounds)
         yield pa.record_batch(
             {

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 from dataclasses import replace
 
@@ -194,3 +195,43 @@ def test_an_untrained_maxent_model_finds_all_slots_equally_likely(spark, no_docs
     assert score_maxent(no_docs, model).isEmpty()
     row = score_maxent(documents(spark, {1: "two words"}), model).first()
     assert tuple(row) == (1, 3, 0, 0.0, pytest.approx(-3 * math.log10(64)), pytest.approx(64, rel=1e-5))
+
+
+def one_long_text(length: int) -> Tokens:
+    """Made-up tokens, of which a few are very frequent and many are rare."""
+    keys = np.random.default_rng(6).zipf(1.3, length).astype(np.uint64)
+    return Tokens(keys, keys.astype(np.uint16), np.array([0, length]))
+
+
+@pytest.mark.parametrize("width", [7, 32])
+def test_maxent_learns_the_very_weights_of_a_plain_update_by_rows(odd_docs, width):
+    untrained = train_maxent(odd_docs, MaxentSettings(width=width, own_slots=40, table_bits=12, steps=0)).network
+    network, plain, tokens = untrained.working_copy(), untrained.working_copy(), one_long_text(5000)
+    uses, plain_uses = np.zeros((2, len(network.weights)), np.int64)
+    network.learn(tokens, uses)
+
+    for rows, odds, totals, chosen in plain._softmaxes(*plain._paths(plain.slots(tokens)[0]), tokens):
+        gradient = odds * (-1 / totals)[:, None]
+        gradient.ravel()[chosen] += 1
+        counts = np.bincount(rows.ravel(), minlength=len(uses))
+        plain_uses += counts
+        rates = np.minimum(plain.settings.learning_rate / np.sqrt(plain_uses[rows]), 1 / counts[rows])
+        np.add.at(plain.weights, rows, gradient * rates.astype(np.float32)[:, :, None])
+
+    assert np.array_equal(network.weights, plain.weights) and np.array_equal(uses, plain_uses)
+    assert network.weights.any() and not untrained.weights.any()
+    assert network.weights.ctypes.data % 128 == network.priors.ctypes.data % 128 == 0
+
+
+def test_maxent_holds_the_row_numbers_of_one_batch_at_a_time(odd_docs):
+    settings = replace(SMALL_NETWORK, steps=0)
+    network, tokens = train_maxent(odd_docs, settings).network, one_long_text(50_000)
+    decisions = len(network._paths(network.slots(tokens)[0])[0])
+    all_row_numbers = 8 * decisions * (len(settings.features) + len(settings.ending_features))
+    tracemalloc.start()
+    try:
+        network.learn(tokens, np.zeros(len(network.weights), np.int64))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 1.5 * all_row_numbers
